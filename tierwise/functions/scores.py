@@ -1,6 +1,5 @@
 """Scores, labels and the look-ups that turn them into tiers."""
 
-from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -17,14 +16,6 @@ def is_valid_score(score: Column) -> Column:
     return score.between(0.0, 1.0)
 
 
-def by_product(choices: Mapping[str, Any], default: Any = None) -> Column:
-    """The value or expression that belongs to the row's ``product``."""
-    chosen = F.lit(default)
-    for product, choice in choices.items():
-        chosen = F.when(F.col("product") == product, choice).otherwise(chosen)
-    return chosen
-
-
 def first_cutoff_reached(score: Column, cutoffs: Column) -> Column:
     """The place, from 1, of the first cutoff that is at most the score; null if there is none."""
     return _first_true(F.transform(cutoffs, lambda cutoff: score >= cutoff))

@@ -61,7 +61,8 @@ class ModelStore:
     def editions(self, product: str, segment: str) -> list[str]:
         """The editions that have a saved classifier, lowest first."""
         names = (self.folder / product / segment).names()
-        return sorted((name for name in names if self.edition(product, segment, name).classifier.exists()), key=edition_order)
+        saved = (name for name in names if self.edition(product, segment, name).classifier.exists())
+        return sorted(saved, key=edition_order)
 
     def newest(self, product: str, segment: str) -> StoredEdition:
         editions = self.editions(product, segment)

@@ -10,6 +10,7 @@ from tierwise.functions.periods import day_date
 from tierwise.functions.scores import is_valid_score
 from tierwise.keys import PANEL_KEY
 from tierwise.operators.periods import in_periods, periods_of
+from tierwise.operators.repeats import drop_repeats
 from tierwise.runtime import concurrently, literal_frame
 
 ACTIVITY_MEASURES = ("quote_views", "news_views", "alert_taps", "dwell_sec", "order_cnt")
@@ -64,7 +65,7 @@ def fortnight_panel(
         .withColumn("orders_next", F.coalesce(F.max("ordered").over(next_fortnight), F.lit(0)))
         .withColumnRenamed("app_uid", "customer_id")
     )
-    segments = in_periods(population, needed).select(*PANEL_KEY, "segment").dropDuplicates(list(PANEL_KEY))
+    segments = drop_repeats(in_periods(population, needed).select(*PANEL_KEY, "segment"))
     earlier = (
         in_periods(scores, needed)
         .where(F.col("product").isin(list(products)) & is_valid_score(F.col("score")))

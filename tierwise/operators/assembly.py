@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.keys import PANEL_KEY
-from tierwise.operators.ranking import first_per_key
+from tierwise.operators.repeats import drop_repeats, first_per_key
 from tierwise.runtime import union_all
 
 # What the first and the second column of the same name get appended. Further ones get their table's name.
@@ -41,7 +41,7 @@ def join_features(
 ) -> DataFrame:
     """Add every table's features. ``inner`` drops a row that any table lacks; ``left`` keeps it."""
     for table in disambiguate(tables, keys).values():
-        rows = rows.join(table.dropDuplicates(list(keys)), list(keys), how)
+        rows = rows.join(drop_repeats(table, keys), list(keys), how)
     return rows
 
 

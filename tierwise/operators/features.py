@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType, S
 
 from tierwise.functions.text import plain_decimal, quoted
 from tierwise.keys import MODEL_KEY, PANEL_KEY
+from tierwise.operators.repeats import drop_repeats
 
 RESERVED_COLUMNS = frozenset({*PANEL_KEY, *MODEL_KEY, "snap_day", "y", "flag", "eligible", "is_holdout", "models"})
 NUMERIC_TEXT_SUFFIX = "_txt"
@@ -105,7 +106,7 @@ def forward_fill(frame: DataFrame, period: str = "yyyymm") -> DataFrame:
     """
     history = Window.partitionBy("customer_id").orderBy(period).rowsBetween(Window.unboundedPreceding, 0)
     filled = {field.name: F.last(_without_nan(field), True).over(history) for field in feature_fields(frame)}
-    return frame.dropDuplicates(["customer_id", period]).withColumns(filled)
+    return drop_repeats(frame, ["customer_id", period]).withColumns(filled)
 
 
 def summarize_fields(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.periods import month_start
-from tierwise.keys import PANEL_KEY
+from tierwise.keys import MODEL_KEY, PANEL_KEY
 from tierwise.products import EVERYONE, Product
 
 
@@ -18,33 +18,28 @@ def model_rows(
 ) -> DataFrame:
     """One row per model, customer and month, with ``flag``, ``y`` and ``eligible``, from one scan.
 
-    ``scoring`` reads each product's scoring flag instead of its training flag.
+    Flags and labels are 0, 1 or null. ``scoring`` reads each product's scoring flag instead of its training flag.
     """
-    # Repeats are removed while a row is still a few integers, before it is multiplied by the products.
-    packed, belongs, models = {}, [], []
-    for index, product in enumerate(products):
+    # Repeats are removed while each product's model, flag and label are packed into one small integer.
+    belongs, codes, models = [], [], []
+    for product in products:
         flag = F.coalesce(product.flag_column(scoring), F.lit(0))
+        label = F.coalesce(f"{product.name}_y", F.lit(product.missing_label))
         member = _is_member(product) & (flag == product.eligible_flag) if eligible_only else _is_member(product)
         belongs.append(member)
-        packed[f"segment{index}"] = F.when(member, _segment_place(product))
-        packed[f"flag{index}"] = flag
-        packed[f"y{index}"] = F.coalesce(f"{product.name}_y", F.lit(product.missing_label))
-        models.append(
-            F.struct(
-                F.lit(product.name).alias("product"),
-                F.get(F.lit(list(product.segments)), f"segment{index}").alias("segment"),
-                F.col(f"flag{index}").alias("flag"),
-                F.col(f"y{index}").alias("y"),
-                (F.col(f"flag{index}") == product.eligible_flag).alias("eligible"),
-            )
-        )
+        codes.append(F.max(F.when(member, (len(models) + _segment_place(product)) * 4 + flag * 2 + label).cast("int")))
+        models += [(product.name, segment, product.eligible_flag) for segment in product.segments]
+
+    code = F.col("code")
+    name, segment, eligible_flag = (F.get(F.lit(list(values)), F.shiftright(code, 2)) for values in zip(*models))
     return (
         population.where(reduce(or_, belongs))
-        .select(*PANEL_KEY, *(value.alias(name) for name, value in packed.items()))
-        .dropDuplicates(list(PANEL_KEY))
-        .select(*PANEL_KEY, F.inline(F.array(*models)))
-        .where(F.col("segment").isNotNull())
-        .select("product", "segment", *PANEL_KEY, "flag", "y", "eligible")
+        .groupBy(*PANEL_KEY)
+        .agg(F.array(*codes).alias("codes"))
+        .select(*PANEL_KEY, F.explode("codes").alias("code"))
+        .where(code.isNotNull())
+        .withColumns({"product": name, "segment": segment, "flag": F.shiftright(code, 1) % 2, "y": code % 2})
+        .select(*MODEL_KEY, *PANEL_KEY, "flag", "y", (F.col("flag") == eligible_flag).alias("eligible"))
     )
 
 

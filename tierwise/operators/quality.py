@@ -11,11 +11,11 @@ from pyspark.sql.types import StructField
 from tierwise.keys import PANEL_KEY
 from tierwise.operators.features import (
     feature_fields,
+    feature_names,
     is_floating,
     is_numeric_text,
     numeric_value,
     raw_value,
-    summarize_fields,
 )
 from tierwise.operators.periods import in_periods
 from tierwise.runtime import literal_frame, union_all
@@ -138,18 +138,27 @@ def assembly_funnel(
     )
 
 
-def null_audit(table: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``n_rows``, ``n_null`` and ``n_unreadable`` (NaN, or text that is no number) per group and feature."""
+def null_audit(table: DataFrame) -> DataFrame:
+    """``n_rows``, ``n_null`` and ``n_unreadable`` (NaN, or text that is no number) per month and feature.
 
-    def gaps(field: StructField) -> dict[str, Column]:
-        filled = F.count(raw_value(field))
-        usable = F.count(numeric_value(field)) if is_floating(field) or is_numeric_text(field) else filled
-        return {"n_rows": F.count("*"), "filled": filled, "usable": usable}
+    Repeated rows count once. They are removed after each row has shrunk to one letter per feature.
+    """
+
+    def state(field: StructField) -> Column:
+        letter = F.when(raw_value(field).isNull(), "n")
+        if is_floating(field) or is_numeric_text(field):
+            letter = letter.when(numeric_value(field).isNull(), "u")
+        return letter.otherwise("-")
 
-    return summarize_fields(table, by, feature_fields(table), gaps).select(
-        *by,
-        "feature",
-        "n_rows",
-        (F.col("n_rows") - F.col("filled")).alias("n_null"),
-        (F.col("filled") - F.col("usable")).alias("n_unreadable"),
+    def rows_with(letter: str) -> Column:
+        return F.sum(F.when(F.col("state") == letter, F.col("count")).otherwise(0))
+
+    return (
+        table.select(*PANEL_KEY, F.concat(*map(state, feature_fields(table))).alias("states"))
+        .distinct()
+        .groupBy("yyyymm", "states")
+        .count()
+        .select("yyyymm", "count", F.posexplode(F.split("states", "")).alias("place", "state"))
+        .groupBy("yyyymm", F.get(F.lit(feature_names(table)), "place").alias("feature"))
+        .agg(F.sum("count").alias("n_rows"), rows_with("n").alias("n_null"), rows_with("u").alias("n_unreadable"))
     )

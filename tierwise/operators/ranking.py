@@ -5,7 +5,7 @@ sort order. Every slice gets one extra row that carries in the totals of the sli
 the window then runs per slice. The cuts affect only the balance of the work, never the result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,37 +15,41 @@ from tierwise.runtime import shuffle_partitions
 SLICES_PER_TASK = 4
 PROBES_PER_SLICE = 8
 
+# Adds the column ``_slice``, a number that never falls along the sort order within a group.
+Slicer = Callable[[DataFrame], DataFrame]
+
 
 def slice_count(spark: SparkSession) -> int:
     """How many slices to cut. It follows the size of the cluster, not of the data."""
     return SLICES_PER_TASK * shuffle_partitions(spark)
 
 
-def balanced_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> Column:
-    """A slice number that never falls along ``order`` within a group and spreads the rows evenly.
+def balanced_slicer(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> Slicer:
+    """A slicer that spreads rows like these evenly.
 
     The cuts are quantiles of a fixed number of keys picked by hash. They cover the whole sort key,
     so a long run of tied scores is split like any other stretch.
     """
-    slices = slice_count(rows.sparkSession)
     parts = [F.xxhash64(F.lit(0), *by), *order]
     key = F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
     ticket = F.xxhash64(key)
-    probes = rows.groupBy(F.pmod(ticket, F.lit(slices * PROBES_PER_SLICE))).agg(
-        F.min(F.struct(ticket.alias("ticket"), key.alias("key"))).alias("probe")
-    )
-    in_order = F.sort_array(F.collect_list("probe.key"))
-    picked = probes.select(F.filter(in_order, lambda _, index: (index + 1) % PROBES_PER_SLICE == 0).alias("cuts"))
-    # As JSON text the cuts enter the plan as one constant, however many there are.
-    cuts = F.from_json(F.lit(picked.select(F.to_json("cuts")).first()[0]), picked.schema["cuts"].dataType)
-
-    # A binary search for the number of cuts at or below the row's key.
-    strides = F.lit([2**power for power in reversed(range(slices.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed),
-    )
+    slot = F.pmod(ticket, F.lit(slice_count(rows.sparkSession) * PROBES_PER_SLICE))
+    probes = rows.groupBy(slot).agg(F.min(F.struct(ticket.alias("ticket"), key.alias("key"))).alias("probe"))
+    in_order = probes.select(F.sort_array(F.collect_list("probe.key")).alias("keys"))
+    picked = F.filter("keys", lambda _, index: (index > 0) & (index % PROBES_PER_SLICE == 0))
+    # As JSON text, thousands of cuts enter the plan as a few constants.
+    cuts = in_order.select(F.transform(picked, lambda cut: F.to_json(cut))).first()[0]
+
+    def add_slice(frame: DataFrame) -> DataFrame:
+        """A binary search, one projection per level, which keeps it inside generated code."""
+        frame, node = frame.withColumns({"_key": key, "_slice": F.lit(0)}), F.col("_slice")
+        for level in reversed(range(len(cuts).bit_length())):
+            stride = 2**level
+            pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), in_order.schema[0].dataType)
+            frame = frame.withColumn("_slice", node * 2 + F.when(F.get(pivots, node) <= F.col("_key"), 1).otherwise(0))
+        return frame.drop("_key")
+
+    return add_slice
 
 
 def running_totals(
@@ -53,16 +57,15 @@ def running_totals(
     by: Sequence[str],
     order: Sequence[Column],
     amounts: Mapping[str, Column],
-    slices: Column | None = None,
+    slicer: Slicer | None = None,
 ) -> DataFrame:
     """Add each amount's running sum as ``<name>`` and its sum over the group as ``<name>_total``.
 
-    ``order`` lists ascending sort keys that tell a group's rows apart. Give ``slices`` if a number
-    that rises with them is known already; it saves the pass that looks for cuts.
+    ``order`` lists ascending sort keys that tell a group's rows apart. Without a ``slicer``, one
+    pass over the sort keys looks for balanced cuts first.
     """
-    if slices is None:
-        slices = balanced_slices(rows, by, order)
-    sliced = rows.withColumns({**amounts, "_slice": slices, "_is_row": F.lit(True)})
+    add_slice = slicer or balanced_slicer(rows, by, order)
+    sliced = add_slice(rows).withColumns({**amounts, "_is_row": F.lit(True)})
 
     in_group = Window.partitionBy(*by).orderBy("_slice")
     earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
@@ -115,15 +118,9 @@ def score_levels(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     levels = scores.groupBy(*by, "score").agg(F.count("*").alias("tied_rows"), F.sum("y").alias("tied_hits"))
     order = _best_first(())
     amounts = {"last_rank": F.col("tied_rows"), "hits": F.col("tied_hits")}
-    return running_totals(levels, by, order, amounts, balanced_slices(scores, by, order))
+    return running_totals(levels, by, order, amounts, balanced_slicer(scores, by, order))
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows with their ``place``. Each task passes on only its own best rows."""
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Each key's first row. Spark drops the losers before the shuffle, so a hot key does no harm."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

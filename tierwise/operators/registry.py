@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.editions import edition_key, following_edition
 from tierwise.functions.periods import log_minute, month_end, parse_snap_text, previous_month_end, snap_text
-from tierwise.functions.scores import LAST_SCORING_RANK, by_product, leading_sum
+from tierwise.functions.products import by_product
+from tierwise.functions.scores import LAST_SCORING_RANK, leading_sum
 from tierwise.functions.text import entry_number, list_entries, list_numbers, product_of, unquote
 from tierwise.keys import LIST_KEY, MODEL_KEY, MODEL_MONTH
 from tierwise.operators.glossary import top_features, with_meanings
-from tierwise.operators.ranking import first_per_key
+from tierwise.operators.repeats import first_per_key
 from tierwise.products import ESTABLISHED, PROSPECT, Product
 
 LOG_KEY = ("model_name", "segment")
@@ -64,10 +65,11 @@ def model_lineage(retrain_log: DataFrame, model_log: DataFrame, run_info: DataFr
     models = _by_nearby_minutes(model_log).select(
         F.col("log_id").alias("model_id"), *LOG_KEY, "edition", "minute", "target_name", "algorithm_name"
     )
+    lists = run_info.select("run_id", *PUBLISHED_MODEL, "edition", "snap_date")
     return (
         runs.join(models, [*LOG_KEY, "edition", "minute"], "left")
         .withColumn("product", product_of(F.col("model_name")))
-        .join(run_info.select("run_id", *PUBLISHED_MODEL, "edition", "snap_date"), [*PUBLISHED_MODEL, "edition"], "left")
+        .join(lists, [*PUBLISHED_MODEL, "edition"], "left")
         .fillna({"snap_date": UNPUBLISHED})
         .drop("model_name", "minute")
     )
@@ -76,7 +78,8 @@ def model_lineage(retrain_log: DataFrame, model_log: DataFrame, run_info: DataFr
 def importance_report(lineage: DataFrame, model_log: DataFrame, glossary: DataFrame, count: int = 50) -> DataFrame:
     """One wide row per saved model and list date: name, meaning and importance of its top features, from place 0."""
     best = top_features(model_log.select(F.col("log_id").alias("model_id"), "importances"), count)
-    entry = F.struct("place", F.col("base_feature").alias("feature"), "meaning", F.round("importance", 3).alias("importance"))
+    importance = F.round("importance", 3).alias("importance")
+    entry = F.struct("place", F.col("base_feature").alias("feature"), "meaning", importance)
     tops = (
         with_meanings(best, glossary, "base_feature")
         .groupBy("model_id")
@@ -94,7 +97,7 @@ def importance_report(lineage: DataFrame, model_log: DataFrame, glossary: DataFr
 
 def _expected_models(model_names: DataFrame, products: Iterable[Product]) -> DataFrame:
     """The segments that each logged product should have. A product without settings has the usual two."""
-    segments = by_product({product.name: F.lit(list(product.segments)) for product in products}, [PROSPECT, ESTABLISHED])
+    segments = by_product({product.name: list(product.segments) for product in products}, [PROSPECT, ESTABLISHED])
     logged = model_names.select(product_of(F.col("model_name")).alias("product")).distinct()
     return logged.withColumn("segment", F.explode(segments))
 

@@ -42,7 +42,6 @@ class Draw:
         self._order, self._range = _lottery(rows, seed, keys)
 
         stratum = Window.partitionBy(*self._stratum).orderBy("range")
-        group = Window.partitionBy(*by)
         last_range = F.array_max(F.filter("ranges", lambda entry: entry["before"] <= F.col("quota")))
         self.strata = materialize(
             rows.groupBy(*self._stratum, self._range.alias("range"))
@@ -50,8 +49,13 @@ class Draw:
             .withColumn("before", F.sum("count").over(stratum) - F.col("count"))
             .groupBy(*self._stratum)
             .agg(F.sum("count").alias("n_class"), F.collect_list(F.struct("before", "range")).alias("ranges"))
-            .withColumn("n_rows", F.sum("n_class").over(group))
-            .withColumn("n_positive", F.sum(F.col("n_class") * F.col("y")).over(group))
+            .groupBy(*by)
+            .agg(
+                F.sum("n_class").alias("n_rows"),
+                F.sum(F.col("n_class") * F.col("y")).alias("n_positive"),
+                F.collect_list(F.struct("y", "n_class", "ranges")).alias("classes"),
+            )
+            .select(*by, "n_rows", "n_positive", F.inline("classes"))
             .withColumn("quota", F.greatest(quota.cast("long"), F.lit(0)))
             .withColumn("_last", last_range)
             .drop("ranges")
@@ -116,7 +120,9 @@ def resample_to_cap(
     position = F.pmod(F.xxhash64(F.lit(seed), *by, "pick"), F.col("n_class")) + 1
     negatives = join_groups(rows.where(F.col("y") == 0), broadcast_if_small(urns.select(*by)), by, "left_semi")
     order, ticket_range = _lottery(rows, seed, keys)
-    numbered = running_totals(negatives, by, order, {"_position": F.lit(1)}, ticket_range)
+    numbered = running_totals(
+        negatives, by, order, {"_position": F.lit(1)}, lambda frame: frame.withColumn("_slice", ticket_range)
+    )
     picked = join_groups(numbered, picks.select(*by, position.alias("_position")), [*by, "_position"])
     return kept.drawn().unionByName(picked.drop("_position", "_position_total"))
 

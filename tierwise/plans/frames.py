@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.functions.products import is_training_month
 from tierwise.functions.text import quoted
 from tierwise.keys import MODEL_MONTH, PANEL_KEY
 from tierwise.operators.assembly import attach_indicators, join_features, restrict_to
@@ -13,7 +14,7 @@ from tierwise.operators.features import coerce_features, drop_by_keyword, featur
 from tierwise.operators.periods import in_periods
 from tierwise.operators.population import eligible_rows
 from tierwise.operators.quality import MIN_FRAME_ROWS, require_snapshots, snapshot_consistency
-from tierwise.plans.samples import backtest_rows, is_training_month, register_samples
+from tierwise.plans.samples import backtest_rows, register_samples
 from tierwise.plans.workspace import Run, Workspace
 from tierwise.products import Product
 from tierwise.runtime import concurrently, literal_frame, materialize, scratch_path, union_all
@@ -96,7 +97,7 @@ def training_frame(
         (product.name, segment, month)
         for product in products
         for segment in product.segments
-        for month in (*product.train_months, product.backtest_month)
+        for month in product.months
     ]
     if strict:
         require_snapshots({"population": population}, [month for _, _, month in requested])

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.scores import by_product
+from tierwise.functions.products import probability_tier, probability_tier_count
 from tierwise.functions.text import base_feature, quoted
 from tierwise.keys import MODEL_MONTH
 from tierwise.operators.backtest import backtest_summary
@@ -19,28 +19,12 @@ from tierwise.operators.statistics import feature_statistics
 from tierwise.plans.workspace import Run, Workspace
 from tierwise.products import Product
 from tierwise.runtime import join_groups, literal_frame
-from tierwise.tier_specs import LOOKUP_RATES, STANDARD_PROBABILITIES
+from tierwise.tier_specs import LOOKUP_RATES
 
 BACKTEST_KEY = (*MODEL_MONTH, "edition")
 EXPLAINED_FEATURES = 20
 
 
-def probability_tier(products: Sequence[Product]) -> Column:
-    """The tier of the row's score under its product's probability tiers, or else the standard ones."""
-    special = {
-        product.name: product.probability_tiers.tier()
-        for product in products
-        if product.probability_tiers != STANDARD_PROBABILITIES
-    }
-    return by_product(special, STANDARD_PROBABILITIES.tier())
-
-
-def probability_tier_count(products: Sequence[Product]) -> Column:
-    """How many tiers ``probability_tier`` has for the row's product."""
-    counts = {product.name: product.probability_tiers.count for product in products}
-    return by_product(counts, STANDARD_PROBABILITIES.count)
-
-
 def _with_edition(scores: DataFrame) -> DataFrame:
     return scores if "edition" in scores.columns else scores.withColumn("edition", F.lit(None).cast("string"))
 
@@ -53,7 +37,8 @@ def log_backtests(workspace: Workspace, scores: DataFrame, products: Sequence[Pr
     columns = [*BACKTEST_KEY, "customer_id", "score", "y"]
     unsaved = workspace.backtest_rows.unstored_groups(_with_edition(scores).select(*columns), BACKTEST_KEY)
     if not (workspace.backtest_rows.exists() and unsaved.isEmpty()):
-        workspace.backtest_rows.append(rank_scores(unsaved, BACKTEST_KEY).withColumn("tier", probability_tier(products)))
+        ranked = rank_scores(unsaved, BACKTEST_KEY)
+        workspace.backtest_rows.append(ranked.withColumn("tier", probability_tier(products)))
 
     unlogged = workspace.backtest_log.unstored_groups(workspace.backtest_rows.read(), BACKTEST_KEY)
     if not unlogged.isEmpty():
@@ -98,7 +83,8 @@ def log_feature_statistics(
     statistics = (
         wanted.join(feature_statistics(rows.select("y", *map(quoted, present))), "feature", "left")
         .withColumn("p_value", F.coalesce("p_value", F.when(F.col("dtype") == "category", 1.0)))
-        .withColumns({"feature": base_feature(F.col("feature")), **{name: F.lit(value) for name, value in about.items()}})
+        .withColumn("feature", base_feature(F.col("feature")))
+        .withColumns({name: F.lit(value) for name, value in about.items()})
     )
     workspace.feature_statistics.append_new_groups(run.stamp(with_meanings(statistics, glossary)), BACKTEST_KEY)
 

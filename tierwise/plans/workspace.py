@@ -2,16 +2,18 @@
 
 import calendar
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.keys import MODEL_MONTH
+from tierwise.functions.text import product_of
+from tierwise.keys import MODEL_KEY, MODEL_MONTH
 from tierwise.models.store import ModelStore
-from tierwise.runtime import map_concurrently, scratch_path
+from tierwise.products import ModelName
+from tierwise.runtime import literal_frame, map_concurrently, scratch_path
 from tierwise.sources.files import Folder
 from tierwise.sources.store import SnapshotStore, StoredTable
 from tierwise.sources.tables import Tables
@@ -129,6 +131,28 @@ class Workspace:
         """A table of the monthly store."""
         return SnapshotStore(self.spark, f"{self.root}/snapshots/{name}")
 
+    def saved_and_logged(self, editions: Iterable[tuple[ModelName, str | None]]) -> set[ModelName]:
+        """The models whose given edition is in the model store and was logged by the run that saved it.
+
+        An older log row of the same edition, as an adopted history may hold, describes another model.
+        """
+        first_ids = {
+            (*model, edition): notes["first_log_id"]
+            for model, edition in editions
+            if edition in self.models.editions(*model)
+            and "first_log_id" in (notes := self.models.edition(*model, edition).classifier.notes())
+        }
+        if not first_ids:
+            return set()
+        saved = literal_frame(
+            self.spark,
+            ((*key, first_id) for key, first_id in first_ids.items()),
+            "product string, segment string, edition string, first_id bigint",
+        )
+        log = self.model_log.read().withColumn("product", product_of(F.col("model_name")))
+        logged = saved.join(log, [*MODEL_KEY, "edition"]).where(F.col("log_id") >= F.col("first_id"))
+        return {tuple(row) for row in logged.select(*MODEL_KEY).distinct().collect()}
+
     def adopt_history(self, tables: Tables, logs: Sequence[str] = HISTORY_LOGS) -> Self:
         """Start the logs that are still empty as copies of the ones in ``tables``."""
         empty = [name for name in logs if not getattr(self, name).exists()]

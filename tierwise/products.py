@@ -1,22 +1,19 @@
 """What is modelled: the settings of a product, the three product families and a default catalogue."""
 
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
 from tierwise.functions.periods import month_range, shift_month
-from tierwise.tier_specs import (
-    STANDARD_PROBABILITIES,
-    ConversionTiers,
-    ProbabilityTiers,
-    RankTiers,
-    RecallTiers,
-    Tiers,
-)
+from tierwise.tier_specs import STANDARD_PROBABILITIES, ConversionTiers, ProbabilityTiers, RankTiers, RecallTiers, Tiers
 
 PROSPECT = "prospect"
 ESTABLISHED = "established"
 EVERYONE = "everyone"
 
+# A product's name and one of its segments.
+ModelName = tuple[str, str]
+
 
 @dataclass(frozen=True)
 class Product:
@@ -61,6 +58,11 @@ class Product:
         if not self.train_months or max(self.train_months) >= self.backtest_month:
             raise ValueError(f"{self.name}: the backtest month must follow the training months.")
 
+    @property
+    def months(self) -> tuple[int, ...]:
+        """The training months, then the backtest month."""
+        return (*self.train_months, self.backtest_month)
+
     @property
     def is_marketing(self) -> bool:
         """Marketing products are cut to a build size and published in conversion tiers."""
@@ -86,6 +88,12 @@ class Product:
         return replace(self, segments=segments)
 
 
+def without_models(products: Iterable[Product], models: Collection[ModelName]) -> list[Product]:
+    """The products limited to their segments that are not among ``models``."""
+    left = {product: [name for name in product.segments if (product.name, name) not in models] for product in products}
+    return [product.only(*segments) for product, segments in left.items() if segments]
+
+
 def marketing_product(name: str, scoring_month: int, rates: tuple[float, ...], **settings: Any) -> Product:
     """A first-purchase product: ten training months, and a backtest three months after the last."""
     backtest = shift_month(scoring_month, -3)

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.functions.scores import by_product
+from tierwise.functions.products import by_product, probability_tier, probability_tier_count
 from tierwise.keys import MODEL_KEY, MODEL_MONTH
 from tierwise.operators import conversion, metrics, ranking, tiers
 from tierwise.operators.lists import flagged_scores
 from tierwise.operators.scores import labelled_scores, valid_scores
-from tierwise.plans.reports import log_backtests, log_conversions, probability_tier, probability_tier_count
+from tierwise.plans.reports import log_backtests, log_conversions
 from tierwise.plans.workspace import Workspace
 from tierwise.queries.settings import CATALOGUE, MARKETING_PRODUCTS, PRODUCTS, RUN, SCORING_MONTH
 from tierwise.runtime import materialize

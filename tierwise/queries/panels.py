@@ -81,9 +81,8 @@ def training_frame_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_frame_build(spark: SparkSession, folder: str) -> DataFrame:
     """The churn frame, checked and cached by month, keeping customers whom a feature table lacks."""
-    churn = CATALOGUE["churn"]
-    months = (*churn.train_months, churn.backtest_month)
-    return cached_frame(Tables.in_folder(spark, folder), Workspace.scratch(spark), churn, months, RUN).drop(*MODEL_KEY)
+    tables, churn = Tables.in_folder(spark, folder), CATALOGUE["churn"]
+    return cached_frame(tables, Workspace.scratch(spark), churn, churn.months, RUN).drop(*MODEL_KEY)
 
 
 def fortnight_panel_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.functions.periods import month_range
+from tierwise.functions.products import is_training_month
 from tierwise.keys import MODEL_KEY, MODEL_MONTH, PANEL_KEY
 from tierwise.operators import population, sampling
 from tierwise.operators.assembly import restrict_to
 from tierwise.operators.periods import in_periods, periods_of, split_out_of_time
 from tierwise.plans.feature_store import cached_population
-from tierwise.plans.samples import backtest_rows, is_training_month, register_samples
+from tierwise.plans.samples import backtest_rows, register_samples
 from tierwise.plans.workspace import Run, Workspace
 from tierwise.products import ESTABLISHED, Product
 from tierwise.queries.settings import (

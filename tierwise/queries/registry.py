@@ -38,7 +38,8 @@ def model_lineage(spark: SparkSession, folder: str) -> DataFrame:
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each product may be scored. Those that may not are noted in the prediction log."""
     gate = registry.quality_gate(read_table(spark, folder, "retrain_log"), PRODUCTS)
-    publish.log_gate_refusals(Workspace.scratch(spark), gate, SCORING_MONTH, RUN)
+    refused = gate.where(~F.col("may_score")).select("product")
+    publish.log_refusals(Workspace.scratch(spark), refused, SCORING_MONTH, publish.GATE_REFUSAL, RUN)
     return gate
 
 

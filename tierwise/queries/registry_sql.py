@@ -19,13 +19,17 @@ _EXPECTED_SEGMENTS = """
 
 MERGED_GLOSSARY = GLOSSARY
 
+FINISHED_MODELS = f"""
+    SELECT DISTINCT {_PRODUCT} AS product, segment FROM retrain_log r
+    WHERE retrain_time >= '20260327 00:00' AND EXISTS (FROM model_log m WHERE {_SAME_RUN})
+"""
+
 CYCLE_STATUS = f"""
     WITH expected AS (
         SELECT product, {_EXPECTED_SEGMENTS}
         FROM (SELECT {_PRODUCT} AS product FROM retrain_log UNION SELECT {_PRODUCT} FROM model_log)
     ), finished AS (
-        SELECT DISTINCT {_PRODUCT} AS product, segment, 1 AS trained FROM retrain_log r
-        WHERE retrain_time >= '20260327 00:00' AND EXISTS (FROM model_log m WHERE {_SAME_RUN})
+        SELECT *, 1 AS trained FROM ({FINISHED_MODELS})
     ), listed AS (
         SELECT DISTINCT product, segment, 1 AS published FROM run_info WHERE snap_date = '2026/03/31'
     )
@@ -61,7 +65,8 @@ NEXT_EDITIONS = f"""
     )
     SELECT product, target_name, segment, new_detail, edition AS last_edition,
            CASE WHEN edition IS NULL THEN '1.1'
-                WHEN new_detail IN (edition_detail, 'new data retrain') THEN concat(value // 1000, '.', value % 1000 + 1)
+                WHEN new_detail IN (edition_detail, 'new data retrain')
+                    THEN concat(value // 1000, '.', value % 1000 + 1)
                 ELSE concat(value // 1000 + 1, '.1') END AS next_edition
     FROM (SELECT DISTINCT {_PRODUCT} AS product, target_name, segment FROM model_log)
     LEFT JOIN published USING (product, target_name, segment),

@@ -5,15 +5,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwise.functions.products import is_modelled
 from tierwise.keys import PANEL_KEY
 from tierwise.operators import statistics
 from tierwise.operators.assembly import join_features
 from tierwise.operators.features import categorical_fields, coerce_features
 from tierwise.operators.glossary import top_features
-from tierwise.operators.lists import is_modelled
 from tierwise.operators.periods import in_periods
 from tierwise.operators.population import eligible_rows
 from tierwise.operators.registry import newest_rows
+from tierwise.operators.repeats import drop_repeats
 from tierwise.plans.reports import EXPLAINED_FEATURES, log_feature_statistics
 from tierwise.plans.workspace import Workspace
 from tierwise.products import ESTABLISHED, EVERYONE
@@ -71,7 +72,7 @@ def chi_square_test(spark: SparkSession, folder: str) -> DataFrame:
 def approx_feature_tertiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated tertile edges of every numeric feature and month."""
     features = Tables.in_folder(spark, folder).features
-    return per_table(features, lambda table: statistics.approx_tertiles(table.distinct(), ["yyyymm"]))
+    return per_table(features, lambda table: statistics.approx_tertiles(drop_repeats(table), ["yyyymm"]))
 
 
 def feature_statistics_report(spark: SparkSession, folder: str) -> DataFrame:

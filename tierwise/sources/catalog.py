@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tierwise.functions.text import quoted
 from tierwise.keys import PANEL_KEY
@@ -20,8 +19,8 @@ class CatalogTable:
         return self.spark.catalog.tableExists(self.name)
 
     def create_if_absent(self, schema: str, location: str) -> None:
-        if not self.exists():
-            self.spark.catalog.createTable(self.name, location, "parquet", StructType.fromDDL(schema))
+        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema}) USING parquet LOCATION :location"
+        self.spark.sql(statement, {"name": self.name, "location": location})
 
     def drop_if_present(self) -> None:
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self.name})

@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.functions.text import quoted
 
 ORDER_DOCUMENT = "order_id bigint, amount bigint, status string, venue string, memo string"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def run_sql(
@@ -48,10 +49,14 @@ def parse_documents(rows: DataFrame, column: str, schema: str) -> DataFrame:
     object, every field is null.
     """
     document = F.col(column)
-    # Spark's JSON functions ignore whatever follows the first value. Inside an array they cannot.
-    alone = F.json_array_length(F.concat(F.lit("["), document, F.lit("]"))) == 1
-    unclosed = F.json_array_length(F.concat(F.lit("["), document, F.lit(",0]"))) == 2
-    well_formed = (document.rlike(r"\A\s*\{") & alone & unclosed).eqNullSafe(True)
+
+    def array_length(ending: str) -> Column:
+        return F.array_size(F.from_json(F.concat(F.lit("["), document, F.lit(ending)), "array<string>", STRICT_JSON))
+
+    # Spark's JSON functions ignore whatever follows the first value. Inside an array they cannot,
+    # and the second ending catches text that closes the array itself.
+    one_value = (array_length("]") == 1) & (array_length(",0]") == 2)
+    well_formed = (document.rlike(r"\A\s*\{") & one_value).eqNullSafe(True)
     others = [quoted(name) for name in rows.columns if name != column]
     return (
         rows.withColumn("well_formed", well_formed)

@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 
 from tierwise.functions.text import quoted
 from tierwise.operators.assembly import stack_snapshots
-from tierwise.operators.periods import in_periods, periods_of
+from tierwise.operators.periods import in_periods
 from tierwise.operators.quality import MissingSnapshotError
-from tierwise.operators.ranking import first_per_key
-from tierwise.runtime import broadcast_if_small, join_groups, literal_frame, materialize
+from tierwise.operators.repeats import first_per_key
+from tierwise.runtime import broadcast_if_small, join_groups, materialize
 from tierwise.sources.files import Batch, Batches, Folder
 from tierwise.sources.schemas import SchemaViolationError, fit_to_schema
 
@@ -73,7 +73,8 @@ class StoredTable:
         if not batches:
             if self._schema is None:
                 raise LookupError(f"Nothing is stored at {self.path}")
-            return literal_frame(self.spark, [], self._schema)
+            nothing = self.spark.range(0).drop("id")
+            return nothing.select(*fit_to_schema(nothing, StructType.fromDDL(self._schema))[0]).limit(0)
         paths_by_schema = defaultdict(list)
         for batch in batches:
             paths_by_schema[StructType.fromJson(batch.notes["schema"])].append(batch.folder.path)
@@ -140,11 +141,9 @@ class SnapshotStore(StoredTable):
             self.append(in_periods(compute(missing), missing, self.period))
         return self.read_periods(wanted, strict=True)
 
-    def unstored_rows(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key is not stored yet. Only the keys of the periods they touch are read."""
-        if not self.exists():
-            return rows
-        return rows.join(self.read_periods(periods_of(rows, self.period)), list(keys), "left_anti")
+    def unstored_rows(self, rows: DataFrame, keys: Sequence[str], periods: Iterable[int]) -> DataFrame:
+        """The rows whose key is not stored yet. Only the keys of ``periods``, those of the rows, are read."""
+        return rows.join(self.read_periods(periods), list(keys), "left_anti") if self.exists() else rows
 
 
 def _periods_in(batch: Batch) -> set[int]:

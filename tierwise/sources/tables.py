@@ -6,8 +6,12 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.sources.formats import run_sql
+
 FEATURE_TABLES = ("feat_profile", "feat_assets", "feat_trading")
 
+Source = DataFrame | str | Callable[["Tables"], DataFrame | str]
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet``."""
@@ -37,6 +41,16 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
 
+    def with_table(self, name: str, source: Source) -> Self:
+        """These tables with one added or swapped, such as a population of the caller's own choosing.
+
+        ``source`` is a frame, SQL text over the snapshot tables, or a function of these tables that
+        returns either.
+        """
+        given = source(self) if callable(source) else source
+        table = run_sql(self.spark, given, self.snapshots) if isinstance(given, str) else given
+        return type(self)(self.spark, lambda wanted: table if wanted == name else self[wanted], self.feature_tables)
+
     def named(self, *names: str) -> dict[str, DataFrame]:
         """Several tables under their names."""
         return {name: self[name] for name in names}

@@ -5,8 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -33,11 +38,13 @@ def start_sink(
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )
+    # A query copies the settings when it starts, so the session can have its own back afterwards.
     settings = stream.sparkSession.conf
-    if settings.get(STATE_STORE_SETTING, None):
-        return writer.start()
-    settings.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, STATE_SETTINGS[name])
     try:
         return writer.start()
     finally:
-        settings.unset(STATE_STORE_SETTING)
+        for name in unset:
+            settings.unset(name)

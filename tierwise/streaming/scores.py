@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierwise.functions.products import probability_tier
 from tierwise.functions.scores import is_valid_score
 from tierwise.keys import MODEL_MONTH, PANEL_KEY
 from tierwise.models.boosting import unscored
 from tierwise.models.store import SavedClassifier
+from tierwise.operators.periods import periods_of
 from tierwise.operators.population import eligible_rows
 from tierwise.plans.frames import assemble_frame
-from tierwise.plans.reports import probability_tier
 from tierwise.products import Product
 from tierwise.sources.store import KeyedTable, SnapshotStore, StoredTable
 from tierwise.sources.tables import Tables
@@ -81,7 +82,7 @@ def score_arrivals(
     score = model.load().score if model else unscored
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        new = store.unstored_rows(eligible_rows(batch, [product]), PANEL_KEY)
+        new = store.unstored_rows(eligible_rows(batch, [product]), PANEL_KEY, periods_of(batch))
         scores = score(assemble_frame(tables, new, indicators))
         store.append(scores.select(*PANEL_KEY, "score", product.probability_tiers.tier().alias("tier")))
 

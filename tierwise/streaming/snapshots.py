@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tierwise.keys import PANEL_KEY
 from tierwise.operators.activity import activity_totals
 from tierwise.operators.features import parse_numeric_text
+from tierwise.operators.periods import periods_of
+from tierwise.operators.repeats import drop_repeats
 from tierwise.sources.store import KeyedTable, SnapshotStore, StoredTable
 from tierwise.streaming.arrivals import start_sink
 
@@ -27,7 +29,7 @@ def ingest_snapshots(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store.append(parse_numeric_text(store.unstored_rows(batch.dropDuplicates(list(PANEL_KEY)), PANEL_KEY)))
+        store.append(parse_numeric_text(store.unstored_rows(drop_repeats(batch), PANEL_KEY, periods_of(batch))))
         months = batch.groupBy("yyyymm").agg(F.count("*").alias("n_rows"), F.lit(batch_id).alias("batch_id"))
         log.append_new_groups(months, ["batch_id", "yyyymm"])
 
