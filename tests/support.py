@@ -2,6 +2,8 @@
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -85,3 +87,29 @@ def pairwise_auc(pairs: list[tuple[float, int]]) -> float:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def column_by_customer(frame: DataFrame, name: str) -> list:
+    """One column's values in the order of ``customer_id``."""
+    return [row[name] for row in frame.orderBy("customer_id").collect()]
+
+
+class SimulatedStop(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop(*_args, **_kwargs):
+    raise SimulatedStop
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
