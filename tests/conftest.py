@@ -26,7 +26,9 @@ WITHOUT_REPEATS = {"retrain_log", "model_log", "run_info", "market_indicators"}
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    return start_test_session(tmp_path_factory.mktemp("spark"))
+    session = start_test_session(tmp_path_factory.mktemp("spark"))
+    yield session
+    session.stop()
 
 
 @pytest.fixture

@@ -34,6 +34,11 @@ def test_a_population_may_be_a_frame_sql_or_a_function(sample_tables, as_functio
         assert tables["customer_master"] is sample_tables["customer_master"]
 
 
+def test_the_glossary_is_optional(spark, tmp_path):
+    assert Tables.in_folder(spark, str(tmp_path)).glossary.isEmpty()
+    assert Tables.in_catalog(spark, "default").glossary.isEmpty()
+
+
 @pytest.mark.parametrize("content", ["rate,ym\n1.5,202401\n", "ym,rate\nJanuary,1.5\n"])
 def test_a_csv_file_must_match_its_schema(spark, tmp_path, content):
     (tmp_path / "rates.csv").write_text(content)

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import SimulatedStop, assert_rows, stop
+from tierwise.operators.repeats import first_per_key
 from tierwise.runtime import map_concurrently
 from tierwise.sources.files import Batches
 from tierwise.sources.schemas import SchemaViolationError
-from tierwise.sources.store import KeyedTable, SnapshotStore, StoredTable
+from tierwise.sources.store import MergedTable, SnapshotStore, StoredTable
 
 PEOPLE = "id int not null, name varchar(5)"
 
@@ -117,9 +118,28 @@ def test_a_cache_computes_only_what_it_lacks(spark, table, path):
     assert asked == [[1, 3], [2, 3]]
 
 
-def test_a_keyed_table_keeps_the_highest_version_whatever_the_order(spark, table, path):
+@pytest.mark.parametrize("stored_rows", [3, 1_000])
+def test_only_new_keys_are_appended_and_only_once(spark, table, path, stored_rows):
+    store = SnapshotStore(spark, path)
+    store.append(spark.range(stored_rows).selectExpr("id", "1 AS yyyymm"))
+    delivery = table("id bigint, yyyymm int", [(1, 1), (-1, 1), (-1, 1), (1, 2)])
+    assert [store.append_new_rows(delivery, ["id", "yyyymm"]) for _ in range(2)] == [2, 0]
+
+
+def test_a_merged_table_keeps_the_highest_version_whatever_the_order(spark, table, path):
     schema = "id int, version int"
-    keyed = KeyedTable(spark, path, schema, ["id"], "version")
+    merged = MergedTable(spark, path, schema, lambda rows: first_per_key(rows, ["id"], [F.desc("version")]))
     for rows in ([], [(1, 5), (2, 1), (2, 2)], [(1, 4)], [(3, 1), (2, 3)], [(3, 1), (2, 3)], [(1, 1)]):
-        keyed.merge(table(schema, rows))
-    assert_rows(keyed.read(), [(1, 5), (2, 3), (3, 1)])
+        merged.merge(table(schema, rows))
+    assert_rows(merged.read(), [(1, 5), (2, 3), (3, 1)])
+
+
+def test_catching_up_adds_each_append_exactly_once(spark, table, path):
+    schema = "id int, amount bigint"
+    source = StoredTable(spark, f"{path}/source", schema)
+    totals = MergedTable(spark, path, schema, lambda rows: rows.groupBy("id").agg(F.sum("amount").alias("amount")))
+    for number in range(5):
+        source.append(table(schema, [(0, 1), (number, 10)]))
+        for _ in range(number % 3):
+            totals.catch_up(source, lambda rows: rows)
+    assert_rows(totals.read(), [(0, 15), (1, 10), (2, 10), (3, 10), (4, 10)])

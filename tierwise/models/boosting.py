@@ -13,17 +13,17 @@ from tierwise.functions.text import quoted
 from tierwise.keys import PANEL_KEY
 from tierwise.operators.features import categorical_fields, feature_names, numeric_value, raw_value
 from tierwise.operators.statistics import category_counts
-from tierwise.runtime import concurrently, materialize, shuffle_partitions
+from tierwise.runtime import materialize, shuffle_partitions
 
 MAX_BINS = 64
 
-# A category needs this many training rows for a code of its own. Null has one too, and all rare or
-# unseen values share the last.
-MIN_CATEGORY_ROWS = 20
+# A category gets a code of its own only if it has, or by its size should have, this many rows of the
+# rarer class; trees would fit noise to smaller ones. Null has a code too, and all other values share one.
+MIN_CATEGORY_EVIDENCE = 50
 MAX_CATEGORIES = MAX_BINS - 2
 
 # Every tree level is a pass over the rows, so more tasks than this pays for cost more than they save.
-ROWS_PER_TASK = 10_000
+ROWS_PER_TASK = 20_000
 
 
 class SingleClassError(ValueError):
@@ -104,13 +104,11 @@ def fit_classifier(
     spark = rows.sparkSession
     features = list(feature_names(rows) if features is None else features)
     inputs = rows.select("y", *map(quoted, features))
-    (n_rows, n_positive), categories = concurrently(
-        spark, lambda: inputs.agg(F.count("*"), F.count_if(F.col("y") == 1)).first(), lambda: _categories(inputs)
-    )
+    n_rows, n_positive = inputs.agg(F.count("*"), F.count_if(F.col("y") == 1)).first()
     if not 0 < n_positive < n_rows:
         raise SingleClassError(f"{n_positive} of {n_rows} training rows are positive.")
 
-    encoding = Encoding(features, categories)
+    encoding = Encoding(features, _categories(inputs, n_positive / n_rows))
     weight = F.when(F.col("y") == 1, boosting.positive_weight).otherwise(1.0)
     examples = (
         rows.repartition(min(math.ceil(n_rows / ROWS_PER_TASK), shuffle_partitions(spark)), *keys)
@@ -134,14 +132,16 @@ def fit_classifier(
     return Classifier(model, encoding)
 
 
-def _categories(rows: DataFrame) -> dict[str, list[str]]:
+def _categories(rows: DataFrame, positive_share: float) -> dict[str, list[str]]:
     """The commonest values of each categorical feature, at most ``MAX_CATEGORIES`` of them."""
     categories: dict[str, list[str]] = {field.name: [] for field in categorical_fields(rows)}
     if categories:
         size = F.col("n_positive") + F.col("n_negative")
+        rarer = F.col("n_positive" if positive_share < 0.5 else "n_negative")
+        evidence = F.greatest(rarer, size * min(positive_share, 1 - positive_share))
         common = (
             category_counts(rows, ())
-            .where(F.col("value").isNotNull() & (size >= MIN_CATEGORY_ROWS))
+            .where(F.col("value").isNotNull() & (evidence >= MIN_CATEGORY_EVIDENCE))
             .withColumn("place", F.row_number().over(Window.partitionBy("feature").orderBy(size.desc(), "value")))
             .where(F.col("place") <= MAX_CATEGORIES)
         )

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions.periods import day_date
@@ -18,18 +18,18 @@ EARLIER_SCORE_PRODUCTS = ("wealth", "futures", "churn")
 FORTNIGHT_DAYS = 14
 
 
-def activity_totals(sessions: DataFrame, measures: Sequence[str], *further: Column) -> DataFrame:
-    """``sessions``, the sum of each measure and any further aggregates, per ``app_uid`` and ``snap_day``.
+def activity_totals(sessions: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """``sessions``, the sum of each measure and whether any session ``ordered``, per ``app_uid`` and ``snap_day``.
 
-    Works on a table or a stream. Repeats are removed by session, which spreads a shared account over
-    all tasks, and each task sums its part before the shuffle by user.
+    Repeats are removed by session, which spreads a shared account over all tasks, and each task
+    sums its part before the shuffle by user.
     """
     sums = (F.sum(F.coalesce(name, F.lit(0))).alias(name) for name in measures)
     return (
         sessions.where(F.col("app_uid").isNotNull())
         .dropDuplicates(["session_id"])
         .groupBy("app_uid", "snap_day")
-        .agg(F.count("*").alias("sessions"), *sums, *further)
+        .agg(F.count("*").alias("sessions"), *sums, F.max((F.col("order_cnt") > 0).cast("int")).alias("ordered"))
     )
 
 
@@ -61,7 +61,7 @@ def fortnight_panel(
         .rangeBetween(FORTNIGHT_DAYS, FORTNIGHT_DAYS)
     )
     totals = (
-        activity_totals(sessions, measures, F.max((F.col("order_cnt") > 0).cast("int")).alias("ordered"))
+        activity_totals(sessions, measures)
         .withColumn("orders_next", F.coalesce(F.max("ordered").over(next_fortnight), F.lit(0)))
         .withColumnRenamed("app_uid", "customer_id")
     )

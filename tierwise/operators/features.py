@@ -65,14 +65,22 @@ def numeric_value(field: StructField) -> Column:
 
 
 def _without_nan(field: StructField) -> Column:
-    value = raw_value(field)
-    return F.when(~F.isnan(value), value) if is_floating(field) else value
+    return F.nanvl(raw_value(field), F.lit(None)) if is_floating(field) else raw_value(field)
 
 
-def drop_by_keyword(frame: DataFrame, keywords: Iterable[str]) -> DataFrame:
-    """Drop the features whose names contain a keyword, in any case. Keys and the label always stay."""
-    lowered = [keyword.lower() for keyword in keywords]
-    return frame.drop(*(name for name in feature_names(frame) if any(word in name.lower() for word in lowered)))
+def has_keyword(name: str, keywords: Iterable[str]) -> bool:
+    """Whether a name contains one of the keywords, in any case."""
+    return any(keyword.lower() in name.lower() for keyword in keywords)
+
+
+def keep_features(frame: DataFrame, is_wanted: Callable[[str], bool]) -> DataFrame:
+    """Drop the features whose names are not wanted. Keys and the label always stay."""
+    return frame.drop(*(name for name in feature_names(frame) if not is_wanted(name)))
+
+
+def drop_by_keyword(frame: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Drop the features whose names contain a keyword."""
+    return keep_features(frame, lambda name: not has_keyword(name, keywords))
 
 
 def parse_numeric_text(frame: DataFrame) -> DataFrame:

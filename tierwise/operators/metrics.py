@@ -23,19 +23,27 @@ def roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Ties count half. The AUC is null for a group that lacks a class.
     """
-    tied_negatives = F.col("tied_rows") - F.col("tied_hits")
-    outscoring_positives = F.col("hits") - F.col("tied_hits") / 2
-    totals = (
-        score_levels(scores, by)
-        .groupBy(*by)
-        .agg(
-            F.sum("tied_hits").alias("n_positive"),
-            F.sum(tied_negatives).alias("n_negative"),
-            F.sum(tied_negatives * outscoring_positives).alias("wins"),
-        )
+    return _auc_of_levels(score_levels(scores, by), by)
+
+
+def ranked_roc_auc(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``roc_auc`` without a second sort, for rows that have their ``score_rank`` within the same groups."""
+    levels = ranked.groupBy(*by, "score").agg(
+        F.count("*").alias("tied_rows"), F.sum("y").alias("tied_hits"), F.max("score_rank").alias("last_rank")
+    )
+    return _auc_of_levels(levels, by)
+
+
+def _auc_of_levels(levels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count the rows that stand above each positive; all but the positives among them are lost pairs."""
+    totals = levels.groupBy(*by).agg(
+        F.sum("tied_hits").alias("n_positive"),
+        F.sum(F.col("tied_rows") - F.col("tied_hits")).alias("n_negative"),
+        F.sum(F.col("tied_hits") * (F.col("last_rank") - F.col("tied_rows") / 2)).alias("above"),
     )
-    pairs = F.col("n_positive").cast("double") * F.col("n_negative")
-    return totals.select(*by, "n_positive", "n_negative", F.try_divide("wins", pairs).alias("auc"))
+    positives = F.col("n_positive").cast("double")
+    pairs, lost = positives * F.col("n_negative"), F.col("above") - positives * positives / 2
+    return totals.select(*by, "n_positive", "n_negative", F.try_divide(pairs - lost, pairs).alias("auc"))
 
 
 def approx_roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:

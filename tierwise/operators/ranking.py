@@ -121,6 +121,16 @@ def score_levels(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return running_totals(levels, by, order, amounts, balanced_slicer(scores, by, order))
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
-    """The first ``count`` rows with their ``place``. Each task passes on only its own best rows."""
-    return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+def top_scores(scores: DataFrame, ties: Sequence[str], count: int) -> DataFrame:
+    """The ``count`` highest scores with their ``place``, equal scores in the order of ``ties``.
+
+    A first pass takes the best score of each of some hash slots. The ``count``-th best of those is a
+    floor under the result, and Spark applies it at the scan, before any shuffle.
+    """
+    slot = F.pmod(F.xxhash64(*ties), F.lit(2 * count))
+    leaders = scores.groupBy(slot).agg(F.max("score").alias("best")).orderBy(F.desc("best")).limit(count)
+    floor, found = leaders.agg(F.min("best"), F.count("best")).first()
+    contenders = scores.where(F.col("score") >= floor) if found == count else scores
+    order = [F.desc("score"), *ties]
+    place = F.row_number().over(Window.orderBy(*order))
+    return contenders.orderBy(*order).limit(count).select(place.alias("place"), "*")

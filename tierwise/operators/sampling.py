@@ -33,7 +33,8 @@ class Draw:
 
     ``quota`` says how many rows a class gives. It is evaluated on ``strata``, which has one row per
     group and class with the ``by`` columns, ``y``, the class's ``n_class`` and the group's
-    ``n_rows`` and ``n_positive``. Draws with different seeds are independent.
+    ``n_rows`` and ``n_positive``. Draws with different seeds are independent. Creating a draw
+    reads the rows once, to count them.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], quota: Column, seed: str, keys: Sequence[str] = PANEL_KEY):
@@ -111,7 +112,7 @@ def resample_to_cap(
     """Cut groups above the cap by ``cap_quota``, drawing the negatives with replacement."""
     redrawn = (F.col("n_rows") > cap) & (F.col("y") == 0)
     kept = Draw(rows, by, F.when(redrawn, 0).otherwise(cap_quota(cap)), seed, keys)
-    urns = kept.strata.where(redrawn)
+    urns = kept.strata.where(redrawn & (cap_quota(cap) > 0))
     if urns.isEmpty():
         return kept.drawn()
 

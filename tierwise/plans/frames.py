@@ -1,7 +1,7 @@
 """Model frames: labelled rows with their features and market indicators."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from tierwise.functions.products import is_training_month
 from tierwise.functions.text import quoted
 from tierwise.keys import MODEL_MONTH, PANEL_KEY
 from tierwise.operators.assembly import attach_indicators, join_features, restrict_to
-from tierwise.operators.features import coerce_features, drop_by_keyword, feature_names
+from tierwise.operators.features import coerce_features, drop_by_keyword, feature_names, has_keyword, keep_features
 from tierwise.operators.periods import in_periods
 from tierwise.operators.population import eligible_rows
 from tierwise.operators.quality import MIN_FRAME_ROWS, require_snapshots, snapshot_consistency
@@ -29,12 +29,15 @@ SPARSE_SHARE = 0.1
 MAX_BROADCAST_KEYS = 10_000_000
 
 
-def assemble_frame(tables: Tables, rows: DataFrame, indicators: bool = True) -> DataFrame:
+def assemble_frame(
+    tables: Tables, rows: DataFrame, is_needed: Callable[[str], bool] = lambda _: True, indicators: bool = True
+) -> DataFrame:
     """Attach the zero-filled features to the rows found in the master and in every feature table.
 
     ``rows`` may belong to many models, with one row per product, customer and month. Each feature
     table is read once for all of them, and each customer's features are written once, to the shared
     folder. The result reads from there, so a model pays only for its own months and columns.
+    Features that fail ``is_needed`` are not read at all.
     """
     memberships = F.collect_list(F.struct(*(name for name in rows.columns if name not in PANEL_KEY)))
     wanted = materialize(rows.groupBy(*PANEL_KEY).agg(memberships.alias("models")))
@@ -53,7 +56,7 @@ def assemble_frame(tables: Tables, rows: DataFrame, indicators: bool = True) ->
     panel = coerce_features(union_all(parts))
     if indicators:
         panel = attach_indicators(panel, tables["market_indicators"])
-    stored = export_parquet(panel, scratch_path(tables.spark, "frame"))
+    stored = export_parquet(keep_features(panel, is_needed), scratch_path(tables.spark, "frame"))
     return stored.select(*PANEL_KEY, F.inline("models"), *map(quoted, feature_names(stored)))
 
 
@@ -82,7 +85,11 @@ def model_frame(frame: DataFrame, product: Product, segment: str) -> DataFrame:
 def labelled_frame(tables: Tables, product: Product, months: Sequence[int]) -> DataFrame:
     """Every eligible row of some months with its customer features: the input for trying out model settings."""
     rows = eligible_rows(in_periods(tables["population"], months), [product])
-    return drop_by_keyword(assemble_frame(tables, rows, indicators=False), product.drop_keywords)
+    return assemble_frame(tables, rows, _is_usable_by([product]), indicators=False)
+
+
+def _is_usable_by(products: Sequence[Product]) -> Callable[[str], bool]:
+    return lambda feature: not all(has_keyword(feature, product.drop_keywords) for product in products)
 
 
 def training_frame(
@@ -106,7 +113,7 @@ def training_frame(
     sample = register_samples(workspace, population, products, run).drop("y")
     labels = eligible_rows(population, products).where(is_training_month(products))
     rows = sample.join(labels, [*MODEL_MONTH, "customer_id"], "left").unionByName(backtest_rows(population, products))
-    frame = assemble_frame(tables, rows)
+    frame = assemble_frame(tables, rows, _is_usable_by(products))
 
     counts = frame.groupBy(*MODEL_MONTH).agg(F.count("*").alias("feature_rows"), F.count("y").alias("labelled_rows"))
     status = (

@@ -12,7 +12,8 @@ from tierwise.operators.backtest import backtest_summary
 from tierwise.operators.conversion import conversion_bands, conversion_cutoffs
 from tierwise.operators.features import feature_fields, is_categorical
 from tierwise.operators.glossary import with_meanings
-from tierwise.operators.metrics import roc_auc
+from tierwise.operators.metrics import ranked_roc_auc
+from tierwise.operators.periods import in_periods, periods_of
 from tierwise.operators.ranking import rank_scores
 from tierwise.operators.registry import importance_report, model_lineage
 from tierwise.operators.statistics import feature_statistics
@@ -36,13 +37,13 @@ def log_backtests(workspace: Workspace, scores: DataFrame, products: Sequence[Pr
     """
     columns = [*BACKTEST_KEY, "customer_id", "score", "y"]
     unsaved = workspace.backtest_rows.unstored_groups(_with_edition(scores).select(*columns), BACKTEST_KEY)
-    if not (workspace.backtest_rows.exists() and unsaved.isEmpty()):
+    if not workspace.backtest_rows.exists() or not unsaved.isEmpty():
         ranked = rank_scores(unsaved, BACKTEST_KEY)
         workspace.backtest_rows.append(ranked.withColumn("tier", probability_tier(products)))
 
     unlogged = workspace.backtest_log.unstored_groups(workspace.backtest_rows.read(), BACKTEST_KEY)
-    if not unlogged.isEmpty():
-        summary = backtest_summary(unlogged, BACKTEST_KEY, probability_tier_count(products))
+    if months := periods_of(unlogged):
+        summary = backtest_summary(in_periods(unlogged, months), BACKTEST_KEY, probability_tier_count(products))
         workspace.backtest_log.append(run.stamp(summary.withColumnRenamed("auc", "backtest_auc")))
 
 
@@ -50,7 +51,7 @@ def log_conversions(workspace: Workspace, curve: DataFrame, run: Run) -> None:
     """Append the conversion lookup of a materialized ``precision_curve``: the score band of each reachable rate."""
     curve = _with_edition(curve)
     bands = conversion_bands(conversion_cutoffs(curve, BACKTEST_KEY, LOOKUP_RATES.targets()), BACKTEST_KEY)
-    aucs = roc_auc(curve, BACKTEST_KEY).select(*BACKTEST_KEY, F.col("auc").alias("backtest_auc"))
+    aucs = ranked_roc_auc(curve, BACKTEST_KEY).select(*BACKTEST_KEY, F.col("auc").alias("backtest_auc"))
     lookup = join_groups(bands.drop("tier", "cutoff"), aucs, BACKTEST_KEY)
     workspace.conversion_log.append_new_groups(run.stamp(lookup), BACKTEST_KEY)
 

@@ -84,8 +84,8 @@ def tier_counts_by_subset(spark: SparkSession, folder: str) -> DataFrame:
 def top_customers_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The 10,000 highest stored scores, in order."""
     scores = valid_scores(read_table(spark, folder, "model_scores"))
-    order = [F.desc("score"), F.asc("customer_id"), F.asc("yyyymm"), F.asc("product")]
-    return ranking.top_rows(scores, order, PREVIEW_ROWS).select("place", "customer_id", *MODEL_MONTH, "score")
+    best = ranking.top_scores(scores, ("customer_id", "yyyymm", "product"), PREVIEW_ROWS)
+    return best.select("place", "customer_id", *MODEL_MONTH, "score")
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:

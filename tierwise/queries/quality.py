@@ -49,5 +49,5 @@ def null_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Missing cells per feature and month, and whether the glossary describes the feature."""
     tables = Tables.in_folder(spark, folder)
     gaps = per_table(tables.features, quality.null_audit)
-    described = with_meanings(gaps, tables["feature_glossary"])
+    described = with_meanings(gaps, tables.glossary)
     return described.withColumn("described", F.col("meaning").isNotNull()).drop("meaning")

@@ -89,10 +89,10 @@ def top_features_described(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables.in_folder(spark, folder)
     newest = registry.newest_rows(tables["model_log"]).select(*registry.LOG_KEY, "importances")
     best = glossary.top_features(newest, EXPLAINED_FEATURES)
-    return glossary.with_meanings(best, tables["feature_glossary"], "base_feature", every=True)
+    return glossary.with_meanings(best, tables.glossary, "base_feature", every=True)
 
 
 def importance_report(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per saved model and list date, with the name, meaning and importance of its top 50 features."""
     tables = Tables.in_folder(spark, folder)
-    return registry.importance_report(_lineage(tables), tables["model_log"], tables["feature_glossary"])
+    return registry.importance_report(_lineage(tables), tables["model_log"], tables.glossary)

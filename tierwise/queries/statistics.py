@@ -20,14 +20,14 @@ from tierwise.plans.workspace import Workspace
 from tierwise.products import ESTABLISHED, EVERYONE
 from tierwise.queries.settings import CATALOGUE, RUN
 from tierwise.runtime import concurrently, materialize, per_table, union_all
-from tierwise.sources.tables import Tables
+from tierwise.sources.tables import FEATURE_TABLES, Tables
 
 TABLE_MONTH = ("yyyymm", "table_name")
 
 
-def _labelled_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def _labelled_tables(spark: SparkSession, folder: str, names: Sequence[str] = FEATURE_TABLES) -> dict[str, DataFrame]:
     """Each feature table's rows of customers without the wealth product, with whether they went on to buy it."""
-    tables = Tables.in_folder(spark, folder)
+    tables = Tables.in_folder(spark, folder, names)
     labels = eligible_rows(tables["population"], [CATALOGUE["wealth"].only(EVERYONE)]).select(*PANEL_KEY, "y")
     return {name: join_features(labels, {name: table}) for name, table in tables.features.items()}
 
@@ -66,7 +66,8 @@ def welch_test(spark: SparkSession, folder: str) -> DataFrame:
 
 def chi_square_test(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each categorical feature is independent of buying, per month."""
-    return statistics.chi_square_test(_category_bins(_labelled_tables(spark, folder)), TABLE_MONTH)
+    tables = _labelled_tables(spark, folder, ("feat_profile", "feat_trading"))
+    return statistics.chi_square_test(_category_bins(tables), TABLE_MONTH)
 
 
 def approx_feature_tertiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +92,6 @@ def feature_statistics_report(spark: SparkSession, folder: str) -> DataFrame:
         "edition": best[0].edition if best else None,
         "yyyymm": wealth.backtest_month,
     }
-    log_feature_statistics(workspace, rows, [entry.feature for entry in best], tables["feature_glossary"], about, RUN)
+    log_feature_statistics(workspace, rows, [entry.feature for entry in best], tables.glossary, about, RUN)
     failed = F.col("error").isNotNull().alias("failed")
     return workspace.feature_statistics.read().select("place", "feature", "meaning", "dtype", "iv", "p_value", failed)

@@ -11,12 +11,13 @@ from tierwise.functions.text import quoted
 from tierwise.operators.assembly import stack_snapshots
 from tierwise.operators.periods import in_periods
 from tierwise.operators.quality import MissingSnapshotError
-from tierwise.operators.repeats import first_per_key
-from tierwise.runtime import broadcast_if_small, join_groups, materialize
+from tierwise.operators.repeats import drop_repeats
+from tierwise.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, join_groups, materialize
 from tierwise.sources.files import Batch, Batches, Folder
 from tierwise.sources.schemas import SchemaViolationError, fit_to_schema
 
-MAX_UNMERGED_BATCHES = 100
+MAX_UNFOLDED_BATCHES = 100
+SMALL_DELIVERY_SHARE = 0.1
 
 
 class StoredTable:
@@ -43,7 +44,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, dry_run: bool = False) -> int:
         """Add all the rows, or none if one does not fit, and return their number. A dry run only checks them."""
-        return self._write(rows, replace=False, dry_run=dry_run)
+        return self._write(rows, dry_run=dry_run)
 
     def replace(self, rows: DataFrame, dry_run: bool = False) -> int:
         """Make the rows, which may be computed from this very table, its whole content."""
@@ -69,6 +70,9 @@ class StoredTable:
         """Append the groups that are not stored yet, so that a rerun doubles nothing."""
         return self.append(self.unstored_groups(rows, by))
 
+    def _batch_sizes(self) -> list[int]:
+        return [batch.notes["rows"] for batch in self._batches.current()]
+
     def _scan(self, batches: Sequence[Batch], strict: bool = False) -> DataFrame:
         if not batches:
             if self._schema is None:
@@ -79,14 +83,12 @@ class StoredTable:
         for batch in batches:
             paths_by_schema[StructType.fromJson(batch.notes["schema"])].append(batch.folder.path)
         scans = [
-            self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).selectExpr(
-                *map(quoted, schema.names)
-            )
+            self.spark.read.load(paths, "parquet", schema, basePath=self.path).selectExpr(*map(quoted, schema.names))
             for schema, paths in paths_by_schema.items()
         ]
         return stack_snapshots(scans, strict)
 
-    def _write(self, rows: DataFrame, replace: bool, dry_run: bool) -> int:
+    def _write(self, rows: DataFrame, replace: bool = False, dry_run: bool = False, **notes: int) -> int:
         """Rows are counted and checked while they are written, and committed only if all of them fit."""
         columns, misfits = fit_to_schema(rows, StructType.fromDDL(self._schema)) if self._schema else (["*"], {})
         seen = Observation()
@@ -104,10 +106,11 @@ class StoredTable:
         if any(problems.values()):
             found = ", ".join(f"{problem} in {times} rows" for problem, times in problems.items() if times)
             raise SchemaViolationError(f"Nothing was stored at {self.path}: {found}")
+        # An empty append is worth a commit only if it is the first to tell the table's columns.
         if not dry_run and (count or replace or not (self._schema or self.exists())):
             partitions = folder.names() if self._partition_by else []
-            notes = {"rows": count, "schema": fitted.schema.jsonValue(), "partitions": partitions}
-            self._batches.commit(folder, notes, replace)
+            content = {"rows": count, "schema": fitted.schema.jsonValue(), "partitions": partitions}
+            self._batches.commit(folder, content | notes, replace)
         return count
 
 
@@ -141,38 +144,57 @@ class SnapshotStore(StoredTable):
             self.append(in_periods(compute(missing), missing, self.period))
         return self.read_periods(wanted, strict=True)
 
-    def unstored_rows(self, rows: DataFrame, keys: Sequence[str], periods: Iterable[int]) -> DataFrame:
-        """The rows whose key is not stored yet. Only the keys of ``periods``, those of the rows, are read."""
-        return rows.join(self.read_periods(periods), list(keys), "left_anti") if self.exists() else rows
+    def unstored_rows(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row for each key that is not stored yet. Only the keys of the periods that the rows touch are read."""
+        distinct = drop_repeats(rows, keys)
+        if not self.exists():
+            return distinct
+        sizes = dict(rows.groupBy(self.period).count().collect())
+        stored = self.read_periods(sizes)
+        if sum(sizes.values()) <= min(MAX_BROADCAST_ROWS, sum(self._batch_sizes()) * SMALL_DELIVERY_SHARE):
+            # Looking a small delivery up at the scan spares shuffling the store.
+            stored = stored.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+        # Keys compress so well that Spark would take millions of them for small enough to broadcast.
+        return distinct.join(stored.hint("merge"), list(keys), "left_anti")
+
+    def append_new_rows(self, rows: DataFrame, keys: Sequence[str]) -> int:
+        """Append one row for each key that is not stored yet, so that repeats and replays add nothing."""
+        return self.append(self.unstored_rows(rows, keys))
 
 
 def _periods_in(batch: Batch) -> set[int]:
     return {int(name.split("=")[1]) for name in batch.notes["partitions"]}
 
 
-class KeyedTable:
-    """A table with one row per key: the one with the greatest ``version``, whenever it was merged in.
+class MergedTable(StoredTable):
+    """A table with one row per key, which ``combine`` makes out of all the rows ever merged in.
 
-    A merge only adds the changed rows. They are folded into the rest once they outnumber it, so the
+    ``combine`` might keep each key's newest row or add its rows up; it must accept its own output.
+    A merge only adds the change. Changes are folded into the rest once they outnumber it, so the
     cost of a merge follows the size of the change and not the size of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], version: str):
-        self._versions = StoredTable(spark, path, schema)
-        self._batches = Batches(Folder(spark, path))
-        self._keys = keys
-        self._version = version
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path, schema)
+        self._combine = combine
 
     def read(self) -> DataFrame:
-        versions = self._versions.read()
-        return self._newest(versions) if len(self._batches.current()) > 1 else versions
-
-    def merge(self, rows: DataFrame) -> None:
-        """Insert new keys and update older rows. Merging the same rows again changes nothing."""
-        self._versions.append(self._newest(rows))
-        sizes = [batch.notes["rows"] for batch in self._batches.current()]
-        if sizes and (sum(sizes[1:]) > sizes[0] or len(sizes) > MAX_UNMERGED_BATCHES):
-            self._versions.replace(self.read())
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self._keys, [F.desc(self._version)])
+        batches = self._batches.current()
+        return self._combine(self._scan(batches)) if len(batches) > 1 else self._scan(batches)
+
+    def merge(self, rows: DataFrame, **notes: int) -> None:
+        """Insert new keys and update the others."""
+        self._write(self._combine(rows), **notes)
+        sizes = self._batch_sizes()
+        if sizes and (sum(sizes[1:]) > sizes[0] or len(sizes) > MAX_UNFOLDED_BATCHES):
+            self._write(self.read(), replace=True, **notes)
+
+    def catch_up(self, source: StoredTable, prepare: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge in, exactly once, whatever was appended to ``source`` since the last call.
+
+        How far it has got is part of the same commit as the rows.
+        """
+        own, available = self._batches.current(), source._batches.current()
+        done = own[-1].notes["source_batches"] if own else 0
+        if done < len(available):
+            self.merge(prepare(source._scan(available[done:])), source_batches=len(available))

@@ -4,8 +4,10 @@ from collections.abc import Callable, Sequence
 from functools import cache
 from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.runtime import literal_frame
 from tierwise.sources.formats import run_sql
 
 FEATURE_TABLES = ("feat_profile", "feat_assets", "feat_trading")
@@ -60,6 +62,16 @@ class Tables:
         """The feature tables, in join order."""
         return self.named(*self.feature_tables)
 
+    @property
+    def glossary(self) -> DataFrame:
+        """The feature glossary. It only annotates reports, so an absent one counts as empty."""
+        try:
+            return self["feature_glossary"]
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+            return literal_frame(self.spark, [], "feature string, meaning string, glossary string")
+
     @property
     def snapshots(self) -> dict[str, DataFrame]:
         """Every table that a model frame is built from."""

@@ -1 +1,6 @@
-"""Structured Streaming forms of the jobs, for rows that arrive late, twice and in any order."""
+"""Structured Streaming forms of the jobs, for rows that arrive late, twice and in any order.
+
+A row counts once however late its copy comes, which no watermark allows. So the streams keep no
+state on the executors: stored tables, divided by period, say which keys are known. A lost executor
+has nothing to restore, and a batch that is replayed after a stop adds nothing.
+"""

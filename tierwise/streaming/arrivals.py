@@ -5,14 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream under a declared schema."""
@@ -20,31 +12,11 @@ def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch
 
 
 def start_sink(
-    stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Hand each batch to ``write_batch``, at an interval such as ``5 minutes`` or else until the input runs dry.
 
-    After a stop the last batch is replayed, so ``write_batch`` must be safe to repeat. Unless the
-    session chooses another state store, state is kept in RocksDB, where it may outgrow memory.
+    After a stop the last batch is replayed, so ``write_batch`` must be safe to repeat.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
-        stream.writeStream.foreachBatch(write_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-    )
-    # A query copies the settings when it starts, so the session can have its own back afterwards.
-    settings = stream.sparkSession.conf
-    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
-    for name in unset:
-        settings.set(name, STATE_SETTINGS[name])
-    try:
-        return writer.start()
-    finally:
-        for name in unset:
-            settings.unset(name)
+    return stream.writeStream.foreachBatch(write_batch).trigger(**trigger).start(checkpointLocation=checkpoint)

@@ -1,6 +1,7 @@
 """Scores as they arrive, and scoring customers as they arrive."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from tierwise.functions.scores import is_valid_score
 from tierwise.keys import MODEL_MONTH, PANEL_KEY
 from tierwise.models.boosting import unscored
 from tierwise.models.store import SavedClassifier
-from tierwise.operators.periods import periods_of
 from tierwise.operators.population import eligible_rows
+from tierwise.operators.repeats import first_per_key
 from tierwise.plans.frames import assemble_frame
 from tierwise.products import Product
-from tierwise.sources.store import KeyedTable, SnapshotStore, StoredTable
+from tierwise.sources.store import MergedTable, SnapshotStore
 from tierwise.sources.tables import Tables
 from tierwise.streaming.arrivals import start_sink
 
@@ -30,34 +31,44 @@ CURRENT_SCORES = """
 STREAMED_SCORES = "customer_id bigint not null, yyyymm int not null, score double, tier int"
 
 
+def hit_rate_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table that ``keep_tier_hit_rates`` maintains."""
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n_rows", "n_labelled", "hits"))
+        totals = counts.groupBy(*MODEL_MONTH, "tier").agg(*sums)
+        return totals.withColumn("hit_rate", F.try_divide("hits", "n_labelled"))
+
+    return MergedTable(spark, path, TIER_HIT_RATES, add_up)
+
+
 def keep_tier_hit_rates(
-    scores: DataFrame, products: Sequence[Product], table: StoredTable, checkpoint: str, every: str | None = None
+    scores: DataFrame, products: Sequence[Product], table: MergedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the size and hit rate of every model's probability tiers per month, in a ``TIER_HIT_RATES`` table.
+    """Keep the size and hit rate of every model's probability tiers per month current."""
+    counted = SnapshotStore(table.spark, f"{table.path}/counted")
 
-    A score counts once however late its copy comes, so the state holds every score's key.
-    """
-    rates = (
-        scores.where(is_valid_score(F.col("score")))
-        .dropDuplicates(["product", *PANEL_KEY])
-        .groupBy(*MODEL_MONTH, probability_tier(products).alias("tier"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col("y").isin(0, 1)).alias("n_labelled"),
-            F.count_if(F.col("y") == 1).alias("hits"),
-        )
-        .withColumn("hit_rate", F.try_divide("hits", "n_labelled"))
-    )
-    return start_sink(rates, lambda current, _: table.replace(current), checkpoint, every, "complete")
-
-
-def current_score_table(spark: SparkSession, path: str) -> KeyedTable:
+    def as_counts(new: DataFrame) -> DataFrame:
+        labelled, hit = (F.when(test, 1).otherwise(0) for test in (F.col("y").isin(0, 1), F.col("y") == 1))
+        return new.withColumns({"n_rows": F.lit(1), "n_labelled": labelled, "hits": hit})
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        counted.append_new_rows(batch, [*PANEL_KEY, "product"])
+        table.catch_up(counted, as_counts)
+
+    valid = scores.where(is_valid_score(F.col("score")))
+    tiered = valid.select(*MODEL_MONTH, "customer_id", "y", probability_tier(products).alias("tier"))
+    return start_sink(tiered, write_batch, checkpoint, every)
+
+
+def current_score_table(spark: SparkSession, path: str) -> MergedTable:
     """The table that ``keep_current_scores`` maintains."""
-    return KeyedTable(spark, path, CURRENT_SCORES, ["customer_id", "product"], version="yyyymm")
+    latest = partial(first_per_key, keys=["customer_id", "product"], order=[F.desc("yyyymm")])
+    return MergedTable(spark, path, CURRENT_SCORES, latest)
 
 
 def keep_current_scores(
-    scores: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None
+    scores: DataFrame, table: MergedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each customer's valid score of the latest month, per product. A late row of an older month loses."""
     valid = scores.where(is_valid_score(F.col("score"))).drop("y")
@@ -79,11 +90,12 @@ def score_arrivals(
     The other tables are at rest. Frames are assembled as in the batch jobs, so the scores are the same.
     Without a ``model``, as when training lacked a class, the rows are stored with null scores.
     """
-    score = model.load().score if model else unscored
+    classifier = model.load() if model else None
+    score, features = (classifier.score, classifier.encoding.features) if classifier else (unscored, ())
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        new = store.unstored_rows(eligible_rows(batch, [product]), PANEL_KEY, periods_of(batch))
-        scores = score(assemble_frame(tables, new, indicators))
+        new = eligible_rows(store.unstored_rows(batch, PANEL_KEY), [product])
+        scores = score(assemble_frame(tables, new, lambda name: name in features, indicators))
         store.append(scores.select(*PANEL_KEY, "score", product.probability_tiers.tier().alias("tier")))
 
     return start_sink(population, write_batch, checkpoint, every)

@@ -5,11 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierwise.keys import PANEL_KEY
-from tierwise.operators.activity import activity_totals
 from tierwise.operators.features import parse_numeric_text
-from tierwise.operators.periods import periods_of
-from tierwise.operators.repeats import drop_repeats
-from tierwise.sources.store import KeyedTable, SnapshotStore, StoredTable
+from tierwise.sources.store import MergedTable, SnapshotStore, StoredTable
 from tierwise.streaming.arrivals import start_sink
 
 INGEST_LOG = "batch_id bigint not null, yyyymm int not null, n_rows bigint not null"
@@ -17,37 +14,47 @@ ACTIVITY_TOTALS = """
     app_uid bigint not null, snap_day int not null, sessions bigint, quote_views bigint, dwell_sec bigint,
     order_cnt bigint, last_started_at timestamp_ntz
 """
+SUMMED_MEASURES = ("quote_views", "dwell_sec", "order_cnt")
 
 
 def ingest_snapshots(
     rows: DataFrame, store: SnapshotStore, log: StoredTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Load feature rows into the monthly store, typed and once per key, and log what each batch brought.
+    """Load feature rows into the monthly store, typed and once per key.
 
-    The store itself says which keys are known. So the stream keeps no state, a row is never too
-    late, and a replayed batch adds nothing. ``log`` has the schema ``INGEST_LOG``.
+    ``log``, an ``INGEST_LOG`` table, gets the number of rows that each batch brought for each month.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store.append(parse_numeric_text(store.unstored_rows(drop_repeats(batch), PANEL_KEY, periods_of(batch))))
+        store.append_new_rows(batch, PANEL_KEY)
         months = batch.groupBy("yyyymm").agg(F.count("*").alias("n_rows"), F.lit(batch_id).alias("batch_id"))
         log.append_new_groups(months, ["batch_id", "yyyymm"])
 
-    return start_sink(rows, write_batch, checkpoint, every)
+    return start_sink(parse_numeric_text(rows), write_batch, checkpoint, every)
 
 
-def activity_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that ``keep_activity_totals`` maintains. Totals only grow, so more sessions mean newer."""
-    return KeyedTable(spark, path, ACTIVITY_TOTALS, ["app_uid", "snap_day"], version="sessions")
+def activity_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table that ``keep_activity_totals`` maintains."""
+
+    def add_up(totals: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("sessions", *SUMMED_MEASURES))
+        return totals.groupBy("app_uid", "snap_day").agg(*sums, F.max("last_started_at").alias("last_started_at"))
+
+    return MergedTable(spark, path, ACTIVITY_TOTALS, add_up)
 
 
 def keep_activity_totals(
-    sessions: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None
+    sessions: DataFrame, table: MergedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each app user's totals per fortnight current. Each batch writes only the totals it changed.
+    """Keep each app user's totals per fortnight current. A batch adds only the sessions that it is first to bring."""
+    counted = SnapshotStore(table.spark, f"{table.path}/counted", period="snap_day")
 
-    A session counts once however late its copy comes, so the state holds every session id.
-    """
-    last_started = F.max("started_at").alias("last_started_at")
-    totals = activity_totals(sessions, ("quote_views", "dwell_sec", "order_cnt"), last_started)
-    return start_sink(totals, lambda changed, _: table.merge(changed), checkpoint, every, "update")
+    def as_totals(new: DataFrame) -> DataFrame:
+        return new.fillna(0).withColumns({"sessions": F.lit(1), "last_started_at": F.col("started_at")})
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        counted.append_new_rows(batch, ["session_id"])
+        table.catch_up(counted, as_totals)
+
+    needed = sessions.select("session_id", "app_uid", "snap_day", "started_at", *SUMMED_MEASURES)
+    return start_sink(needed.where(F.col("app_uid").isNotNull()), write_batch, checkpoint, every)
