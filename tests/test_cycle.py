@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,13 +11,17 @@ from tests.support import assert_rows, pairwise_auc, stop
 from tierwise import cli
 from tierwise.functions.products import is_modelled
 from tierwise.models.boosting import Boosting
+from tierwise.operators.periods import periods_of
+from tierwise.operators.quality import MissingSnapshotError
 from tierwise.operators.registry import decode_tier_specs, newest_rows
 from tierwise.plans import retrain as retraining
 from tierwise.plans.cycle import run_monthly_cycle
+from tierwise.plans.fortnight import retrain_and_publish_fortnight
 from tierwise.plans.publish import STORE_REFUSAL, publish_model_scores
 from tierwise.plans.retrain import FAILED, SKIPPED, TRAINED, resume_retraining
 from tierwise.plans.workspace import Run, Workspace
 from tierwise.products import ESTABLISHED, EVERYONE
+from tierwise.queries.panels import fortnight_panel_build
 from tierwise.queries.settings import CATALOGUE, CYCLE_DAY, RUN, SCORING_MONTH
 
 QUICK = Boosting(trees=12)
@@ -107,6 +112,24 @@ def test_a_model_without_positives_fails_alone_and_a_saved_one_is_skipped(sample
     assert_rows(again.backtest, trained.backtest.collect())
 
 
+def test_an_edition_that_was_never_published_is_trained_afresh_for_a_later_month(sample_tables, workspace):
+    last_quarter = replace(CHURN, train_months=CHURN.train_months[:-1], backtest_month=CHURN.train_months[-1])
+    for product, run in ((last_quarter, RUN), (CHURN, LATER)):
+        (outcome,) = retraining.retrain(sample_tables, workspace, [product], run, Boosting(trees=2))
+        assert (outcome.status, outcome.edition) == (TRAINED, "1.1")
+        assert periods_of(outcome.backtest) == [product.backtest_month]
+
+
+def test_a_second_fortnightly_run_reuses_its_model_and_list(spark, sample_folder, workspace):
+    panel = fortnight_panel_build(spark, sample_folder)
+    for days, run in (((20260222, 20260308, 20260322), RUN), *[((20260308, 20260322, 20260405), LATER)] * 2):
+        retrain_and_publish_fortnight(workspace, panel, *days, run, Boosting(trees=2))
+    records = workspace.run_info.read().select("snap_date", "edition")
+    assert_rows(records, [("2026/03/22", "1.1"), ("2026/04/05", "1.2")])
+    assert workspace.lists.read().count() == panel.where("snap_day >= 20260322").count()
+    assert workspace.fortnight_backtest_log.read().count() == 2
+
+
 def test_an_edition_that_is_only_in_the_history_is_not_scored(sample_tables, workspace):
     publish_model_scores(sample_tables, workspace.adopt_history(sample_tables), [CHURN], SCORING_MONTH, RUN)
     assert workspace.lists.read().isEmpty()
@@ -122,4 +145,6 @@ def test_the_command_line_runs_every_job(spark, sample_folder, workspace, capsys
     assert cli.main(["status", *day, *shared, *month]) == 0
     assert "done" in capsys.readouterr().out
     assert cli.main(["check", *shared, "--month", "202604"]) == 1
+    with pytest.raises(MissingSnapshotError, match="202604"):
+        cli.main(["publish", *shared, "--month", "202604"])
     assert workspace.run_info.read().count() == 1

@@ -90,6 +90,12 @@ def test_editions_are_saved_whole_and_ordered_numerically(classifier, planted, w
         store.edition("fund", "all", "2.1").classifier.load()
 
 
+def test_holdout_rows_are_not_learned_from_but_can_stop_the_growth(classifier, planted):
+    contrary = planted.withColumns({"is_holdout": F.expr("yyyymm = 2"), "y": F.expr("if(yyyymm = 2, 1 - y, y)")})
+    assert scores_of(fit_classifier(contrary, SMALL), planted) == scores_of(classifier, planted)
+    assert fit_classifier(contrary, replace(SMALL, stop_early=True)).model.getNumTrees == 1
+
+
 def test_screening_considers_only_the_candidates(planted):
     screening = screen_features(planted, 500, SMALL, candidates=["fee_txt", "channel"])
     assert [feature for feature, _ in screening.importances()] == ["channel", "fee_txt"]

@@ -143,3 +143,24 @@ def test_catching_up_adds_each_append_exactly_once(spark, table, path):
         for _ in range(number % 3):
             totals.catch_up(source, lambda rows: rows)
     assert_rows(totals.read(), [(0, 15), (1, 10), (2, 10), (3, 10), (4, 10)])
+
+    for _ in range(2):
+        source.compact()
+    totals.compact()
+    source.append(table(schema, [(0, 100)]))
+    totals.catch_up(source, lambda rows: rows)
+    assert_rows(totals.read().where("id = 0"), [(0, 115)])
+
+    source.append(table(schema, [(0, 1)]))
+    source.compact()
+    with pytest.raises(LookupError, match="rewritten"):
+        totals.catch_up(source, lambda rows: rows)
+
+
+def test_compacting_keeps_rows_and_periods(spark, table, path):
+    store, rows = SnapshotStore(spark, path), [(number, number % 2) for number in range(6)]
+    for row in rows:
+        store.append(table("id int, yyyymm int", [row]))
+    store.compact()
+    assert_rows(store.read(), rows)
+    assert (store.periods(), len(store.read().inputFiles())) == ({0, 1}, 2)

@@ -12,7 +12,7 @@ from tierwise.functions.periods import month_range
 from tierwise.keys import MODEL_MONTH
 from tierwise.models.boosting import Boosting
 from tierwise.operators.population import label_summary
-from tierwise.operators.quality import missing_snapshots
+from tierwise.operators.quality import missing_snapshots, require_snapshots
 from tierwise.operators.registry import cycle_status
 from tierwise.operators.scores import labelled_scores
 from tierwise.plans.cycle import cycle_report, publish_month, run_monthly_cycle
@@ -66,17 +66,20 @@ class Jobs:
 
     def retrain(self) -> int:
         """Train the models that this cycle has not finished."""
+        require_snapshots(self.tables.snapshots, self._modelled_months())
         settings = (self.cycle_day, self.run, self.boosting)
         outcomes = resume_retraining(self.tables, self.workspace, self.products, *settings, require_saved=True)
         return self._report(outcomes)
 
     def publish(self) -> int:
         """Gate, score and publish the month, mark the current editions and export importances."""
+        require_snapshots(self.tables.snapshots, [self.month])
         publish_month(self.tables, self.workspace, self.products, self.month, self.run)
         return 0
 
     def cycle(self) -> int:
         """Retrain, then publish."""
+        require_snapshots(self.tables.snapshots, self._needed_months())
         settings = (self.month, self.cycle_day, self.run, self.boosting)
         return self._report(run_monthly_cycle(self.tables, self.workspace, self.products, *settings))
 
@@ -92,8 +95,11 @@ class Jobs:
         _show(cycle_status(*(log.read() for log in logs), self.products, self.cycle_day, self.month))
         return 0
 
+    def _modelled_months(self) -> list[int]:
+        return sorted({month for product in self.products for month in product.months})
+
     def _needed_months(self) -> list[int]:
-        return sorted({self.month, *(month for product in self.products for month in product.months)})
+        return [*self._modelled_months(), self.month]
 
     def _report(self, outcomes: Sequence[Outcome]) -> int:
         _show(cycle_report(self.workspace, outcomes, self.month))

@@ -32,13 +32,17 @@ class SingleClassError(ValueError):
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to grow the trees. Each sees the share ``subsample`` of the rows and, per split, of the features."""
+    """How to grow the trees. Each sees the share ``subsample`` of the rows and, per split, of the features.
+
+    With ``stop_early``, growing ends as soon as a tree fails to lower the loss on the holdout.
+    """
 
     trees: int = 100
     depth: int = 3
     positive_weight: float = 4.0
     subsample: float = 0.8
     min_leaf_rows: int = 10
+    stop_early: bool = False
     seed: int = 100
 
 
@@ -97,29 +101,40 @@ def fit_classifier(
     features: Sequence[str] | None = None,
     keys: Sequence[str] = PANEL_KEY,
 ) -> Classifier:
-    """Fit on some features, by default all. ``rows`` are read three times, so materialize costly ones first.
+    """Fit on some features, by default all. Rows marked ``is_holdout`` are not learned from.
 
-    The rows are laid out by key, so the same rows give the same model in whatever order they come.
+    ``rows`` are read three times, so materialize costly ones first. They are laid out by key, so the
+    same rows give the same model in whatever order they come.
     """
-    spark = rows.sparkSession
     features = list(feature_names(rows) if features is None else features)
-    inputs = rows.select("y", *map(quoted, features))
-    n_rows, n_positive = inputs.agg(F.count("*"), F.count_if(F.col("y") == 1)).first()
+    held_out = F.col("is_holdout") if "is_holdout" in rows.columns else F.lit(False)
+    n_rows, n_positive, n_held_out = rows.agg(
+        F.count_if(~held_out), F.count_if(~held_out & (F.col("y") == 1)), F.count_if(held_out)
+    ).first()
     if not 0 < n_positive < n_rows:
         raise SingleClassError(f"{n_positive} of {n_rows} training rows are positive.")
 
-    encoding = Encoding(features, _categories(inputs, n_positive / n_rows))
+    training = rows.where(~held_out)
+    encoding = Encoding(features, _categories(training.select("y", *map(quoted, features)), n_positive / n_rows))
+    estimator = _estimator(boosting, n_rows)
+    if validated := boosting.stop_early and n_held_out > 0:
+        estimator.setParams(validationIndicatorCol="_held_out", validationTol=0.0)
+
     weight = F.when(F.col("y") == 1, boosting.positive_weight).otherwise(1.0)
     examples = (
-        rows.repartition(min(math.ceil(n_rows / ROWS_PER_TASK), shuffle_partitions(spark)), *keys)
+        (rows if validated else training)
+        .repartition(min(math.ceil(n_rows / ROWS_PER_TASK), shuffle_partitions(rows.sparkSession)), *keys)
         .sortWithinPartitions(*keys)
-        .select("y", weight.alias("_weight"), encoding.vector(rows))
+        .select("y", weight.alias("_weight"), held_out.alias("_held_out"), encoding.vector(rows))
     )
+    return Classifier(estimator.fit(materialize(examples)), encoding)
+
+
+def _estimator(boosting: Boosting, n_rows: int) -> GBTClassifier:
     estimator = GBTClassifier(
         featuresCol="_inputs",
         labelCol="y",
         weightCol="_weight",
-        predictionCol="",
         maxIter=boosting.trees,
         maxDepth=boosting.depth,
         maxBins=MAX_BINS,
@@ -128,8 +143,7 @@ def fit_classifier(
         minInstancesPerNode=max(1, min(boosting.min_leaf_rows, n_rows // 10)),
         seed=boosting.seed,
     )
-    model = estimator.setRawPredictionCol("").setProbabilityCol("_probability").fit(materialize(examples))
-    return Classifier(model, encoding)
+    return estimator.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_probability")
 
 
 def _categories(rows: DataFrame, positive_share: float) -> dict[str, list[str]]:

@@ -43,13 +43,14 @@ def retrain_and_publish_fortnight(
     edition = listed.edition if listed else upcoming_editions(workspace, [(PRODUCT, EVERYONE)], run)[PRODUCT, EVERYONE]
 
     stored = workspace.models.edition(PRODUCT, EVERYONE, edition)
-    if not stored.classifier.exists():
+    if stored.classifier.notes().get("last_training_day") != last_training_day:
         labelled = panel.where((F.col("snap_day") <= last_training_day) & F.col("y").isNotNull())
-        training = materialize(mark_holdout(labelled, keys=FORTNIGHT_KEY).where(~F.col("is_holdout")))
+        training = materialize(mark_holdout(labelled, keys=FORTNIGHT_KEY))
         try:
-            stored.classifier.save(fit_classifier(training, boosting, keys=FORTNIGHT_KEY))
+            classifier = fit_classifier(training, boosting, keys=FORTNIGHT_KEY)
         except SingleClassError:
             return unscored(later.select(*FORTNIGHT_KEY, "y"))
+        stored.classifier.save(classifier, last_training_day=last_training_day)
 
     scores = stored.classifier.load().score(later)
     tiered = materialize(scores.select(*FORTNIGHT_KEY, "y", "score", STANDARD_PROBABILITIES.tier().alias("tier")))

@@ -23,8 +23,8 @@ from tierwise.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-# A month is sparse if at most this share of the master is wanted. Up to this many keys of sparse
-# months, 12 bytes each, are broadcast.
+# A month is sparse if at most this share of the master is wanted. The keys of sparse months are
+# broadcast as 64-bit hashes, up to this many: about half a gigabyte once indexed.
 SPARSE_SHARE = 0.1
 MAX_BROADCAST_KEYS = 10_000_000
 
@@ -36,8 +36,7 @@ def assemble_frame(
 
     ``rows`` may belong to many models, with one row per product, customer and month. Each feature
     table is read once for all of them, and each customer's features are written once, to the shared
-    folder. The result reads from there, so a model pays only for its own months and columns.
-    Features that fail ``is_needed`` are not read at all.
+    folder, which the result reads from. Features that fail ``is_needed`` are not read at all.
     """
     memberships = F.collect_list(F.struct(*(name for name in rows.columns if name not in PANEL_KEY)))
     wanted = materialize(rows.groupBy(*PANEL_KEY).agg(memberships.alias("models")))
@@ -49,8 +48,9 @@ def assemble_frame(
         parts.append(_join(wanted, sources, dense))
     if sparse:
         # Sampled months need few of the customers. Picking those out at the scan spares shuffling the rest.
-        keys = F.broadcast(in_periods(wanted, sparse).select(*PANEL_KEY))
-        picked = {name: table.join(keys, list(PANEL_KEY), "left_semi") for name, table in sources.items()}
+        key = F.xxhash64(*(F.col(name).cast(wanted.schema[name].dataType) for name in PANEL_KEY))
+        keys = F.broadcast(in_periods(wanted, sparse).select(key.alias("_wanted")))
+        picked = {name: table.join(keys, key == F.col("_wanted"), "left_semi") for name, table in sources.items()}
         parts.append(_join(wanted, picked, sparse))
 
     panel = coerce_features(union_all(parts))
@@ -63,11 +63,14 @@ def assemble_frame(
 def _sparse_and_dense_months(wanted: DataFrame, master: DataFrame) -> tuple[list[int], list[int]]:
     sides = wanted.select("yyyymm", F.lit(1).alias("wanted")).union(master.select("yyyymm", F.lit(0)))
     counts = sides.groupBy("yyyymm").agg(F.sum("wanted").alias("wanted"), F.sum(1 - F.col("wanted")).alias("known"))
-    months = counts.where(F.col("wanted") > 0).collect()
-    sparse = {month.yyyymm: month.wanted for month in months if month.wanted <= SPARSE_SHARE * month.known}
-    if sum(sparse.values()) > MAX_BROADCAST_KEYS:
-        sparse = {}
-    return list(sparse), [month.yyyymm for month in months if month.yyyymm not in sparse]
+    sparse, dense, room = [], [], MAX_BROADCAST_KEYS
+    for month in sorted(counts.where(F.col("wanted") > 0).collect()):
+        if month.wanted <= min(room, SPARSE_SHARE * month.known):
+            sparse.append(month.yyyymm)
+            room -= month.wanted
+        else:
+            dense.append(month.yyyymm)
+    return sparse, dense
 
 
 def _join(rows: DataFrame, sources: Mapping[str, DataFrame], months: Sequence[int], how: str = "inner") -> DataFrame:
@@ -111,7 +114,7 @@ def training_frame(
 
     # Labels mature after a sample is drawn, so they are taken from the population and not the registry.
     sample = register_samples(workspace, population, products, run).drop("y")
-    labels = eligible_rows(population, products).where(is_training_month(products))
+    labels = restrict_to(eligible_rows(population, products).where(is_training_month(products)), sample)
     rows = sample.join(labels, [*MODEL_MONTH, "customer_id"], "left").unionByName(backtest_rows(population, products))
     frame = assemble_frame(tables, rows, _is_usable_by(products))
 

@@ -1,8 +1,10 @@
 """Jobs that measure models and append what they find to the workspace's logs."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.products import probability_tier, probability_tier_count
@@ -66,9 +68,11 @@ def log_feature_statistics(
 ) -> None:
     """Append information value, p-value and meaning of features, given best first, on one month's rows.
 
-    ``about`` holds the columns that say whose statistics these are. A feature that the rows lack
-    gets an error text and does not stop the others.
+    ``about`` holds the columns that say whose statistics these are; if they are logged already,
+    nothing happens. A feature that the rows lack gets an error text and does not stop the others.
     """
+    if not workspace.feature_statistics.read().where(_has_values(about)).isEmpty():
+        return
     present = {field.name: field for field in feature_fields(rows) if field.name in features}
 
     def entry(place: int, name: str | None) -> tuple:
@@ -87,7 +91,11 @@ def log_feature_statistics(
         .withColumn("feature", base_feature(F.col("feature")))
         .withColumns({name: F.lit(value) for name, value in about.items()})
     )
-    workspace.feature_statistics.append_new_groups(run.stamp(with_meanings(statistics, glossary)), BACKTEST_KEY)
+    workspace.feature_statistics.append(run.stamp(with_meanings(statistics, glossary)))
+
+
+def _has_values(values: Mapping[str, object]) -> Column:
+    return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in values.items()))
 
 
 def export_importances(workspace: Workspace, glossary: DataFrame) -> None:

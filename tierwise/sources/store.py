@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,17 @@ class StoredTable:
         """The table as it is now. Later writes do not change what the result holds."""
         return self._scan(self._batches.current())
 
+    def row_count(self) -> int:
+        """How many rows are stored. No data is read."""
+        return sum(self._batch_sizes())
+
+    def read_after(self, row_count: int) -> DataFrame:
+        """The rows that were appended since the table had ``row_count`` rows."""
+        starts = [0, *accumulate(self._batch_sizes())]
+        if row_count not in starts:
+            raise LookupError(f"{self.path} was rewritten since it had {row_count} rows.")
+        return self._scan(self._batches.current()[starts.index(row_count) :])
+
     def append(self, rows: DataFrame, dry_run: bool = False) -> int:
         """Add all the rows, or none if one does not fit, and return their number. A dry run only checks them."""
         return self._write(rows, dry_run=dry_run)
@@ -59,6 +71,10 @@ class StoredTable:
         """Take out the rows where the condition is true. As in SQL, an unknown condition keeps the row."""
         self.replace(self.read().where(~condition.eqNullSafe(True)))
 
+    def compact(self) -> None:
+        """Rewrite the many small batches that a stream leaves as one, in files of a good size."""
+        self.replace(self.read().hint("rebalance", *self._partition_by))
+
     def unstored_groups(self, rows: DataFrame, by: Sequence[str], within: Column | None = None) -> DataFrame:
         """The rows of the groups that the table does not hold yet. ``within`` narrows the part to look at."""
         if not self.exists():
@@ -151,7 +167,7 @@ class SnapshotStore(StoredTable):
             return distinct
         sizes = dict(rows.groupBy(self.period).count().collect())
         stored = self.read_periods(sizes)
-        if sum(sizes.values()) <= min(MAX_BROADCAST_ROWS, sum(self._batch_sizes()) * SMALL_DELIVERY_SHARE):
+        if sum(sizes.values()) <= min(MAX_BROADCAST_ROWS, self.row_count() * SMALL_DELIVERY_SHARE):
             # Looking a small delivery up at the scan spares shuffling the store.
             stored = stored.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
         # Keys compress so well that Spark would take millions of them for small enough to broadcast.
@@ -182,19 +198,27 @@ class MergedTable(StoredTable):
         batches = self._batches.current()
         return self._combine(self._scan(batches)) if len(batches) > 1 else self._scan(batches)
 
-    def merge(self, rows: DataFrame, **notes: int) -> None:
+    def replace(self, rows: DataFrame, dry_run: bool = False) -> int:
+        return self._write(rows, replace=True, dry_run=dry_run, position=self._position())
+
+    def merge(self, rows: DataFrame) -> None:
         """Insert new keys and update the others."""
-        self._write(self._combine(rows), **notes)
-        sizes = self._batch_sizes()
-        if sizes and (sum(sizes[1:]) > sizes[0] or len(sizes) > MAX_UNFOLDED_BATCHES):
-            self._write(self.read(), replace=True, **notes)
+        self._merge(rows, self._position())
 
     def catch_up(self, source: StoredTable, prepare: Callable[[DataFrame], DataFrame]) -> None:
         """Merge in, exactly once, whatever was appended to ``source`` since the last call.
 
-        How far it has got is part of the same commit as the rows.
+        How far it has got is part of the same commit as the rows. Compact ``source`` only when caught up.
         """
-        own, available = self._batches.current(), source._batches.current()
-        done = own[-1].notes["source_batches"] if own else 0
-        if done < len(available):
-            self.merge(prepare(source._scan(available[done:])), source_batches=len(available))
+        done, available = self._position(), source.row_count()
+        if done < available:
+            self._merge(prepare(source.read_after(done)), available)
+
+    def _position(self) -> int:
+        return max((batch.notes.get("position", 0) for batch in self._batches.current()), default=0)
+
+    def _merge(self, rows: DataFrame, position: int) -> None:
+        self._write(self._combine(rows), position=position)
+        sizes = self._batch_sizes()
+        if sizes and (sum(sizes[1:]) > sizes[0] or len(sizes) > MAX_UNFOLDED_BATCHES):
+            self.replace(self.read())
