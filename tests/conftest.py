@@ -76,6 +76,14 @@ def empty_folder(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="class")
+def small_groups_sliced():
+    """Lets every row be a probe, so that even a few dozen rows are cut into several slices."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tierwise.operators.ranking.HIGHEST_PROBE_TICKET", 2**63 - 1)
+        yield
+
+
 @pytest.fixture
 def ten_scores(table):
     """One list with a tie, scores on tier edges, and four positives."""

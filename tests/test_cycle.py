@@ -139,8 +139,9 @@ def test_an_edition_that_is_only_in_the_history_is_not_scored(sample_tables, wor
 def test_the_command_line_runs_every_job(spark, sample_folder, workspace, capsys):
     shared = ["--tables", sample_folder, "--workspace", workspace.root, "--products", "churn", "--trees", "5"]
     month, day = ["--month", "202603"], ["--cycle-day", "2026-03-27", "--run-at", "2026-03-28 09:00"]
-    for job in (["check"], ["load"], ["sample"], ["backtest"], ["retrain", *day], ["publish"], ["cycle", *day]):
+    for job in (["check"], ["load"], ["sample"], ["backtest"], ["retrain", *day], ["publish", "--from-store"]):
         assert cli.main([*job, *shared, *month]) == 0
+    assert cli.main(["cycle", *day, *shared, *month]) == 0
     capsys.readouterr()
     assert cli.main(["status", *day, *shared, *month]) == 0
     assert "done" in capsys.readouterr().out

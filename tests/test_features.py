@@ -11,7 +11,7 @@ from tierwise.keys import PANEL_KEY
 from tierwise.operators.activity import fortnight_panel
 from tierwise.operators.assembly import join_features
 from tierwise.operators.features import coerce_features, downcast, drop_by_keyword, forward_fill, narrowest_types
-from tierwise.operators.population import mask_immature_labels
+from tierwise.operators.population import mask_immature_labels, model_rows
 from tierwise.operators.quality import (
     MissingSnapshotError,
     column_drift,
@@ -19,6 +19,7 @@ from tierwise.operators.quality import (
     require_snapshots,
     snapshot_consistency,
 )
+from tierwise.queries.settings import CATALOGUE
 
 NAN = float("nan")
 KEY = "customer_id bigint, yyyymm int"
@@ -69,6 +70,12 @@ def test_joins_match_by_key_and_tell_namesakes_apart(table):
     assert_rows(join_features(customers, features, "left").where("customer_id = 2"), [(2, 1, 20, None, 22)])
 
 
+def test_a_label_other_than_zero_or_one_is_an_error(table):
+    population = table(f"{KEY}, churn_flag int, churn_y int", [(1, 202501, 1, 999)])
+    with pytest.raises(Exception, match="churn_y must be 0, 1 or null"):
+        model_rows(population, [CATALOGUE["churn"]]).collect()
+
+
 def test_labels_mature_on_the_first_day_after_their_horizon(table):
     rows = table(f"{KEY}, y int", [(1, 202511, 1), (2, 202512, 1)])
     assert column_by_customer(mask_immature_labels(rows, dt.date(2026, 2, 28), 3), "y") == [1, None]

@@ -12,8 +12,8 @@ from tierwise.operators.assembly import restrict_to
 from tierwise.operators.features import parse_numeric_text
 from tierwise.operators.periods import in_periods, periods_of
 from tierwise.operators.quality import MissingSnapshotError
-from tierwise.plans.feature_store import cached_population, load_snapshots
-from tierwise.plans.frames import assemble_frame, cached_frame, training_frame
+from tierwise.plans.feature_store import cached_population, load_snapshots, stored_tables
+from tierwise.plans.frames import assemble_frame, cached_frame, labelled_frame, training_frame
 from tierwise.plans.samples import register_samples
 from tierwise.plans.workspace import Workspace
 from tierwise.products import ESTABLISHED
@@ -37,6 +37,13 @@ def test_a_load_that_stopped_before_its_log_is_logged_once_and_not_doubled(sampl
     assert_rows(workspace.load_log.read().select("yyyymm", "status"), list(zip(MONTHS, "NYYY", strict=True)))
 
 
+def test_a_source_may_gain_a_column_between_loads(sample_tables, workspace):
+    assets = sample_tables["feat_assets"]
+    load_snapshots(workspace, {"feat_assets": assets}, MONTHS[:2], RUN)
+    load_snapshots(workspace, {"feat_assets": assets.withColumn("gold_amt", F.lit(1.0))}, MONTHS, RUN)
+    assert periods_of(workspace.snapshots("feat_assets").read().where("gold_amt IS NULL")) == [202412]
+
+
 def test_the_population_cache_can_stand_alone(sample_tables, workspace):
     cached = cached_population(workspace, sample_tables["population"], FUND, MONTHS, RUN)
     assert cached_population(workspace, None, FUND, MONTHS[1:], RUN).count() == cached.count() > 0
@@ -90,6 +97,14 @@ def test_cached_months_are_reused_without_the_tables(spark, sample_tables, works
     assert workspace.consistency_log.read().where("missing_customers > 0").count() > 0
 
 
+def test_the_monthly_store_gives_the_same_frame_as_its_sources(sample_tables, workspace):
+    sources = sample_tables.named("customer_master", *sample_tables.feature_tables)
+    for month in (202412, 202501):
+        load_snapshots(workspace, sources, [month], RUN)
+    from_store = labelled_frame(stored_tables(workspace, sample_tables), FUND, [202412, 202501])
+    assert_rows(from_store, labelled_frame(sample_tables, FUND, [202412, 202501]).collect())
+
+
 def test_forty_six_feature_tables_assemble_in_one_plan(spark):
     keys = spark.range(300).selectExpr("id AS customer_id", "202501 AS yyyymm")
     names = [f"table{number}" for number in range(46)]

@@ -91,6 +91,7 @@ def plain_bins(rows):
     return [(number, float(edges[number]), ys.count(0), ys.count(1)) for number, ys in enumerate(inside, 1)]
 
 
+@pytest.mark.usefixtures("small_groups_sliced")
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(
     groups=st.lists(

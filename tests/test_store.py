@@ -113,7 +113,7 @@ def test_a_cache_computes_only_what_it_lacks(spark, table, path):
         return table("yyyymm int, request int", [(month, len(asked)) for month in (1, 2, 4)])
 
     store.fill([1, 3], compute)
-    assert_rows(store.fill([1, 2, 3], compute), [(1, 1), (2, 2)])
+    assert_rows(store.cached([1, 2, 3], compute), [(1, 1), (2, 2)])
     store.fill([1, 2], compute)
     assert asked == [[1, 3], [2, 3]]
 

@@ -16,7 +16,7 @@ from tierwise.operators.quality import missing_snapshots, require_snapshots
 from tierwise.operators.registry import cycle_status
 from tierwise.operators.scores import labelled_scores
 from tierwise.plans.cycle import cycle_report, publish_month, run_monthly_cycle
-from tierwise.plans.feature_store import load_snapshots
+from tierwise.plans.feature_store import load_snapshots, stored_tables
 from tierwise.plans.reports import log_backtests
 from tierwise.plans.retrain import FAILED, Outcome, resume_retraining
 from tierwise.plans.samples import register_samples
@@ -41,6 +41,8 @@ class Jobs:
         self.workspace = Workspace(spark, options.workspace, customer_id)
         if options.adopt_history:
             self.workspace.adopt_history(self.tables)
+        if options.from_store:
+            self.tables = stored_tables(self.workspace, self.tables)
         self.month = options.month
         self.cycle_day = options.cycle_day
         self.run = Run(options.run_at, options.detail)
@@ -119,11 +121,12 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--month", required=True, type=int, help="the month to score, as yyyymm")
     shared.add_argument("--catalogue", default="tierwise.products:catalogue", help="function from month to products")
     shared.add_argument("--products", nargs="+", help="run only these products of the catalogue")
-    shared.add_argument("--feature-tables", nargs="+", default=FEATURE_TABLES)
+    shared.add_argument("--feature-tables", nargs="+", default=FEATURE_TABLES, help="their names, in join order")
     shared.add_argument("--adopt-history", action="store_true", help="start empty logs as copies of the input logs")
-    shared.add_argument("--run-at", type=dt.datetime.fromisoformat, default=dt.datetime.now())
+    shared.add_argument("--from-store", action="store_true", help="read master and features as `load` stored them")
+    shared.add_argument("--run-at", type=dt.datetime.fromisoformat, default=dt.datetime.now(), help="time to log")
     shared.add_argument("--detail", default=Run.detail, help="what changed; decides the next edition number")
-    shared.add_argument("--trees", type=int, default=Boosting.trees)
+    shared.add_argument("--trees", type=int, default=Boosting.trees, help="trees per model")
 
     parser = argparse.ArgumentParser(prog="tierwise", description="Propensity and churn models on Spark.")
     jobs = parser.add_subparsers(required=True, metavar="job")

@@ -11,7 +11,7 @@ from tierwise.functions.scores import is_valid_score
 from tierwise.keys import PANEL_KEY
 from tierwise.operators.periods import in_periods, periods_of
 from tierwise.operators.repeats import drop_repeats
-from tierwise.runtime import concurrently, literal_frame
+from tierwise.runtime import broadcast_if_small, concurrently, literal_frame
 
 ACTIVITY_MEASURES = ("quote_views", "news_views", "alert_taps", "dwell_sec", "order_cnt")
 EARLIER_SCORE_PRODUCTS = ("wealth", "futures", "churn")
@@ -73,7 +73,7 @@ def fortnight_panel(
         .agg(*(F.max(F.when(F.col("product") == name, F.col("score"))).alias(f"{name}_score") for name in products))
     )
     return (
-        totals.join(calendar, "snap_day")
+        totals.join(broadcast_if_small(calendar), "snap_day")
         .join(segments, list(PANEL_KEY))
         .join(earlier, list(PANEL_KEY), "left")
         .select(

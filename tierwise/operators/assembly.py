@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierwise.keys import PANEL_KEY
 from tierwise.operators.repeats import drop_repeats, first_per_key
-from tierwise.runtime import union_all
+from tierwise.runtime import broadcast_if_small, union_all
 
 # What the first and the second column of the same name get appended. Further ones get their table's name.
 NAMESAKE_SUFFIXES = {1: "_y", 2: "_x"}
@@ -47,7 +47,7 @@ def join_features(
 
 def attach_indicators(rows: DataFrame, indicators: DataFrame) -> DataFrame:
     """Add the market indicators of each row's month, keyed by ``ym``. Gaps stay null."""
-    return rows.join(indicators, F.col("yyyymm") == F.col("ym"), "left").drop("ym")
+    return rows.join(broadcast_if_small(indicators), F.col("yyyymm") == F.col("ym"), "left").drop("ym")
 
 
 def stack_snapshots(snapshots: Sequence[DataFrame], strict: bool = False) -> DataFrame:

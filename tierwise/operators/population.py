@@ -18,16 +18,16 @@ def model_rows(
 ) -> DataFrame:
     """One row per model, customer and month, with ``flag``, ``y`` and ``eligible``, from one scan.
 
-    Flags and labels are 0, 1 or null. ``scoring`` reads each product's scoring flag instead of its training flag.
+    Flags and labels must be 0, 1 or null. ``scoring`` reads the scoring flags instead of the training flags.
     """
     # Repeats are removed while each product's model, flag and label are packed into one small integer.
     belongs, codes, models = [], [], []
     for product in products:
         flag = F.coalesce(product.flag_column(scoring), F.lit(0))
-        label = F.coalesce(f"{product.name}_y", F.lit(product.missing_label))
+        bits = _bit(product.flag_column(scoring), 0) * 2 + _bit(f"{product.name}_y", product.missing_label)
         member = _is_member(product) & (flag == product.eligible_flag) if eligible_only else _is_member(product)
         belongs.append(member)
-        codes.append(F.max(F.when(member, (len(models) + _segment_place(product)) * 4 + flag * 2 + label).cast("int")))
+        codes.append(F.max(F.when(member, (len(models) + _segment_place(product)) * 4 + bits).cast("int")))
         models += [(product.name, segment, product.eligible_flag) for segment in product.segments]
 
     code = F.col("code")
@@ -48,6 +48,11 @@ def eligible_rows(population: DataFrame, products: Iterable[Product]) -> DataFra
     return model_rows(population, products, eligible_only=True).drop("flag", "eligible")
 
 
+def _bit(name: str, if_null: int) -> Column:
+    value = F.coalesce(name, F.lit(if_null))
+    return F.when(value.isin(0, 1), value).otherwise(F.raise_error(f"{name} must be 0, 1 or null."))
+
+
 def _is_member(product: Product) -> Column:
     member = F.lit(True) if EVERYONE in product.segments else F.col("segment").isin(*product.segments)
     return member & F.col(product.blocked_by).isNull() if product.blocked_by else member

@@ -15,6 +15,9 @@ from tierwise.runtime import shuffle_partitions
 SLICES_PER_TASK = 4
 PROBES_PER_SLICE = 8
 
+# A probe is the key with the lowest hash in its slot, so only the lowest 1/32 of hashes need compete.
+HIGHEST_PROBE_TICKET = -(2**63) + 2**64 // 32
+
 # Adds the column ``_slice``, a number that never falls along the sort order within a group.
 Slicer = Callable[[DataFrame], DataFrame]
 
@@ -34,7 +37,8 @@ def balanced_slicer(rows: DataFrame, by: Sequence[str], order: Sequence[Column])
     key = F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
     ticket = F.xxhash64(key)
     slot = F.pmod(ticket, F.lit(slice_count(rows.sparkSession) * PROBES_PER_SLICE))
-    probes = rows.groupBy(slot).agg(F.min(F.struct(ticket.alias("ticket"), key.alias("key"))).alias("probe"))
+    probe = F.min(F.struct(ticket.alias("ticket"), key.alias("key")))
+    probes = rows.where(ticket < HIGHEST_PROBE_TICKET).groupBy(slot).agg(probe.alias("probe"))
     in_order = probes.select(F.sort_array(F.collect_list("probe.key")).alias("keys"))
     picked = F.filter("keys", lambda _, index: (index > 0) & (index % PROBES_PER_SLICE == 0))
     # As JSON text, thousands of cuts enter the plan as a few constants.

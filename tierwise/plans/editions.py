@@ -36,7 +36,7 @@ def backtest_editions(
 
     def score(stored: StoredEdition) -> DataFrame:
         if months and stored.classifier.exists():
-            scored = stored.scored.fill(months, lambda _: stored.classifier.load().score(frame))
+            scored = stored.scored.cached(months, lambda _: stored.classifier.load().score(frame))
         else:
             scored = unscored(frame)
         return scored.select(F.lit(stored.edition).alias("edition"), *MODEL_MONTH, "customer_id", "y", "score")

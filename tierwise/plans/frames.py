@@ -151,4 +151,4 @@ def cached_frame(tables: Tables, workspace: Workspace, product: Product, months:
         frame = drop_by_keyword(_join(labelled, snapshots, missing, "left"), product.drop_keywords)
         return attach_indicators(coerce_features(frame), tables["market_indicators"])
 
-    return workspace.snapshots(f"frame_{product.name}_{'_'.join(product.segments)}").fill(months, build)
+    return workspace.snapshots(f"frame_{product.name}_{'_'.join(product.segments)}").cached(months, build)

@@ -56,7 +56,9 @@ def bucketed_feature_join(spark: SparkSession, folder: str) -> DataFrame:
     def bucketed(name: str) -> DataFrame:
         table = CatalogTable(spark, f"{name}_{uuid.uuid4().hex}")
         table.create_bucketed(sources[name], scratch_path(spark, name), shuffle_partitions(spark))
-        return table.read()
+        rows = table.read()
+        table.drop_if_present()
+        return rows
 
     copies = dict(zip(sources, map_concurrently(spark, bucketed, sources), strict=True))
     return join_features(copies.pop("customer_master"), copies)

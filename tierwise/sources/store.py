@@ -153,12 +153,15 @@ class SnapshotStore(StoredTable):
         holding = [batch for batch in batches if wanted & _periods_in(batch)]
         return in_periods(self._scan(holding or batches[-1:], strict), wanted, self.period)
 
-    def fill(self, periods: Iterable[int], compute: Callable[[list[int]], DataFrame]) -> DataFrame:
-        """Use the store as a cache: compute and store the periods it lacks, in one pass, and read all of them."""
-        wanted = set(periods)
-        if missing := sorted(wanted - self.periods()):
+    def fill(self, periods: Iterable[int], compute: Callable[[list[int]], DataFrame]) -> None:
+        """Compute and store, in one pass, those of the periods that the store lacks."""
+        if missing := sorted(set(periods) - self.periods()):
             self.append(in_periods(compute(missing), missing, self.period))
-        return self.read_periods(wanted, strict=True)
+
+    def cached(self, periods: Sequence[int], compute: Callable[[list[int]], DataFrame]) -> DataFrame:
+        """Use the store as a cache: fill the periods, then read them, provided that their columns match."""
+        self.fill(periods, compute)
+        return self.read_periods(periods, strict=True)
 
     def unstored_rows(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row for each key that is not stored yet. Only the keys of the periods that the rows touch are read."""
