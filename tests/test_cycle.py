@@ -35,7 +35,7 @@ def statuses(outcomes):
 
 @pytest.fixture(scope="module")
 def cycled(spark, sample_tables):
-    """A workspace whose cycle stopped before the churn model's log row and was then run again."""
+    """A workspace whose cycle stopped before the churn model's log row and then finished without another fit."""
     workspace = Workspace.scratch(spark).adopt_history(sample_tables)
     settings = (sample_tables, workspace, [WEALTH, CHURN], SCORING_MONTH, CYCLE_DAY)
     append = workspace.model_log.append
@@ -47,7 +47,9 @@ def cycled(spark, sample_tables):
         patch.setattr(workspace.model_log, "append", append_all_but_churn)
         outcomes = resume_retraining(*settings[:3], CYCLE_DAY, RUN, QUICK, require_saved=True)
     assert statuses(outcomes) == {"wealth": TRAINED, "churn": FAILED}
-    assert statuses(run_monthly_cycle(*settings, LATER, QUICK)) == {"wealth": SKIPPED, "churn": TRAINED}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(retraining, "fit_classifier", stop)
+        assert statuses(run_monthly_cycle(*settings, LATER, QUICK)) == {"wealth": SKIPPED, "churn": TRAINED}
     return workspace
 
 

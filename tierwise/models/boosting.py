@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -63,17 +64,23 @@ class Encoding:
                 return zero
             if name in self.categories:
                 known = F.lit(list(self.categories[name])).cast("array<string>")
-                return F.coalesce(F.array_position(known, raw_value(fields[name])) + 1.0, zero)
-            return F.coalesce(numeric_value(fields[name]), zero)
+                return F.array_position(known, raw_value(fields[name])) + 1.0
+            return numeric_value(fields[name])
 
+        # Filling gaps in a lambda also keeps this step out of the stage's generated method, which
+        # would otherwise grow too large for the JVM to compile.
+        values = F.transform(F.array(*map(encode, self.features)), lambda value: F.coalesce(value, zero))
+        return array_to_vector(values).alias("_inputs", metadata={"ml_attr": self._attributes()})
+
+    def _attributes(self) -> dict[str, Any]:
+        """The column metadata from which MLlib learns which inputs are categories."""
         attributes: dict[str, list[dict]] = {"numeric": [], "nominal": []}
         for index, name in enumerate(self.features):
             if name in self.categories:
                 attributes["nominal"].append({"idx": index, "name": name, "num_vals": len(self.categories[name]) + 2})
             else:
                 attributes["numeric"].append({"idx": index, "name": name})
-        described = {"attrs": {kind: of for kind, of in attributes.items() if of}, "num_attrs": len(self.features)}
-        return array_to_vector(F.array(*map(encode, self.features))).alias("_inputs", metadata={"ml_attr": described})
+        return {"attrs": {kind: of for kind, of in attributes.items() if of}, "num_attrs": len(self.features)}
 
 
 @dataclass(frozen=True)
@@ -104,7 +111,7 @@ def fit_classifier(
     """Fit on some features, by default all. Rows marked ``is_holdout`` are not learned from.
 
     ``rows`` are read three times, so materialize costly ones first. They are laid out by key, so the
-    same rows give the same model in whatever order they come.
+    order in which they come does not decide which of them a tree sees.
     """
     features = list(feature_names(rows) if features is None else features)
     held_out = F.col("is_holdout") if "is_holdout" in rows.columns else F.lit(False)
