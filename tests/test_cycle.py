@@ -23,6 +23,7 @@ from tierwise.plans.workspace import Run, Workspace
 from tierwise.products import ESTABLISHED, EVERYONE
 from tierwise.queries.panels import fortnight_panel_build
 from tierwise.queries.settings import CATALOGUE, CYCLE_DAY, RUN, SCORING_MONTH
+from tierwise.sources.tables import Tables
 
 QUICK = Boosting(trees=12)
 WEALTH, CHURN = CATALOGUE["wealth"].only(ESTABLISHED), CATALOGUE["churn"]
@@ -132,6 +133,19 @@ def test_a_second_fortnightly_run_reuses_its_model_and_list(spark, sample_folder
     assert workspace.fortnight_backtest_log.read().count() == 2
 
 
+def test_a_cycle_works_with_text_ids(spark, sample_tables, tmp_path):
+    def with_text_ids(name):
+        table = sample_tables[name]
+        is_panel = "customer_id" in table.columns
+        return table.withColumn("customer_id", F.concat(F.lit("C"), "customer_id")) if is_panel else table
+
+    tables, workspace = Tables(spark, with_text_ids), Workspace(spark, str(tmp_path), customer_id="string")
+    run_monthly_cycle(tables, workspace, [CHURN], SCORING_MONTH, CYCLE_DAY, RUN, Boosting(trees=3))
+    best = workspace.lists.read().where("tier = 1").collect()
+    assert len(best) == json.loads(workspace.retrain_log.read().first().tier_sizes)[0]
+    assert all(row.customer_id.startswith("C") for row in best)
+
+
 def test_an_edition_that_is_only_in_the_history_is_not_scored(sample_tables, workspace):
     publish_model_scores(sample_tables, workspace.adopt_history(sample_tables), [CHURN], SCORING_MONTH, RUN)
     assert workspace.lists.read().isEmpty()

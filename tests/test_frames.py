@@ -60,6 +60,8 @@ def test_the_registry_survives_a_stop_and_keeps_registered_groups(sample_tables,
     both = register_samples(workspace, population, [CATALOGUE["churn"], replace(FUND, sample_cap=100)], RUN)
 
     assert_rows(both.where("product = 'churn'"), first)
+    unreadable = population.where(F.raise_error("read again").isNull())
+    assert_rows(register_samples(workspace, unreadable, [churn], RUN), first)
     assert set(Counter((row.yyyymm, row.y) for row in first).values()) == {50}
     assert both.where("product = 'fund'").count() == 10 * 100
     reported = workspace.sample_log.read().groupBy("product", "positives_reach_cap").count()

@@ -15,6 +15,10 @@ from tierwise.operators.ranking import running_totals, slice_count
 from tierwise.products import ESTABLISHED, PROSPECT
 from tierwise.runtime import broadcast_if_small, join_groups, materialize
 
+# With 1,024 ranges, a class of ten billion rows leaves ten million to sort. Many more would keep the
+# tasks from summing up their counts before the shuffle.
+MAX_RANGE_BITS = 10
+
 HOLDOUT_SHARE = 0.1
 LARGE_HOLDOUT_SHARE = 0.3
 LARGE_TRAINING_SET = 2_000_000
@@ -83,7 +87,8 @@ class Draw:
 def _lottery(rows: DataFrame, seed: str, keys: Sequence[str]) -> tuple[list[Column], Column]:
     """The order of the tickets, and the range that a ticket's leading bits put it in."""
     ticket = F.xxhash64(F.lit(seed), *keys)
-    return [ticket, *map(F.col, keys)], F.shiftright(ticket, 64 - slice_count(rows.sparkSession).bit_length())
+    bits = min(slice_count(rows.sparkSession).bit_length(), MAX_RANGE_BITS)
+    return [ticket, *map(F.col, keys)], F.shiftright(ticket, 64 - bits)
 
 
 def cap_quota(cap: int | Column) -> Column:
