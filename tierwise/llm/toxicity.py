@@ -4,8 +4,8 @@ Labelled data mention some groups mostly in abuse, so a plain classifier learns
 labelled sentence that names a group is copied with other groups in its place, and the squared change of the
 logit is added to the loss. The abuse then has to carry the score.
 
-The model is a sparse logistic regression on the presence of words and word stems. Its weights are never
-negative, so no amount of harmless text hides an insult, and a long text is judged like a short one.
+The model is a sparse logistic regression on words and word stems, each worth 1 + ln(its count). Its weights
+are never negative, so no amount of harmless text hides an insult.
 """
 
 import re
@@ -48,7 +48,8 @@ IDENTITY_TERMS = tuple(
 STEM_BYTES = (4, 5, 6, 7, 8, 9, 10, 12)
 
 _NON_ASCII_PUNCTUATION = r"[^\x00-\x7f\pL\pN\pM]"
-_MOST_SWEEPS = 200
+_VECTOR = "array<struct<feature: long, value: double>>"
+_MOST_SWEEPS = 100
 _SETTLED = 1e-3
 
 
@@ -56,15 +57,21 @@ _SETTLED = 1e-3
 class Training:
     """How the classifier is fitted.
 
-    It learns from at most ``max_examples`` labelled documents, picked by a hash of their id, and weighs the
-    ``max_features`` features that are most significantly tied to toxic ones. ``sparsity`` is the L1 penalty.
-    ``fairness`` weighs the squared logit change per sentence with an identity term, averaged over ``swaps``
-    altered copies; 0 gives a plain classifier.
+    Attributes:
+        max_examples: The most labelled documents to learn from. They are picked by a hash of their id.
+        max_features, min_evidence: Which features are weighed. Evidence is the log-likelihood ratio by which a
+            feature's examples are more toxic than the others.
+        sparsity, sure_evidence: An L1 penalty pulls each weight towards 0, or, far above ``sure_evidence``,
+            towards the feature's own log odds ratio. An insult thus counts even if it never came alone.
+        fairness, swaps: The weight of the squared logit change per sentence with an identity term, averaged
+            over this many altered copies. With 0 the classifier is a plain one.
     """
 
     max_examples: int = 50_000
     max_features: int = 2_000
+    min_evidence: float = 5.0
     sparsity: float = 0.3
+    sure_evidence: float = 30.0
     fairness: float = 2.0
     swaps: int = 4
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -79,8 +86,8 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        text_of, feature_of = _Features(texts).matching(self.features)
-        return _sigmoid(self.bias + np.bincount(text_of, self.weights[feature_of], len(texts)))
+        text_of, feature_of, values = _Features(texts).matching(self.features)
+        return _sigmoid(self.bias + np.bincount(text_of, self.weights[feature_of] * values, len(texts)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -88,15 +95,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
     Other labels and null ids are ignored. An id with both labels is toxic, and repeated rows count once. With
     no example of either class, the model gives every text the same score, below one half. Texts stay in
-    Spark; only the numbers of the chosen features in each example are collected for the fit.
+    Spark; only the values of the chosen features in each example are collected for the fit.
     """
     examples = _examples(docs, labels, training.max_examples)
-    features = _telling_features(examples, training.max_features)
+    features, priors = _telling_features(examples, training)
     if not len(features):
-        return ToxicityModel(features, np.zeros(0), -1.0)
-    schema = "doc_id long, text_key long, toxic int, present array<long>, changes array<array<long>>"
+        return ToxicityModel(features, priors, -1.0)
+    schema = f"doc_id long, text_key long, toxic int, vector {_VECTOR}, changes array<{_VECTOR}>"
     encoded = map_text_pieces(examples, partial(_encode_examples, features, training), schema).toArrow()
-    weights, bias = _fit_weights(encoded.sort_by([(name, "ascending") for name in DOCUMENT_KEY]), features, training)
+    weights, bias = _fit_weights(encoded.sort_by([(name, "ascending") for name in DOCUMENT_KEY]), priors, training)
     used = np.flatnonzero(weights)
     used = used[np.argsort(features[used])]
     return ToxicityModel(features[used], weights[used], bias)
@@ -123,7 +130,8 @@ def swap_identities(text: str, terms: Sequence[Sequence[str]], swaps: int) -> It
         if not peers.keys().isdisjoint(parts):
             for swap in range(swaps):
                 draw = zlib.crc32(sentence.encode()) + swap
-                yield sentence, "".join(peers[part][draw % len(peers[part])] if part in peers else part for part in parts)
+                choices = (peers.get(part) or [part] for part in parts)
+                yield sentence, "".join(options[draw % len(options)] for options in choices)
 
 
 class _Features:
@@ -147,21 +155,22 @@ class _Features:
     def distinct(self) -> np.ndarray:
         return sorted_distinct(np.concatenate([hashes for _, hashes in self._kinds]))
 
-    def matching(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted, distinct pairs of a text and the position of one of its features in the sorted ``wanted``."""
+    def matching(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text in turn and each of its features in the sorted ``wanted``: text, position and value."""
         found = np.full((len(self._kinds[0][0]), len(self._kinds)), -1)
         for kind, (having, hashes) in enumerate(self._kinds):
             found[having, kind] = positions_in(wanted, hashes)
         telling = np.flatnonzero((found >= 0).any(axis=1)[self._word_of])
         positions = found[self._word_of[telling]]
-        pairs = sorted_distinct((self._text_of[telling, None] << 32 | positions)[positions >= 0])
-        return pairs >> 32, pairs & (2**32 - 1)
+        pairs, counts = np.unique((self._text_of[telling, None] << 32 | positions)[positions >= 0], return_counts=True)
+        return pairs >> 32, pairs & (2**32 - 1), 1 + np.log(counts)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """At most ``most`` different labelled documents. They are chosen by key, so that no other text is shuffled."""
     known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-    labelled = docs.select(*document_key()).distinct().join(known.agg(F.max("toxic").cast("int").alias("toxic")), "doc_id")
+    known = known.agg(F.max("toxic").cast("int").alias("toxic"))
+    labelled = docs.select(*document_key()).distinct().join(known, "doc_id")
     chosen = labelled.orderBy(F.xxhash64("doc_id"), *DOCUMENT_KEY).limit(most)
     examples = join_documents(docs.select("doc_id", "text"), F.broadcast(chosen), "inner")
     return materialize(examples.select(*document_key(), "toxic", F.make_valid_utf8("text").alias("text")).distinct())
@@ -170,34 +179,37 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 def _count_features(examples: pa.RecordBatch) -> pa.RecordBatch:
     features = _Features(examples["text"])
     hashes = features.distinct()
-    text_of, feature_of = features.matching(hashes)
+    text_of, feature_of, _ = features.matching(hashes)
     toxic = np.bincount(feature_of[examples["toxic"].to_numpy()[text_of] == 1], minlength=len(hashes))
     return pa.record_batch({"feature": hashes, "toxic": toxic, "clean": np.bincount(feature_of) - toxic})
 
 
-def _telling_features(examples: DataFrame, most: int) -> np.ndarray:
-    """The features that are commoner in toxic examples than chance explains, by a G-test, strongest first."""
+def _telling_features(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The features with the most evidence, strongest first, and the weight that each is pulled towards."""
     share = examples.agg(F.avg("toxic")).first()[0]
     if not share or share == 1:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
     counts = map_text_pieces(examples.select("text", "toxic"), _count_features, "feature long, toxic long, clean long")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
-    surprise = sum(
+    evidence = sum(
         F.when(seen > 0, seen * F.log(seen / ((toxic + clean) * expected))).otherwise(0)
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
-    telling = counts.where((toxic > 1) & (toxic > (toxic + clean) * share)).orderBy(surprise.desc(), "feature")
-    return np.array([row.feature for row in telling.select("feature").limit(most).collect()], np.int64)
+    log_odds = F.log((toxic / share + 1) / (clean / (1 - share) + 1))
+    prior = F.when(evidence > training.sure_evidence, log_odds * (1 - training.sure_evidence / evidence)).otherwise(0.0)
+    telling = counts.where((log_odds > 0) & (evidence >= training.min_evidence)).orderBy(evidence.desc(), "feature")
+    best = telling.limit(training.max_features).select("feature", prior.alias("prior")).collect()
+    return np.array([row.feature for row in best], np.int64), np.array([row.prior for row in best])
 
 
 def _encode_examples(features: np.ndarray, training: Training, examples: pa.RecordBatch) -> pa.RecordBatch:
-    """Per example the numbers of its features, and per swap those gained (n) and lost (~n) by it."""
+    """Per example its sparse ``vector``, and per swap of identities by how much a sentence's vector ``changes``."""
     number_of = np.argsort(features)
 
-    def present(texts: pa.Array) -> pa.ListArray:
-        text_of, position = _Features(texts).matching(features[number_of])
-        return as_lists(number_of[position], np.bincount(text_of, minlength=len(texts)))
+    def vectors(text_of: np.ndarray, positions: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:
+        entries = pa.StructArray.from_arrays([number_of[positions], values.astype(float)], ["feature", "value"])
+        return as_lists(entries, np.bincount(text_of, minlength=count))
 
     terms = "|".join(re.escape(term) for group in training.identity_terms for term in group)
     mentions = pc.match_substring_regex(examples["text"], rf"(^|[^\pL\pN])({terms})($|[^\pL\pN])", ignore_case=True)
@@ -206,56 +218,64 @@ def _encode_examples(features: np.ndarray, training: Training, examples: pa.Reco
         for text, mention in zip(examples["text"], mentions.to_pylist(), strict=True)
     ]
     sentences = pa.array([sentence for pairs in swapped for pair in pairs for sentence in pair], pa.string())
-    sets = list(map(set, present(sentences).to_pylist()))
-    changes = [[*(new - old), *(~lost for lost in old - new)] for old, new in zip(sets[::2], sets[1::2], strict=True)]
+    sentence_of, positions, values = _Features(sentences).matching(features[number_of])
+    cells, cell_of = np.unique(sentence_of // 2 * len(features) + positions, return_inverse=True)
+    differences = np.bincount(cell_of, np.where(sentence_of % 2, values, -values))
+    changed = differences != 0
+    changes = vectors(*np.divmod(cells[changed], len(features)), differences[changed], len(sentences) // 2)
     return pa.record_batch(
         {
             **{name: examples[name] for name in (*DOCUMENT_KEY, "toxic")},
-            "present": present(examples["text"]),
-            "changes": as_lists(pa.array(changes, pa.list_(pa.int64())), list(map(len, swapped))),
+            "vector": vectors(*_Features(examples["text"]).matching(features[number_of]), len(examples)),
+            "changes": as_lists(changes, list(map(len, swapped))),
         }
     )
 
 
-def _rows_by_feature(lists: pa.ListArray, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each feature number, the lists that hold it, and whether as n (1) or as ~n (-1)."""
-    values, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
-    numbers, signs = np.maximum(values, ~values), np.where(values < 0, -1.0, 1.0)
+def _by_feature(vectors: pa.ListArray, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each feature, the vectors that hold it and its values there."""
+    numbers, values = (field.to_numpy() for field in vectors.flatten().flatten())
+    rows = pc.list_parent_indices(vectors).to_numpy()
     groups = np.split(np.argsort(numbers, kind="stable"), offsets_of(np.bincount(numbers, minlength=count))[1:-1])
-    return [(rows[group], signs[group]) for group in groups]
+    return [(rows[group], values[group]) for group in groups]
 
 
-def _fit_weights(examples: pa.Table, features: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
+def _fit_weights(examples: pa.Table, priors: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
     """Minimise log loss, L1 penalty and squared counterfactual gaps by Newton steps on one weight at a time."""
     toxic = examples["toxic"].to_numpy()
-    holders = _rows_by_feature(examples["present"].combine_chunks(), len(features))
+    holders = _by_feature(examples["vector"].combine_chunks(), len(priors))
     swaps = examples["changes"].combine_chunks().flatten()
-    changed_by, stiffness = _rows_by_feature(swaps, len(features)), 2 * training.fairness / training.swaps
+    changed_by, stiffness = _by_feature(swaps, len(priors)), 2 * training.fairness / training.swaps
 
-    weights, bias = np.zeros(len(features)), np.log(toxic.mean() / (1 - toxic.mean()))
-    evidence, gaps = np.zeros(len(toxic)), np.zeros(len(swaps))
+    weights, bias = np.zeros(len(priors)), np.log(toxic.mean() / (1 - toxic.mean()))
+    margins, gaps = np.zeros(len(toxic)), np.zeros(len(swaps))
     for sweep in range(_MOST_SWEEPS):
         is_full, largest = sweep % 10 == 0, 0.0
-        for feature in range(len(features)) if is_full else np.flatnonzero(weights):
-            (rows, _), (pairs, signs) = holders[feature], changed_by[feature]
-            scores = _sigmoid(bias + evidence[rows])
-            slope = (scores - toxic[rows]).sum() + stiffness * (gaps[pairs] @ signs) + training.sparsity
-            curvature = scores @ (1 - scores) + stiffness * len(pairs)
-            step = max(_newton_step(slope, curvature), -weights[feature])
+        for feature in range(len(priors)) if is_full else np.flatnonzero(weights):
+            (rows, values), (pairs, changes) = holders[feature], changed_by[feature]
+            scores = _sigmoid(bias + margins[rows])
+            slope = (scores - toxic[rows]) @ values + stiffness * (gaps[pairs] @ changes)
+            curvature = (scores * (1 - scores)) @ values**2 + stiffness * (changes @ changes)
+            step = _newton_step(slope, curvature, training.sparsity, priors[feature] - weights[feature])
+            step = max(step, -weights[feature])
             weights[feature] += step
-            evidence[rows] += step
-            gaps[pairs] += step * signs
+            margins[rows] += step * values
+            gaps[pairs] += step * changes
             largest = max(largest, abs(step))
-        scores = _sigmoid(bias + evidence)
+        scores = _sigmoid(bias + margins)
         bias += _newton_step((scores - toxic).sum(), scores @ (1 - scores))
         if is_full and largest < _SETTLED:
             break
     return weights, float(bias)
 
 
-def _newton_step(slope: float, curvature: float) -> float:
-    """At most 1 long, because the log loss is nearly flat far from its minimum."""
-    return -slope / max(curvature, abs(slope), 1e-12)
+def _newton_step(slope: float, curvature: float, pull: float = 0.0, towards: float = 0.0) -> float:
+    """The step s with the least slope * s + curvature * s**2 / 2 + pull * |s - towards|.
+
+    It is at most 1 long, because the log loss is nearly flat far from its minimum.
+    """
+    low, high = (-(slope + side * pull) / max(curvature, 1e-12) for side in (1, -1))
+    return min(max(min(max(towards, low), high), -1.0), 1.0)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
