@@ -23,7 +23,7 @@ MERGE_FAN_IN = 64
 LARGEST = 2**63 - 1
 
 _EXCLUDED = -(2**63)
-_LISTS = "query_id long, query_key long, best array<struct<loss: long, vec_id: long>>"
+_LISTS = "query_id long, query_key long, branch long, best array<struct<loss: long, vec_id: long>>"
 
 
 def quantize(embedding: Column, scale: int = 1024) -> Column:
@@ -55,14 +55,13 @@ def top_k_inner_products(
     shards = max(_parts(vectors, tile_components), math.ceil(shuffle_partitions(spark) / tiles))
 
     key = F.xxhash64("vec_id", "vector")
-    tiled = queries.distinct().withColumns({"query_key": key, "tile": F.pmod(key, F.lit(tiles))})
-    sharded = vectors.groupBy("vec_id", "vector").count().withColumn("shard", F.pmod(key, F.lit(shards)))
+    tiled = queries.distinct().withColumns({"query_key": key, "tile": F.pmod(key, tiles)})
+    sharded = vectors.groupBy("vec_id", "vector").count().withColumn("shard", F.pmod(key, shards))
     lists = (
         tiled.withColumn("shard", _each_of(shards))
         .groupBy("tile", "shard")
         .cogroup(sharded.withColumn("tile", _each_of(tiles)).groupBy("tile", "shard"))
         .applyInArrow(partial(_search_tile, k), _LISTS)
-        .withColumn("branch", F.pmod(F.xxhash64("best"), F.lit(shards)))
     )
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
     while shards > 1:
@@ -74,7 +73,7 @@ def top_k_inner_products(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"))
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda value: value.isNotNull()))
 
 
@@ -103,8 +102,9 @@ def _search_tile(k: int, tile: pa.Table, shard: pa.Table) -> pa.Table:
         rows, columns = _best_cells(scores, k)
         found.append(np.stack([rows + start, -scores[rows, columns], ids[columns]]))
     rows, losses, hits = np.concatenate(found, axis=1)
-    best = as_lists(pa.StructArray.from_arrays([losses, hits], ["loss", "vec_id"]), np.bincount(rows, minlength=len(tile)))
-    return pa.table({"query_id": tile["vec_id"], "query_key": tile["query_key"], "best": best})
+    entries = pa.StructArray.from_arrays([losses, hits], ["loss", "vec_id"])
+    best = as_lists(entries, np.bincount(rows, minlength=len(tile)))
+    return pa.table({"query_id": tile["vec_id"], "query_key": tile["query_key"], "branch": tile["shard"], "best": best})
 
 
 def _exact_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
