@@ -52,6 +52,11 @@ _SPLIT_NEWER = regex.compile(
 )
 
 
+def split_pieces(text: str) -> list[str]:
+    """The pieces that no token reaches across, by the fastest form of the pattern that is right for this text."""
+    return (_SPLIT_ASCII if text.isascii() else _SPLIT_NEWER if _FIND_NEWER.search(text) else _SPLIT).findall(text)
+
+
 def _byte_of_symbol() -> dict[str, int]:
     """Vocabulary files show printable bytes as themselves, and the others as the code points from 256 on."""
     printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
@@ -156,8 +161,7 @@ class _PrefixEncoder:
         return b"".join(self._added.get(part) or self._encode_plain(part) for part in self._around_added.split(text))
 
     def _encode_plain(self, text: str) -> bytes:
-        split = _SPLIT_ASCII if text.isascii() else _SPLIT_NEWER if _FIND_NEWER.search(text) else _SPLIT
-        return b"".join(map(self._encoded.__getitem__, split.findall(text)))
+        return b"".join(map(self._encoded.__getitem__, split_pieces(text)))
 
     def _encode_piece(self, piece: str) -> bytes:
         """``last[i]`` is the last token of the prefix that ends with byte ``i``, and where the rest of it ends."""
