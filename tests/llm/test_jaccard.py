@@ -17,7 +17,8 @@ def brute_force(rows, similarity):
     length, sets, names = similarity.shingle_words, [], {}
     for number, text in sorted(rows):
         words = words_of(text)
-        sets.append(frozenset(tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))))
+        starts = range(max(len(words) - length + 1, bool(words)))
+        sets.append(frozenset(tuple(words[at : at + length]) for at in starts))
         names.setdefault(sets[-1], number)
     links = [
         (names[one], names[other], len(one & other), len(one & other) / len(one | other))
@@ -66,7 +67,12 @@ def test_a_pair_on_the_threshold_links_and_one_just_below_does_not(table):
 
 def test_a_large_group_of_near_copies_is_connected_by_linearly_many_pairs(table, monkeypatch):
     verified, verify = [], JaccardJoin._verify
-    monkeypatch.setattr(JaccardJoin, "_verify", lambda join, pairs: verified.append(pairs.count()) or verify(join, pairs))
+
+    def count_and_verify(join, pairs):
+        verified.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", count_and_verify)
     base = prose(1, 200)
     rows = [(n, " ".join([*base[: n % 200], f"own{n}", *base[n % 200 + 1 :]])) for n in range(1_500)]
     assert_rows(JaccardJoin(table(DOCS, rows)).groups().groupBy("component_id").count(), [(0, 1_500)])

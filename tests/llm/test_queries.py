@@ -38,7 +38,9 @@ def pages(sample_folder):
     return dict(duckdb_over(sample_folder).sql("SELECT page_id, coalesce(html, '') FROM pages ORDER BY 1").fetchall())
 
 
-@pytest.mark.parametrize("query", [queries.nearest_embeddings, queries.near_duplicate_groups, queries.benchmark_overlap])
+@pytest.mark.parametrize(
+    "query", [queries.nearest_embeddings, queries.near_duplicate_groups, queries.benchmark_overlap]
+)
 def test_query_matches_its_sql(spark, sample_folder, query):
     assert_matches_sql(query(spark, sample_folder), getattr(queries_sql, query.__name__.upper()), sample_folder)
 
@@ -51,7 +53,8 @@ def test_bpe_round_trip(spark, sample_folder, texts):
 def test_page_texts_hold_the_heading_and_no_markup_or_script(spark, sample_folder, pages):
     rows = queries.page_texts(spark, sample_folder).collect()
     assert sorted(row.page_id for row in rows) == list(pages)
-    assert all("  * " in row.text and "©" in row.text and not re.search(r"track\(|margin:|</li>", row.text) for row in rows)
+    assert all("  * " in row.text and "©" in row.text for row in rows)
+    assert not any(re.search(r"track\(|margin:|</li>", row.text) for row in rows)
 
 
 def test_toxicity_is_found_in_held_out_documents(spark):

@@ -34,7 +34,8 @@ def test_any_tiling_gives_the_exact_lists_despite_ties(table, tiling):
 
 
 def test_odd_vectors(table):
-    usable = [(1, [1, 2]), (2, [3]), (2, [3]), (3, []), (4, [2**30 + 1, -1]), (5, [2**30 + 3, 9]), (6, [2**62, -(2**62)])]
+    usable = [(1, [1, 2]), (2, [3]), (2, [3]), (3, [])]
+    usable += [(4, [2**30 + 1, -1]), (5, [2**30 + 3, 9]), (6, [2**62, -(2**62)])]
     rows = table(VECTORS, [*usable, (7, None), (8, [1, None]), (None, [5, 5])]).withColumn("count", F.lit("clash"))
     assert_rows(top_k_inner_products(rows, rows), brute_force(dict(usable).items(), usable, 10))
 

@@ -10,7 +10,9 @@ from tests.support import assert_rows, physical_plan
 from tierwise.llm.secret_scan import Ownership, find_secrets, redact_secrets
 
 OWNED_DOCS = f"{DOCS}, source string"
-ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGN = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
+)
 
 
 def base_findings(text):
@@ -20,7 +22,8 @@ def base_findings(text):
 
 
 def test_offsets_are_code_points_and_short_matches_still_consume_their_text(table):
-    parts = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "😀", "\n", "AKIA", "ZZZZ9999", "0123456789ab"]
+    parts = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "😀", "\n"]
+    parts += ["AKIA", "ZZZZ9999", "0123456789ab"]
     draw = random.Random(8)
     rows = [(number, "".join(draw.choices(parts, k=60)), "a") for number in range(400)]
     rows += [(400, "token=token: abcdefgh", "a"), (401, "é token=abcdef " * 20_000, "a")]

@@ -46,8 +46,8 @@ def test_shards_of_a_skewed_grid_are_narrow_in_both_dimensions(spark, tmp_path):
 @pytest.fixture
 def crowded(table):
     """A third of the rows are copies of one; the others have nulls anywhere. Two columns have awkward names."""
-    draw = random.Random(6)
-    rows = [(draw.choice([n, n, None]), draw.choice(["a", "é", None]), draw.choice([None, *range(90)])) for n in range(403)]
+    draw, sizes = random.Random(6), [None, *range(90)]
+    rows = [(draw.choice([n, n, None]), draw.choice(["a", "é", None]), draw.choice(sizes)) for n in range(403)]
     return table("doc_id bigint, row string, size bigint", rows + [(7, "a", 5)] * 200).withColumn("shard", F.lit("old"))
 
 

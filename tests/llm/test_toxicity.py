@@ -48,7 +48,8 @@ def test_case_punctuation_new_endings_and_long_texts_hide_nothing(model):
 def test_repeats_odd_labels_and_partitioning_do_not_change_the_fit(biased, model, table):
     docs, labels = biased
     odd_docs = docs.union(docs).union(table(DOCS, [(None, "kind"), (901, "kind"), (902, None)])).repartition(5)
-    again = fit_toxicity(odd_docs, labels.union(labels).union(table(LABELS, [(None, 1), (901, 7), (902, None), (0, 0)])))
+    odd_labels = labels.union(labels).union(table(LABELS, [(None, 1), (901, 7), (902, None), (0, 0)]))
+    again = fit_toxicity(odd_docs, odd_labels)
     assert again.features.tolist() == model.features.tolist() and again.weights == pytest.approx(model.weights)
 
 

@@ -6,7 +6,7 @@ and table cells line up in columns. Nothing is judged to be boilerplate. Extract
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -30,7 +30,7 @@ _SET_OFF = HEADINGS | LISTS | tags("blockquote dl figure hr listing p pre table
 _PREFORMATTED = tags("listing plaintext pre textarea xmp")
 _INDENTED = LISTS | tags("blockquote dd")
 
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*:\s*([\w-]+)\s*(!\s*important)?", re.I)
+_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*:\s*([\w-]+)\s*(!\s*important)?")
 _SIMPLE_SELECTOR = re.compile(r"([\w-]*)([.#][\w-]+)?")
 _MAY_BE_STYLED = re.compile("style|hidden", re.IGNORECASE)
 _KEPT_SPACE = "\0"
@@ -192,7 +192,7 @@ class _Box:
         self._fill([node for node in table.children if isinstance(node, str) or node.tag not in ROW_GROUPS], inherited)
         self._end_line()
         groups = sorted(_children(table, ROW_GROUPS), key=lambda group: ("thead", "tbody", "tfoot").index(group.tag))
-        rows = [row for group in groups if (shown := self._shown(group, inherited)) for row in self._rows(group, shown[1])]
+        rows = [row for group in groups for row in self._rows(group, inherited)]
         cells = [cell for row in rows for cell in row]
         if any(len(cell.lines) > 1 and max(map(len, cell.lines)) > WIDEST_COLUMN for cell in cells):
             for cell in cells:
@@ -203,23 +203,27 @@ class _Box:
 
     def _rows(self, group: Element, inherited: _Inherited) -> list[list[_Cell]]:
         """The cells with text in each visible row, in the columns that spans from earlier rows leave free."""
-        rows, taken_until = [], {}
-        for row in _children(group, {"tr"}):
-            if row_shown := self._shown(row, inherited):
-                cells, column = [], 0
-                for cell in _children(row, CELLS):
-                    if shown := self._shown(cell, row_shown[1]):
-                        while taken_until.get(column, (0,))[0] > len(rows) and column < WIDEST_TABLE:
-                            column += taken_until[column][1]
-                        attributes = cell.attributes()
-                        span = min(max(_number(attributes, "colspan", 1), 1), WIDEST_TABLE)
-                        is_right = shown[0].get("text-align", attributes.get("align", "").lower()) == "right"
-                        cells.append(_Cell(column, span, is_right, _Box(self._styles).lines_of(cell, shown[1])))
-                        taken_until[column] = len(rows) + (_number(attributes, "rowspan", 1) or len(group.children)), span
-                        column += span
-                rows.append([cell for cell in cells if cell.lines])
+        rows, spans_from_above = [], {}
+        for row, _, in_row in self._shown_children(group, {"tr"}, inherited):
+            cells, column = [], 0
+            for cell, style, in_cell in self._shown_children(row, CELLS, in_row):
+                while column < WIDEST_TABLE and (above := spans_from_above.get(column)) and above[0] > len(rows):
+                    column += above[1]
+                attributes = cell.attributes()
+                span = min(max(_number(attributes, "colspan", 1), 1), WIDEST_TABLE)
+                is_right = style.get("text-align", attributes.get("align", "").lower()) == "right"
+                cells.append(_Cell(column, span, is_right, _Box(self._styles).lines_of(cell, in_cell)))
+                spans_from_above[column] = len(rows) + (_number(attributes, "rowspan", 1) or len(group.children)), span
+                column += span
+            rows.append([cell for cell in cells if cell.lines])
         return rows
 
+    def _shown_children(
+        self, parent: Element, wanted: Collection[str], inherited: _Inherited
+    ) -> Iterator[tuple[Element, dict[str, str], _Inherited]]:
+        if shown := self._shown(parent, inherited):
+            yield from ((child, *own) for child in _children(parent, wanted) if (own := self._shown(child, shown[1])))
+
     def _end_line(self, gap: bool = False, even_if_empty: bool = False) -> None:
         if self._inline or even_if_empty:
             line = "".join(self._inline).replace("\n", " ").replace("\r", " ").replace("\t", " ").replace("\f", " ")
@@ -270,7 +274,7 @@ def _width(text: str) -> int:
     return sum(0 if unicodedata.combining(char) else 1 + (unicodedata.east_asian_width(char) in "WF") for char in text)
 
 
-def _children(element: Element, wanted: frozenset[str] | set[str]) -> list[Element]:
+def _children(element: Element, wanted: Collection[str]) -> list[Element]:
     return [node for node in element.children if not isinstance(node, str) and node.tag in wanted]
 
 

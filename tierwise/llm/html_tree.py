@@ -38,6 +38,9 @@ _ENDS = {
     **{tag: (tags(tag), _SCOPE | BLOCKS) for tag in ("a", "button", "optgroup", "option")},
 }
 
+# For a cell or a row: the elements that may hold it, and the one that is implied if none of them is open.
+_TABLE_PARENTS = {"td": (("tr",), "tr"), "th": (("tr",), "tr"), "tr": (ROW_GROUPS, "tbody")}
+
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
@@ -77,7 +80,7 @@ class Page:
     def __init__(self, source: str):
         self.root, self.title, self.style_sheets = Element("body"), None, []
         self._open, self._open_count = [self.root], defaultdict(int)
-        source, done = source.replace("\0", "").removeprefix("﻿"), 0
+        source, done = source.replace("\0", "").removeprefix("\ufeff"), 0
         while markup := _MARKUP.search(source, done):
             if markup.start() > done:
                 self._add_text(source[done : markup.start()])
@@ -124,7 +127,7 @@ class Page:
 
     def _prepare_table_for(self, tag: str) -> bool:
         """End and imply table parts until the open element is one that may hold ``tag``. False outside a table."""
-        parents, implied = (("tr",), "tr") if tag in CELLS else (ROW_GROUPS, "tbody") if tag == "tr" else (("table",), "")
+        parents, implied = _TABLE_PARENTS.get(tag, (("table",), None))
         if depth := self._find(parents, _TABLE_SCOPE):
             self._pop_to(depth + 1)
         elif implied and self._prepare_table_for(implied):

@@ -134,8 +134,8 @@ class JaccardJoin:
         sets = self._sets_of(self._members.select("node"))
         longest = F.ceil(F.col("size") * (1 - self._similarity.threshold)) + 1 - F.col("private")
         prefix = F.slice(F.flatten("segments"), 1, F.greatest(longest, F.lit(0)).cast("int"))
-        entries = sets.select(F.col("row").alias("node"), "size", "private", F.posexplode(prefix).alias("at", "shingle"))
-        entries = entries.select("shingle", "node", "size", F.expr("size - private - at AS rest"))
+        entries = sets.select("row", "size", "private", F.posexplode(prefix).alias("at", "shingle"))
+        entries = entries.selectExpr("shingle", "row AS node", "size", "size - private - at AS rest")
         return entries.where(self._similarity.is_reached(F.col("rest"), F.col("size")))
 
     def _enough_follows(self, one: Column, other: Column) -> Column:
@@ -245,8 +245,8 @@ def _store_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) -> Da
     Shingles are counted under the first bytes of their hash only. The few that share a counter look more
     frequent than they are, in all documents alike, which moves them in the order and changes no result.
     """
-    spark = docs.sparkSession
-    blocks = Blocks.pack(docs.select(F.monotonically_increasing_id().alias("row"), *document_key(), "text"), block_bytes)
+    spark, row = docs.sparkSession, F.monotonically_increasing_id().alias("row")
+    blocks = Blocks.pack(docs.select(row, *document_key(), "text"), block_bytes)
     counter_bytes = math.ceil(math.log(COUNTERS_PER_TEXT_BYTE * blocks.text_bytes + 2, 256))
     counter_mask = np.uint64(2**64 - 256 ** (8 - counter_bytes))
 

@@ -72,11 +72,13 @@ def assign_shards(
     )
     order = [F.col("curve_index"), *(F.col("row")[name] for name in ties)]
     placed = running_totals(on_curve, [], order, {"filled": F.col("weight")})
-    placed = placed.withColumn("shard", F.expr(f"int(cast(filled - weight AS decimal(20)) * {shards} div filled_total)"))
+    shard = F.expr(f"cast(filled - weight AS decimal(20)) * {shards} div filled_total")
+    placed = placed.withColumn("shard", shard.cast("int"))
     if law == "rows":
         slot = F.expr(f"filled - 1 - (cast(filled_total AS decimal(20)) * shard + {shards - 1}) div {shards}")
     else:
-        placed, slot = running_totals(materialize(placed), ["shard"], [F.col("filled")], {"n": F.lit(1)}), F.col("n") - 1
+        placed = running_totals(materialize(placed), ["shard"], [F.col("filled")], {"place": F.lit(1)})
+        slot = F.col("place") - 1
     added = ("curve_index", "shard", "slot")
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in added]
     return placed.select(*kept, "curve_index", "shard", slot.alias("slot"))

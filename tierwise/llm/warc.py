@@ -55,14 +55,18 @@ class ArchiveError(ValueError):
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: dt.datetime, min_revisit_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES
+    pages: DataFrame,
+    folder: str,
+    captured_at: dt.datetime,
+    min_revisit_bytes: int = 0,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
     """Write one record per row of ``page_id``, ``url`` and ``html`` into a new folder of archives.
 
     The payload is the HTML in UTF-8, and empty for null. Of equal payloads with at least ``min_revisit_bytes``,
     that with the largest ``page_id`` is stored as a response and the others as revisits of it. A null id is the
     smallest, and repeated rows give equal records. A null URL becomes ``about:blank``. Record ids hold the page
-    id (``PAGE_ID_IN_RECORD_ID``). An archive is closed once it has ``archive_bytes``; no rows give no archive.
+    id (``PAGE_ID_IN_RECORD_ID``). An archive is closed once it has ``archive_bytes``; no rows give an empty one.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("binary"), payload)
@@ -233,8 +237,8 @@ def _train_dictionary(rows: DataFrame, date: str) -> bytes:
 
     Revisit records are added, so that there is something to learn from however few the pages are.
     """
-    openings = rows.select(F.substring("payload", 1, DICTIONARY_PAGE_BYTES)).take(DICTIONARY_PAGES)
-    samples = [_format_record(date, 0, None, hashlib.sha1(page).digest(), len(page), None, page) for (page,) in openings]
+    heads = rows.select(F.substring("payload", 1, DICTIONARY_PAGE_BYTES)).take(DICTIONARY_PAGES)
+    samples = [_format_record(date, 0, None, hashlib.sha1(page).digest(), len(page), None, page) for (page,) in heads]
     samples += [_format_record(date, n, None, hashlib.sha1(bytes(n)).digest(), n, n + 1, b"") for n in range(64)]
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8).as_bytes()
 
@@ -251,12 +255,13 @@ def _pack_archives(
     packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary)
 
     def archive(records: Iterable[bytes]) -> pa.RecordBatch:
-        parts = _skippable_frame(DICTIONARY_MAGIC, len(packed)), packed, *records, _skippable_frame(SKIPPABLE_MAGICS[0], 1)
-        return pa.record_batch({"archive": [b"".join(parts)]})
+        opening, ending = _skippable_frame(DICTIONARY_MAGIC, len(packed)), _skippable_frame(SKIPPABLE_MAGICS[0], 1)
+        return pa.record_batch({"archive": [b"".join([opening, packed, *records, ending])]})
 
     frames, held = [], 0
     for batch in batches:
-        for *fields, payload in zip(*(column.to_pylist() for column in batch.columns[:-1]), batch["payload"], strict=True):
+        headers = (column.to_pylist() for column in batch.drop_columns("payload").columns)
+        for *fields, payload in zip(*headers, batch["payload"], strict=True):
             frames.append(encoder.compress(_format_record(date, *fields, payload.as_py())))
             held += len(frames[-1])
             if held >= archive_bytes:
