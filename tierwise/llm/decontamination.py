@@ -76,16 +76,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
             kept.append((window, places[possible], hashes[possible]))
         return _with_fingerprints(rows, words, kept, winnowing, edge=0)
 
-    keyed = docs.select(*document_key(), "text")
-    scanned = materialize(map_text_pieces(keyed, fingerprint_documents, f"doc_id long, text_key long, {_FINGERPRINTS}"))
-    scanned = scanned.withColumn("document", F.struct(*DOCUMENT_KEY))
-    found = _extended_hits(scanned.select("document", F.inline("fingerprints")), tests).groupBy("document")
-    found = found.agg(merge_spans(F.collect_set("span")).alias("spans"), F.collect_set("item_id").alias("item_ids"))
+    keyed = docs.select(F.monotonically_increasing_id().alias("row"), *document_key(), "text")
+    schema = f"row long, doc_id long, text_key long, {_FINGERPRINTS}"
+    scanned = materialize(map_text_pieces(keyed, fingerprint_documents, schema))
+    hits = _extended_hits(scanned.select("row", F.inline("fingerprints")), tests).groupBy("row")
+    found = hits.agg(merge_spans(F.collect_set("span")).alias("spans"), F.collect_set("item_id").alias("item_ids"))
 
-    rows = scanned.groupBy("document", "n_words").count().join(found, "document", "left")
     spans = F.coalesce("spans", F.array())
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).select(
-        "document.*",
+    return scanned.join(found, "row", "left").select(
+        *DOCUMENT_KEY,
         "n_words",
         F.aggregate(spans, F.lit(0).cast("long"), lambda words, span: words + span.end - span.start).alias("n_hit"),
         spans.alias("spans"),
@@ -171,5 +170,5 @@ def _extended_hits(training: DataFrame, tests: DataFrame) -> DataFrame:
 
     tests = tests.withColumnsRenamed({"before": "item_before", "after": "item_after"})
     span = F.struct((F.col("at") - agreeing("before")).alias("start"), (F.col("at") + agreeing("after")).alias("end"))
-    hits = join_salted(training, tests, ["hash", "window"], ["document", "at"]).withColumn("span", span)
-    return hits.where(F.col("span.end") - F.col("span.start") >= F.col("window")).select("document", "item_id", "span")
+    hits = join_salted(training, tests, ["hash", "window"], ["row", "at"]).withColumn("span", span)
+    return hits.where(F.col("span.end") - F.col("span.start") >= F.col("window")).select("row", "item_id", "span")

@@ -79,8 +79,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     size, checksum = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
-    described = materialize(read_table(spark, folder, "documents").select("doc_id", "source", "lang", size, checksum))
-    placed = assign_shards(described, ["source", "lang", "size"], shards=16, ties=["text_crc32", "doc_id"], law="rows")
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    described = read_table(spark, folder, "documents").select("doc_id", "source", "lang", size, checksum, row_no)
+    ties = ["text_crc32", "doc_id", "size", "row_no"]
+    placed = assign_shards(materialize(described), ["source", "lang", "size"], shards=16, ties=ties, law="rows")
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index")
 

@@ -53,7 +53,8 @@ def assign_shards(
     slots. Under the law ``rows``, the shards' row counts differ by at most one. Under ``bytes``, each shard's
     sum of ``size`` (null or less counts as 1) is within one row's size of the mean.
 
-    The rows are read several times. Pass a table, or materialize what is costly to compute.
+    The rows are read several times, so pass a table or materialize them. Rows that ``ties`` do not tell apart
+    are numbered by one task; end it with a row number if those can be many.
     """
     if shards < 1 or not 0 < len(dimensions) * bits < 64 or law not in ("rows", "bytes"):
         raise ValueError("Sharding needs a shard or more, 1 to 63 bits in all, and the law 'rows' or 'bytes'.")
