@@ -107,6 +107,26 @@ def test_tertile_bins_equal_their_definition(spark, groups):
     assert_rows(bins.dropna(), [(number, *row) for number, group in enumerate(groups) for row in plain_bins(group)])
 
 
+def test_bracketing_keeps_few_values_and_the_exact_bins(spark):
+    frame = spark.range(0, 30_000, numPartitions=7).selectExpr(
+        "int(least(id div 1001, 3)) AS yyyymm",
+        "int(id % 3 = 0) AS y",
+        "xxhash64(id) % 1000000007 AS signed",
+        "if(id % 5 = 0, NULL, greatest(pmod(xxhash64(id, 1), 90000) - 30000, 0)) AS sparse",
+        "if(id % 4 = 0, 0, -id) AS negative",
+        "if(id % 2 = 0, 17, id) AS tied",
+    )
+    counts, rows = numeric_counts(frame, ["yyyymm"]), frame.collect()
+    assert counts.where("yyyymm = 3").count() < 0.02 * 4 * 27_000
+    expected = [
+        (month, name, *found)
+        for month in range(4)
+        for name in frame.columns[2:]
+        for found in plain_bins([(row[name], row.y) for row in rows if row.yyyymm == month])
+    ]
+    assert_rows(quantile_bins(counts, ["yyyymm"]).drop("all_positive", "all_negative"), expected)
+
+
 def test_estimated_tertiles_hold_their_bound(spark):
     frame = spark.range(300_000).selectExpr(
         "1 AS yyyymm", "if(id % 4 = 0, 0, pmod(xxhash64(id), 100000) - 300) AS amount", "'N/A' AS blank_txt"

@@ -3,19 +3,18 @@
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.operators.ranking import score_levels
+from tierwise.operators.ranking import running_totals, score_levels
+from tierwise.runtime import broadcast_if_small, join_groups, materialize
 
 # Each class is summed up by 500 quantiles, each at most 1/2,000 off in rank. That moves its
 # distribution by at most 0.0015, and the AUC by at most 0.003.
 AUC_QUANTILES = 500
 AUC_SKETCH_ACCURACY = 2_000
 
-# Snapping to the grid costs 1/20,000 of the list, the sketch 1/40,000: under 1/10,000 together.
-CUTOFF_GRID_STEPS = 10_000
-CUTOFF_SKETCH_ACCURACY = 40_000
+HISTOGRAM_CELLS = 4_096
 
 
 def roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -72,20 +71,27 @@ def _quantile_wins(ties_win: bool) -> Column:
     return F.aggregate(places, F.lit(0), lambda total, place: total + place) - sum(range(AUC_QUANTILES))
 
 
-def approx_rank_cutoffs(scores: DataFrame, by: Sequence[str], rank_edges: Sequence[int]) -> DataFrame:
-    """The score near each rank edge that the group reaches, off by at most 1 + ``n_rows`` / 10,000 ranks."""
-    grid = _shares(step / CUTOFF_GRID_STEPS for step in range(CUTOFF_GRID_STEPS + 1))
-    sketched = scores.groupBy(*by).agg(
-        F.count("*").alias("n_rows"), F.percentile_approx("score", grid, CUTOFF_SKETCH_ACCURACY).alias("quantiles")
-    )
-
-    def at_edge(edge: Column) -> Column:
-        share_below = 1 - (edge - 0.5) / F.col("n_rows")
-        cutoff = F.get("quantiles", F.round(share_below * CUTOFF_GRID_STEPS).cast("int"))
-        return F.struct(edge.alias("rank_edge"), "n_rows", cutoff.alias("cutoff"))
+def rank_cutoffs(scores: DataFrame, by: Sequence[str], rank_edges: Sequence[int]) -> DataFrame:
+    """The score at each rank edge that the group reaches, without ranking the group.
 
-    reached = F.filter(F.lit(list(rank_edges)), lambda edge: edge <= F.col("n_rows"))
-    return sketched.select(*by, F.inline(F.transform(reached, at_edge)))
+    A histogram of the scores shows in which cell an edge falls. Only the scores in those cells are put in order.
+    """
+    cells = scores.withColumn("cell", F.floor(F.col("score") * HISTOGRAM_CELLS))
+    group, edge = Window.partitionBy(*by), F.col("rank_edge")
+    above = F.sum("count").over(group.orderBy(F.desc("cell"))) - F.col("count")
+    holding = materialize(
+        cells.groupBy(*by, "cell")
+        .count()
+        .withColumns({"n_rows": F.sum("count").over(group), "above": above})
+        .withColumn("rank_edge", F.explode(F.lit(list(rank_edges))))
+        .where((edge - F.col("above")).between(1, F.col("count")))
+        .drop("count")
+    )
+    inside = join_groups(cells, broadcast_if_small(holding), [*by, "cell"])
+    levels = materialize(inside.groupBy(*by, "rank_edge", "n_rows", "above", "score").count())
+    ranked = running_totals(levels, [*by, "rank_edge"], [-F.col("score")], {"reached": F.col("count")})
+    from_edge_on = ranked.where(F.col("above") + F.col("reached") >= edge)
+    return from_edge_on.groupBy(*by, "rank_edge", "n_rows").agg(F.max("score").alias("cutoff"))
 
 
 def _shares(values: Iterable[float]) -> Column:

@@ -99,9 +99,9 @@ def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_rank_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimated score at each rank edge of every list, so that it can be tiered without being ranked."""
+    """The score at each rank edge of every list, so that it can be tiered without being ranked."""
     scores = valid_scores(read_table(spark, folder, "model_scores"))
-    return metrics.approx_rank_cutoffs(scores, MODEL_MONTH, MONITORED_RANKS)
+    return metrics.rank_cutoffs(scores, MODEL_MONTH, MONITORED_RANKS)
 
 
 def backtest_log_append(spark: SparkSession, folder: str) -> DataFrame:

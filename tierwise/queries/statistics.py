@@ -19,7 +19,7 @@ from tierwise.plans.reports import EXPLAINED_FEATURES, log_feature_statistics
 from tierwise.plans.workspace import Workspace
 from tierwise.products import ESTABLISHED, EVERYONE
 from tierwise.queries.settings import CATALOGUE, RUN
-from tierwise.runtime import concurrently, materialize, per_table, union_all
+from tierwise.runtime import concurrently, map_concurrently, materialize, per_table, union_all
 from tierwise.sources.tables import FEATURE_TABLES, Tables
 
 TABLE_MONTH = ("yyyymm", "table_name")
@@ -29,6 +29,7 @@ def _labelled_tables(spark: SparkSession, folder: str, names: Sequence[str] = FE
     """Each feature table's rows of customers without the wealth product, with whether they went on to buy it."""
     tables = Tables.in_folder(spark, folder, names)
     labels = eligible_rows(tables["population"], [CATALOGUE["wealth"].only(EVERYONE)]).select(*PANEL_KEY, "y")
+    labels = materialize(labels)
     return {name: join_features(labels, {name: table}) for name, table in tables.features.items()}
 
 
@@ -36,25 +37,33 @@ def _monthly(tables: dict[str, DataFrame], measure: Callable[[DataFrame, Sequenc
     return per_table(tables, lambda table: measure(table, ["yyyymm"]))
 
 
-def _tertile_bins(tables: dict[str, DataFrame]) -> DataFrame:
-    return statistics.quantile_bins(_monthly(tables, statistics.numeric_counts), TABLE_MONTH)
+def _value_counts(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The monthly numeric and category counts of all tables. Each is joined to its labels once, for all passes."""
 
+    def count(name: str) -> list[DataFrame]:
+        rows = materialize(tables[name])
+        kinds = statistics.numeric_counts(rows, ["yyyymm"]), statistics.category_counts(rows, ["yyyymm"])
+        return [counts.withColumn("table_name", F.lit(name)) for counts in kinds]
 
-def _category_bins(tables: dict[str, DataFrame]) -> DataFrame:
-    with_categories = {name: table for name, table in tables.items() if categorical_fields(table)}
-    return statistics.category_bins(_monthly(with_categories, statistics.category_counts), TABLE_MONTH)
+    numbers, categories = zip(*map_concurrently(next(iter(tables.values())).sparkSession, count, tables), strict=True)
+    return union_all(numbers), union_all(categories)
 
 
 def information_value(spark: SparkSession, folder: str) -> DataFrame:
     """The information value of every feature in every month."""
-    tables = _labelled_tables(spark, folder)
-    bins = concurrently(spark, lambda: _tertile_bins(tables), lambda: _category_bins(tables))
+    numbers, categories = _value_counts(_labelled_tables(spark, folder))
+    bins = concurrently(
+        spark,
+        lambda: statistics.quantile_bins(numbers, TABLE_MONTH),
+        lambda: statistics.category_bins(categories, TABLE_MONTH),
+    )
     return union_all(statistics.information_value(kind, TABLE_MONTH) for kind in bins)
 
 
 def weight_of_evidence_bins(spark: SparkSession, folder: str) -> DataFrame:
     """The tertile bins of every numeric feature and month, with class counts and weight of evidence."""
-    bins = _tertile_bins(_labelled_tables(spark, folder)).where(F.col("bin_no").isNotNull())
+    numbers, _ = _value_counts(_labelled_tables(spark, folder))
+    bins = statistics.quantile_bins(numbers, TABLE_MONTH).where(F.col("bin_no").isNotNull())
     return bins.withColumn("woe", statistics.weight_of_evidence()).drop("all_positive", "all_negative")
 
 
@@ -67,7 +76,8 @@ def welch_test(spark: SparkSession, folder: str) -> DataFrame:
 def chi_square_test(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each categorical feature is independent of buying, per month."""
     tables = _labelled_tables(spark, folder, ("feat_profile", "feat_trading"))
-    return statistics.chi_square_test(_category_bins(tables), TABLE_MONTH)
+    bins = statistics.category_bins(_monthly(tables, statistics.category_counts), TABLE_MONTH)
+    return statistics.chi_square_test(bins, TABLE_MONTH)
 
 
 def approx_feature_tertiles(spark: SparkSession, folder: str) -> DataFrame:
