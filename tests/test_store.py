@@ -1,9 +1,11 @@
 """Stored tables: every write takes effect entirely or not at all."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import SimulatedStop, assert_rows, stop
+from tests.support import SimulatedStop, assert_rows, physical_plan, stop
 from tierwise.operators.repeats import first_per_key
 from tierwise.runtime import map_concurrently
 from tierwise.sources.files import Batches
@@ -126,6 +128,39 @@ def test_only_new_keys_are_appended_and_only_once(spark, table, path, stored_row
     assert [store.append_new_rows(delivery, ["id", "yyyymm"]) for _ in range(2)] == [2, 0]
 
 
+def test_stored_keys_are_looked_up_without_being_shuffled_or_sorted(spark, path):
+    store, keys = SnapshotStore(spark, path), ["id", "yyyymm"]
+
+    def delivery(start, kind="bigint"):
+        return spark.range(start, start + 200).selectExpr(f"{kind}(id div 2) AS id", "int(id % 2) AS yyyymm")
+
+    assert [store.append_new_rows(delivery(start), keys) for start in (0, 101)] == [200, 101]
+    with store.unstored_rows(delivery(150), keys) as new:
+        assert new.count() == 49
+        last_input = physical_plan(new).rpartition("LeftSemi")
+        assert re.search(r"\n +\+- ShuffledHashJoin [^\n]*$", last_input[0]) and "Bucketed: true" in last_input[2]
+        assert not re.search("Exchange|Sort", last_input[2].partition("FileScan")[0])
+    assert store.append_new_rows(delivery(150, "int"), keys) == 49
+    assert store.append_new_rows(delivery(151), keys) == 1
+    store.compact()
+    assert store.append_new_rows(delivery(152), keys) == 1
+    assert store.read().distinct().count() == store.row_count() == 352
+    assert not [table.name for table in spark.catalog.listTables() if re.fullmatch("tierwise_[0-9a-f]+", table.name)]
+
+
+def test_changes_rewrite_only_the_periods_that_hold_a_match(spark, table, path):
+    store = SnapshotStore(spark, path)
+    store.append(table("id int, yyyymm int", [(1, 1), (2, 1), (3, 2), (4, 3)]))
+    untouched = [file for file in store.read().inputFiles() if "yyyymm=3" in file]
+    store.update(F.col("id") == 1, {"id": F.lit(10)})
+    store.delete(F.col("id") == 3)
+    store.delete(F.col("id") == 99)
+    assert_rows(store.read(), [(10, 1), (2, 1), (4, 3)])
+    assert (store.periods(), store.row_count()) == ({1, 3}, 3) and set(untouched) < set(store.read().inputFiles())
+    store.delete(F.lit(True))
+    assert store.read().isEmpty()
+
+
 def test_a_merged_table_keeps_the_highest_version_whatever_the_order(spark, table, path):
     schema = "id int, version int"
     merged = MergedTable(spark, path, schema, lambda rows: first_per_key(rows, ["id"], [F.desc("version")]))

@@ -1,7 +1,5 @@
 """Preparing feature tables and joining them into customer panels."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,11 +52,9 @@ def bucketed_feature_join(spark: SparkSession, folder: str) -> DataFrame:
     sources = {"customer_master": tables["customer_master"].select(*PANEL_KEY), **tables.features}
 
     def bucketed(name: str) -> DataFrame:
-        table = CatalogTable(spark, f"{name}_{uuid.uuid4().hex}")
-        table.create_bucketed(sources[name], scratch_path(spark, name), shuffle_partitions(spark))
-        rows = table.read()
-        table.drop_if_present()
-        return rows
+        with CatalogTable.temporary(spark) as table:
+            table.create_bucketed(sources[name], scratch_path(spark, name), shuffle_partitions(spark))
+            return table.read()
 
     copies = dict(zip(sources, map_concurrently(spark, bucketed, sources), strict=True))
     return join_features(copies.pop("customer_master"), copies)

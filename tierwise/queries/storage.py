@@ -19,7 +19,7 @@ from tierwise.sources import schemas
 from tierwise.sources.catalog import CatalogTable
 from tierwise.sources.formats import ORDER_DOCUMENT, export_parquet, parse_documents, run_sql
 from tierwise.sources.jdbc import Database, infer_sink_schema
-from tierwise.sources.store import StoredTable
+from tierwise.sources.store import SnapshotStore, StoredTable
 from tierwise.sources.tables import Tables, read_table
 
 JDBC_URL_SETTING = "spark.tierwise.jdbc.url"
@@ -121,7 +121,7 @@ def table_add_column(spark: SparkSession, folder: str) -> DataFrame:
 
 def scores_update_delete(spark: SparkSession, folder: str) -> DataFrame:
     """A stored copy of the scores with impossible values cleared and the lowest-scoring negatives deleted."""
-    table = StoredTable(spark, scratch_path(spark, "scores"), schemas.MODEL_SCORES)
+    table = SnapshotStore(spark, scratch_path(spark, "scores"), schemas.MODEL_SCORES)
     table.replace(read_table(spark, folder, "model_scores"))
     table.update(~is_valid_score(F.col("score")), {"score": F.lit(None)})
     table.update(F.col("y") == UNKNOWN_OUTCOME, {"y": F.lit(None)})

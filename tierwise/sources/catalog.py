@@ -1,6 +1,10 @@
 """Named tables in the session's catalog."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +19,16 @@ class CatalogTable:
     spark: SparkSession
     name: str
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator[Self]:
+        """A new name that is dropped again afterwards. Spark reads and writes buckets only through the catalog."""
+        table = cls(spark, f"tierwise_{uuid.uuid4().hex}")
+        try:
+            yield table
+        finally:
+            table.drop_if_present()
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 

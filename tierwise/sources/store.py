@@ -1,8 +1,10 @@
 """Parquet tables in which every write takes effect entirely or not at all."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +12,16 @@ from pyspark.sql.types import StructType
 
 from tierwise.functions.text import quoted
 from tierwise.operators.assembly import stack_snapshots
-from tierwise.operators.periods import in_periods
+from tierwise.operators.key_filter import KeyFilter
+from tierwise.operators.periods import in_periods, periods_of
 from tierwise.operators.quality import MissingSnapshotError
 from tierwise.operators.repeats import drop_repeats
-from tierwise.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, join_groups, materialize
+from tierwise.runtime import broadcast_if_small, join_groups, materialize, shuffle_partitions
+from tierwise.sources.catalog import CatalogTable
 from tierwise.sources.files import Batch, Batches, Folder
 from tierwise.sources.schemas import SchemaViolationError, fit_to_schema
 
 MAX_UNFOLDED_BATCHES = 100
-SMALL_DELIVERY_SHARE = 0.1
 
 
 class StoredTable:
@@ -37,11 +40,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self._batches.current())
+        return bool(self._current())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change what the result holds."""
-        return self._scan(self._batches.current())
+        return self._scan(self._current())
 
     def row_count(self) -> int:
         """How many rows are stored. No data is read."""
@@ -50,9 +53,10 @@ class StoredTable:
     def read_after(self, row_count: int) -> DataFrame:
         """The rows that were appended since the table had ``row_count`` rows."""
         starts = [0, *accumulate(self._batch_sizes())]
-        if row_count not in starts:
+        later = self._current()[starts.index(row_count) :] if row_count in starts else None
+        if later is None or any("supersedes" in batch.notes for batch in later):
             raise LookupError(f"{self.path} was rewritten since it had {row_count} rows.")
-        return self._scan(self._batches.current()[starts.index(row_count) :])
+        return self._scan(later)
 
     def append(self, rows: DataFrame, dry_run: bool = False) -> int:
         """Add all the rows, or none if one does not fit, and return their number. A dry run only checks them."""
@@ -65,11 +69,11 @@ class StoredTable:
     def update(self, condition: Column, values: Mapping[str, Column]) -> None:
         """Set columns where the condition is true. As in SQL, an unknown condition changes nothing."""
         changed = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
-        self.replace(self.read().withColumns(changed))
+        self._rewrite(condition, lambda rows: rows.withColumns(changed))
 
     def delete(self, condition: Column) -> None:
         """Take out the rows where the condition is true. As in SQL, an unknown condition keeps the row."""
-        self.replace(self.read().where(~condition.eqNullSafe(True)))
+        self._rewrite(condition, lambda rows: rows.where(~condition.eqNullSafe(True)))
 
     def compact(self) -> None:
         """Rewrite the many small batches that a stream leaves as one, in files of a good size."""
@@ -86,8 +90,20 @@ class StoredTable:
         """Append the groups that are not stored yet, so that a rerun doubles nothing."""
         return self.append(self.unstored_groups(rows, by))
 
+    def _current(self) -> list[Batch]:
+        return self._batches.current()
+
+    def _rewrite(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply a change that touches only the rows which meet the condition."""
+        if not self.read().where(condition).isEmpty():
+            self.replace(change(self.read()))
+
     def _batch_sizes(self) -> list[int]:
-        return [batch.notes["rows"] for batch in self._batches.current()]
+        """By how many rows each batch changed the table's size."""
+        return [batch.notes["rows"] - batch.notes.get("superseded_rows", 0) for batch in self._current()]
+
+    def _paths(self, batch: Batch) -> list[str]:
+        return [batch.folder.path]
 
     def _scan(self, batches: Sequence[Batch], strict: bool = False) -> DataFrame:
         if not batches:
@@ -97,15 +113,21 @@ class StoredTable:
             return nothing.select(*fit_to_schema(nothing, StructType.fromDDL(self._schema))[0]).limit(0)
         paths_by_schema = defaultdict(list)
         for batch in batches:
-            paths_by_schema[StructType.fromJson(batch.notes["schema"])].append(batch.folder.path)
+            paths_by_schema[_schema_of(batch)].extend(self._paths(batch))
         scans = [
             self.spark.read.load(paths, "parquet", schema, basePath=self.path).selectExpr(*map(quoted, schema.names))
             for schema, paths in paths_by_schema.items()
+            if paths
         ]
         return stack_snapshots(scans, strict)
 
-    def _write(self, rows: DataFrame, replace: bool = False, dry_run: bool = False, **notes: int) -> int:
-        """Rows are counted and checked while they are written, and committed only if all of them fit."""
+    def _write(self, rows: DataFrame, replace: bool = False, dry_run: bool = False, **notes: Any) -> int:
+        """Rows are counted and checked while they are written, and committed only if all of them fit.
+
+        The note ``buckets``, a number followed by column names, also decides how the files are laid out.
+        """
+        if buckets := notes.get("buckets"):
+            rows = rows.repartition(*buckets)
         columns, misfits = fit_to_schema(rows, StructType.fromDDL(self._schema)) if self._schema else (["*"], {})
         seen = Observation()
         tallies = (F.count_if(test).alias(problem) for problem, test in misfits.items())
@@ -114,6 +136,10 @@ class StoredTable:
         folder = self._batches.new_folder()
         if dry_run:
             fitted.write.format("noop").mode("append").save()
+        elif buckets:
+            with CatalogTable.temporary(self.spark) as table:
+                writer = fitted.write.partitionBy(*self._partition_by).bucketBy(*buckets).sortBy(*buckets[1:])
+                writer.saveAsTable(table.name, "parquet", path=folder.path)
         else:
             fitted.write.partitionBy(*self._partition_by).parquet(folder.path)
 
@@ -123,7 +149,7 @@ class StoredTable:
             found = ", ".join(f"{problem} in {times} rows" for problem, times in problems.items() if times)
             raise SchemaViolationError(f"Nothing was stored at {self.path}: {found}")
         # An empty append is worth a commit only if it is the first to tell the table's columns.
-        if not dry_run and (count or replace or not (self._schema or self.exists())):
+        if not dry_run and (count or replace or "supersedes" in notes or not (self._schema or self.exists())):
             partitions = folder.names() if self._partition_by else []
             content = {"rows": count, "schema": fitted.schema.jsonValue(), "partitions": partitions}
             self._batches.commit(folder, content | notes, replace)
@@ -139,7 +165,15 @@ class SnapshotStore(StoredTable):
 
     def periods(self) -> set[int]:
         """The stored periods. No data is read."""
-        return {period for batch in self._batches.current() for period in _periods_in(batch)}
+        return {period for batch in self._current() for period in _periods_in(batch)}
+
+    def columns_by_period(self) -> dict[int, set[str]]:
+        """The columns that each stored period was written with. No data is read."""
+        columns = defaultdict(set)
+        for batch in self._current():
+            for period in _periods_in(batch):
+                columns[period].update(_schema_of(batch).names)
+        return dict(columns)
 
     def read_periods(self, periods: Iterable[int], strict: bool = False, required: bool = False) -> DataFrame:
         """Stack some periods by column name.
@@ -149,7 +183,7 @@ class SnapshotStore(StoredTable):
         wanted = set(periods)
         if required and (absent := wanted - self.periods()):
             raise MissingSnapshotError(f"{self.path} lacks {sorted(absent)}")
-        batches = self._batches.current()
+        batches = self._current()
         holding = [batch for batch in batches if wanted & _periods_in(batch)]
         return in_periods(self._scan(holding or batches[-1:], strict), wanted, self.period)
 
@@ -163,26 +197,107 @@ class SnapshotStore(StoredTable):
         self.fill(periods, compute)
         return self.read_periods(periods, strict=True)
 
-    def unstored_rows(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row for each key that is not stored yet. Only the keys of the periods that the rows touch are read."""
-        distinct = drop_repeats(rows, keys)
-        if not self.exists():
-            return distinct
-        sizes = dict(rows.groupBy(self.period).count().collect())
-        stored = self.read_periods(sizes)
-        if sum(sizes.values()) <= min(MAX_BROADCAST_ROWS, self.row_count() * SMALL_DELIVERY_SHARE):
-            # Looking a small delivery up at the scan spares shuffling the store.
-            stored = stored.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
-        # Keys compress so well that Spark would take millions of them for small enough to broadcast.
-        return distinct.join(stored.hint("merge"), list(keys), "left_anti")
+    @contextmanager
+    def unstored_rows(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+        """For the length of a ``with`` block, one row for each key that is not stored yet.
+
+        Only the keys of the periods that the rows touch are read. What ``append_by_key`` stored is neither
+        shuffled nor sorted: the new keys go to its buckets. Other batches are thinned out at the scan.
+        """
+        new, buckets = drop_repeats(rows, keys), self._buckets(keys)
+        periods, columns = set(periods_of(rows, self.period) if self.exists() else ()), buckets[1:]
+        touched = [batch for batch in self._current() if periods & _periods_in(batch)]
+        # A key's bucket depends on its type, so only batches with the same key types can be read as one table.
+        by_types = defaultdict(list)
+        for batch in (batch for batch in touched if batch.notes.get("buckets") == buckets):
+            by_types[tuple(_schema_of(batch)[name].dataType for name in columns)].append(batch)
+        bucketed = max(by_types.values(), key=len, default=[])
+
+        if others := [batch for batch in touched if batch not in bucketed]:
+            stored = KeyFilter(rows, keys).thin(in_periods(self._scan(others), periods, self.period))
+            new = new.join(stored.hint("merge"), list(keys), "left_anti")
+        if not bucketed:
+            yield new
+            return
+        with CatalogTable.temporary(self.spark) as table:
+            stored = self._register_buckets(table, bucketed, periods)
+            stored = stored.select(*(F.col(name).alias(f"_stored_{name}") for name in keys))
+            # Spark uses buckets only if they are on all of a join's equalities, so the period is matched otherwise.
+            same = [F.col(name) == F.col(f"_stored_{name}") for name in columns]
+            same += [F.col(name) - F.col(f"_stored_{name}") == 0 for name in keys if name == self.period]
+            arrived = rows.select(*keys).distinct().repartition(*buckets).hint("shuffle_hash")
+            known = stored.join(arrived, same, "left_semi").hint("shuffle_hash")
+            yield new.repartition(*buckets).join(known, same, "left_anti")
+
+    def append_by_key(self, rows: DataFrame, keys: Sequence[str]) -> int:
+        """Append rows bucketed and sorted by their keys, for ``unstored_rows`` to look up."""
+        return self._write(rows, buckets=self._buckets(keys))
 
     def append_new_rows(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Append one row for each key that is not stored yet, so that repeats and replays add nothing."""
-        return self.append(self.unstored_rows(rows, keys))
+        with self.unstored_rows(rows, keys) as new:
+            return self.append_by_key(new, keys)
+
+    def compact(self) -> None:
+        """Rewrite all batches as one. A store that was bucketed stays so, now with the session's number of buckets."""
+        if layouts := [batch.notes["buckets"] for batch in self._current() if "buckets" in batch.notes]:
+            self._write(self.read(), replace=True, buckets=[shuffle_partitions(self.spark), *layouts[-1][1:]])
+        else:
+            super().compact()
+
+    def _buckets(self, keys: Sequence[str]) -> list:
+        """The number of buckets, which the first bucketed batch fixes, and the keys other than the period."""
+        counts = (batch.notes["buckets"][0] for batch in self._current() if "buckets" in batch.notes)
+        return [next(counts, shuffle_partitions(self.spark)), *(name for name in keys if name != self.period)]
+
+    def _register_buckets(self, table: CatalogTable, batches: Sequence[Batch], periods: Collection[int]) -> DataFrame:
+        """Declare the key columns of some equally bucketed batches as a catalog table, and read it."""
+        count, *columns = batches[0].notes["buckets"]
+        declared = StructType([_schema_of(batches[0])[name] for name in columns]).toNullable().toDDL()
+        self.spark.sql(
+            f"""
+            CREATE TABLE {table.name} ({declared}, _batch string, {self.period} int) USING parquet
+            PARTITIONED BY (_batch, {self.period}) CLUSTERED BY ({", ".join(map(quoted, columns))}) INTO {count} BUCKETS
+            LOCATION :path
+            """,
+            {"path": self.path},
+        )
+        partitions = (
+            f"PARTITION (_batch = '{batch.folder.path.rsplit('=', 1)[1]}', {self.period} = {period})"
+            for batch in batches
+            for period in _periods_in(batch).intersection(periods)
+        )
+        self.spark.sql(f"ALTER TABLE {table.name} ADD {' '.join(partitions)}")
+        return table.read()
+
+    def _rewrite(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Write anew only the periods that hold a match. The same commit retires their older copies."""
+        if periods := periods_of(self.read().where(condition), self.period):
+            old = in_periods(self.read(), periods, self.period)
+            retired = [f"{self.period}={period}" for period in periods]
+            self._write(change(old), supersedes=retired, superseded_rows=old.count())
+
+    def _current(self) -> list[Batch]:
+        """The batches, each without the periods that a later one supersedes."""
+        batches, retired = [], set()
+        for batch in reversed(super()._current()):
+            live = [name for name in batch.notes["partitions"] if name not in retired]
+            batches.append(Batch(batch.folder, batch.notes | {"live": live}))
+            retired.update(batch.notes.get("supersedes", ()))
+        return batches[::-1]
+
+    def _paths(self, batch: Batch) -> list[str]:
+        if batch.notes["live"] == batch.notes["partitions"]:
+            return [batch.folder.path]
+        return [(batch.folder / name).path for name in batch.notes["live"]]
+
+
+def _schema_of(batch: Batch) -> StructType:
+    return StructType.fromJson(batch.notes["schema"])
 
 
 def _periods_in(batch: Batch) -> set[int]:
-    return {int(name.split("=")[1]) for name in batch.notes["partitions"]}
+    return {int(name.split("=")[1]) for name in batch.notes["live"]}
 
 
 class MergedTable(StoredTable):
@@ -198,7 +313,7 @@ class MergedTable(StoredTable):
         self._combine = combine
 
     def read(self) -> DataFrame:
-        batches = self._batches.current()
+        batches = self._current()
         return self._combine(self._scan(batches)) if len(batches) > 1 else self._scan(batches)
 
     def replace(self, rows: DataFrame, dry_run: bool = False) -> int:
@@ -218,7 +333,7 @@ class MergedTable(StoredTable):
             self._merge(prepare(source.read_after(done)), available)
 
     def _position(self) -> int:
-        return max((batch.notes.get("position", 0) for batch in self._batches.current()), default=0)
+        return max((batch.notes.get("position", 0) for batch in self._current()), default=0)
 
     def _merge(self, rows: DataFrame, position: int) -> None:
         self._write(self._combine(rows), position=position)
