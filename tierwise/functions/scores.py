@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 BASIS_POINTS = 10_000
 
-# Where the last tier ends when the sizes of backtest tiers are reused as rank edges.
+# Where the last tier ends by default when the sizes of backtest tiers are reused as rank edges.
 LAST_SCORING_RANK = 5_000_000
 
 
@@ -41,10 +41,10 @@ def leading_sum(sizes: Column, count: Column) -> Column:
     return F.when(F.size(sizes) >= count, total.try_cast("long"))
 
 
-def rank_ends(sizes: Column) -> Column:
+def rank_ends(sizes: Column, last_rank: int = LAST_SCORING_RANK) -> Column:
     """The last rank of each tier, given tier sizes; null unless every size is known."""
     ends = F.transform(sizes, lambda _, index: leading_sum(sizes, index + 1))
-    return F.when(F.forall(sizes, F.isnotnull), with_last(ends, LAST_SCORING_RANK))
+    return F.when(F.forall(sizes, F.isnotnull), with_last(ends, last_rank))
 
 
 def rate_label(basis_points: Column) -> Column:

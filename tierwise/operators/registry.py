@@ -176,10 +176,10 @@ def mark_current(run_info: DataFrame) -> DataFrame:
     )
 
 
-def decode_tier_specs(model_log: DataFrame, retrain_log: DataFrame) -> DataFrame:
+def decode_tier_specs(model_log: DataFrame, retrain_log: DataFrame, last_rank: int = LAST_SCORING_RANK) -> DataFrame:
     """One typed row per entry of each model's newest ``tier_edges``.
 
-    Scoring has no labels, so recall edges get a ``scoring_rank`` from the backtest's tier sizes.
+    Scoring has no labels, so recall edges get a ``scoring_rank`` from the backtest's tier sizes, up to ``last_rank``.
     """
     second = F.get("entries", 1)
     mode = (
@@ -199,7 +199,7 @@ def decode_tier_specs(model_log: DataFrame, retrain_log: DataFrame) -> DataFrame
     mode, place, edge = F.col("tier_mode"), F.col("place"), entry_number(F.col("entry"))
     recall_rank = (
         F.when(place == 0, 0)
-        .when(place == F.size("entries") - 1, LAST_SCORING_RANK)
+        .when(place == F.size("entries") - 1, last_rank)
         .otherwise(leading_sum(F.col("sizes"), place))
     )
     return entries.select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierwise.keys import MODEL_KEY, MODEL_MONTH, PANEL_KEY
 from tierwise.operators.ranking import running_totals, slice_count
-from tierwise.products import ESTABLISHED, PROSPECT
+from tierwise.products import ESTABLISHED, LARGE_TRAINING_SET, PROSPECT
 from tierwise.runtime import broadcast_if_small, join_groups, materialize
 
 # With 1,024 ranges, a class of ten billion rows leaves ten million to sort. Many more would keep the
@@ -21,7 +21,6 @@ MAX_RANGE_BITS = 10
 
 HOLDOUT_SHARE = 0.1
 LARGE_HOLDOUT_SHARE = 0.3
-LARGE_TRAINING_SET = 2_000_000
 
 # The share of positives that a marketing model trains best on, by segment, for up to 2,000, up to
 # 10,000 and more positives.
@@ -139,9 +138,10 @@ def mark_holdout(
     share: float | None = None,
     seed: str = "holdout",
     keys: Sequence[str] = PANEL_KEY,
+    large_set: int = LARGE_TRAINING_SET,
 ) -> DataFrame:
-    """Add ``is_holdout`` for a share of each class: by default 10%, or 30% above two million rows."""
-    by_size = F.when(F.col("n_rows") > LARGE_TRAINING_SET, LARGE_HOLDOUT_SHARE).otherwise(HOLDOUT_SHARE)
+    """Add ``is_holdout`` for a share of each class: by default 10%, or 30% above ``large_set`` rows."""
+    by_size = F.when(F.col("n_rows") > large_set, LARGE_HOLDOUT_SHARE).otherwise(HOLDOUT_SHARE)
     quota = F.round(F.col("n_class") * (by_size if share is None else share))
     return Draw(rows, by, quota, seed, keys).marked("is_holdout")
 

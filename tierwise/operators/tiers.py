@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.scores import LAST_SCORING_RANK, first_cutoff_reached, first_end_covering, with_last
+from tierwise.functions.scores import first_cutoff_reached, first_end_covering, with_last
 from tierwise.operators.ranking import rank_scores, score_levels
 from tierwise.runtime import broadcast_if_small, join_groups, literal_frame, materialize
 from tierwise.tier_specs import ProbabilityTiers, RankTiers, RecallTiers
@@ -98,7 +98,7 @@ def recall_tiers_next_month(scores: DataFrame, model: Sequence[str], tiers: Reca
     edges = materialize(
         with_next_month(_recall_ladders(scores, by, tiers), model)
         .where(F.col("n_positive") > 0)
-        .select(*by, "applied_yyyymm", with_last(F.col("ladder.last_rank"), LAST_SCORING_RANK).alias("ends"))
+        .select(*by, "applied_yyyymm", with_last(F.col("ladder.last_rank"), tiers.last_rank).alias("ends"))
     )
     ranked = rank_scores(scores, by).withColumnRenamed("yyyymm", "applied_yyyymm")
     # Ranks past the last edge get a tier of their own, because their positives count in the total.

@@ -5,12 +5,22 @@ from dataclasses import dataclass, replace
 from typing import Any, Self
 
 from tierwise.functions.periods import month_range, shift_month
-from tierwise.tier_specs import STANDARD_PROBABILITIES, ConversionTiers, ProbabilityTiers, RankTiers, RecallTiers, Tiers
+from tierwise.tier_specs import (
+    FINE_LADDER,
+    STANDARD_PROBABILITIES,
+    ConversionTiers,
+    ProbabilityTiers,
+    RankTiers,
+    RecallTiers,
+    Tiers,
+)
 
 PROSPECT = "prospect"
 ESTABLISHED = "established"
 EVERYONE = "everyone"
 
+LARGE_TRAINING_SET = 2_000_000
+
 # A product's name and one of its segments.
 ModelName = tuple[str, str]
 
@@ -23,9 +33,11 @@ class Product:
         target: What the label stands for.
         segments: The modelled segments; ``everyone`` takes all rows, whatever their segment.
         train_months, backtest_month: The months to learn from, and the later one to test on.
-        tiers: How published lists are tiered.
+        tiers: How published lists are tiered. Rank and recall tiers name the last rank that gets a tier.
         sample_cap, screening_cap: The most rows per month for training and for feature screening.
-        probability_tiers: The fixed tiers of reports.
+        kept_features: How many features screening leaves for the final model.
+        large_training_set: Above this many rows, the final model's holdout is 30% instead of 10%.
+        probability_tiers, fine_tiers: The fixed tiers of reports, and the rank tiers of the detailed backtest.
         label_months: How long a label takes to become final.
         eligible_flag: The flag value of customers who are trained on and scored.
         missing_label: What a null label means.
@@ -43,7 +55,10 @@ class Product:
     tiers: Tiers
     sample_cap: int
     screening_cap: int
+    kept_features: int = 101
+    large_training_set: int = LARGE_TRAINING_SET
     probability_tiers: ProbabilityTiers = STANDARD_PROBABILITIES
+    fine_tiers: RankTiers = FINE_LADDER
     label_months: int = 3
     eligible_flag: int = 0
     missing_label: int = 0

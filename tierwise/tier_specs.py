@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierwise.functions.scores import BASIS_POINTS, rate_label
+from tierwise.functions.scores import BASIS_POINTS, LAST_SCORING_RANK, rate_label
 from tierwise.functions.text import labels_text
 
 
@@ -71,9 +71,14 @@ class ProbabilityTiers(_EdgeTiers):
         return _first_match(f"score >= {edge}D" for edge in self.edges[1:])
 
 
+@dataclass(frozen=True)
 class RecallTiers(_EdgeTiers):
-    """Tier ``i`` ends where only the share ``edges[i]`` of all positives is still uncaptured."""
+    """Tier ``i`` ends where only the share ``edges[i]`` of all positives is still uncaptured.
+
+    A list without labels takes the tier sizes of the backtest, and its last tier ends at ``last_rank``.
+    """
 
+    last_rank: int = LAST_SCORING_RANK
     mode = "quant"
 
     @property
@@ -114,7 +119,7 @@ Tiers = RankTiers | ProbabilityTiers | RecallTiers | ConversionTiers
 
 STANDARD_PROBABILITIES = ProbabilityTiers((1.0, 0.62, 0.40, 0.31, 0.22, 0))
 
-# The rank edges of the detailed backtest.
+# The default rank edges of the detailed backtest.
 FINE_LADDER = RankTiers(
     (
         *range(0, 1_000, 100),
