@@ -11,13 +11,14 @@ from tests.support import assert_rows, pairwise_auc, stop
 from tierwise import cli
 from tierwise.functions.products import is_modelled
 from tierwise.models.boosting import Boosting
+from tierwise.operators.lists import apply_tier_rules, tier_rules
 from tierwise.operators.periods import periods_of
 from tierwise.operators.quality import MissingSnapshotError
 from tierwise.operators.registry import decode_tier_specs, newest_rows
 from tierwise.plans import retrain as retraining
 from tierwise.plans.cycle import run_monthly_cycle
 from tierwise.plans.fortnight import retrain_and_publish_fortnight
-from tierwise.plans.publish import STORE_REFUSAL, publish_model_scores
+from tierwise.plans.publish import EDITION_REFUSAL, cycle_editions, dated, publish_model_scores
 from tierwise.plans.retrain import FAILED, SKIPPED, TRAINED, resume_retraining
 from tierwise.plans.workspace import Run, Workspace
 from tierwise.products import ESTABLISHED, EVERYONE
@@ -101,10 +102,27 @@ def test_a_finished_cycle_does_nothing_again(cycled, sample_tables):
     assert [table.read().count() for table in tables] == before
 
 
-def test_a_model_without_positives_fails_alone_and_a_saved_one_is_skipped(sample_tables, workspace, monkeypatch):
-    monkeypatch.setattr(retraining, "KEPT_FEATURES", 5)
+def test_a_cycle_whose_retraining_fails_does_not_publish_the_older_model(cycled, sample_tables):
+    next_day, next_run = dt.date(2026, 5, 27), Run(dt.datetime(2026, 5, 28))
+    gappy = sample_tables.with_table("feat_assets", sample_tables["feat_assets"].where("yyyymm <> 202503"))
+    assert cycle_editions(cycled, [CHURN], CYCLE_DAY) and not cycle_editions(cycled, [CHURN], next_day)
+
+    (outcome,) = run_monthly_cycle(gappy, cycled, [CHURN], 202512, next_day, next_run, QUICK)
+    assert outcome.status == FAILED and "feat_assets in 202503" in str(outcome.error)
+    assert cycled.lists.read().where(dated(202512)).isEmpty()
+    logged = cycled.prediction_log.read().where(dated(202512))
+    assert_rows(logged.select("product", "outcome", "note"), [("churn", "refused", EDITION_REFUSAL)])
+
+
+def test_a_score_below_every_cutoff_is_in_the_last_conversion_tier(cycled, table):
+    rules = tier_rules([WEALTH], cycled.retrain_log.read(), cycled.model_log.read())
+    lowest = table("product string, segment string, score double", [("wealth", ESTABLISHED, 0.0)])
+    assert_rows(apply_tier_rules(lowest, [WEALTH], rules).select("conv_label", "tier"), [("C00", 4)])
+
+
+def test_a_model_without_positives_fails_alone_and_a_saved_one_is_skipped(sample_tables, workspace):
     tables = sample_tables.with_table("population", sample_tables["population"].withColumn("wealth_y", F.lit(0)))
-    failed, trained = retraining.retrain(tables, workspace, [WEALTH, CHURN], RUN, QUICK)
+    failed, trained = retraining.retrain(tables, workspace, [WEALTH, replace(CHURN, kept_features=5)], RUN, QUICK)
     assert (failed.status, failed.edition, trained.status) == (FAILED, "1.1", TRAINED)
     assert {(row.score, row.tier) for row in failed.backtest.collect()} == {(None, None)}
 
@@ -147,15 +165,15 @@ def test_a_cycle_works_with_text_ids(spark, sample_tables, tmp_path):
 
 
 def test_an_edition_that_is_only_in_the_history_is_not_scored(sample_tables, workspace):
-    publish_model_scores(sample_tables, workspace.adopt_history(sample_tables), [CHURN], SCORING_MONTH, RUN)
+    publish_model_scores(sample_tables, workspace.adopt_history(sample_tables), [CHURN], SCORING_MONTH, CYCLE_DAY, RUN)
     assert workspace.lists.read().isEmpty()
-    assert workspace.prediction_log.read().first().note == STORE_REFUSAL
+    assert workspace.prediction_log.read().first().note == EDITION_REFUSAL
 
 
 def test_the_command_line_runs_every_job(spark, sample_folder, workspace, capsys):
     shared = ["--tables", sample_folder, "--workspace", workspace.root, "--products", "churn", "--trees", "5"]
     month, day = ["--month", "202603"], ["--cycle-day", "2026-03-27", "--run-at", "2026-03-28 09:00"]
-    for job in (["check"], ["load"], ["sample"], ["backtest"], ["retrain", *day], ["publish", "--from-store"]):
+    for job in (["check"], ["load"], ["sample"], ["backtest"], ["retrain", *day], ["publish", *day, "--from-store"]):
         assert cli.main([*job, *shared, *month]) == 0
     assert cli.main(["cycle", *day, *shared, *month]) == 0
     capsys.readouterr()

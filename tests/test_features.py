@@ -99,8 +99,8 @@ def test_one_swapped_key_makes_a_snapshot_inconsistent(table):
 
 
 def test_column_drift_skips_exempt_tables(table):
-    tables = dict.fromkeys(("same", "grown", "exempt"), table(f"{KEY}, age int", []))
-    assert column_drift(tables, {"same": 3, "grown": 2}, exempt=["exempt"]) == {"grown": 1}
+    tables = dict.fromkeys(("same", "grown", "exempt", "new"), table(f"{KEY}, age int", []))
+    assert column_drift(tables, {"same": 3, "grown": 2, "exempt": 9}, exempt=["exempt"]) == {"grown": 1}
 
 
 def test_the_fortnight_label_needs_the_day_two_weeks_on(table):

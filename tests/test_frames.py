@@ -7,12 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import SimulatedStop, assert_rows, stop
+from tierwise import cli
 from tierwise.functions.periods import month_range
 from tierwise.operators.assembly import restrict_to
 from tierwise.operators.features import parse_numeric_text
 from tierwise.operators.periods import in_periods, periods_of
 from tierwise.operators.quality import MissingSnapshotError
-from tierwise.plans.feature_store import cached_population, load_snapshots, stored_tables
+from tierwise.plans.feature_store import (
+    cached_population,
+    check_stored_months,
+    load_snapshots,
+    stored_panel,
+    stored_tables,
+)
 from tierwise.plans.frames import assemble_frame, cached_frame, labelled_frame, training_frame
 from tierwise.plans.samples import register_samples
 from tierwise.plans.workspace import Workspace
@@ -107,6 +114,48 @@ def test_the_monthly_store_gives_the_same_frame_as_its_sources(sample_tables, wo
     assert_rows(from_store, labelled_frame(sample_tables, FUND, [202412, 202501]).collect())
 
 
+def test_a_table_that_comes_in_pieces_gives_the_same_frame_as_the_whole(sample_tables):
+    assets, first = sample_tables["feat_assets"], ["aum_amt", "cash_amt"]
+    split = (
+        sample_tables.with_table("feat_assets", assets.where("yyyymm = 202412"))
+        .with_table("first", assets.select("customer_id", "yyyymm", *first).orderBy("cash_amt"))
+        .with_table("second", assets.where("yyyymm <> 202502").drop(*first))
+        .with_pieces({"feat_assets": ["first", "second"]})
+    )
+    assert_rows(labelled_frame(split, FUND, MONTHS), labelled_frame(sample_tables, FUND, MONTHS[:-1]).collect())
+
+
+def test_a_month_that_lacks_a_piece_is_skipped_and_logged(workspace, table):
+    key = "customer_id bigint, yyyymm int"
+    workspace.snapshots("customer_master").append(table(key, [(1, month) for month in (1, 2, 3, 4)] + [(2, 2)]))
+    workspace.snapshots("assets").append(table(f"{key}, a int, b int", [(1, 1, 10, 11)]))
+    workspace.snapshots("left").append(table(f"{key}, a int", [(1, 1, 0), (1, 2, 20), (1, 2, 20), (1, 3, 30)]))
+    workspace.snapshots("right").append(table(f"{key}, b int", [(1, 1, 0), (2, 2, 22), (1, 2, 21)]))
+    panel = stored_panel(workspace, ["assets"], {"assets": ["left", "right"]}, RUN)
+    assert_rows(panel, [(1, 1, 10, 11), (1, 2, 20, 21), (2, 2, None, 22)])
+    skipped = [(3, "skipped", ["right: absent"]), (4, "skipped", ["assets: absent"])]
+    assert_rows(workspace.month_log.read().drop("logged_at"), skipped)
+
+
+def test_a_month_with_an_extra_column_fails_the_check(workspace, table, sample_folder, capsys):
+    months = [*CATALOGUE["churn"].months, 202603]
+    master = table("customer_id bigint, yyyymm int", [(1, month) for month in months])
+    workspace.snapshots("customer_master").append(master)
+    workspace.snapshots("assets").append(master.where("yyyymm <> 202409"))
+    workspace.snapshots("assets").append(master.where("yyyymm = 202409").withColumn("gold_amt", F.lit(1.0)))
+
+    job = ["check", "--from-store", "--tables", sample_folder, "--workspace", workspace.root, "--month", "202603"]
+    job += ["--products", "churn", "--feature-tables", "assets"]
+    assert cli.main(job) == 1 and "202409" in capsys.readouterr().out
+    logged = workspace.consistency_log.read().select("table_name", "yyyymm", "n_columns", "keys_ok", "columns_ok")
+    assert_rows(logged, [("assets", 202409, 3, True, False)])
+    statuses = workspace.month_log.read().groupBy("status", "problems").count()
+    assert_rows(statuses, [("failed", ["assets: columns"], 1), ("passed", [], 5)])
+    assert cli.main([*job, "--exempt", "assets"]) == 0
+    absent = check_stored_months(workspace, master.where("yyyymm = 202603"), ["never_loaded"], 202403, RUN)
+    assert_rows(absent, [(202603, "never_loaded", 0, 0, False, False, False)])
+
+
 def test_forty_six_feature_tables_assemble_in_one_plan(spark):
     keys = spark.range(300).selectExpr("id AS customer_id", "202501 AS yyyymm")
     names = [f"table{number}" for number in range(46)]

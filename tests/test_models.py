@@ -5,9 +5,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import SimulatedStop, assert_rows, pairwise_auc, stop
-from tierwise.models.boosting import Boosting, SingleClassError, fit_classifier
-from tierwise.models.tuning import early_stopping, screen_features, search_negative_ratio, stopping_rounds
+from tests.support import SimulatedStop, assert_rows, pairwise_auc, session_settings, stop
+from tierwise.models.boosting import Boosting, fit_classifier, stopping_rounds
+from tierwise.models.encoding import SingleClassError
+from tierwise.models.tuning import best_features, early_stopping, screen_features, search_negative_ratio
 from tierwise.operators.metrics import roc_auc
 from tierwise.operators.sampling import mark_holdout
 from tierwise.plans.editions import ensure_trained
@@ -61,6 +62,39 @@ def test_the_same_rows_give_the_same_model_in_any_order(classifier, planted):
     assert scores_of(fit_classifier(shuffled, SMALL), planted) == scores_of(classifier, planted)
 
 
+def test_the_session_does_not_change_a_fit(spark):
+    rows = spark.range(70_000).toDF("customer_id").withColumns({name: noise(name) for name in "abc"})
+    rows = rows.withColumns({"yyyymm": F.lit(1), "y": (noise("a") + noise("b") * noise("luck") > 0.9).cast("int")})
+    fits = []
+    for partitions in (2, 4):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            fits.append(scores_of(fit_classifier(rows.repartition(partitions), Boosting(trees=4)), rows))
+    assert max(abs(score - fits[1][customer]) for customer, score in fits[0].items()) < 1e-12
+
+
+def branches(spark, rows, values, label):
+    customers = spark.range(rows).selectExpr("id AS customer_id", f"string(id % {values}) AS branch")
+    return customers.withColumns({"yyyymm": F.expr(f"int(customer_id div {values} % 2)"), "y": label.cast("int")})
+
+
+def test_each_of_three_hundred_categories_can_decide(spark, monkeypatch):
+    rows = branches(spark, 30_000, 300, F.xxhash64("branch") % 2 == 0)
+    fitted, later = fit_classifier(rows.where("yyyymm = 0"), Boosting(trees=3)), rows.where("yyyymm = 1")
+    assert fitted.encoding.value_counts == {"branch": 300}
+    assert roc_auc(fitted.score(later), ["yyyymm"]).first().auc > 0.99
+    with_broadcast = scores_of(fitted, later)
+    monkeypatch.setattr("tierwise.models.encoding.MAX_BROADCAST_ROWS", 299)
+    assert scores_of(fitted, later) == with_broadcast
+
+
+def test_forty_positives_are_enough_to_use_a_category(spark):
+    rows = branches(spark, 12_000, 60, F.col("branch").isin("7", "8", "9") & (noise("luck") < 0.13))
+    training = rows.where("yyyymm = 0").withColumn("age", noise("age"))
+    assert 30 < training.where("y = 1").count() < 50
+    scored = fit_classifier(training, Boosting(trees=3)).score(rows.where("yyyymm = 1").withColumn("age", noise("age")))
+    assert roc_auc(scored, ["yyyymm"]).first().auc > 0.9
+
+
 def test_unseen_categories_and_absent_features_still_get_scores(classifier, planted):
     unseen = scores_of(classifier, planted.withColumn("channel", F.lit("kiosk")))
     assert all(0 <= score <= 1 for score in unseen.values())
@@ -72,7 +106,9 @@ def test_one_class_cannot_be_fitted_but_two_rows_can(planted):
     with pytest.raises(SingleClassError):
         fit_classifier(planted.where("y = 0"), SMALL)
     pair = planted.where("y = 0").limit(1).union(planted.where("y = 1").limit(1))
-    assert len(set(scores_of(fit_classifier(materialize(pair), replace(SMALL, subsample=1)), pair).values())) == 2
+    for min_leaf_rows, different_scores in ((1, 2), (2, 1)):
+        fitted = fit_classifier(materialize(pair), Boosting(trees=2, subsample=1, min_leaf_rows=min_leaf_rows))
+        assert len(set(scores_of(fitted, pair).values())) == different_scores
 
 
 def test_editions_are_saved_whole_and_ordered_numerically(classifier, planted, workspace, monkeypatch):
@@ -90,10 +126,15 @@ def test_editions_are_saved_whole_and_ordered_numerically(classifier, planted, w
         store.edition("fund", "all", "2.1").classifier.load()
 
 
-def test_holdout_rows_are_not_learned_from_but_can_stop_the_growth(classifier, planted):
+def test_holdout_rows_are_not_learned_from_but_choose_the_last_tree(classifier, planted, workspace):
     contrary = planted.withColumns({"is_holdout": F.expr("yyyymm = 2"), "y": F.expr("if(yyyymm = 2, 1 - y, y)")})
-    assert scores_of(fit_classifier(contrary, SMALL), planted) == scores_of(classifier, planted)
-    assert fit_classifier(contrary, replace(SMALL, stop_early=True)).model.getNumTrees == 1
+    assert scores_of(fit_classifier(contrary, replace(SMALL, patience=None)), planted) == scores_of(classifier, planted)
+    cut_back = fit_classifier(contrary, SMALL)
+    assert cut_back.model.getNumTrees == 1
+    one_tree = fit_classifier(planted.where("yyyymm = 1"), replace(SMALL, trees=1))
+    saved = workspace.models.edition("fund", "all", "1.1").classifier
+    saved.save(cut_back)
+    assert scores_of(saved.load(), planted) == scores_of(one_tree, planted) and saved.load().boosting == SMALL
 
 
 def test_screening_considers_only_the_candidates(planted):
@@ -101,6 +142,17 @@ def test_screening_considers_only_the_candidates(planted):
     assert [feature for feature, _ in screening.importances()] == ["channel", "fee_txt"]
 
 
+def test_screening_keeps_weak_features_whose_names_sort_last(spark):
+    weak, idle = [f"z_weak{number}" for number in range(8)], [f"idle{number}" for number in range(110)]
+    rows = spark.range(6_000).toDF("customer_id").withColumns({name: noise(name) for name in ["strong", *idle, *weak]})
+    y = noise("strong") + sum(map(noise, weak)) / 10 + noise("luck") > 1.4
+    rows = materialize(rows.withColumns({"yyyymm": F.lit(1), "y": y.cast("int")}))
+    screening = screen_features(rows, 10_000, Boosting(trees=4))
+    kept = best_features(screening, rows, 101)
+    assert any(dict(screening.importances())[name] == 0 for name in weak)
+    assert (len(kept), kept[0]) == (101, "strong") and set(weak) < set(kept)
+
+
 def test_the_curve_of_a_round_is_that_of_a_model_with_so_many_trees(planted):
     rows = materialize(mark_holdout(planted.where("yyyymm = 1")))
     curve = early_stopping(rows, SMALL).orderBy("round_no").collect()
@@ -127,3 +179,10 @@ def test_the_ratio_search_takes_all_negatives_if_it_must_and_prefers_the_smaller
     small, large = search_negative_ratio(training, backtest, (90, 50), SMALL).orderBy("ratio").collect()
     assert small.n_positive + small.n_negative == 2_000
     assert small[1:-1] == large[1:-1] and (small.coverage, small.best, large.best) == (1.0, True, False)
+
+
+def test_coverage_counts_only_the_positives_within_its_ranks(planted):
+    rows = planted.select("customer_id", "yyyymm", "y", F.col("y").alias("oracle"))
+    training, backtest = rows.where("yyyymm = 1"), rows.where("yyyymm = 2")
+    trial = search_negative_ratio(training, backtest, [1], Boosting(trees=1), coverage_ranks=100).first()
+    assert (trial.backtest_auc, trial.coverage) == (1.0, 100 / backtest.where("y = 1").count())

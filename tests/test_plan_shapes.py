@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tests.support import physical_plan, session_settings
+from tierwise.operators.key_filter import KeyFilter
 from tierwise.operators.repeats import drop_repeats
+from tierwise.plans.frames import join_frame
 from tierwise.queries import backtests, panels, populations, quality, registry, statistics
 
 LAZY_QUERIES = (
@@ -56,3 +58,17 @@ def test_filters_and_column_choices_reach_every_scan_of_the_panel(spark, sample_
 
 def test_all_models_come_from_one_scan_of_the_population(spark, sample_folder):
     assert physical_plan(populations.population_select(spark, sample_folder)).count("FileScan") == 1
+
+
+def test_a_frame_reads_only_its_months_and_thins_every_table_before_the_shuffle(sample_tables):
+    wanted = sample_tables["population"].where("yyyymm = 202501").select("customer_id", "yyyymm").limit(9)
+    stages = physical_plan(join_frame(sample_tables, wanted, indicators=False)).split("Exchange hashpartitioning")
+    scans = [stage for stage in stages if "FileScan" in stage]
+    assert len(scans) == 4 and all(re.search(r"_bits.*EqualTo\(yyyymm,202501\)", scan, re.S) for scan in scans)
+
+
+def test_an_overfull_key_filter_loses_no_key_and_still_thins(spark, monkeypatch):
+    monkeypatch.setattr("tierwise.operators.key_filter.FILTER_WORDS", 100)
+    rows = spark.range(50_000)
+    thinned = KeyFilter(rows.where("id % 50 = 0"), ["id"]).thin(rows, exempt=rows.id < 100)
+    assert thinned.where("id % 50 = 0 OR id < 100").count() == 1_098 and thinned.count() < 5_500

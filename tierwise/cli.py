@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.functions.periods import month_range
 from tierwise.keys import MODEL_MONTH
 from tierwise.models.boosting import Boosting
+from tierwise.operators.periods import in_periods
 from tierwise.operators.population import label_summary
 from tierwise.operators.quality import missing_snapshots, require_snapshots
 from tierwise.operators.registry import cycle_status
 from tierwise.operators.scores import labelled_scores
 from tierwise.plans.cycle import cycle_report, publish_month, run_monthly_cycle
-from tierwise.plans.feature_store import load_snapshots, stored_tables
+from tierwise.plans.feature_store import check_stored_months, load_snapshots, stored_tables
 from tierwise.plans.reports import log_backtests
 from tierwise.plans.retrain import FAILED, Outcome, resume_retraining
 from tierwise.plans.samples import register_samples
@@ -41,22 +42,34 @@ class Jobs:
         self.workspace = Workspace(spark, options.workspace, customer_id)
         if options.adopt_history:
             self.workspace.adopt_history(self.tables)
+        self.options, self.sources, self.pieces = options, self.tables, dict(options.pieces)
         if options.from_store:
-            self.tables = stored_tables(self.workspace, self.tables)
+            self.tables = stored_tables(self.workspace, self.sources, self.pieces)
+        else:
+            self.tables = self.sources.with_pieces(self.pieces)
         self.month = options.month
         self.cycle_day = options.cycle_day
         self.run = Run(options.run_at, options.detail)
-        self.boosting = Boosting(trees=options.trees)
+        self.boosting = Boosting(trees=options.trees, partitions=options.fit_partitions)
 
     def check(self) -> int:
-        """List the snapshots that the cycle needs and the tables lack."""
-        gaps = missing_snapshots(self.tables.snapshots, self._needed_months())
-        _show(gaps)
-        return int(not gaps.isEmpty())
+        """List the snapshots that the cycle lacks. With --from-store, also those with wrong keys or columns."""
+        months = self._needed_months()
+        faults = [missing_snapshots(self.tables.snapshots, months)]
+        if self.options.from_store:
+            master, names = in_periods(self.tables["customer_master"], months), self.tables.feature_tables
+            baseline, exempt = self.options.baseline_month or min(months), self.options.exempt
+            report = check_stored_months(self.workspace, master, names, baseline, self.run, exempt, self.pieces)
+            faults.append(report.where("NOT (keys_ok AND columns_ok)"))
+        for found in faults:
+            _show(found)
+        return int(not all(found.isEmpty() for found in faults))
 
     def load(self) -> int:
-        """Copy the master and the feature tables into the monthly store."""
-        sources = self.tables.named("customer_master", *self.tables.feature_tables)
+        """Copy the master and the feature tables, whole or in pieces as they come, into the monthly store."""
+        whole = (name for name in ("customer_master", *self.tables.feature_tables) if name not in self.pieces)
+        forms = (form for name, parts in self.pieces.items() for form in (name, *parts))
+        sources = self.sources.named(*whole, *(form for form in forms if self.sources.optional(form) is not None))
         load_snapshots(self.workspace, sources, month_range(min(self._needed_months()), self.month), self.run)
         return 0
 
@@ -76,7 +89,7 @@ class Jobs:
     def publish(self) -> int:
         """Gate, score and publish the month, mark the current editions and export importances."""
         require_snapshots(self.tables.snapshots, [self.month])
-        publish_month(self.tables, self.workspace, self.products, self.month, self.run)
+        publish_month(self.tables, self.workspace, self.products, self.month, self.cycle_day, self.run)
         return 0
 
     def cycle(self) -> int:
@@ -112,6 +125,11 @@ def _show(report: DataFrame) -> None:
     report.orderBy(*report.columns).show(SHOWN_ROWS, truncate=False)
 
 
+def _table_and_pieces(text: str) -> tuple[str, list[str]]:
+    name, pieces = text.split("=")
+    return name, pieces.split(",")
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     source = shared.add_mutually_exclusive_group(required=True)
@@ -122,21 +140,28 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--catalogue", default="tierwise.products:catalogue", help="function from month to products")
     shared.add_argument("--products", nargs="+", help="run only these products of the catalogue")
     shared.add_argument("--feature-tables", nargs="+", default=FEATURE_TABLES, help="their names, in join order")
+    shared.add_argument(
+        "--pieces", nargs="+", type=_table_and_pieces, default=(), help="tables that may come split: table=piece,piece"
+    )
     shared.add_argument("--adopt-history", action="store_true", help="start empty logs as copies of the input logs")
     shared.add_argument("--from-store", action="store_true", help="read master and features as `load` stored them")
     shared.add_argument("--run-at", type=dt.datetime.fromisoformat, default=dt.datetime.now(), help="time to log")
     shared.add_argument("--detail", default=Run.detail, help="what changed; decides the next edition number")
     shared.add_argument("--trees", type=int, default=Boosting.trees, help="trees per model")
+    shared.add_argument("--fit-partitions", type=int, default=Boosting.partitions, help="tasks per pass of a fit")
 
     parser = argparse.ArgumentParser(prog="tierwise", description="Propensity and churn models on Spark.")
     jobs = parser.add_subparsers(required=True, metavar="job")
     for job in (Jobs.check, Jobs.load, Jobs.sample, Jobs.retrain, Jobs.publish, Jobs.cycle, Jobs.backtest, Jobs.status):
         command = jobs.add_parser(job.__name__, parents=[shared], help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job, cycle_day=None)
-        if job in (Jobs.retrain, Jobs.cycle, Jobs.status):
+        if job in (Jobs.retrain, Jobs.publish, Jobs.cycle, Jobs.status):
             command.add_argument(
                 "--cycle-day", required=True, type=dt.date.fromisoformat, help="the day on which this cycle began"
             )
+        if job is Jobs.check:
+            command.add_argument("--baseline-month", type=int, help="whose columns count; by default the first needed")
+            command.add_argument("--exempt", nargs="+", default=(), help="tables whose columns may change")
     return parser
 
 

@@ -1,41 +1,35 @@
 """A gradient-boosted tree classifier that takes feature frames as they come."""
 
-import math
-from collections.abc import Mapping, Sequence
+import json
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.functions.text import quoted
 from tierwise.keys import PANEL_KEY
-from tierwise.operators.features import categorical_fields, feature_names, numeric_value, raw_value
-from tierwise.operators.statistics import category_counts
-from tierwise.runtime import materialize, shuffle_partitions
+from tierwise.models.encoding import FOLDS, Encoding, customer_fold, fit_encoding
+from tierwise.operators.features import feature_names
+from tierwise.operators.metrics import roc_auc
+from tierwise.runtime import materialize
 
 MAX_BINS = 64
 
-# A category gets a code of its own only if it has, or by its size should have, this many rows of the
-# rarer class; trees would fit noise to smaller ones. Null has a code too, and all other values share one.
-MIN_CATEGORY_EVIDENCE = 50
-MAX_CATEGORIES = MAX_BINS - 2
-
-# Every tree level is a pass over the rows, so more tasks than this pays for cost more than they save.
-ROWS_PER_TASK = 20_000
-
-
-class SingleClassError(ValueError):
-    """The training rows lack positives or negatives."""
-
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to grow the trees. Each sees the share ``subsample`` of the rows and, per split, of the features.
-
-    With ``stop_early``, growing ends as soon as a tree fails to lower the loss on the holdout.
+    """How to grow the trees. These settings and the rows decide the model; the session does not.
+
+    Attributes:
+        subsample: The share of the rows that a tree sees, and of the features that a split sees.
+        patience: Growing ends after this many trees without a better holdout AUC, and the trees after the best
+            one are dropped. With None, or without both classes in the holdout, all trees stay.
+        category_smoothing: How many rows of the rarer class a category needs for half of its effect.
+        partitions: The tasks of each pass over the rows. The default suits the 1.6 million rows that the
+            products' sample caps allow. Raise it for uncapped sets; every tree level is one pass.
     """
 
     trees: int = 100
@@ -43,56 +37,23 @@ class Boosting:
     positive_weight: float = 4.0
     subsample: float = 0.8
     min_leaf_rows: int = 10
-    stop_early: bool = False
+    patience: int | None = 50
+    category_smoothing: float = 5.0
+    partitions: int = 4
     seed: int = 100
 
 
-@dataclass(frozen=True)
-class Encoding:
-    """The model's inputs in order, and the known values of the categorical ones."""
-
-    features: Sequence[str]
-    categories: Mapping[str, Sequence[str]]
-
-    def vector(self, frame: DataFrame) -> Column:
-        """The input vector of each row. Missing numbers, and features that the frame lacks, are 0."""
-        fields = {field.name: field for field in frame.schema}
-        zero = F.lit(0.0)
-
-        def encode(name: str) -> Column:
-            if name not in fields:
-                return zero
-            if name in self.categories:
-                known = F.lit(list(self.categories[name])).cast("array<string>")
-                return F.array_position(known, raw_value(fields[name])) + 1.0
-            return numeric_value(fields[name])
-
-        # Filling gaps in a lambda also keeps this step out of the stage's generated method, which
-        # would otherwise grow too large for the JVM to compile.
-        values = F.transform(F.array(*map(encode, self.features)), lambda value: F.coalesce(value, zero))
-        return array_to_vector(values).alias("_inputs", metadata={"ml_attr": self._attributes()})
-
-    def _attributes(self) -> dict[str, Any]:
-        """The column metadata from which MLlib learns which inputs are categories."""
-        attributes: dict[str, list[dict]] = {"numeric": [], "nominal": []}
-        for index, name in enumerate(self.features):
-            if name in self.categories:
-                attributes["nominal"].append({"idx": index, "name": name, "num_vals": len(self.categories[name]) + 2})
-            else:
-                attributes["numeric"].append({"idx": index, "name": name})
-        return {"attrs": {kind: of for kind, of in attributes.items() if of}, "num_attrs": len(self.features)}
-
-
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model with the encoding of its inputs."""
+    """A fitted model with the encoding of its inputs and the settings that it was grown with."""
 
     model: GBTClassificationModel
     encoding: Encoding
+    boosting: Boosting
 
     def score(self, frame: DataFrame) -> DataFrame:
-        """Add ``score``, the chance that ``y`` is 1. No row leaves the JVM and nothing is shuffled."""
-        predicted = self.model.transform(frame.select("*", self.encoding.vector(frame)))
+        """Add ``score``, the chance that ``y`` is 1. No row leaves the JVM."""
+        predicted = self.model.transform(self.encoding.with_inputs(frame))
         scored = predicted.withColumn("score", vector_to_array(F.col("_probability"))[1])
         return scored.drop("_inputs", "_probability")
 
@@ -108,36 +69,30 @@ def fit_classifier(
     features: Sequence[str] | None = None,
     keys: Sequence[str] = PANEL_KEY,
 ) -> Classifier:
-    """Fit on some features, by default all. Rows marked ``is_holdout`` are not learned from.
+    """Fit on some features, by default all. Rows marked ``is_holdout`` only choose the number of trees.
 
-    ``rows`` are read three times, so materialize costly ones first. They are laid out by key, so the
-    order in which they come does not decide which of them a tree sees.
+    The labels and categories are read twice and the other features once, to be stored as vectors. Those are
+    laid out by key, so the order in which rows come does not decide which of them a tree sees.
     """
     features = list(feature_names(rows) if features is None else features)
-    held_out = F.col("is_holdout") if "is_holdout" in rows.columns else F.lit(False)
-    n_rows, n_positive, n_held_out = rows.agg(
-        F.count_if(~held_out), F.count_if(~held_out & (F.col("y") == 1)), F.count_if(held_out)
-    ).first()
-    if not 0 < n_positive < n_rows:
-        raise SingleClassError(f"{n_positive} of {n_rows} training rows are positive.")
-
-    training = rows.where(~held_out)
-    encoding = Encoding(features, _categories(training.select("y", *map(quoted, features)), n_positive / n_rows))
-    estimator = _estimator(boosting, n_rows)
-    if validated := boosting.stop_early and n_held_out > 0:
-        estimator.setParams(validationIndicatorCol="_held_out", validationTol=0.0)
+    has_holdout = "is_holdout" in rows.columns
+    held_out = F.col("is_holdout") if has_holdout else F.lit(False)
+    encoding = fit_encoding(rows.where(~held_out), features, boosting.category_smoothing)
 
     weight = F.when(F.col("y") == 1, boosting.positive_weight).otherwise(1.0)
-    examples = (
-        (rows if validated else training)
-        .repartition(min(math.ceil(n_rows / ROWS_PER_TASK), shuffle_partitions(rows.sparkSession)), *keys)
-        .sortWithinPartitions(*keys)
-        .select("y", weight.alias("_weight"), held_out.alias("_held_out"), encoding.vector(rows))
-    )
-    return Classifier(estimator.fit(materialize(examples)), encoding)
-
-
-def _estimator(boosting: Boosting, n_rows: int) -> GBTClassifier:
+    encoded = encoding.with_inputs(rows, F.when(held_out, FOLDS).otherwise(customer_fold()))
+    examples = encoded.select(*keys, "y", weight.alias("_weight"), held_out.alias("is_holdout"), "_inputs")
+    examples = materialize(examples.repartition(boosting.partitions, F.xxhash64(*keys)).sortWithinPartitions(*keys))
+    model = _estimator(boosting).fit(examples.where("NOT is_holdout"))
+    if has_holdout and boosting.patience is not None:
+        curve = round_aucs(model, examples.where("is_holdout"), ()).dropna().collect()
+        if curve:
+            best, _ = stopping_rounds([point.auc for point in sorted(curve)], boosting.patience)
+            model = _first_trees(rows.sparkSession, model, best)
+    return Classifier(model, encoding, boosting)
+
+
+def _estimator(boosting: Boosting) -> GBTClassifier:
     estimator = GBTClassifier(
         featuresCol="_inputs",
         labelCol="y",
@@ -147,28 +102,57 @@ def _estimator(boosting: Boosting, n_rows: int) -> GBTClassifier:
         maxBins=MAX_BINS,
         subsamplingRate=boosting.subsample,
         featureSubsetStrategy=str(float(boosting.subsample)),
-        minInstancesPerNode=max(1, min(boosting.min_leaf_rows, n_rows // 10)),
+        minInstancesPerNode=boosting.min_leaf_rows,
         seed=boosting.seed,
     )
     return estimator.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_probability")
 
 
-def _categories(rows: DataFrame, positive_share: float) -> dict[str, list[str]]:
-    """The commonest values of each categorical feature, at most ``MAX_CATEGORIES`` of them."""
-    categories: dict[str, list[str]] = {field.name: [] for field in categorical_fields(rows)}
-    if categories:
-        size = F.col("n_positive") + F.col("n_negative")
-        rarer = F.col("n_positive" if positive_share < 0.5 else "n_negative")
-        evidence = F.greatest(rarer, size * min(positive_share, 1 - positive_share))
-        common = (
-            category_counts(rows, ())
-            .where(F.col("value").isNotNull() & (evidence >= MIN_CATEGORY_EVIDENCE))
-            .withColumn("place", F.row_number().over(Window.partitionBy("feature").orderBy(size.desc(), "value")))
-            .where(F.col("place") <= MAX_CATEGORIES)
-        )
-        for feature, value in sorted(common.select("feature", "value").collect()):
-            categories[feature].append(value)
-    return categories
+def round_aucs(model: GBTClassificationModel, examples: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of encoded rows, the exact ``auc`` of the first ``round_no`` trees, from one pass of the model."""
+    # MLlib numbers a tree's leaves in the order in which its description lists them.
+    descriptions = model.toDebugString.split("\n  Tree ")[1:]
+    leaf_values = [
+        [weight * float(value) for value in re.findall(r"Predict: (\S+)", description)]
+        for description, weight in zip(descriptions, model.treeWeights, strict=True)
+    ]
+    table = F.from_json(F.lit(json.dumps(leaf_values)), "array<array<double>>")
+    steps = F.transform(vector_to_array(F.col("_leaves")), lambda leaf, tree: table[tree][leaf.cast("int")])
+    staged = model.transform(examples, {model.leafCol: "_leaves"}).select(*by, "y", steps.alias("margins"))
+    # Running sums over the array, by adding the element 1, 2, 4, ... places earlier.
+    for level in range((len(leaf_values) - 1).bit_length()):
+        staged = staged.withColumn("margins", _plus_earlier("margins", 2**level))
+    scores = materialize(staged).select(*by, "y", F.posexplode("margins").alias("tree", "score"))
+    return roc_auc(scores, ["tree", *by]).select((F.col("tree") + 1).alias("round_no"), *by, "auc")
+
+
+def _plus_earlier(values: str, places: int) -> Column:
+    return F.transform(values, lambda value, index: value + F.coalesce(F.get(values, index - places), F.lit(0.0)))
+
+
+def stopping_rounds(holdout_aucs: Sequence[float], patience: int) -> tuple[int, int]:
+    """The earliest best round, and the round after which ``patience`` rounds have brought nothing better."""
+    best = 0
+    for index, auc in enumerate(holdout_aucs):
+        if auc > holdout_aucs[best]:
+            best = index
+        if index - best >= patience:
+            return best + 1, index + 1
+    return best + 1, len(holdout_aucs)
+
+
+def _first_trees(spark: SparkSession, model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model as it stood after ``count`` trees.
+
+    MLlib can neither stop on AUC nor resume a fit, so all trees are grown and a shorter model is built from
+    them. Only its JVM class has the constructor for that.
+    """
+    ml, gateway = spark._jvm.org.apache.spark.ml, spark.sparkContext._gateway
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
+    weights = gateway.new_array(spark._jvm.double, count)
+    trees[:], weights[:] = list(model._java_obj.trees())[:count], model.treeWeights[:count]
+    shorter = ml.classification.GBTClassificationModel(model.uid, trees, weights, model.numFeatures, model.numClasses)
+    return model._copyValues(GBTClassificationModel(shorter))
 
 
 def unscored(frame: DataFrame) -> DataFrame:

@@ -1,0 +1,96 @@
+"""Turning features into the numbers that trees split on.
+
+Every value of a categorical feature, null included, is replaced by its effect: how far its hit rate lies from
+the overall one, shrunk towards 0 the fewer rows it has. The effects form a table that is computed, stored and
+joined in Spark, so a feature may have any number of values.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tierwise.functions.text import quoted
+from tierwise.operators.features import categorical_fields, numeric_value, raw_value
+from tierwise.operators.statistics import category_counts
+from tierwise.runtime import MAX_BROADCAST_ROWS, materialize
+
+FOLDS = 5
+EFFECTS = "feature string, value string, effects array<double>"
+
+
+class SingleClassError(ValueError):
+    """The training rows lack positives or negatives."""
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """The model's inputs in order, the number of values of each categorical one, and their ``EFFECTS``.
+
+    A value has one effect per fold, measured without that fold, and a last one measured on all rows.
+    """
+
+    features: Sequence[str]
+    value_counts: Mapping[str, int]
+    effects: DataFrame | None
+
+    def with_inputs(self, frame: DataFrame, fold: Column | int = FOLDS) -> DataFrame:
+        """Add the vector ``_inputs``. Missing numbers, unseen categories and absent features are 0."""
+        fields = {field.name: field for field in frame.schema if field.name in self.features}
+        values = {name: numeric_value(field) for name, field in fields.items() if name not in self.value_counts}
+        joined = frame
+        for place, (name, table) in enumerate(self._effect_tables().items()):
+            if name in fields:
+                key, effects = f"_key{place}", f"_effects{place}"
+                is_same = F.xxhash64(F.lit(name), raw_value(fields[name]).cast("string")) == F.col(key)
+                joined, values[name] = joined.join(table.toDF(key, effects), is_same, "left"), F.get(effects, fold)
+
+        # Filling gaps in a lambda also keeps this step out of the stage's generated method, which
+        # would otherwise grow too large for the JVM to compile.
+        inputs = F.array(*(values.get(name, F.lit(0.0)) for name in self.features))
+        filled = F.transform(inputs, lambda value: F.coalesce(value, F.lit(0.0)))
+        width = {"ml_attr": {"num_attrs": len(self.features)}}
+        return joined.select(*map(quoted, frame.columns), array_to_vector(filled).alias("_inputs", metadata=width))
+
+    def _effect_tables(self) -> dict[str, DataFrame]:
+        """What to join for each feature. Those with the fewest values share one broadcast, as far as it has room."""
+
+        def table_of(names: list[str]) -> DataFrame:
+            return self.effects.where(F.col("feature").isin(names)).select(F.xxhash64("feature", "value"), "effects")
+
+        by_size = sorted(self.value_counts, key=self.value_counts.get)
+        fitting = sum(rows <= MAX_BROADCAST_ROWS for rows in accumulate(map(self.value_counts.get, by_size)))
+        shared = F.broadcast(table_of(by_size[:fitting])) if fitting else None
+        return dict.fromkeys(by_size[:fitting], shared) | {name: table_of([name]) for name in by_size[fitting:]}
+
+
+def customer_fold() -> Column:
+    """A training row is encoded without its fold, so that its customer's labels never reach its own inputs."""
+    return F.pmod(F.xxhash64(F.lit("fold"), "customer_id"), F.lit(FOLDS)).cast("int")
+
+
+def fit_encoding(training: DataFrame, features: Sequence[str], smoothing: float) -> Encoding:
+    """Measure the effects. A value keeps half of its effect if it can expect ``smoothing`` rows of the rarer class."""
+    categories = [field.name for field in categorical_fields(training) if field.name in features]
+    rows = training.select(customer_fold().alias("_fold"), "y", *map(quoted, categories))
+    folds = {fold: (size, hits) for fold, size, hits in rows.groupBy("_fold").agg(F.count("*"), F.sum("y")).collect()}
+    n_rows, n_positive = (sum(counts[side] for counts in folds.values()) for side in (0, 1))
+    if not 0 < n_positive < n_rows:
+        raise SingleClassError(f"{n_positive} of {n_rows} training rows are positive.")
+    if not categories:
+        return Encoding(features, {}, None)
+    prior_rows = smoothing * n_rows / min(n_positive, n_rows - n_positive)
+
+    def effect(left_out: int) -> Column:
+        own_rows, own_hits = folds.get(left_out, (0, 0))
+        is_counted = (F.col("_fold") != left_out).cast("int")
+        hits, size = F.sum(F.col("n_positive") * is_counted), F.sum(F.expr("n_positive + n_negative") * is_counted)
+        overall = (n_positive - own_hits) / max(n_rows - own_rows, 1)
+        return F.when(size > 0, (hits / size - overall) * size / (size + prior_rows)).otherwise(0.0)
+
+    per_value = category_counts(rows, ["_fold"]).groupBy("feature", "value")
+    effects = materialize(per_value.agg(F.array(*map(effect, range(FOLDS + 1))).alias("effects")))
+    return Encoding(features, dict(sorted(effects.groupBy("feature").count().collect())), effects)

@@ -6,7 +6,8 @@ from typing import Any
 from pyspark.ml.classification import GBTClassificationModel
 
 from tierwise.functions.editions import edition_order
-from tierwise.models.boosting import Classifier, Encoding
+from tierwise.models.boosting import Boosting, Classifier
+from tierwise.models.encoding import EFFECTS, Encoding
 from tierwise.sources.files import Batches, Folder
 from tierwise.sources.store import SnapshotStore, StoredTable
 
@@ -22,9 +23,13 @@ class SavedClassifier:
         return bool(self._batches.current())
 
     def save(self, classifier: Classifier, **notes: Any) -> None:
-        folder = self._batches.new_folder()
+        """Write the trees and the table of category effects, and commit both with the settings and ``notes``."""
+        folder, encoding = self._batches.new_folder(), classifier.encoding
         classifier.model.save(f"{folder.path}/trees")
-        self._batches.commit(folder, {**notes, "encoding": asdict(classifier.encoding)}, replace=True)
+        if encoding.effects is not None:
+            encoding.effects.write.parquet(f"{folder.path}/effects")
+        inputs = {"features": encoding.features, "value_counts": encoding.value_counts}
+        self._batches.commit(folder, {**notes, **inputs, "boosting": asdict(classifier.boosting)}, replace=True)
 
     def notes(self) -> dict[str, Any]:
         """What was saved along with the classifier; nothing if there is none."""
@@ -32,8 +37,10 @@ class SavedClassifier:
 
     def load(self) -> Classifier:
         for batch in self._batches.current():
-            model = GBTClassificationModel.load(f"{batch.folder.path}/trees")
-            return Classifier(model, Encoding(**batch.notes["encoding"]))
+            folder, counts = batch.folder, batch.notes["value_counts"]
+            effects = folder.spark.read.schema(EFFECTS).parquet(f"{folder.path}/effects") if counts else None
+            encoding, boosting = Encoding(batch.notes["features"], counts, effects), Boosting(**batch.notes["boosting"])
+            return Classifier(GBTClassificationModel.load(f"{folder.path}/trees"), encoding, boosting)
         raise LookupError(f"No model is saved at {self._path}")
 
 

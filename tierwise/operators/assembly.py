@@ -6,6 +6,7 @@ pile up in one task. That step and all the joins share one key: each table is sh
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,11 @@ def join_features(
     return rows
 
 
+def join_pieces(pieces: Sequence[DataFrame]) -> DataFrame:
+    """Put together a table whose columns were delivered in pieces. A key that a piece lacks gets nulls from it."""
+    return reduce(lambda left, right: left.join(right, list(PANEL_KEY), "full"), map(drop_repeats, pieces))
+
+
 def attach_indicators(rows: DataFrame, indicators: DataFrame) -> DataFrame:
     """Add the market indicators of each row's month, keyed by ``ym``. Gaps stay null."""
     return rows.join(broadcast_if_small(indicators), F.col("yyyymm") == F.col("ym"), "left").drop("ym")

@@ -3,8 +3,9 @@
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import accumulate
 from operator import and_
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -26,6 +27,10 @@ MIN_FRAME_ROWS = 1_000
 class MissingSnapshotError(LookupError):
     """A table has no rows for a period that a job needs."""
 
+    @classmethod
+    def naming(cls, gaps: Iterable[tuple[str, int]]) -> Self:
+        return cls("No rows for " + ", ".join(f"{name} in {month}" for name, month in gaps))
+
 
 def missing_snapshots(
     tables: Mapping[str, DataFrame],
@@ -62,11 +67,15 @@ def missing_snapshots(
     )
 
 
+def snapshot_gaps(tables: Mapping[str, DataFrame], months: Sequence[int]) -> list[tuple[str, int]]:
+    """The table names and months of ``missing_snapshots``."""
+    return sorted((row.table_name, row.yyyymm) for row in missing_snapshots(tables, months).collect())
+
+
 def require_snapshots(tables: Mapping[str, DataFrame], months: Sequence[int]) -> None:
     """Fail unless every table has rows for every month."""
-    gaps = sorted((row.table_name, row.yyyymm) for row in missing_snapshots(tables, months).collect())
-    if gaps:
-        raise MissingSnapshotError("No rows for " + ", ".join(f"{name} in {month}" for name, month in gaps))
+    if gaps := snapshot_gaps(tables, months):
+        raise MissingSnapshotError.naming(gaps)
 
 
 def _month_rows(like: DataFrame, months: Iterable[int]) -> DataFrame:
@@ -111,11 +120,44 @@ def snapshot_consistency(master: DataFrame, tables: Mapping[str, DataFrame]) ->
 def column_drift(
     tables: Mapping[str, DataFrame], baseline: Mapping[str, int], exempt: Collection[str] = ()
 ) -> dict[str, int]:
-    """How many columns each snapshot gained or lost against the baseline's count. Unchanged ones are left out."""
-    changes = {name: len(table.columns) - baseline[name] for name, table in tables.items() if name not in exempt}
+    """How many columns each table gained or lost. Unchanged ones and those without a baseline are left out."""
+    changes = {name: len(tables[name].columns) - baseline[name] for name in (tables.keys() & baseline) - set(exempt)}
     return {name: change for name, change in changes.items() if change}
 
 
+def month_gate(
+    master: DataFrame,
+    tables: Mapping[str, DataFrame],
+    column_counts: Mapping[str, Mapping[int, int]],
+    baseline_month: int,
+    exempt: Collection[str] = (),
+) -> DataFrame:
+    """Pass or fail each month of the master, given how many columns each table has in each of its months.
+
+    A snapshot has ``keys_ok`` if it holds exactly the master's customers, each once, and ``columns_ok`` if it has
+    as many columns as in the baseline month or is exempt. An absent one has neither. ``month_ok`` needs both
+    from every table.
+    """
+    layouts = literal_frame(
+        master.sparkSession,
+        (
+            (name, month, count, name in exempt or count == counts.get(baseline_month))
+            for name, counts in column_counts.items()
+            for month, count in counts.items()
+        ),
+        "table_name string, yyyymm int, n_columns int, columns_ok boolean",
+    )
+    return (
+        snapshot_consistency(master, tables)
+        .where(F.col("master_customers") > 0)
+        .withColumnsRenamed({"table_rows": "n_rows", "consistent": "keys_ok"})
+        .join(layouts, ["table_name", "yyyymm"], "left")
+        .fillna({"n_columns": 0, "columns_ok": False})
+        .select("yyyymm", "table_name", "n_rows", "n_columns", "keys_ok", "columns_ok")
+        .withColumn("month_ok", F.bool_and(F.col("keys_ok") & F.col("columns_ok")).over(Window.partitionBy("yyyymm")))
+    )
+
+
 def assembly_funnel(
     stages: Mapping[str, DataFrame], months: Sequence[int], min_rows: int = MIN_FRAME_ROWS
 ) -> DataFrame:

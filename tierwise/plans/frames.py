@@ -11,72 +11,58 @@ from tierwise.functions.text import quoted
 from tierwise.keys import MODEL_MONTH, PANEL_KEY
 from tierwise.operators.assembly import attach_indicators, join_features, restrict_to
 from tierwise.operators.features import coerce_features, drop_by_keyword, feature_names, has_keyword, keep_features
+from tierwise.operators.key_filter import KeyFilter
 from tierwise.operators.periods import in_periods
 from tierwise.operators.population import eligible_rows
 from tierwise.operators.quality import MIN_FRAME_ROWS, require_snapshots, snapshot_consistency
 from tierwise.plans.samples import backtest_rows, register_samples
 from tierwise.plans.workspace import Run, Workspace
 from tierwise.products import Product
-from tierwise.runtime import concurrently, literal_frame, materialize, scratch_path, union_all
+from tierwise.runtime import concurrently, literal_frame, materialize, scratch_path
 from tierwise.sources.formats import export_parquet
 from tierwise.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-# A month is sparse if at most this share of the master is wanted. The keys of sparse months are
-# broadcast as 64-bit hashes, up to this many: about half a gigabyte once indexed.
-SPARSE_SHARE = 0.1
-MAX_BROADCAST_KEYS = 10_000_000
+# A month with more wanted customers than this is no sample. Its keys would only fill up the key filter.
+MAX_FILTERED_MONTH = 10_000_000
 
 
-def assemble_frame(
+def join_frame(
     tables: Tables, rows: DataFrame, is_needed: Callable[[str], bool] = lambda _: True, indicators: bool = True
 ) -> DataFrame:
     """Attach the zero-filled features to the rows found in the master and in every feature table.
 
-    ``rows`` may belong to many models, with one row per product, customer and month. Each feature
-    table is read once for all of them, and each customer's features are written once, to the shared
-    folder, which the result reads from. Features that fail ``is_needed`` are not read at all.
+    Only the rows' months are read, and no features that fail ``is_needed``. Customers outside a sample are
+    dropped at the scan, so they are never shuffled.
     """
-    memberships = F.collect_list(F.struct(*(name for name in rows.columns if name not in PANEL_KEY)))
-    wanted = materialize(rows.groupBy(*PANEL_KEY).agg(memberships.alias("models")))
-    sparse, dense = _sparse_and_dense_months(wanted, tables["customer_master"])
-
+    rows = materialize(rows)
+    sizes = dict(rows.groupBy("yyyymm").count().collect())
+    is_whole = F.col("yyyymm").isin([month for month, size in sizes.items() if size > MAX_FILTERED_MONTH])
+    sampled = KeyFilter(rows.where(~is_whole), PANEL_KEY)
     sources = tables.named("customer_master", *tables.feature_tables)
-    parts = []
-    if dense or not sparse:
-        parts.append(_join(wanted, sources, dense))
-    if sparse:
-        # Sampled months need few of the customers. Picking those out at the scan spares shuffling the rest.
-        key = F.xxhash64(*(F.col(name).cast(wanted.schema[name].dataType) for name in PANEL_KEY))
-        keys = F.broadcast(in_periods(wanted, sparse).select(key.alias("_wanted")))
-        picked = {name: table.join(keys, key == F.col("_wanted"), "left_semi") for name, table in sources.items()}
-        parts.append(_join(wanted, picked, sparse))
-
-    panel = coerce_features(union_all(parts))
-    if indicators:
-        panel = attach_indicators(panel, tables["market_indicators"])
-    stored = export_parquet(keep_features(panel, is_needed), scratch_path(tables.spark, "frame"))
-    return stored.select(*PANEL_KEY, F.inline("models"), *map(quoted, feature_names(stored)))
+    thinned = {name: sampled.thin(in_periods(table, sizes), is_whole) for name, table in sources.items()}
+    panel = coerce_features(_join(rows, thinned))
+    return keep_features(attach_indicators(panel, tables["market_indicators"]) if indicators else panel, is_needed)
 
 
-def _sparse_and_dense_months(wanted: DataFrame, master: DataFrame) -> tuple[list[int], list[int]]:
-    sides = wanted.select("yyyymm", F.lit(1).alias("wanted")).union(master.select("yyyymm", F.lit(0)))
-    counts = sides.groupBy("yyyymm").agg(F.sum("wanted").alias("wanted"), F.sum(1 - F.col("wanted")).alias("known"))
-    sparse, dense, room = [], [], MAX_BROADCAST_KEYS
-    for month in sorted(counts.where(F.col("wanted") > 0).collect()):
-        if month.wanted <= min(room, SPARSE_SHARE * month.known):
-            sparse.append(month.yyyymm)
-            room -= month.wanted
-        else:
-            dense.append(month.yyyymm)
-    return sparse, dense
+def assemble_frame(
+    tables: Tables, rows: DataFrame, is_needed: Callable[[str], bool] = lambda _: True, indicators: bool = True
+) -> DataFrame:
+    """``join_frame`` for rows that are read many times and may belong to many models.
+
+    There is one row per product, customer and month. Each feature table is read once for all models, and each
+    customer's features are written once, to the shared folder, which the result reads from.
+    """
+    memberships = F.collect_list(F.struct(*(name for name in rows.columns if name not in PANEL_KEY)))
+    panel = join_frame(tables, rows.groupBy(*PANEL_KEY).agg(memberships.alias("models")), is_needed, indicators)
+    stored = export_parquet(panel, scratch_path(tables.spark, "frame"))
+    return stored.select(*PANEL_KEY, F.inline("models"), *map(quoted, feature_names(stored)))
 
 
-def _join(rows: DataFrame, sources: Mapping[str, DataFrame], months: Sequence[int], how: str = "inner") -> DataFrame:
-    features = {name: in_periods(table, months) for name, table in sources.items()}
-    known = restrict_to(in_periods(rows, months), features.pop("customer_master"))
-    return join_features(known, features, how)
+def _join(rows: DataFrame, sources: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    features = {name: table for name, table in sources.items() if name != "customer_master"}
+    return join_features(restrict_to(rows, sources["customer_master"]), features, how)
 
 
 def model_frame(frame: DataFrame, product: Product, segment: str) -> DataFrame:
@@ -96,11 +82,11 @@ def _is_usable_by(products: Sequence[Product]) -> Callable[[str], bool]:
 
 
 def training_frame(
-    tables: Tables, workspace: Workspace, products: Sequence[Product], run: Run, strict: bool = True
+    tables: Tables, workspace: Workspace, products: Sequence[Product], run: Run, check_months: bool = True
 ) -> DataFrame:
     """The shared frame of the products' models: registered samples for training months, everyone for the backtest.
 
-    The assembly log gets each month's row counts. ``strict`` fails on a month without population rows.
+    The assembly log gets each month's row counts. ``check_months`` fails on a month without population rows.
     """
     population = tables["population"]
     requested = [
@@ -109,12 +95,12 @@ def training_frame(
         for segment in product.segments
         for month in product.months
     ]
-    if strict:
+    if check_months:
         require_snapshots({"population": population}, [month for _, _, month in requested])
 
     # Labels mature after a sample is drawn, so they are taken from the population and not the registry.
     sample = register_samples(workspace, population, products, run).drop("y")
-    labels = restrict_to(eligible_rows(population, products).where(is_training_month(products)), sample)
+    labels = eligible_rows(KeyFilter(sample, PANEL_KEY).thin(population), products).where(is_training_month(products))
     rows = sample.join(labels, [*MODEL_MONTH, "customer_id"], "left").unionByName(backtest_rows(population, products))
     frame = assemble_frame(tables, rows, _is_usable_by(products))
 
@@ -148,7 +134,7 @@ def cached_frame(tables: Tables, workspace: Workspace, product: Product, months:
         )
         logger.info("%d snapshots differ from the master.", count)
         labelled = eligible_rows(snapshots.pop("population"), [product])
-        frame = drop_by_keyword(_join(labelled, snapshots, missing, "left"), product.drop_keywords)
+        frame = drop_by_keyword(_join(labelled, snapshots, "left"), product.drop_keywords)
         return attach_indicators(coerce_features(frame), tables["market_indicators"])
 
     return workspace.snapshots(f"frame_{product.name}_{'_'.join(product.segments)}").cached(months, build)

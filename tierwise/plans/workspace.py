@@ -49,8 +49,9 @@ LISTS = f"""
 """
 PREDICTION_LOG = f"""
     product string not null, segment string, snap_date date, outcome string not null, population_size bigint,
-    note string, {_LOGGED}
+    untiered bigint, note string, {_LOGGED}
 """
+TIER_COUNT_LOG = f"{_MODEL}, snap_date date not null, subset_name string not null, tier int, n_rows bigint, {_LOGGED}"
 BACKTEST_LOG = f"""
     {_MODEL}, yyyymm int not null, edition string, n_rows bigint, n_positive bigint, backtest_auc double,
     tier_sizes string, tier_hits string, tier_hit_rates string, fine_sizes string, fine_hit_rates string,
@@ -72,6 +73,7 @@ ASSEMBLY_LOG = f"""
     large_enough boolean, {_LOGGED}
 """
 LOAD_LOG = f"table_name string not null, yyyymm int not null, status string not null, {_LOGGED}"
+MONTH_LOG = f"yyyymm int not null, status string not null, problems array<string> not null, {_LOGGED}"
 
 
 @dataclass(frozen=True)
@@ -107,6 +109,7 @@ class Workspace:
         self.assembly_log = self.table("assembly_log", ASSEMBLY_LOG)
         self.consistency_log = self.table("consistency_log")
         self.load_log = self.table("load_log", LOAD_LOG)
+        self.month_log = self.table("month_log", MONTH_LOG)
         self.retrain_log = self.table("retrain_log", RETRAIN_LOG)
         self.model_log = self.table("model_log", MODEL_LOG)
         self.backtest_log = self.table("backtest_log", BACKTEST_LOG)
@@ -118,6 +121,7 @@ class Workspace:
         self.lists = self.table("lists", LISTS.format(customer_id=customer_id), ["snap_date"])
         self.run_info = self.table("run_info", RUN_INFO)
         self.prediction_log = self.table("prediction_log", PREDICTION_LOG)
+        self.tier_count_log = self.table("tier_count_log", TIER_COUNT_LOG)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:

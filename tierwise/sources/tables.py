@@ -1,19 +1,24 @@
 """The input tables, by name."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cache
 from typing import Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.runtime import literal_frame
+from tierwise.operators.assembly import join_pieces
+from tierwise.operators.periods import in_periods, periods_of
+from tierwise.runtime import literal_frame, union_all
 from tierwise.sources.formats import run_sql
 
 FEATURE_TABLES = ("feat_profile", "feat_assets", "feat_trading")
 
 Source = DataFrame | str | Callable[["Tables"], DataFrame | str]
 
+# For each table that may come split by columns, the names of its pieces.
+Pieces = Mapping[str, Sequence[str]]
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet``."""
@@ -43,6 +48,35 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
 
+    def optional(self, name: str) -> DataFrame | None:
+        """The table, or None if there is none of that name."""
+        try:
+            return self[name]
+        except LookupError:
+            return None
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+            return None
+
+    def with_pieces(self, pieces: Pieces, months_of: Callable[[str], Collection[int]] | None = None) -> Self:
+        """These tables with pieces standing in for the whole, in each month that has all of them and no whole.
+
+        ``months_of`` tells a table's months where that is known without a scan.
+        """
+
+        def months(name: str) -> set[int]:
+            table = self.optional(name)
+            return set(() if table is None else months_of(name) if months_of else periods_of(table))
+
+        def read(name: str) -> DataFrame:
+            if name not in pieces or not (pieced := set.intersection(*map(months, pieces[name])) - months(name)):
+                return self[name]
+            joined = join_pieces([in_periods(self[piece], pieced) for piece in pieces[name]])
+            return union_all(table for table in (self.optional(name), joined) if table is not None)
+
+        return type(self)(self.spark, read, self.feature_tables)
+
     def with_table(self, name: str, source: Source) -> Self:
         """These tables with one added or swapped, such as a population of the caller's own choosing.
 
@@ -65,12 +99,9 @@ class Tables:
     @property
     def glossary(self) -> DataFrame:
         """The feature glossary. It only annotates reports, so an absent one counts as empty."""
-        try:
-            return self["feature_glossary"]
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
-                raise
-            return literal_frame(self.spark, [], "feature string, meaning string, glossary string")
+        if (glossary := self.optional("feature_glossary")) is not None:
+            return glossary
+        return literal_frame(self.spark, [], "feature string, meaning string, glossary string")
 
     @property
     def snapshots(self) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from tierwise.models.boosting import unscored
 from tierwise.models.store import SavedClassifier
 from tierwise.operators.population import eligible_rows
 from tierwise.operators.repeats import first_per_key
-from tierwise.plans.frames import assemble_frame
+from tierwise.plans.frames import join_frame
 from tierwise.products import Product
 from tierwise.sources.store import MergedTable, SnapshotStore
 from tierwise.sources.tables import Tables
@@ -94,8 +94,9 @@ def score_arrivals(
     score, features = (classifier.score, classifier.encoding.features) if classifier else (unscored, ())
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        new = eligible_rows(store.unstored_rows(batch, PANEL_KEY), [product])
-        scores = score(assemble_frame(tables, new, lambda name: name in features, indicators))
-        store.append(scores.select(*PANEL_KEY, "score", product.probability_tiers.tier().alias("tier")))
+        with store.unstored_rows(batch, PANEL_KEY) as new:
+            scores = score(join_frame(tables, eligible_rows(new, [product]), lambda name: name in features, indicators))
+            tier = product.probability_tiers.tier().alias("tier")
+            store.append_by_key(scores.select(*PANEL_KEY, "score", tier), PANEL_KEY)
 
     return start_sink(population, write_batch, checkpoint, every)
