@@ -46,6 +46,7 @@ CASES = {
     "table order": ("<table><tfoot><tr><td>f<tbody><tr><td>b</td>stray<thead><tr><td>h</table>", "stray\nh\nb\nf"),
     "nested table": ("<table><tr><td>a<td><table><tr><td>b<td>c<tr><td>dd<td>e</table></table>", "a  b   c\n   dd  e"),
     "layout table": (f"<table><td>menu<td><p>{'long ' * 30}<p>more</table>", f"menu\n\n{'long ' * 29}long\n\nmore"),
+    "form": ("Find<input placeholder=name><input type=HIDDEN value=x><input type=submit value=Go>", "Find name Go"),
     "graphics": ("<svg><title>icon</title><path d='M0'/><text>label</text></svg>", "label"),
 }
 

@@ -29,6 +29,7 @@ _ON_OWN_LINE = BLOCKS | TABLE_PARTS | tags("optgroup option")
 _SET_OFF = HEADINGS | LISTS | tags("blockquote dl figure hr listing p pre table xmp")
 _PREFORMATTED = tags("listing plaintext pre textarea xmp")
 _INDENTED = LISTS | tags("blockquote dd")
+_INPUTS_WITHOUT_TEXT = tags("checkbox color file hidden image password radio range")
 
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*:\s*([\w-]+)\s*(!\s*important)?")
 _SIMPLE_SELECTOR = re.compile(r"([\w-]*)([.#][\w-]+)?")
@@ -167,6 +168,9 @@ class _Box:
         tag, display = element.tag, style.get("display", "block" if element.tag in _ON_OWN_LINE else "inline")
         if tag == "br":
             self._end_line(even_if_empty=True)
+        elif tag == "input":
+            if (attributes := element.attributes()).get("type", "").lower() not in _INPUTS_WITHOUT_TEXT:
+                self._fill([f" {attributes.get('value') or attributes.get('placeholder', '')} "], inherited)
         elif display.startswith(("inline", "contents")):
             padding = " " if tag in _ON_OWN_LINE else ""
             self._fill([padding, *element.children, padding], inherited)
