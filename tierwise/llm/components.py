@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     That smallest node has no row of its own. The links are rewritten, without changing what they connect,
     until each component is a star around it. Paths halve in each step, so there are few steps.
     """
-    links = links.select("left", "right").hint("rebalance")
+    # Sorted, a task that is repeated after the loss of an executor cuts the same batches again.
+    links = links.select("left", "right").hint("rebalance").sortWithinPartitions("left", "right")
     edges = materialize(map_batches(links, _stars_per_batch, "node long, parent long").distinct())
     while not _are_stars(edges):
         edges = materialize(_shortcut(edges))
