@@ -9,7 +9,7 @@ from tierwise.functions.products import is_modelled
 from tierwise.keys import PANEL_KEY
 from tierwise.operators import statistics
 from tierwise.operators.assembly import join_features
-from tierwise.operators.features import categorical_fields, coerce_features
+from tierwise.operators.features import coerce_features
 from tierwise.operators.glossary import top_features
 from tierwise.operators.periods import in_periods
 from tierwise.operators.population import eligible_rows
