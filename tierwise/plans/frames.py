@@ -15,10 +15,10 @@ from tierwise.operators.key_filter import KeyFilter
 from tierwise.operators.periods import in_periods
 from tierwise.operators.population import eligible_rows
 from tierwise.operators.quality import MIN_FRAME_ROWS, require_snapshots, snapshot_consistency
-from tierwise.plans.samples import backtest_rows, register_samples
+from tierwise.plans.samples import Samples, backtest_rows
 from tierwise.plans.workspace import Run, Workspace
 from tierwise.products import Product
-from tierwise.runtime import concurrently, literal_frame, materialize, scratch_path
+from tierwise.runtime import concurrently, literal_frame, materialize, scratch_path, union_all
 from tierwise.sources.formats import export_parquet
 from tierwise.sources.tables import Tables
 
@@ -95,14 +95,24 @@ def training_frame(
         for segment in product.segments
         for month in product.months
     ]
-    if check_months:
-        require_snapshots({"population": population}, [month for _, _, month in requested])
-
-    # Labels mature after a sample is drawn, so they are taken from the population and not the registry.
-    sample = register_samples(workspace, population, products, run).drop("y")
-    labels = eligible_rows(KeyFilter(sample, PANEL_KEY).thin(population), products).where(is_training_month(products))
-    rows = sample.join(labels, [*MODEL_MONTH, "customer_id"], "left").unionByName(backtest_rows(population, products))
-    frame = assemble_frame(tables, rows, _is_usable_by(products))
+    samples, _ = concurrently(
+        tables.spark,
+        lambda: Samples(workspace, population, products),
+        lambda: check_months and require_snapshots({"population": population}, [month for *_, month in requested]),
+    )
+    parts = [backtest_rows(population, products)]
+    if samples.drawn is not None:
+        parts.append(samples.drawn)
+    if samples.earlier is not None:
+        # Labels mature after a sample is drawn, so these are taken from the population and not the registry.
+        labels = eligible_rows(KeyFilter(samples.earlier, PANEL_KEY).thin(population), products)
+        labels = labels.where(is_training_month(products))
+        parts.append(samples.earlier.drop("y").join(labels, [*MODEL_MONTH, "customer_id"], "left"))
+    frame, _ = concurrently(
+        tables.spark,
+        lambda: assemble_frame(tables, union_all(parts), _is_usable_by(products)),
+        lambda: samples.register(run),
+    )
 
     counts = frame.groupBy(*MODEL_MONTH).agg(F.count("*").alias("feature_rows"), F.count("y").alias("labelled_rows"))
     status = (
