@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCS, prose, words_of
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows, physical_plan, session_settings
 from tierwise.llm.blocks import Blocks
 from tierwise.llm.components import connected_components
 from tierwise.llm.skew import join_salted
@@ -46,15 +46,16 @@ def test_every_block_learns_the_corpus_wide_counts_of_its_keys(table):
     def count_words(rows):
         return np.unique(split_words(rows["text"], BETWEEN_WHITESPACE).hashes, return_counts=True)
 
-    def add_up(rows, totals):
+    def add_up(rows, totals, vocabulary):
         words = split_words(rows["text"], BETWEEN_WHITESPACE)
         sums = np.bincount(words.text_of, totals[np.unique(words.hashes, return_inverse=True)[1]], len(rows))
-        return pa.table({"doc_id": rows["doc_id"], "total": sums.astype(np.int64)})
+        return pa.table({"doc_id": rows["doc_id"], "total": sums.astype(np.int64), "words": [vocabulary] * len(rows)})
 
-    counts, replies = Counter(word for text in texts for word in words_of(text)), blocks.sum_counts(count_words)
-    assert blocks.shards > 10 and replies.agg(F.sum("census")).first()[0] == len(counts)
-    expected = [(number, sum(map(counts.get, words_of(text)))) for number, text in enumerate(texts)]
-    assert_rows(blocks.with_totals(replies, add_up, "doc_id long, total long"), expected)
+    counts = Counter(word for text in texts for word in words_of(text))
+    expected = [(number, sum(map(counts.get, words_of(text))), len(counts)) for number, text in enumerate(texts)]
+    summed = blocks.with_corpus_counts(count_words, add_up, "doc_id long, total long, words long", census=len)
+    assert_rows(summed, expected)
+    assert blocks.shards > 10 and "ReusedExchange" in physical_plan(summed)
 
 
 def test_nested_and_touching_spans_merge_and_are_replaced_by_code_point(table):

@@ -5,11 +5,15 @@ A row per n-gram occurrence, joined to a table of counts, would move many times
 distinct n-gram keys, with its own counts, to shards that each own a range of keys. A shard adds up what
 all blocks sent and returns the totals in the order of the request. A block names a key once however
 often it holds it, and neither a block nor a shard grows with the corpus.
+
+The more shards there are, the fewer keys a message holds. From some terabytes on it holds one, and the exchange
+costs as much per key as a plain join, though still without hot keys.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -18,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.tasks import as_binaries, joined_bytes, map_batches, map_text_pieces, offsets_of
+from tierwise.llm.tasks import as_binaries, joined_bytes, map_batches, map_text_pieces, offsets_of, sorted_distinct
 from tierwise.runtime import materialize
 
 BLOCK_BYTES = 4 * 2**20
@@ -26,9 +30,11 @@ BLOCKS_PER_SHARD = 2
 
 _REQUEST = np.dtype([("key", "<u8"), ("count", "<u4")])
 _TOTAL = np.dtype("<i8")
+_MESSAGES = "block long, shard long, message binary"
 
 # From a block's rows to its keys (unsigned 64-bit hashes, ascending) and its own count of each.
 CountKeys = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+Census = Callable[[np.ndarray], int]
 
 
 @dataclass(frozen=True)
@@ -48,47 +54,46 @@ class Blocks:
         shards = math.ceil(text_bytes / (BLOCKS_PER_SHARD * block_bytes))
         return cls(packed, text_bytes, max(shards, rows.sparkSession.sparkContext.defaultParallelism))
 
-    def sum_counts(self, count_keys: CountKeys, census: Callable[[np.ndarray], int] = len) -> DataFrame:
-        """The shards' replies to all blocks, for ``with_totals``.
-
-        ``census`` sees a shard's distinct keys that have a total above 0. The column of that name adds up to
-        the sum of its results over all shards.
-        """
-        shards = np.uint64(self.shards)
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block, payload in zip(batch["block"], batch["payload"], strict=True):
-                    keys, counts = count_keys(_unpack(payload))
-                    owners = ((keys >> np.uint64(32)) * shards >> np.uint64(32)).astype(np.int64)
-                    asked, lengths = np.unique(owners, return_counts=True)
-                    messages = _encode(np.rec.fromarrays([keys, counts], dtype=_REQUEST), lengths)
-                    yield pa.record_batch({"block": pa.repeat(block, len(asked)), "shard": asked, "message": messages})
-
-        def reply(asked: pa.Table) -> pa.Table:
-            requests, lengths = _decode(asked["message"], _REQUEST)
-            keys, key_of = np.unique(requests["key"], return_inverse=True)
-            totals = np.bincount(key_of, requests["count"]).astype(_TOTAL)
-            counted = np.zeros(len(asked), np.int64)
-            counted[0] = census(keys[totals > 0])
-            messages = _encode(totals[key_of], lengths)
-            return pa.table({"block": asked["block"], "shard": asked["shard"], "message": messages, "census": counted})
-
-        schema = "block long, shard long, message binary"
-        requests = map_batches(self.packed.select("block", "payload"), ask, schema)
-        return requests.groupBy("shard").applyInArrow(reply, f"{schema}, census long")
-
-    def with_totals(
-        self, replies: DataFrame, finish: Callable[[pa.RecordBatch, np.ndarray], pa.Table], schema: str
+    def with_corpus_counts(
+        self, count_keys: CountKeys, finish: Callable[..., pa.Table], schema: str, census: Census | None = None
     ) -> DataFrame:
-        """Call ``finish`` with each block's rows and the corpus-wide totals of the keys that it sent."""
+        """Call ``finish`` with each block's rows and the corpus-wide totals of its keys, in their order.
 
-        def each_block(block: pa.Table, answered: pa.Table) -> pa.Table:
-            totals, _ = _decode(answered.sort_by("shard")["message"], _TOTAL)
-            return finish(_unpack(block["payload"][0]), totals)
+        A ``census`` sees each shard's distinct keys that have a total above 0. The sum of its results is then a
+        third argument of ``finish``. It reads the same shuffle as the replies, so nothing more is written.
+        """
 
-        answers = replies.select("block", "shard", "message").groupBy("block")
-        return self.packed.select("block", "payload").groupBy("block").cogroup(answers).applyInArrow(each_block, schema)
+        def each_block(block: pa.Table, replies: pa.Table) -> pa.Table:
+            totals, _ = _decode(replies.sort_by("shard")["message"], _TOTAL)
+            return finish(_unpack(block["payload"][0]), totals, *(block["census"].to_pylist() if census else ()))
+
+        def take_census(asked: pa.Table) -> pa.Table:
+            requests, _ = _decode(asked["message"], _REQUEST)
+            return pa.table({"census": [census(sorted_distinct(requests["key"][requests["count"] > 0]))]})
+
+        blocks = self.packed.select("block", "payload")
+        shards = map_batches(blocks, partial(_ask, count_keys, self.shards), _MESSAGES).groupBy("shard")
+        if census:
+            total = shards.applyInArrow(take_census, "census long").agg(F.sum("census"))
+            blocks = blocks.withColumn("census", total.scalar())
+        replies = shards.applyInArrow(_reply, _MESSAGES).groupBy("block")
+        return blocks.groupBy("block").cogroup(replies).applyInArrow(each_block, schema)
+
+
+def _ask(count_keys: CountKeys, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, payload in zip(batch["block"], batch["payload"], strict=True):
+            keys, counts = count_keys(_unpack(payload))
+            asked, lengths = np.unique((keys >> 32).astype(np.int64) * shards >> 32, return_counts=True)
+            messages = _encode(np.rec.fromarrays([keys, counts], dtype=_REQUEST), lengths)
+            yield pa.record_batch({"block": pa.repeat(block, len(asked)), "shard": asked, "message": messages})
+
+
+def _reply(asked: pa.Table) -> pa.Table:
+    requests, lengths = _decode(asked["message"], _REQUEST)
+    _, key_of = np.unique(requests["key"], return_inverse=True)
+    totals = np.bincount(key_of, requests["count"]).astype(_TOTAL)
+    return pa.table({"block": asked["block"], "shard": asked["shard"], "message": _encode(totals[key_of], lengths)})
 
 
 def _pack(rows: pa.RecordBatch) -> pa.RecordBatch:

@@ -255,7 +255,7 @@ def _store_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) -> Da
         return shingles & counter_mask, np.bincount(shingle_of)
 
     path = scratch_path(spark, "shingle-sets")
-    blocks.with_totals(blocks.sum_counts(count_shingles), partial(_cut_sets, similarity), _SETS).write.parquet(path)
+    blocks.with_corpus_counts(count_shingles, partial(_cut_sets, similarity), _SETS).write.parquet(path)
     return spark.read.schema(_SETS).parquet(path)
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tierwise.llm.blocks import BLOCK_BYTES, Blocks
 from tierwise.llm.tasks import offsets_of, positions_in
 from tierwise.llm.words import BETWEEN_WHITESPACE, GOLDEN, mix, split_words
-from tierwise.runtime import materialize
 
 LANE_TOKENS = 128
 ROOT = 0
@@ -71,9 +70,10 @@ def score_with_backoff_model(
         grams = _Grams(block, smoothing.order)
         return grams.keys[grams.by_key], grams.counts[grams.by_key]
 
-    replies = materialize(blocks.sum_counts(count_grams, census=lambda keys: np.count_nonzero(keys & _IS_TOKEN)))
-    vocabulary = replies.agg(F.sum("census")).first()[0] or 0
-    scored = blocks.with_totals(replies, partial(_score_block, smoothing, vocabulary), _SCORES)
+    def count_vocabulary(keys: np.ndarray) -> int:
+        return np.count_nonzero(keys & _IS_TOKEN)
+
+    scored = blocks.with_corpus_counts(count_grams, partial(_score_block, smoothing), _SCORES, count_vocabulary)
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
@@ -166,7 +166,7 @@ class _Automaton:
         return weights, failures
 
 
-def _score_block(smoothing: Smoothing, vocabulary: int, block: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
+def _score_block(smoothing: Smoothing, block: pa.RecordBatch, totals: np.ndarray, vocabulary: int) -> pa.Table:
     grams = _Grams(block, smoothing.order)
     counts = np.empty_like(totals)
     counts[grams.by_key] = totals
