@@ -107,6 +107,13 @@ def test_snapshots_with_changed_columns_stack_by_name_unless_strict(spark, table
             store.read_periods(drifted, strict=True)
 
 
+def test_an_empty_append_still_adds_its_columns(spark, table, path):
+    store = SnapshotStore(spark, path)
+    for name in "aab":
+        store.append(table(f"yyyymm int, {name} int", []))
+    assert store.read().columns == ["yyyymm", "a", "b"]
+
+
 def test_a_cache_computes_only_what_it_lacks(spark, table, path):
     store, asked = SnapshotStore(spark, path), []
 

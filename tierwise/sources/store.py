@@ -105,6 +105,11 @@ class StoredTable:
     def _paths(self, batch: Batch) -> list[str]:
         return [batch.folder.path]
 
+    def _has_new_columns(self, rows: DataFrame) -> bool:
+        """Whether the rows are the first to tell of a column, which is worth a commit even if they are none."""
+        known = {name for batch in self._current() for name in _schema_of(batch).names}
+        return self._schema is None and not known.issuperset(rows.columns)
+
     def _scan(self, batches: Sequence[Batch], strict: bool = False) -> DataFrame:
         if not batches:
             if self._schema is None:
@@ -148,8 +153,7 @@ class StoredTable:
         if any(problems.values()):
             found = ", ".join(f"{problem} in {times} rows" for problem, times in problems.items() if times)
             raise SchemaViolationError(f"Nothing was stored at {self.path}: {found}")
-        # An empty append is worth a commit only if it is the first to tell the table's columns.
-        if not dry_run and (count or replace or "supersedes" in notes or not (self._schema or self.exists())):
+        if not dry_run and (count or replace or "supersedes" in notes or self._has_new_columns(fitted)):
             partitions = folder.names() if self._partition_by else []
             content = {"rows": count, "schema": fitted.schema.jsonValue(), "partitions": partitions}
             self._batches.commit(folder, content | notes, replace)
