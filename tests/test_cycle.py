@@ -181,5 +181,5 @@ def test_the_command_line_runs_every_job(spark, sample_folder, workspace, capsys
     assert "done" in capsys.readouterr().out
     assert cli.main(["check", *shared, "--month", "202604"]) == 1
     with pytest.raises(MissingSnapshotError, match="202604"):
-        cli.main(["publish", *shared, "--month", "202604"])
+        cli.main(["publish", *day, *shared, "--month", "202604"])
     assert workspace.run_info.read().count() == 1
