@@ -5,12 +5,14 @@ import datetime as dt
 import hashlib
 import io
 
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.errors import PythonException
 
 from tests.llm.support import prose
 from tests.support import assert_rows
+from tierwise.llm.large_files import WindowedFile, binary_files, find
 from tierwise.llm.warc import read_archives, read_records, write_archives
 
 PAGES = "page_id bigint, url string, html string, digest int"
@@ -86,6 +88,37 @@ def test_a_cut_off_archive_stops_the_job_unless_errors_are_kept(spark, tmp_path)
     assert_rows(kept.select("payload", "error"), [(b"hello", None), (None, "the archive ends inside a frame")])
 
 
+@pytest.mark.parametrize("window_bytes", [1, 7, 2**15])
+def test_windows_of_any_size_give_the_same_records_and_faults(window_bytes):
+    data = compress(RECORD).join([*FAULTS.values(), bytes(200_000), compress(RECORD)[:-9]])
+    assert list(read_records(WindowedFile(pa.BufferReader(data), window_bytes))) == list(read_records(memoryview(data)))
+
+
+def test_a_search_sees_across_its_steps():
+    assert [find(memoryview(b"abc..abc.ab"), b"abc", start, step=2) for start in (0, 1, 5, 6)] == [0, 5, 5, 11]
+
+
+def test_large_archives_are_not_loaded_whole_and_give_the_same_records(spark, table, tmp_path):
+    folder = tmp_path / "50% of é"
+    rows = [(n, f"http://a/{n}", " ".join(prose(n % 90, 80)), 0) for n in range(100)]
+    write_archives(table(PAGES, rows).coalesce(1), str(folder), CAPTURED)
+    (folder / "small.warc.zst").write_bytes(compress(RECORD))
+    contents = binary_files(spark, str(folder), "*.warc.zst", whole_bytes=1_000).select("content")
+    assert_rows(contents, [(None,), (compress(RECORD),)])
+    whole = read_archives(spark, str(folder)).collect()
+    assert len(whole) == 101
+    assert_rows(read_archives(spark, str(folder), whole_bytes=1_000), whole)
+
+
+def test_an_archive_may_exceed_what_one_spark_value_holds(spark, tmp_path):
+    padding = 3 * 2**30
+    with (tmp_path / "sparse.warc.zst").open("wb") as file:
+        file.write(bytes.fromhex("502a4d18") + padding.to_bytes(4, "little"))
+        file.seek(padding, io.SEEK_CUR)
+        file.write(compress(RECORD))
+    assert_rows(read_archives(spark, str(tmp_path)).select("offset", "payload"), [(padding + 8, b"hello")])
+
+
 def test_no_pages_give_no_records(spark, table, tmp_path):
     write_archives(table(PAGES, []), str(tmp_path / "out"), CAPTURED)
     assert read_archives(spark, str(tmp_path / "out")).collect() == []

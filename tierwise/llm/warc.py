@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tierwise.llm.large_files import WHOLE_FILE_BYTES, FileBytes, binary_files, find, opened
 from tierwise.llm.skew import join_salted
 from tierwise.llm.tasks import map_batches
 from tierwise.runtime import MAX_BROADCAST_ROWS, materialize
@@ -77,64 +78,67 @@ def write_archives(
     Folder(pages.sparkSession, folder).change_suffix(".txt", ".warc.zst")
 
 
-def read_archives(spark: SparkSession, path: str, keep_errors: bool = False) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, keep_errors: bool = False, whole_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """One row of ``RECORDS`` per record in the ``.warc.zst`` files under ``path``.
 
     Frame checksums, versions, mandatory fields, lengths and digests are validated. A fault stops the job, or
     with ``keep_errors`` gives a row with only its place and an ``error``, after which reading goes on at the next
     frame. ``payload`` is what follows the HTTP headers. A revisit has none, and reports the size and digest of
-    the payload that it refers to. A task holds one compressed archive, so keep those well below its memory.
+    the payload that it refers to. One task reads an archive; above ``whole_bytes`` it does so a window at a time,
+    with the same result.
     """
-    schema = to_arrow_schema(StructType.fromDDL(RECORDS))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                rows, held = [], 0
-                for record in read_records(memoryview(content.as_buffer()).cast("B")):
-                    if "error" in record and not keep_errors:
-                        raise ArchiveError(f"{name} at byte {record['offset']}: {record['error']}")
-                    rows.append({"archive": name, **record})
-                    held += record["frame_bytes"] + len(record.get("payload") or b"")
-                    if held >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, held = [], 0
-                yield pa.RecordBatch.from_pylist(rows, schema)
-
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    return map_batches(files.select("path", "content"), read, RECORDS)
-
-
-def read_records(archive: memoryview) -> Iterator[dict[str, Any]]:
+    files = binary_files(spark, path, "*.warc.zst", whole_bytes)
+    return map_batches(files, partial(_read_files, to_arrow_schema(StructType.fromDDL(RECORDS)), keep_errors), RECORDS)
+
+
+def read_records(archive: FileBytes) -> Iterator[dict[str, Any]]:
     """The records of one archive as fields of ``RECORDS``, with an ``error`` for each faulty frame."""
     decoder, start = zstandard.ZstdDecompressor(), 0
     while start < len(archive):
         end, record = None, None
         try:
             if (magic := _number_at(archive, start)) in SKIPPABLE_MAGICS:
-                content, end = _skippable_content(archive, start)
+                end = _skippable_end(archive, start)
                 if magic == DICTIONARY_MAGIC:
-                    decoder = _decoder_with(content)
+                    decoder = _decoder_with(archive[start + 8 : end])
             else:
                 content, end = _decode_frame(decoder, archive, start)
                 record = _parse_record(content)
         except (ArchiveError, zstandard.ZstdError) as error:
-            following = re.compile(re.escape(FRAME_MAGIC.to_bytes(4, "little"))).search(archive, start + 1)
-            end, record = end or (following.start() if following else len(archive)), {"error": str(error)}
+            end, record = end or find(archive, FRAME_MAGIC.to_bytes(4, "little"), start + 1), {"error": str(error)}
         if record:
             yield {"offset": start, "frame_bytes": end - start, **record}
         start = end
 
 
-def _number_at(data: memoryview, start: int) -> int:
+def _read_files(schema: pa.Schema, keep_errors: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of some archives, in batches of about ``BATCH_BYTES``."""
+    rows, held = [], 0
+    files = (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"], strict=True))
+    for name, content in files:
+        with opened(name, content) as archive:
+            for record in read_records(archive):
+                if "error" in record and not keep_errors:
+                    raise ArchiveError(f"{name} at byte {record['offset']}: {record['error']}")
+                rows.append({"archive": name, **record})
+                held += record["frame_bytes"] + len(record.get("payload") or b"")
+                if held >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, held = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _number_at(data: FileBytes, start: int) -> int:
     return int.from_bytes(data[start : start + 4], "little")
 
 
-def _skippable_content(archive: memoryview, start: int) -> tuple[memoryview, int]:
+def _skippable_end(archive: FileBytes, start: int) -> int:
     end = start + 8 + _number_at(archive, start + 4)
     if end > len(archive):
         raise ArchiveError("the archive ends inside a skippable frame")
-    return archive[start + 8 : end], end
+    return end
 
 
 def _decoder_with(dictionary: memoryview) -> zstandard.ZstdDecompressor:
@@ -144,7 +148,7 @@ def _decoder_with(dictionary: memoryview) -> zstandard.ZstdDecompressor:
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(dictionary)))
 
 
-def _decode_frame(decoder: zstandard.ZstdDecompressor, data: memoryview, start: int) -> tuple[bytes, int]:
+def _decode_frame(decoder: zstandard.ZstdDecompressor, data: FileBytes, start: int) -> tuple[bytes, int]:
     """The content of the frame at ``start``, and where that frame ends."""
     frame, parts, fed = decoder.decompressobj(), [], start
     while not frame.eof:
