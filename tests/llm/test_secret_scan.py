@@ -76,5 +76,14 @@ def test_live_secrets_are_masked_in_odd_rows_without_python(table, monkeypatch,
     assert not re.search("Python|Arrow|Pandas", physical_plan(masked))
 
 
+def test_long_texts_are_masked_wherever_their_secrets_lie(table):
+    draw = random.Random(3)
+    texts = ["".join("😀\né" * draw.randrange(1, 900) + f"{draw.getrandbits(128):032x}" for _ in range(40))]
+    texts += ["é" * gap + "9f" * 16 + "é" * rest for gap in (992, 1023, 1024) for rest in (0, 1024)]
+    texts += [" é ".join(f"{draw.getrandbits(128):032x}" for _ in range(60_000))]
+    masked = redact_secrets(table(OWNED_DOCS, [(number, text, "a") for number, text in enumerate(texts)]))
+    assert_rows(masked, [(number, re.sub("[0-9a-f]{32}", "<SECRET>", text), "a") for number, text in enumerate(texts)])
+
+
 def test_an_empty_table(table):
     assert redact_secrets(table(OWNED_DOCS, [])).collect() == []

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CHUNK_CODE_POINTS = 1024
+
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once. Inside a lambda, Spark would compute it per element."""
@@ -27,7 +29,20 @@ def merge_spans(spans: Column) -> Column:
 
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
-    """The text with each of the sorted, disjoint spans of code points replaced."""
+    """The text with each of the sorted, disjoint spans of code points replaced.
+
+    ``substr`` walks to its start from the beginning of a string. Each kept stretch is therefore cut from only the
+    chunks that it touches, and the time grows with the text plus the spans, not with their product.
+    """
     starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length(text))
-    kept = F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start))
-    return F.array_join(kept, replacement)
+
+    def stretch(chunks: Column, start: Column, end: Column) -> Column:
+        first, last = (F.floor(place / CHUNK_CODE_POINTS).cast("int") for place in (start, end))
+        touched = F.array_join(F.transform(F.sequence(first, last), lambda number: F.get(chunks, number)), "")
+        return F.substr(touched, start % CHUNK_CODE_POINTS + 1, end - start)
+
+    def kept(chunks: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: stretch(chunks, start, end))
+
+    chunked = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK_CODE_POINTS}}}+"), 0)
+    return F.array_join(once(chunked, kept), replacement)
