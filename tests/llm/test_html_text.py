@@ -33,6 +33,8 @@ CASES = {
         "x\n\n  * a\n      9. b\n         c\n      10. d\n      3. e\n  * g\n\ny",
     ),
     "reversed": ("<ol reversed><li>a<li>b</ol>", "  2. a\n  1. b"),
+    "letters": ("<ol type=a start=26><li>x<li>y<li type=A>z<li value=0>w</ol>", "  z. x\n  aa. y\n  AB. z\n  0. w"),
+    "roman": ("<ol type=I start=1994><li>x<li type=i value=9>y<li value=4000>z", "  MCMXCIV. x\n  ix. y\n  4000. z"),
     "definitions": ("<dl><dt>t<dd>d<dt>u</dl><blockquote><p>q<p>r</blockquote>", "t\n  d\nu\n\n  q\n\n  r"),
     "preformatted": ("a<pre>\n  if <b>x</b>:\n\n\ty</pre>b", "a\n\n  if x:\n\n        y\n\nb"),
     "table": (

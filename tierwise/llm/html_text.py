@@ -31,6 +31,12 @@ _PREFORMATTED = tags("listing plaintext pre textarea xmp")
 _INDENTED = LISTS | tags("blockquote dd")
 _INPUTS_WITHOUT_TEXT = tags("checkbox color file hidden image password radio range")
 
+# Roman numerals, which browsers use up to 3,999.
+_ROMAN = {
+    1000: "m", 900: "cm", 500: "d", 400: "cd", 100: "c", 90: "xc", 50: "l", 40: "xl",
+    10: "x", 9: "ix", 5: "v", 4: "iv", 1: "i",
+}
+
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*:\s*([\w-]+)\s*(!\s*important)?")
 _SIMPLE_SELECTOR = re.compile(r"([\w-]*)([.#][\w-]+)?")
 _MAY_BE_STYLED = re.compile("style|hidden", re.IGNORECASE)
@@ -102,19 +108,35 @@ class _Inherited(NamedTuple):
 
 
 class _Markers:
-    """The bullets or numbers of one list."""
+    """The bullets, numbers or letters of one list."""
 
     def __init__(self, parent: Element):
         attributes = parent.attributes()
         self._is_ordered, self._step = parent.tag == "ol", -1 if "reversed" in attributes else 1
         self._next = _number(attributes, "start", len(_children(parent, {"li"})) if self._step < 0 else 1)
+        self._kind = attributes.get("type", "1")
 
     def for_item(self, item: Element) -> str:
         if not self._is_ordered:
             return "* "
-        number = _number(item.attributes(), "value", self._next)
+        attributes = item.attributes()
+        number = _number(attributes, "value", self._next)
         self._next = number + self._step
-        return f"{number}. "
+        return f"{_numeral(number, attributes.get('type', self._kind))}. "
+
+
+def _numeral(number: int, kind: str) -> str:
+    """The number in letters (``a``, ``A``) or Roman numerals (``i``, ``I``) if they can show it, or else in digits."""
+    text = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            text = chr(ord("a") + letter) + text
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for value, symbol in _ROMAN.items():
+            times, number = divmod(number, value)
+            text += symbol * times
+    return (text.upper() if kind.isupper() else text) or str(number)
 
 
 class _Cell(NamedTuple):
