@@ -2,6 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``documents``, ``labels`` and
 ``benchmark``, and works on everything that the stage before it kept. All but the last return documents.
+
+A null or empty text is scored as a text without words, links with nothing, holds no benchmark item or secret,
+and has no tokens. A null id is never learned from and is the last choice within a group of copies. All null
+sources count as one owner. Repeated rows with words become one in the second stage. Texts of any length are
+read whole. Other columns pass through the first four stages unchanged, whatever their names, and no rows give
+no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -123,3 +123,21 @@ def test_stages_keep_the_columns_of_an_empty_table(spark, table, tmp_path):
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     *filtered, encoded = (stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES)
     assert all(rows.dtypes == docs.dtypes and rows.collect() == [] for rows in filtered) and encoded.collect() == []
+
+
+def test_stages_pass_on_columns_whose_names_they_use_themselves(spark, table, tmp_path):
+    # The password is made up for this test.
+    story = " ".join(prose(1, 60))
+    texts = [(None, story), (1, story), (1, story), (2, None), (3, "a test item"), (4, "password=Zq81Lm0x")]
+    write_corpus(table, tmp_path, texts, [(1, 0), (3, 1)], [(1, "test item")])
+    names = "toxic toxicity row size text_key _text_key _doc_id is_first spans owner token_ids decoded a.b".split()
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet").selectExpr("*", *(f"'x' AS `{name}`" for name in names))
+    columns = docs.dtypes
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+        assert docs.dtypes == columns
+    kept = [(1, story), (2, None), (4, "password=<SECRET>")]
+    assert_rows(docs, [(n, text, None, "web", len(text or ""), *"x" * len(names)) for n, text in kept])
+    encoded = corpus_pipeline.tokenize(spark, docs, str(tmp_path)).select("doc_id", "token_ids", "round_trips")
+    assert_rows(encoded, [(number, expected_ids(text), True) for number, text in kept])
