@@ -50,7 +50,7 @@ def cycled(spark, sample_tables):
         outcomes = resume_retraining(*settings[:3], CYCLE_DAY, RUN, QUICK, require_saved=True)
     assert statuses(outcomes) == {"wealth": TRAINED, "churn": FAILED}
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(retraining, "fit_classifier", stop)
+        patch.setattr(retraining, "grow_trees", stop)
         assert statuses(run_monthly_cycle(*settings, LATER, QUICK)) == {"wealth": SKIPPED, "churn": TRAINED}
     return workspace
 

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import SimulatedStop, assert_rows, pairwise_auc, session_settings, stop
-from tierwise.models.boosting import Boosting, fit_classifier, stopping_rounds
+from tierwise.models.boosting import Boosting, fit_classifier, grow_trees, learn_encoding, stopping_rounds
 from tierwise.models.encoding import SingleClassError
-from tierwise.models.tuning import best_features, early_stopping, screen_features, search_negative_ratio
+from tierwise.models.tuning import best_features, class_gaps, early_stopping, screen_features, search_negative_ratio
 from tierwise.operators.metrics import roc_auc
 from tierwise.operators.sampling import mark_holdout
 from tierwise.plans.editions import ensure_trained
@@ -62,6 +62,14 @@ def test_the_same_rows_give_the_same_model_in_any_order(classifier, planted):
     assert scores_of(fit_classifier(shuffled, SMALL), planted) == scores_of(classifier, planted)
 
 
+def test_a_narrowed_encoding_gives_the_model_of_those_features(planted):
+    features, boosting = ["channel", "assets.1"], Boosting(trees=2)
+    everything = learn_encoding(planted, boosting)
+    narrowed = grow_trees(planted, everything.only(features), boosting)
+    assert scores_of(narrowed, planted) == scores_of(fit_classifier(planted, boosting, features), planted)
+    assert narrowed.encoding.effects.count() == 3 and everything.only(["constant"]).effects is None
+
+
 def test_the_session_does_not_change_a_fit(spark):
     rows = spark.range(70_000).toDF("customer_id").withColumns({name: noise(name) for name in "abc"})
     rows = rows.withColumns({"yyyymm": F.lit(1), "y": (noise("a") + noise("b") * noise("luck") > 0.9).cast("int")})
@@ -148,7 +156,7 @@ def test_screening_keeps_weak_features_whose_names_sort_last(spark):
     y = noise("strong") + sum(map(noise, weak)) / 10 + noise("luck") > 1.4
     rows = materialize(rows.withColumns({"yyyymm": F.lit(1), "y": y.cast("int")}))
     screening = screen_features(rows, 10_000, Boosting(trees=4))
-    kept = best_features(screening, rows, 101)
+    kept = best_features(screening, class_gaps(rows, screening.encoding), 101)
     assert any(dict(screening.importances())[name] == 0 for name in weak)
     assert (len(kept), kept[0]) == (101, "strong") and set(weak) < set(kept)
 

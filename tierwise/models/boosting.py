@@ -69,22 +69,27 @@ def fit_classifier(
     features: Sequence[str] | None = None,
     keys: Sequence[str] = PANEL_KEY,
 ) -> Classifier:
-    """Fit on some features, by default all. Rows marked ``is_holdout`` only choose the number of trees.
+    """Fit on some features, by default all. Rows marked ``is_holdout`` only choose the number of trees."""
+    return grow_trees(rows, learn_encoding(rows, boosting, features), boosting, keys)
 
-    The labels and categories are read twice and the other features once, to be stored as vectors. Those are
-    laid out by key, so the order in which rows come does not decide which of them a tree sees.
-    """
+
+def learn_encoding(rows: DataFrame, boosting: Boosting, features: Sequence[str] | None = None) -> Encoding:
+    """Encode some features, by default all. Only the labels and categories outside the holdout are read."""
     features = list(feature_names(rows) if features is None else features)
-    has_holdout = "is_holdout" in rows.columns
-    held_out = F.col("is_holdout") if has_holdout else F.lit(False)
-    encoding = fit_encoding(rows.where(~held_out), features, boosting.category_smoothing)
+    return fit_encoding(rows.where(~_is_holdout(rows)), features, boosting.category_smoothing)
+
+
+def grow_trees(rows: DataFrame, encoding: Encoding, boosting: Boosting, keys: Sequence[str] = PANEL_KEY) -> Classifier:
+    """Fit on the features of the encoding, which are read once and stored as vectors.
 
-    weight = F.when(F.col("y") == 1, boosting.positive_weight).otherwise(1.0)
+    Those are laid out by key, so the order in which rows come does not decide which of them a tree sees.
+    """
+    held_out, weight = _is_holdout(rows), F.when(F.col("y") == 1, boosting.positive_weight).otherwise(1.0)
     encoded = encoding.with_inputs(rows, F.when(held_out, FOLDS).otherwise(customer_fold()))
     examples = encoded.select(*keys, "y", weight.alias("_weight"), held_out.alias("is_holdout"), "_inputs")
     examples = materialize(examples.repartition(boosting.partitions, F.xxhash64(*keys)).sortWithinPartitions(*keys))
     model = _estimator(boosting).fit(examples.where("NOT is_holdout"))
-    if has_holdout and boosting.patience is not None:
+    if "is_holdout" in rows.columns and boosting.patience is not None:
         curve = round_aucs(model, examples.where("is_holdout"), ()).dropna().collect()
         if curve:
             best, _ = stopping_rounds([point.auc for point in sorted(curve)], boosting.patience)
@@ -92,6 +97,10 @@ def fit_classifier(
     return Classifier(model, encoding, boosting)
 
 
+def _is_holdout(rows: DataFrame) -> Column:
+    return F.col("is_holdout") if "is_holdout" in rows.columns else F.lit(False)
+
+
 def _estimator(boosting: Boosting) -> GBTClassifier:
     estimator = GBTClassifier(
         featuresCol="_inputs",

@@ -37,6 +37,11 @@ class Encoding:
     value_counts: Mapping[str, int]
     effects: DataFrame | None
 
+    def only(self, features: Sequence[str]) -> "Encoding":
+        """The encoding of some of the features, in the given order. It equals one that is fitted on those alone."""
+        counts = {name: count for name, count in self.value_counts.items() if name in features}
+        return Encoding(list(features), counts, self.effects.where(F.col("feature").isin(*counts)) if counts else None)
+
     def with_inputs(self, frame: DataFrame, fold: Column | int = FOLDS) -> DataFrame:
         """Add the vector ``_inputs``. Missing numbers, unseen categories and absent features are 0."""
         fields = {field.name: field for field in frame.schema if field.name in self.features}
