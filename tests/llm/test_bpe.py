@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import DOCS, prose
 from tests.support import assert_rows, physical_plan
-from tierwise.llm.bpe import ByteLevelBpe, decode_tokens, encode_and_decode, encode_texts, split_pieces
+from tierwise.llm.bpe import ByteLevelBpe, decode_tokens, encode_and_decode, encode_texts, split_pieces, stretches
 from tierwise.llm.queries import TOKENIZER_FILE
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -39,6 +40,23 @@ def test_every_code_point_is_split_as_in_the_library():
         assert split_pieces(text) == [text[a:b] for _, (a, b) in THEIRS.pre_tokenizer.pre_tokenize_str(text)]
 
 
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.sampled_from([*FRAGMENTS, "\r", "\ua7ce"])).map("".join), st.integers(1, 5))
+def test_stretches_hold_the_pieces_of_the_whole_text(text, size):
+    assert [piece for part in stretches(text, size) for piece in split_pieces(part)] == split_pieces(text)
+
+
+@pytest.mark.parametrize("unit", ["ab ", "abc"], ids=["many pieces", "one piece"])
+def test_a_long_text_takes_few_times_its_size_in_memory(unit):
+    text = unit * 200_000
+    OURS.encode(pa.array([unit]))
+    tracemalloc.start()
+    ids = OURS.encode(pa.array([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids.to_pylist() == [expected_ids(text)] and peak < 18 * len(text)
+
+
 def test_glued_tokens_and_long_runs_encode_as_in_the_library():
     draw = random.Random(3)
     glued = [THEIRS.decode(draw.sample(range(50_000), 4)).replace(" ", "") for _ in range(3_000)]

@@ -12,7 +12,7 @@ import json
 import math
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 from typing import Any, Self
@@ -30,6 +30,7 @@ from tierwise.llm.tasks import as_binaries, as_lists, joined_bytes, offsets_of,
 REMEMBERED_PIECES = 600_000
 REMEMBERED_PAIRS = 400_000
 LONGEST_REMEMBERED_PIECE = 64
+STRETCH_CHARACTERS = 2**16
 
 # How byte-level tokenizers cut a text into pieces, given the classes of letters and digits.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{digit}]+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"
@@ -50,6 +51,7 @@ _SPLIT_ASCII = re.compile(SPLIT_PATTERN.format(letter="A-Za-z", digit="0-9"), re
 _SPLIT_NEWER = regex.compile(
     SPLIT_PATTERN.format(letter=rf"[\p{{L}}--[{_NEWER}]]", digit=rf"[\p{{N}}--[{_NEWER}]]"), regex.VERSION1
 )
+_SURE_BORDER = re.compile(r"(?<=\S)[ \t\r\n]")
 
 
 def split_pieces(text: str) -> list[str]:
@@ -57,6 +59,15 @@ def split_pieces(text: str) -> list[str]:
     return (_SPLIT_ASCII if text.isascii() else _SPLIT_NEWER if _FIND_NEWER.search(text) else _SPLIT).findall(text)
 
 
+def stretches(text: str, size: int = STRETCH_CHARACTERS) -> Iterator[str]:
+    """The text in runs of whole pieces, a little over ``size`` long, so that its pieces are never all held at once."""
+    start = 0
+    while border := _SURE_BORDER.search(text, start + size):
+        yield text[start : border.start()]
+        start = border.start()
+    yield text[start:]
+
+
 def _byte_of_symbol() -> dict[str, int]:
     """Vocabulary files show printable bytes as themselves, and the others as the code points from 256 on."""
     printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
@@ -161,19 +172,25 @@ class _PrefixEncoder:
         return b"".join(self._added.get(part) or self._encode_plain(part) for part in self._around_added.split(text))
 
     def _encode_plain(self, text: str) -> bytes:
-        return b"".join(map(self._encoded.__getitem__, split_pieces(text)))
+        return b"".join(b"".join(map(self._encoded.__getitem__, split_pieces(part))) for part in stretches(text))
 
     def _encode_piece(self, piece: str) -> bytes:
-        """``last[i]`` is the last token of the prefix that ends with byte ``i``, and where the rest of it ends."""
+        """``last[i]`` is the last token of the prefix that ends with byte ``i``, and how far back that token starts.
+
+        Those pairs are the automaton's own, so the table takes one pointer per byte.
+        """
         data, compatible = piece.encode().decode("latin-1"), self._compatible
         last: list[Any] = [None] * len(data)
-        for end, (token, length) in self._suffix_matches.iter(data):
-            if last[end] is None and (end < length or compatible[last[end - length][0], token]):
-                last[end] = token, end - length
+        for end, match in self._suffix_matches.iter(data):
+            if last[end] is None:
+                token, length = match
+                if end < length or compatible[last[end - length][0], token]:
+                    last[end] = match
         ids, end = array("i"), len(data) - 1
         while end >= 0:
-            token, end = last[end]
+            token, length = last[end]
             ids.append(token)
+            end -= length
         return ids[::-1].tobytes()
 
     def _stay_apart(self, pair: tuple[int, int], until: float = math.inf) -> bool:
