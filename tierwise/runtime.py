@@ -24,7 +24,12 @@ MAX_CONCURRENT_ACTIONS = 12
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+    return is_local_master(spark.sparkContext.master)
+
+
+def is_local_master(master: str) -> bool:
+    """Whether a session with this master would run in one process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
 
 
 def shared_folder(spark: SparkSession) -> str:
