@@ -17,6 +17,7 @@ from tierwise.operators.metrics import roc_auc
 from tierwise.runtime import materialize
 
 MAX_BINS = 64
+SLICES_PER_MARGIN = 16
 
 
 @dataclass(frozen=True)
@@ -132,7 +133,12 @@ def round_aucs(model: GBTClassificationModel, examples: DataFrame, by: Sequence[
     for level in range((len(leaf_values) - 1).bit_length()):
         staged = staged.withColumn("margins", _plus_earlier("margins", 2**level))
     scores = materialize(staged).select(*by, "y", F.posexplode("margins").alias("tree", "score"))
-    return roc_auc(scores, ["tree", *by]).select((F.col("tree") + 1).alias("round_no"), *by, "auc")
+    return roc_auc(scores, ["tree", *by], _slice_margins).select((F.col("tree") + 1).alias("round_no"), *by, "auc")
+
+
+def _slice_margins(levels: DataFrame) -> DataFrame:
+    """Margins spread over a few units, and equal ones are one row by now, so slices of one width are even enough."""
+    return levels.withColumn("_slice", F.floor(-F.col("score") * SLICES_PER_MARGIN))
 
 
 def _plus_earlier(values: str, places: int) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.operators.ranking import running_totals, score_levels
+from tierwise.operators.ranking import Slicer, running_totals, score_levels
 from tierwise.runtime import broadcast_if_small, join_groups, materialize
 
 # Each class is summed up by 500 quantiles, each at most 1/2,000 off in rank. That moves its
@@ -17,12 +17,13 @@ AUC_SKETCH_ACCURACY = 2_000
 HISTOGRAM_CELLS = 4_096
 
 
-def roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def roc_auc(scores: DataFrame, by: Sequence[str], slicer: Slicer | None = None) -> DataFrame:
     """Class counts and the exact ``auc`` of each group: the chance that a positive outscores a negative.
 
-    Ties count half. The AUC is null for a group that lacks a class.
+    Ties count half. The AUC is null for a group that lacks a class. A ``slicer`` by falling score saves the
+    pass that looks for balanced cuts.
     """
-    return _auc_of_levels(score_levels(scores, by), by)
+    return _auc_of_levels(score_levels(scores, by, slicer), by)
 
 
 def ranked_roc_auc(ranked: DataFrame, by: Sequence[str]) -> DataFrame:

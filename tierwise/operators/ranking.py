@@ -113,7 +113,7 @@ def precision_curve(scores: DataFrame, by: Sequence[str], ties: Sequence[str] =
     return curve.drop("score_rank_total", "hits_total").withColumn("hit_rate", F.col("hits") / F.col("score_rank"))
 
 
-def score_levels(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def score_levels(scores: DataFrame, by: Sequence[str], slicer: Slicer | None = None) -> DataFrame:
     """One row per distinct score, for measures that keep ties together.
 
     ``tied_rows`` and ``tied_hits`` count the rows and positives with that score; ``last_rank`` and
@@ -122,7 +122,7 @@ def score_levels(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     levels = scores.groupBy(*by, "score").agg(F.count("*").alias("tied_rows"), F.sum("y").alias("tied_hits"))
     order = _best_first(())
     amounts = {"last_rank": F.col("tied_rows"), "hits": F.col("tied_hits")}
-    return running_totals(levels, by, order, amounts, balanced_slicer(scores, by, order))
+    return running_totals(levels, by, order, amounts, slicer or balanced_slicer(scores, by, order))
 
 
 def top_scores(scores: DataFrame, ties: Sequence[str], count: int) -> DataFrame:
