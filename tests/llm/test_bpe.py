@@ -4,6 +4,7 @@ import json
 import os
 import random
 import tracemalloc
+import weakref
 
 import pyarrow as pa
 import pytest
@@ -77,6 +78,14 @@ def test_a_token_that_merging_never_reaches_is_not_emitted():
     assert tokenizer.encode(pa.array(["abc", "bcab"])).to_pylist() == [[256, 99], [257, 256]]
 
 
+def test_a_dropped_tokenizer_frees_its_tables_without_a_garbage_collection():
+    tokenizer = ByteLevelBpe({byte: bytes([byte]) for byte in range(256)}, [], {})
+    tokenizer.encode(pa.array(["some words"]))
+    tables = weakref.ref(tokenizer._encoder)
+    del tokenizer
+    assert tables() is None
+
+
 def test_other_kinds_of_tokenizer_are_refused(tmp_path):
     (tmp_path / "other.json").write_text(json.dumps(json.loads(THEIRS.to_str()) | {"normalizer": {"type": "NFC"}}))
     with pytest.raises(ValueError, match="not a plain byte-level"):

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 from typing import Any, Self
+from weakref import WeakMethod
 
 import ahocorasick
 import numpy as np
@@ -76,16 +77,19 @@ def _byte_of_symbol() -> dict[str, int]:
 
 
 class _Memo(dict):
-    """The results of a function for short arguments. It starts afresh when it is full."""
+    """The results of a method for short arguments. It starts afresh when it is full.
+
+    It does not keep the method's owner alive, so a worker that goes on to other work frees both at once.
+    """
 
     def __init__(self, compute: Callable[[Any], Any], capacity: int):
         super().__init__()
-        self._compute, self._capacity = compute, capacity
+        self._compute, self._capacity = WeakMethod(compute), capacity
 
     def __missing__(self, key: Any) -> Any:
         if len(self) >= self._capacity:
             self.clear()
-        value = self._compute(key)
+        value = self._compute()(key)
         if len(key) <= LONGEST_REMEMBERED_PIECE:
             self[key] = value
         return value
