@@ -1,5 +1,6 @@
 """Loading, exporting, editing and transferring tables."""
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,11 +18,14 @@ from tierwise.queries.settings import BACKTEST_MONTH, FIRST_MONTH, LOADING_MONTH
 from tierwise.runtime import is_local, literal_frame, materialize, per_table, scratch_path
 from tierwise.sources import schemas
 from tierwise.sources.catalog import CatalogTable
+from tierwise.sources.documents import FIELDS, discover_fields, distinct_values, typed_documents
 from tierwise.sources.formats import ORDER_DOCUMENT, export_parquet, parse_documents, run_sql
 from tierwise.sources.jdbc import Database, infer_sink_schema
 from tierwise.sources.store import SnapshotStore, StoredTable
 from tierwise.sources.tables import Tables, read_table
 
+logger = logging.getLogger(__name__)
+
 JDBC_URL_SETTING = "spark.tierwise.jdbc.url"
 UNKNOWN_OUTCOME = 999
 
@@ -63,6 +67,21 @@ def order_documents_read(spark: SparkSession, folder: str) -> DataFrame:
     return parse_documents(documents, "order_doc", ORDER_DOCUMENT)
 
 
+def order_schema_discover(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the order documents as a typed table without knowing their fields, and report on each field found."""
+    workspace, sessions = Workspace.scratch(spark), read_table(spark, folder, "app_activity")
+    texts = materialize(sessions.select("session_id", "order_doc").dropna().distinct())
+    found = discover_fields(texts, "order_doc")
+    orders = workspace.table("orders")
+    orders.replace(typed_documents(texts, "order_doc", found.fields))
+
+    logger.info("Stored %d order documents; %d texts are no JSON object.", found.n_documents, found.n_malformed)
+    totals = literal_frame(spark, [(found.n_documents, found.n_malformed)], "n_documents bigint, n_malformed bigint")
+    workspace.table("document_log").append(RUN.stamp(totals))
+    report = literal_frame(spark, found.fields, FIELDS).drop("column_name")
+    return report.join(distinct_values(orders.read(), found.fields), "field", "left").fillna({"n_distinct": 0})
+
+
 def sink_schema_infer(spark: SparkSession, folder: str) -> DataFrame:
     """The column types and text widths that a database needs for the feature tables and the app sessions."""
     tables = Tables.in_folder(spark, folder)

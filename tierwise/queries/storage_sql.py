@@ -29,6 +29,28 @@ ORDER_DOCUMENTS = """
     FROM documents
 """
 
+ORDER_FIELDS = """
+    WITH documents AS (
+        SELECT DISTINCT session_id, order_doc FROM app_activity WHERE json_valid(order_doc) AND trim(order_doc) LIKE '{%'
+    ), cells AS (
+        SELECT field, order_doc ->> field AS value, json_type(order_doc, field) AS json_type,
+               CASE WHEN json_type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN 2 WHEN json_type = 'BOOLEAN' THEN 3
+                    WHEN json_type <> 'NULL' THEN 1 END AS kind
+        FROM (SELECT order_doc, unnest(json_keys(order_doc)) AS field FROM documents)
+    ), kinds AS (
+        SELECT field, kind AS chosen FROM cells WHERE kind IS NOT NULL GROUP BY field, kind
+        QUALIFY row_number() OVER (PARTITION BY field ORDER BY count(*) DESC, kind) = 1
+    )
+    SELECT field,
+           CASE WHEN coalesce(chosen, 1) = 1 THEN 'STRING' WHEN chosen = 3 THEN 'BOOLEAN'
+                WHEN bool_and(json_type LIKE '%INT' AND try_cast(value AS BIGINT) IS NOT NULL) FILTER (kind = 2)
+                THEN 'BIGINT' ELSE 'DOUBLE' END AS column_type,
+           count(*) FILTER (kind = chosen) AS n_values, count(*) FILTER (kind <> chosen) AS n_clashes,
+           count(*) FILTER (kind IS NULL) AS n_null, (SELECT count(*) FROM documents) - count(*) AS n_absent,
+           count(DISTINCT if(kind = 2, try_cast(value AS DOUBLE)::VARCHAR, value)) FILTER (kind = chosen) AS n_distinct
+    FROM cells LEFT JOIN kinds USING (field) GROUP BY field, chosen
+"""
+
 _SINK_COLUMNS = {
     table: ["customer_id", "yyyymm", *CATEGORICAL_FEATURES[table], *numeric]
     for table, numeric in NUMERIC_FEATURES.items()

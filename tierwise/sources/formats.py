@@ -42,6 +42,18 @@ def read_csv_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is exactly one JSON object; false for null."""
+
+    def array_length(ending: str) -> Column:
+        return F.array_size(F.from_json(F.concat(F.lit("["), text, F.lit(ending)), "array<string>", STRICT_JSON))
+
+    # Spark's JSON functions ignore whatever follows the first value. Inside an array they cannot,
+    # and the second ending catches text that closes the array itself.
+    one_value = (array_length("]") == 1) & (array_length(",0]") == 2)
+    return (text.rlike(r"\A\s*\{") & one_value).eqNullSafe(True)
+
+
 def parse_documents(rows: DataFrame, column: str, schema: str) -> DataFrame:
     """Replace a column of flat JSON documents by ``well_formed`` and the declared fields.
 
@@ -49,17 +61,9 @@ def parse_documents(rows: DataFrame, column: str, schema: str) -> DataFrame:
     object, every field is null.
     """
     document = F.col(column)
-
-    def array_length(ending: str) -> Column:
-        return F.array_size(F.from_json(F.concat(F.lit("["), document, F.lit(ending)), "array<string>", STRICT_JSON))
-
-    # Spark's JSON functions ignore whatever follows the first value. Inside an array they cannot,
-    # and the second ending catches text that closes the array itself.
-    one_value = (array_length("]") == 1) & (array_length(",0]") == 2)
-    well_formed = (document.rlike(r"\A\s*\{") & one_value).eqNullSafe(True)
     others = [quoted(name) for name in rows.columns if name != column]
     return (
-        rows.withColumn("well_formed", well_formed)
+        rows.withColumn("well_formed", is_json_object(document))
         .withColumn("_fields", F.when(F.col("well_formed"), F.from_json(document, schema)))
         .select(*others, "well_formed", "_fields.*")
     )
