@@ -7,10 +7,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, pairwise_auc, stop
+from tests.support import SimulatedStop, assert_rows, pairwise_auc, stop
 from tierwise import cli
 from tierwise.functions.products import is_modelled
-from tierwise.models.boosting import Boosting
+from tierwise.models.settings import Boosting
 from tierwise.operators.lists import apply_tier_rules, tier_rules
 from tierwise.operators.periods import periods_of
 from tierwise.operators.quality import MissingSnapshotError
@@ -50,7 +50,7 @@ def cycled(spark, sample_tables):
         outcomes = resume_retraining(*settings[:3], CYCLE_DAY, RUN, QUICK, require_saved=True)
     assert statuses(outcomes) == {"wealth": TRAINED, "churn": FAILED}
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(retraining, "grow_trees", stop)
+        patch.setattr(retraining, "fit_classifiers", stop)
         assert statuses(run_monthly_cycle(*settings, LATER, QUICK)) == {"wealth": SKIPPED, "churn": TRAINED}
     return workspace
 
@@ -79,6 +79,12 @@ def test_the_model_log_can_be_read_back_like_the_history(cycled):
     assert [len(row.importances) for row in own.collect()] == [44, 44]
 
 
+def test_the_round_log_ends_at_the_holdout_auc_of_the_training_log(cycled):
+    kept = cycled.round_log.read().where("kept").select("product", "holdout_auc")
+    assert_rows(kept, [(name, logged.holdout_auc) for name, logged in own_rows(cycled.retrain_log).items()])
+    assert cycled.round_log.row_count() == 2 * QUICK.trees
+
+
 def test_each_model_is_explained_once(cycled):
     assert_rows(cycled.feature_statistics.read().groupBy("product").count(), [("wealth", 20), ("churn", 20)])
     assert_rows(cycled.conversion_log.read().select("product").distinct(), [("wealth",)])
@@ -127,12 +133,20 @@ def test_a_model_without_positives_fails_alone_and_a_saved_one_is_skipped(sample
     assert {(row.score, row.tier) for row in failed.backtest.collect()} == {(None, None)}
 
     stored = workspace.models.newest("churn", EVERYONE)
-    assert stored.classifier.load().encoding.features == [name for name, _ in stored.screening.load().importances()[:5]]
+    assert stored.classifier.load().features == [name for name, _ in stored.screening.load().importances()[:5]]
     (again,) = retraining.retrain(tables, workspace, [CHURN], LATER, QUICK)
     assert again.status == SKIPPED
     assert_rows(again.backtest, trained.backtest.collect())
 
 
+def test_an_error_in_a_shared_fit_fails_only_the_model_that_causes_it(sample_tables, workspace, cycled, monkeypatch):
+    monkeypatch.setattr(retraining, "cut_to_build_size", stop)
+    failed, trained = retraining.retrain(sample_tables, workspace, [WEALTH, CHURN], RUN, QUICK)
+    assert (failed.status, type(failed.error), trained.status) == (FAILED, SimulatedStop, TRAINED)
+    alone, shared = (space.models.newest("churn", EVERYONE).classifier.load() for space in (workspace, cycled))
+    assert alone == shared
+
+
 def test_an_edition_that_was_never_published_is_trained_afresh_for_a_later_month(sample_tables, workspace):
     last_quarter = replace(CHURN, train_months=CHURN.train_months[:-1], backtest_month=CHURN.train_months[-1])
     for product, run in ((last_quarter, RUN), (CHURN, LATER)):

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import SimulatedStop, assert_rows, pairwise_auc, session_settings, stop
-from tierwise.models.boosting import Boosting, fit_classifier, grow_trees, learn_encoding, stopping_rounds
-from tierwise.models.encoding import SingleClassError
-from tierwise.models.tuning import best_features, class_gaps, early_stopping, screen_features, search_negative_ratio
+from tierwise.models.boosting import SingleClassError, fit_classifier, stopping_rounds
+from tierwise.models.settings import Boosting
+from tierwise.models.tuning import best_features, early_stopping, screen_features, search_negative_ratio
 from tierwise.operators.metrics import roc_auc
 from tierwise.operators.sampling import mark_holdout
 from tierwise.plans.editions import ensure_trained
@@ -62,22 +62,25 @@ def test_the_same_rows_give_the_same_model_in_any_order(classifier, planted):
     assert scores_of(fit_classifier(shuffled, SMALL), planted) == scores_of(classifier, planted)
 
 
-def test_a_narrowed_encoding_gives_the_model_of_those_features(planted):
+def test_naming_some_features_gives_the_model_of_a_frame_with_only_those(planted):
     features, boosting = ["channel", "assets.1"], Boosting(trees=2)
-    everything = learn_encoding(planted, boosting)
-    narrowed = grow_trees(planted, everything.only(features), boosting)
-    assert scores_of(narrowed, planted) == scores_of(fit_classifier(planted, boosting, features), planted)
-    assert narrowed.encoding.effects.count() == 3 and everything.only(["constant"]).effects is None
+    narrowed = fit_classifier(planted.drop("serial", "fee_txt", "constant"), boosting)
+    assert narrowed.nodes == fit_classifier(planted, boosting, features).nodes
 
 
-def test_the_session_does_not_change_a_fit(spark):
+def test_neither_the_session_nor_the_layout_nor_the_plan_changes_a_fit(spark, monkeypatch):
     rows = spark.range(70_000).toDF("customer_id").withColumns({name: noise(name) for name in "abc"})
-    rows = rows.withColumns({"yyyymm": F.lit(1), "y": (noise("a") + noise("b") * noise("luck") > 0.9).cast("int")})
-    fits = []
-    for partitions in (2, 4):
-        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            fits.append(scores_of(fit_classifier(rows.repartition(partitions), Boosting(trees=4)), rows))
-    assert max(abs(score - fits[1][customer]) for customer, score in fits[0].items()) < 1e-12
+    y = noise("a") + noise("b") * noise("luck") + F.col("customer_id") % 7 / 10 > 1.2
+    rows = rows.withColumns({"yyyymm": F.lit(1), "y": y.cast("int"), "branch": F.expr("string(customer_id % 700)")})
+    rows, boosting = rows.withColumn("is_holdout", noise("side") < 0.1), Boosting(trees=3, edge_rows=5_000)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        collected = fit_classifier(rows.repartition(4), boosting)
+    monkeypatch.setattr("tierwise.models.examples.BLOCK_ROWS", 1_000)
+    monkeypatch.setattr("tierwise.models.examples.BLOCKS_PER_TASK", 3)
+    monkeypatch.setattr("tierwise.models.passes.MAX_COLLECTED_CELLS", 0)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        assert fit_classifier(rows.repartition(64), boosting) == collected
+    assert dict(collected.importances())["branch"] > 0
 
 
 def branches(spark, rows, values, label):
@@ -85,14 +88,12 @@ def branches(spark, rows, values, label):
     return customers.withColumns({"yyyymm": F.expr(f"int(customer_id div {values} % 2)"), "y": label.cast("int")})
 
 
-def test_each_of_three_hundred_categories_can_decide(spark, monkeypatch):
+def test_each_of_three_hundred_categories_can_decide(spark):
     rows = branches(spark, 30_000, 300, F.xxhash64("branch") % 2 == 0)
     fitted, later = fit_classifier(rows.where("yyyymm = 0"), Boosting(trees=3)), rows.where("yyyymm = 1")
-    assert fitted.encoding.value_counts == {"branch": 300}
+    sides = [{row.branch for row in later.where(F.col("y") == y).collect()} for y in (0, 1)]
+    assert set(fitted.nodes[0].left_categories) in sides
     assert roc_auc(fitted.score(later), ["yyyymm"]).first().auc > 0.99
-    with_broadcast = scores_of(fitted, later)
-    monkeypatch.setattr("tierwise.models.encoding.MAX_BROADCAST_ROWS", 299)
-    assert scores_of(fitted, later) == with_broadcast
 
 
 def test_forty_positives_are_enough_to_use_a_category(spark):
@@ -114,8 +115,8 @@ def test_one_class_cannot_be_fitted_but_two_rows_can(planted):
     with pytest.raises(SingleClassError):
         fit_classifier(planted.where("y = 0"), SMALL)
     pair = planted.where("y = 0").limit(1).union(planted.where("y = 1").limit(1))
-    for min_leaf_rows, different_scores in ((1, 2), (2, 1)):
-        fitted = fit_classifier(materialize(pair), Boosting(trees=2, subsample=1, min_leaf_rows=min_leaf_rows))
+    for least, different_scores in ((0.25, 2), (0.5, 1)):
+        fitted = fit_classifier(materialize(pair), Boosting(trees=2, subsample=1, min_leaf_hessian=least))
         assert len(set(scores_of(fitted, pair).values())) == different_scores
 
 
@@ -137,12 +138,13 @@ def test_editions_are_saved_whole_and_ordered_numerically(classifier, planted, w
 def test_holdout_rows_are_not_learned_from_but_choose_the_last_tree(classifier, planted, workspace):
     contrary = planted.withColumns({"is_holdout": F.expr("yyyymm = 2"), "y": F.expr("if(yyyymm = 2, 1 - y, y)")})
     assert scores_of(fit_classifier(contrary, replace(SMALL, patience=None)), planted) == scores_of(classifier, planted)
-    cut_back = fit_classifier(contrary, SMALL)
-    assert cut_back.model.getNumTrees == 1
-    one_tree = fit_classifier(planted.where("yyyymm = 1"), replace(SMALL, trees=1))
+    whole = replace(SMALL, subsample=1)
+    cut_back = fit_classifier(contrary, whole)
+    assert cut_back.tree_count == 1
+    one_tree = fit_classifier(planted.where("yyyymm = 1"), replace(whole, trees=1))
     saved = workspace.models.edition("fund", "all", "1.1").classifier
     saved.save(cut_back)
-    assert scores_of(saved.load(), planted) == scores_of(one_tree, planted) and saved.load().boosting == SMALL
+    assert scores_of(saved.load(), planted) == scores_of(one_tree, planted) and saved.load().boosting == whole
 
 
 def test_screening_considers_only_the_candidates(planted):
@@ -156,7 +158,7 @@ def test_screening_keeps_weak_features_whose_names_sort_last(spark):
     y = noise("strong") + sum(map(noise, weak)) / 10 + noise("luck") > 1.4
     rows = materialize(rows.withColumns({"yyyymm": F.lit(1), "y": y.cast("int")}))
     screening = screen_features(rows, 10_000, Boosting(trees=4))
-    kept = best_features(screening, class_gaps(rows, screening.encoding), 101)
+    kept = best_features(screening, 101)
     assert any(dict(screening.importances())[name] == 0 for name in weak)
     assert (len(kept), kept[0]) == (101, "strong") and set(weak) < set(kept)
 

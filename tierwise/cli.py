@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.functions.periods import month_range
 from tierwise.keys import MODEL_MONTH
-from tierwise.models.boosting import Boosting
+from tierwise.models.settings import Boosting
 from tierwise.operators.periods import in_periods
 from tierwise.operators.population import label_summary
 from tierwise.operators.quality import missing_snapshots, require_snapshots
@@ -18,6 +18,7 @@ from tierwise.operators.registry import cycle_status
 from tierwise.operators.scores import labelled_scores
 from tierwise.plans.cycle import cycle_report, publish_month, run_monthly_cycle
 from tierwise.plans.feature_store import check_stored_months, load_snapshots, stored_tables
+from tierwise.plans.gate import Gate, stored_digests
 from tierwise.plans.reports import log_backtests
 from tierwise.plans.retrain import FAILED, Outcome, resume_retraining
 from tierwise.plans.samples import register_samples
@@ -38,7 +39,9 @@ class Jobs:
             self.tables = Tables.in_catalog(spark, options.database, options.feature_tables)
         else:
             self.tables = Tables.in_folder(spark, options.tables, options.feature_tables)
-        customer_id = self.tables["population"].schema["customer_id"].dataType.simpleString()
+        self.population = options.population and pkgutil.resolve_name(options.population)
+        customers = self.tables["customer_master" if self.population else "population"]
+        customer_id = customers.schema["customer_id"].dataType.simpleString()
         self.workspace = Workspace(spark, options.workspace, customer_id)
         if options.adopt_history:
             self.workspace.adopt_history(self.tables)
@@ -50,7 +53,8 @@ class Jobs:
         self.month = options.month
         self.cycle_day = options.cycle_day
         self.run = Run(options.run_at, options.detail)
-        self.boosting = Boosting(trees=options.trees, partitions=options.fit_partitions)
+        self.boosting = Boosting(trees=options.trees)
+        self.gate = Gate(options.baseline_month, options.exempt, self.pieces) if options.from_store else None
 
     def check(self) -> int:
         """List the snapshots that the cycle lacks. With --from-store, also those with wrong keys or columns."""
@@ -70,7 +74,9 @@ class Jobs:
         whole = (name for name in ("customer_master", *self.tables.feature_tables) if name not in self.pieces)
         forms = (form for name, parts in self.pieces.items() for form in (name, *parts))
         sources = self.sources.named(*whole, *(form for form in forms if self.sources.optional(form) is not None))
-        load_snapshots(self.workspace, sources, month_range(min(self._needed_months()), self.month), self.run)
+        months = month_range(min(self._needed_months()), self.month)
+        load_snapshots(self.workspace, sources, months, self.run)
+        stored_digests(self.workspace, sources, months)
         return 0
 
     def sample(self) -> int:
@@ -80,22 +86,22 @@ class Jobs:
         return 0
 
     def retrain(self) -> int:
-        """Train the models that this cycle has not finished."""
-        require_snapshots(self.tables.snapshots, self._modelled_months())
-        settings = (self.cycle_day, self.run, self.boosting)
-        outcomes = resume_retraining(self.tables, self.workspace, self.products, *settings, require_saved=True)
+        """Train the models that this cycle has not finished. With --from-store, only on months that pass the checks."""
+        self._require(() if self.gate else self._modelled_months())
+        settings = (self.tables, self.workspace, self.products, self.cycle_day, self.run, self.boosting)
+        outcomes = resume_retraining(*settings, require_saved=True, population=self.population, gate=self.gate)
         return self._report(outcomes)
 
     def publish(self) -> int:
         """Gate, score and publish the month, mark the current editions and export importances."""
-        require_snapshots(self.tables.snapshots, [self.month])
-        publish_month(self.tables, self.workspace, self.products, self.month, self.cycle_day, self.run)
+        self._require([self.month])
+        publish_month(self.tables, self.workspace, self.products, self.month, self.cycle_day, self.run, self.population)
         return 0
 
     def cycle(self) -> int:
         """Retrain, then publish."""
-        require_snapshots(self.tables.snapshots, self._needed_months())
-        settings = (self.month, self.cycle_day, self.run, self.boosting)
+        self._require([self.month] if self.gate else self._needed_months())
+        settings = (self.month, self.cycle_day, self.run, self.boosting, self.population, self.gate)
         return self._report(run_monthly_cycle(self.tables, self.workspace, self.products, *settings))
 
     def backtest(self) -> int:
@@ -110,6 +116,11 @@ class Jobs:
         _show(cycle_status(*(log.read() for log in logs), self.products, self.cycle_day, self.month))
         return 0
 
+    def _require(self, months: Sequence[int]) -> None:
+        names = ("customer_master", *(() if self.population else ["population"]), *self.tables.feature_tables)
+        if months:
+            require_snapshots(self.tables.named(*names), months)
+
     def _modelled_months(self) -> list[int]:
         return sorted({month for product in self.products for month in product.months})
 
@@ -147,19 +158,20 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--from-store", action="store_true", help="read master and features as `load` stored them")
     shared.add_argument("--run-at", type=dt.datetime.fromisoformat, default=dt.datetime.now(), help="time to log")
     shared.add_argument("--detail", default=Run.detail, help="what changed; decides the next edition number")
-    shared.add_argument("--trees", type=int, default=Boosting.trees, help="trees per model")
-    shared.add_argument("--fit-partitions", type=int, default=Boosting.partitions, help="tasks per pass of a fit")
+    shared.add_argument("--trees", type=int, default=Boosting.trees, help="the most trees per model")
 
     parser = argparse.ArgumentParser(prog="tierwise", description="Propensity and churn models on Spark.")
     jobs = parser.add_subparsers(required=True, metavar="job")
     for job in (Jobs.check, Jobs.load, Jobs.sample, Jobs.retrain, Jobs.publish, Jobs.cycle, Jobs.backtest, Jobs.status):
         command = jobs.add_parser(job.__name__, parents=[shared], help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job, cycle_day=None)
+        command.set_defaults(job=job, cycle_day=None, population=None, baseline_month=None, exempt=())
         if job in (Jobs.retrain, Jobs.publish, Jobs.cycle, Jobs.status):
             command.add_argument(
                 "--cycle-day", required=True, type=dt.date.fromisoformat, help="the day on which this cycle began"
             )
-        if job is Jobs.check:
+        if job in (Jobs.retrain, Jobs.publish, Jobs.cycle):
+            command.add_argument("--population", help="function that stands in for the population table")
+        if job in (Jobs.check, Jobs.retrain, Jobs.cycle):
             command.add_argument("--baseline-month", type=int, help="whose columns count; by default the first needed")
             command.add_argument("--exempt", nargs="+", default=(), help="tables whose columns may change")
     return parser

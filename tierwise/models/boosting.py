@@ -1,67 +1,42 @@
-"""A gradient-boosted tree classifier that takes feature frames as they come."""
-
-import json
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+"""Second-order gradient boosting for many models at once.
+
+The models grow in step. One pass over the rows gives the histograms for the next level of every model's tree, so
+forty models take as many Spark jobs as one. Rows and features are drawn by hash and sums are exact, so each model
+comes out as it would alone, under any partitioning.
+"""
+
+import hashlib
+import logging
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.keys import PANEL_KEY
-from tierwise.models.encoding import FOLDS, Encoding, customer_fold, fit_encoding
+from tierwise.models.classifier import Classifier, Node
+from tierwise.models.examples import LOWEST_EDGE, MISSING_BIN, Branch, Examples, Tree
+from tierwise.models.passes import Passes, Request
+from tierwise.models.settings import Boosting
 from tierwise.operators.features import feature_names
-from tierwise.operators.metrics import roc_auc
-from tierwise.runtime import materialize
-
-MAX_BINS = 64
-SLICES_PER_MARGIN = 16
-
 
-@dataclass(frozen=True)
-class Boosting:
-    """How to grow the trees. These settings and the rows decide the model; the session does not.
+logger = logging.getLogger(__name__)
 
-    Attributes:
-        subsample: The share of the rows that a tree sees, and of the features that a split sees.
-        patience: Growing ends after this many trees without a better holdout AUC, and the trees after the best
-            one are dropped. With None, or without both classes in the holdout, all trees stay.
-        category_smoothing: How many rows of the rarer class a category needs for half of its effect.
-        partitions: The tasks of each pass over the rows. The default suits the 1.6 million rows that the
-            products' sample caps allow. Raise it for uncapped sets; every tree level is one pass.
-    """
-
-    trees: int = 100
-    depth: int = 3
-    positive_weight: float = 4.0
-    subsample: float = 0.8
-    min_leaf_rows: int = 10
-    patience: int | None = 50
-    category_smoothing: float = 5.0
-    partitions: int = 4
-    seed: int = 100
+# Replaying this many trees costs a pass about as much as its histograms, so margins are stored that often.
+ROUNDS_PER_STORE = 20
 
+# A model is named by its values in the ``by`` columns.
+Group = tuple[Any, ...]
 
-@dataclass(frozen=True)
-class Classifier:
-    """A fitted model with the encoding of its inputs and the settings that it was grown with."""
-
-    model: GBTClassificationModel
-    encoding: Encoding
-    boosting: Boosting
 
-    def score(self, frame: DataFrame) -> DataFrame:
-        """Add ``score``, the chance that ``y`` is 1. No row leaves the JVM."""
-        predicted = self.model.transform(self.encoding.with_inputs(frame))
-        scored = predicted.withColumn("score", vector_to_array(F.col("_probability"))[1])
-        return scored.drop("_inputs", "_probability")
+class SingleClassError(ValueError):
+    """The training rows lack positives or negatives."""
 
-    def importances(self) -> list[tuple[str, float]]:
-        """Each feature's share of the model's gain, largest first and ties by name."""
-        shares = zip(self.encoding.features, self.model.featureImportances.toArray().tolist(), strict=True)
-        return sorted(shares, key=lambda entry: (-entry[1], entry[0]))
+    def __init__(self, message: str = "The training rows lack positives or negatives."):
+        super().__init__(message)
 
 
 def fit_classifier(
@@ -69,80 +44,69 @@ def fit_classifier(
     boosting: Boosting = Boosting(),
     features: Sequence[str] | None = None,
     keys: Sequence[str] = PANEL_KEY,
+    measure_training: bool = False,
 ) -> Classifier:
-    """Fit on some features, by default all. Rows marked ``is_holdout`` only choose the number of trees."""
-    return grow_trees(rows, learn_encoding(rows, boosting, features), boosting, keys)
+    """Fit one model on some features, by default all. See ``fit_classifiers``."""
+    inputs = {(): feature_names(rows) if features is None else features}
+    for classifier in fit_classifiers(rows, (), inputs, boosting, keys, measure_training).values():
+        return classifier
+    raise SingleClassError
 
 
-def learn_encoding(rows: DataFrame, boosting: Boosting, features: Sequence[str] | None = None) -> Encoding:
-    """Encode some features, by default all. Only the labels and categories outside the holdout are read."""
-    features = list(feature_names(rows) if features is None else features)
-    return fit_encoding(rows.where(~_is_holdout(rows)), features, boosting.category_smoothing)
-
-
-def grow_trees(rows: DataFrame, encoding: Encoding, boosting: Boosting, keys: Sequence[str] = PANEL_KEY) -> Classifier:
-    """Fit on the features of the encoding, which are read once and stored as vectors.
+def fit_classifiers(
+    rows: DataFrame,
+    by: Sequence[str],
+    features: Mapping[Group, Sequence[str]],
+    boosting: Boosting = Boosting(),
+    keys: Sequence[str] = PANEL_KEY,
+    measure_training: bool = False,
+) -> dict[Group, Classifier]:
+    """Fit a model for each group that ``features`` names. One whose training rows lack a class is left out.
 
-    Those are laid out by key, so the order in which rows come does not decide which of them a tree sees.
+    Null, NaN and unreadable numbers are missing values, which each split sends to the side that suits them. Rows
+    marked ``is_holdout`` only choose the number of trees, and rows without ``y`` are ignored. Rows with the same
+    ``keys`` are drawn together. ``measure_training`` also records each round's AUC on the training rows.
     """
-    held_out, weight = _is_holdout(rows), F.when(F.col("y") == 1, boosting.positive_weight).otherwise(1.0)
-    encoded = encoding.with_inputs(rows, F.when(held_out, FOLDS).otherwise(customer_fold()))
-    examples = encoded.select(*keys, "y", weight.alias("_weight"), held_out.alias("is_holdout"), "_inputs")
-    examples = materialize(examples.repartition(boosting.partitions, F.xxhash64(*keys)).sortWithinPartitions(*keys))
-    model = _estimator(boosting).fit(examples.where("NOT is_holdout"))
-    if "is_holdout" in rows.columns and boosting.patience is not None:
-        curve = round_aucs(model, examples.where("is_holdout"), ()).dropna().collect()
-        if curve:
-            best, _ = stopping_rounds([point.auc for point in sorted(curve)], boosting.patience)
-            model = _first_trees(rows.sparkSession, model, best)
-    return Classifier(model, encoding, boosting)
-
-
-def _is_holdout(rows: DataFrame) -> Column:
-    return F.col("is_holdout") if "is_holdout" in rows.columns else F.lit(False)
-
-
-def _estimator(boosting: Boosting) -> GBTClassifier:
-    estimator = GBTClassifier(
-        featuresCol="_inputs",
-        labelCol="y",
-        weightCol="_weight",
-        maxIter=boosting.trees,
-        maxDepth=boosting.depth,
-        maxBins=MAX_BINS,
-        subsamplingRate=boosting.subsample,
-        featureSubsetStrategy=str(float(boosting.subsample)),
-        minInstancesPerNode=boosting.min_leaf_rows,
-        seed=boosting.seed,
-    )
-    return estimator.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_probability")
-
-
-def round_aucs(model: GBTClassificationModel, examples: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group of encoded rows, the exact ``auc`` of the first ``round_no`` trees, from one pass of the model."""
-    # MLlib numbers a tree's leaves in the order in which its description lists them.
-    descriptions = model.toDebugString.split("\n  Tree ")[1:]
-    leaf_values = [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", description)]
-        for description, weight in zip(descriptions, model.treeWeights, strict=True)
-    ]
-    table = F.from_json(F.lit(json.dumps(leaf_values)), "array<array<double>>")
-    steps = F.transform(vector_to_array(F.col("_leaves")), lambda leaf, tree: table[tree][leaf.cast("int")])
-    staged = model.transform(examples, {model.leafCol: "_leaves"}).select(*by, "y", steps.alias("margins"))
-    # Running sums over the array, by adding the element 1, 2, 4, ... places earlier.
-    for level in range((len(leaf_values) - 1).bit_length()):
-        staged = staged.withColumn("margins", _plus_earlier("margins", 2**level))
-    scores = materialize(staged).select(*by, "y", F.posexplode("margins").alias("tree", "score"))
-    return roc_auc(scores, ["tree", *by], _slice_margins).select((F.col("tree") + 1).alias("round_no"), *by, "auc")
-
-
-def _slice_margins(levels: DataFrame) -> DataFrame:
-    """Margins spread over a few units, and equal ones are one row by now, so slices of one width are even enough."""
-    return levels.withColumn("_slice", F.floor(-F.col("score") * SLICES_PER_MARGIN))
-
-
-def _plus_earlier(values: str, places: int) -> Column:
-    return F.transform(values, lambda value, index: value + F.coalesce(F.get(values, index - places), F.lit(0.0)))
+    groups = list(features)
+    examples = Examples(rows, _place_among(groups, by), list(features.values()), keys)
+    growths = {
+        model: _Growth(boosting, examples.names, examples.features[model], examples.has_both_classes(model, True))
+        for model in range(len(groups))
+        if examples.has_both_classes(model, False)
+    }
+    if not growths:
+        return {}
+
+    edges = examples.edges(boosting)
+    with Passes(examples.blocks(edges), examples.first_category, boosting) as passes:
+        _grow(passes, growths, boosting)
+        grown = {model: growth.trees for model, growth in growths.items()}
+        train_aucs = passes.aucs(grown, 0, is_holdout=False) if measure_training else {}
+
+    branches = [branch for growth in growths.values() for tree in growth.kept() for branch in tree.values()]
+    sets = (branch.left_bins for branch in branches if branch.gain and branch.feature >= examples.first_category)
+    texts = examples.categories_in({number for bins in sets for number in bins.tolist()} - {MISSING_BIN})
+
+    def as_node(model: int, tree_no: int, node_no: int, branch: Branch) -> Node:
+        node = Node(tree_no, node_no, branch.gradient, branch.hessian)
+        if branch.feature is None:
+            return node._replace(leaf_value=branch.value)
+        left = branch.left_bins.tolist()
+        node = node._replace(feature=examples.names[branch.feature], gain=branch.gain, missing_left=MISSING_BIN in left)
+        if branch.feature < examples.first_category:
+            return node._replace(threshold=edges.get((model, branch.feature), [LOWEST_EDGE])[max(left)])
+        return node._replace(left_categories=sorted(texts[number] for number in left if number != MISSING_BIN))
+
+    def as_classifier(model: int, growth: _Growth) -> Classifier:
+        kept = enumerate(growth.kept(), 1)
+        nodes = [as_node(model, tree_no, *entry) for tree_no, tree in kept for entry in sorted(tree.items())]
+        gains = {examples.names[feature]: growth.best_gains[feature] for feature in growth.features}
+        inputs = list(features[groups[model]])
+        return Classifier(inputs, nodes, boosting, gains, growth.aucs, train_aucs.get(model, []))
+
+    for model, growth in growths.items():
+        logger.info("Model %s keeps %d of %d grown trees.", groups[model], len(growth.kept()), len(growth.trees))
+    return {groups[model]: as_classifier(model, growth) for model, growth in growths.items()}
 
 
 def stopping_rounds(holdout_aucs: Sequence[float], patience: int) -> tuple[int, int]:
@@ -156,20 +120,95 @@ def stopping_rounds(holdout_aucs: Sequence[float], patience: int) -> tuple[int,
     return best + 1, len(holdout_aucs)
 
 
-def _first_trees(spark: SparkSession, model: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """The model as it stood after ``count`` trees.
+def _place_among(groups: Sequence[Group], by: Sequence[str]) -> Column:
+    """The number of a row's group, or null if it is none of these."""
+    place = F.when(F.lit(False), 0)
+    for number, group in enumerate(groups):
+        is_member = F.lit(True)
+        for name, value in zip(by, group, strict=True):
+            is_member &= F.col(name).eqNullSafe(value)
+        place = place.when(is_member, number)
+    return place
 
-    MLlib can neither stop on AUC nor resume a fit, so all trees are grown and a shorter model is built from
-    them. Only its JVM class has the constructor for that.
-    """
-    ml, gateway = spark._jvm.org.apache.spark.ml, spark.sparkContext._gateway
-    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
-    weights = gateway.new_array(spark._jvm.double, count)
-    trees[:], weights[:] = list(model._java_obj.trees())[:count], model.treeWeights[:count]
-    shorter = ml.classification.GBTClassificationModel(model.uid, trees, weights, model.numFeatures, model.numClasses)
-    return model._copyValues(GBTClassificationModel(shorter))
 
+@dataclass
+class _Growth:
+    """One model during the fit."""
 
-def unscored(frame: DataFrame) -> DataFrame:
-    """The frame with a null ``score`` and ``tier``, for rows whose model could not be fitted."""
-    return frame.withColumns({"score": F.lit(None).cast("double"), "tier": F.lit(None).cast("int")})
+    boosting: Boosting
+    names: Sequence[str]
+    features: Sequence[int]
+    has_holdout: bool
+    trees: list[Tree] = field(default_factory=list)
+    aucs: list[float] = field(default_factory=list)
+    best_gains: dict[int, float] = field(default_factory=lambda: defaultdict(float))
+
+    @property
+    def may_stop(self) -> bool:
+        return self.has_holdout and self.boosting.patience is not None
+
+    def kept(self) -> list[Tree]:
+        """The trees up to the best round that has been measured, or all of them for a model that cannot stop early."""
+        return self.trees[: stopping_rounds(self.aucs, self.boosting.patience)[0]] if self.may_stop else self.trees
+
+    def is_out_of_patience(self) -> bool:
+        return self.may_stop and len(self.trees) - len(self.kept()) >= self.boosting.patience
+
+    def request(self, level: int, stored_trees: int) -> Request | None:
+        """What the next pass must measure for the newest tree, unless that has no node on this level."""
+        *finished, tree = self.trees
+        if level and max(tree) < 2**level:
+            return None
+        shuffled = sorted(self.features, key=lambda feature: self._lot(level, self.names[feature]))
+        drawn = shuffled[: max(round(self.boosting.subsample * len(shuffled)), 1)]
+        return Request(finished[stored_trees:], tree, level, sorted(drawn), self._lot("rows"))
+
+    def take(self, node: int, offers: Sequence[Mapping[str, Any]]) -> None:
+        """Split a node of the newest tree as the best offer says, or leave it a leaf if none gains anything."""
+        for offer in offers:
+            self.best_gains[offer["feature"]] = max(self.best_gains[offer["feature"]], offer["gain"])
+        tree, best = self.trees[-1], max(offers, key=lambda offer: (offer["gain"], -offer["feature"]))
+        tree[node] = whole = self._leaf(best["gradient"], best["hessian"])
+        if best["gain"] > 0:
+            tree[node] = whole._replace(feature=best["feature"], gain=best["gain"], left_bins=np.array(best["left_bins"]))
+            tree[2 * node] = left = self._leaf(best["left_gradient"], best["left_hessian"])
+            tree[2 * node + 1] = self._leaf(whole.gradient - left.gradient, whole.hessian - left.hessian)
+
+    def _leaf(self, gradient: float, hessian: float) -> Branch:
+        return Branch(gradient, hessian, self.boosting.leaf_value(gradient, hessian))
+
+    def _lot(self, *about: object) -> int:
+        """A random 64-bit number that only the seed, the round and ``about`` decide."""
+        text = repr((self.boosting.seed, len(self.trees), *about))
+        return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest())
+
+
+def _grow(passes: Passes, growths: Mapping[int, _Growth], boosting: Boosting) -> None:
+    """Add a tree to every model in each round, until it runs out of patience or rounds.
+
+    The holdout is scored for several rounds in one pass, as soon as any model might have to stop. No tree is
+    therefore grown after a model's stopping round.
+    """
+    growing, stored, measured = dict(growths), 0, 0
+    for round_no in range(1, boosting.trees + 1):
+        if round_no - stored > ROUNDS_PER_STORE:
+            passes.store_margins({model: growth.trees[stored:] for model, growth in growing.items()})
+            stored = round_no - 1
+        for growth in growing.values():
+            growth.trees.append({1: Branch(0.0, 0.0, 0.0)})
+        for level in range(boosting.depth):
+            requests = {model: asked for model, growth in growing.items() if (asked := growth.request(level, stored))}
+            by_node = defaultdict(list)
+            for offer in passes.offers(requests) if requests else ():
+                by_node[offer["model"], offer["node"]].append(offer)
+            for (model, node), offers in by_node.items():
+                growing[model].take(node, offers)
+
+        watched = {model: growth.trees for model, growth in growing.items() if growth.may_stop}
+        if watched and (round_no == boosting.trees or any(growth.is_out_of_patience() for growth in growing.values())):
+            for model, aucs in passes.aucs(watched, measured, is_holdout=True).items():
+                growing[model].aucs += aucs
+            measured = round_no
+            growing = {model: growth for model, growth in growing.items() if not growth.is_out_of_patience()}
+        if not growing:
+            return

@@ -3,14 +3,20 @@
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import DataFrame
 
 from tierwise.functions.editions import edition_order
-from tierwise.models.boosting import Boosting, Classifier
-from tierwise.models.encoding import EFFECTS, Encoding
-from tierwise.sources.files import Batches, Folder
+from tierwise.models.classifier import NODES, Classifier, Node
+from tierwise.models.settings import Boosting
+from tierwise.runtime import literal_frame
+from tierwise.sources.files import Batch, Batches, Folder
 from tierwise.sources.store import SnapshotStore, StoredTable
 
+# The version of the node table's columns and of what they mean. A reader refuses any other.
+NODE_FORMAT = 1
+
+_DESCRIPTION = ("features", "best_gains", "holdout_aucs", "train_aucs")
+
 
 class SavedClassifier:
     """The place of one classifier. One that was only half written does not exist."""
@@ -23,27 +29,39 @@ class SavedClassifier:
         return bool(self._batches.current())
 
     def save(self, classifier: Classifier, **notes: Any) -> None:
-        """Write the trees and the table of category effects, and commit both with the settings and ``notes``."""
-        folder, encoding = self._batches.new_folder(), classifier.encoding
-        classifier.model.save(f"{folder.path}/trees")
-        if encoding.effects is not None:
-            encoding.effects.write.parquet(f"{folder.path}/effects")
-        inputs = {"features": encoding.features, "value_counts": encoding.value_counts}
-        self._batches.commit(folder, {**notes, **inputs, "boosting": asdict(classifier.boosting)}, replace=True)
+        """Write the nodes as one Parquet file, and commit it with the settings, the AUC curves and ``notes``."""
+        folder = self._batches.new_folder()
+        literal_frame(folder.spark, classifier.nodes, NODES).coalesce(1).write.parquet(f"{folder.path}/nodes")
+        about = {name: getattr(classifier, name) for name in _DESCRIPTION}
+        settings = {"node_format": NODE_FORMAT, "boosting": asdict(classifier.boosting)}
+        self._batches.commit(folder, notes | about | settings, replace=True)
 
     def notes(self) -> dict[str, Any]:
         """What was saved along with the classifier; nothing if there is none."""
         return next((batch.notes for batch in self._batches.current()), {})
 
+    def nodes(self) -> DataFrame:
+        """The saved trees as a table of ``NODES``."""
+        return _nodes_in(self._batch())
+
     def load(self) -> Classifier:
+        batch = self._batch()
+        nodes = sorted(Node(*row) for row in _nodes_in(batch).collect())
+        about = {name: batch.notes[name] for name in _DESCRIPTION}
+        return Classifier(nodes=nodes, boosting=Boosting(**batch.notes["boosting"]), **about)
+
+    def _batch(self) -> Batch:
         for batch in self._batches.current():
-            folder, counts = batch.folder, batch.notes["value_counts"]
-            effects = folder.spark.read.schema(EFFECTS).parquet(f"{folder.path}/effects") if counts else None
-            encoding, boosting = Encoding(batch.notes["features"], counts, effects), Boosting(**batch.notes["boosting"])
-            return Classifier(GBTClassificationModel.load(f"{folder.path}/trees"), encoding, boosting)
+            if batch.notes.get("node_format") != NODE_FORMAT:
+                raise ValueError(f"The model at {self._path} is not in node format {NODE_FORMAT}. Train a new edition.")
+            return batch
         raise LookupError(f"No model is saved at {self._path}")
 
 
+def _nodes_in(batch: Batch) -> DataFrame:
+    return batch.folder.spark.read.schema(NODES).parquet(f"{batch.folder.path}/nodes")
+
+
 class StoredEdition:
     """Everything that is kept of one edition of a model."""
 

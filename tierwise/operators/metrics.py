@@ -26,6 +26,13 @@ def roc_auc(scores: DataFrame, by: Sequence[str], slicer: Slicer | None = None)
     return _auc_of_levels(score_levels(scores, by, slicer), by)
 
 
+def counted_roc_auc(counts: DataFrame, by: Sequence[str], slicer: Slicer) -> DataFrame:
+    """``roc_auc`` for scores that stand for ``tied_rows`` rows with ``tied_hits`` positives each, and may repeat."""
+    levels = counts.groupBy(*by, "score").agg(*(F.sum(name).alias(name) for name in ("tied_rows", "tied_hits")))
+    ranked = running_totals(materialize(levels), by, [-F.col("score")], {"last_rank": F.col("tied_rows")}, slicer)
+    return _auc_of_levels(ranked, by)
+
+
 def ranked_roc_auc(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     """``roc_auc`` without a second sort, for rows that have their ``score_rank`` within the same groups."""
     levels = ranked.groupBy(*by, "score").agg(

@@ -12,6 +12,9 @@ from tierwise.functions.periods import month_start
 from tierwise.keys import MODEL_KEY, PANEL_KEY
 from tierwise.products import EVERYONE, Product
 
+# In a population with this column, each row belongs only to the product that it names.
+OWN_PRODUCT = "own_product"
+
 
 def model_rows(
     population: DataFrame, products: Iterable[Product], scoring: bool = False, eligible_only: bool = False
@@ -26,6 +29,8 @@ def model_rows(
         flag = F.coalesce(product.flag_column(scoring), F.lit(0))
         bits = _bit(product.flag_column(scoring), 0) * 2 + _bit(f"{product.name}_y", product.missing_label)
         member = _is_member(product) & (flag == product.eligible_flag) if eligible_only else _is_member(product)
+        if OWN_PRODUCT in population.columns:
+            member &= F.col(OWN_PRODUCT) == product.name
         belongs.append(member)
         codes.append(F.max(F.when(member, (len(models) + _segment_place(product)) * 4 + bits).cast("int")))
         models += [(product.name, segment, product.eligible_flag) for segment in product.segments]

@@ -82,7 +82,7 @@ def _month_rows(like: DataFrame, months: Iterable[int]) -> DataFrame:
     return literal_frame(like.sparkSession, ((month,) for month in set(months)), "yyyymm int")
 
 
-def _copies_per_key(tables: Sequence[DataFrame]) -> tuple[DataFrame, list[Column]]:
+def copies_per_key(tables: Sequence[DataFrame]) -> tuple[DataFrame, list[Column]]:
     """One row per key of any table, and for each table the column that counts its rows with that key.
 
     One shuffle compares any number of tables.
@@ -95,7 +95,7 @@ def _copies_per_key(tables: Sequence[DataFrame]) -> tuple[DataFrame, list[Column
 
 def snapshot_consistency(master: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Compare each table's rows and keys with the master's, month by month."""
-    keys, (in_master, *in_tables) = _copies_per_key([master, *tables.values()])
+    keys, (in_master, *in_tables) = copies_per_key([master, *tables.values()])
     comparisons = [
         F.struct(
             F.lit(name).alias("table_name"),
@@ -165,7 +165,7 @@ def assembly_funnel(
 
     The keys of ``stages`` name the count columns. Adds ``covered``, ``kept_all`` and ``large_enough``.
     """
-    keys, copies = _copies_per_key([in_periods(table, months) for table in stages.values()])
+    keys, copies = copies_per_key([in_periods(table, months) for table in stages.values()])
     survives = accumulate((count > 0 for count in copies), and_)
     counts = keys.groupBy("yyyymm").agg(
         *(F.count_if(left).alias(name) for name, left in zip(stages, survives, strict=True))

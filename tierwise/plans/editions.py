@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.keys import MODEL_MONTH
-from tierwise.models.boosting import Boosting, fit_classifier, unscored
-from tierwise.models.encoding import SingleClassError
+from tierwise.models.boosting import SingleClassError, fit_classifier
+from tierwise.models.classifier import unscored
+from tierwise.models.settings import Boosting
 from tierwise.models.store import StoredEdition
 from tierwise.operators.periods import periods_of
 from tierwise.plans.reports import log_backtests

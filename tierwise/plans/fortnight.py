@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.periods import day_date
-from tierwise.models.boosting import Boosting, fit_classifier, unscored
-from tierwise.models.encoding import SingleClassError
+from tierwise.models.boosting import SingleClassError, fit_classifier
+from tierwise.models.classifier import unscored
+from tierwise.models.settings import Boosting
 from tierwise.operators.backtest import backtest_summary
 from tierwise.operators.periods import in_periods
 from tierwise.operators.ranking import rank_scores

@@ -10,7 +10,15 @@ from tierwise.functions.products import is_training_month
 from tierwise.functions.text import quoted
 from tierwise.keys import MODEL_MONTH, PANEL_KEY
 from tierwise.operators.assembly import attach_indicators, join_features, restrict_to
-from tierwise.operators.features import coerce_features, drop_by_keyword, feature_names, has_keyword, keep_features
+from tierwise.operators.features import (
+    coerce_features,
+    drop_by_keyword,
+    feature_names,
+    has_keyword,
+    keep_features,
+    numeric_fields,
+    raw_value,
+)
 from tierwise.operators.key_filter import KeyFilter
 from tierwise.operators.periods import in_periods
 from tierwise.operators.population import eligible_rows
@@ -29,9 +37,13 @@ MAX_FILTERED_MONTH = 10_000_000
 
 
 def join_frame(
-    tables: Tables, rows: DataFrame, is_needed: Callable[[str], bool] = lambda _: True, indicators: bool = True
+    tables: Tables,
+    rows: DataFrame,
+    is_needed: Callable[[str], bool] = lambda _: True,
+    indicators: bool = True,
+    fill_zero: bool = True,
 ) -> DataFrame:
-    """Attach the zero-filled features to the rows found in the master and in every feature table.
+    """Attach the features to the rows found in the master and in every feature table.
 
     Only the rows' months are read, and no features that fail ``is_needed``. Customers outside a sample are
     dropped at the scan, so they are never shuffled.
@@ -42,22 +54,34 @@ def join_frame(
     sampled = KeyFilter(rows.where(~is_whole), PANEL_KEY)
     sources = tables.named("customer_master", *tables.feature_tables)
     thinned = {name: sampled.thin(in_periods(table, sizes), is_whole) for name, table in sources.items()}
-    panel = coerce_features(_join(rows, thinned))
+    panel = coerce_features(_join(rows, thinned), fill_zero)
     return keep_features(attach_indicators(panel, tables["market_indicators"]) if indicators else panel, is_needed)
 
 
 def assemble_frame(
-    tables: Tables, rows: DataFrame, is_needed: Callable[[str], bool] = lambda _: True, indicators: bool = True
+    tables: Tables,
+    rows: DataFrame,
+    is_needed: Callable[[str], bool] = lambda _: True,
+    indicators: bool = True,
+    products: Sequence[Product] = (),
 ) -> DataFrame:
     """``join_frame`` for rows that are read many times and may belong to many models.
 
     There is one row per product, customer and month. Each feature table is read once for all models, and each
-    customer's features are written once, to the shared folder, which the result reads from.
+    customer's features are written once, to the shared folder, which the result reads from. Missing numbers
+    are 0, except in the rows of those ``products`` that do without ``fill_zero``.
     """
+    unfilled = [product.name for product in products if not product.fill_zero]
     memberships = F.collect_list(F.struct(*(name for name in rows.columns if name not in PANEL_KEY)))
-    panel = join_frame(tables, rows.groupBy(*PANEL_KEY).agg(memberships.alias("models")), is_needed, indicators)
+    customers = rows.groupBy(*PANEL_KEY).agg(memberships.alias("models"))
+    panel = join_frame(tables, customers, is_needed, indicators, fill_zero=not unfilled)
     stored = export_parquet(panel, scratch_path(tables.spark, "frame"))
-    return stored.select(*PANEL_KEY, F.inline("models"), *map(quoted, feature_names(stored)))
+    frame = stored.select(*PANEL_KEY, F.inline("models"), *map(quoted, feature_names(stored)))
+    if not unfilled:
+        return frame
+    missing = F.when(~F.col("product").isin(unfilled), 0.0)
+    fields = numeric_fields(frame.drop(*tables["market_indicators"].columns) if indicators else frame)
+    return frame.withColumns({field.name: F.coalesce(raw_value(field), missing) for field in fields})
 
 
 def _join(rows: DataFrame, sources: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
@@ -74,7 +98,7 @@ def model_frame(frame: DataFrame, product: Product, segment: str) -> DataFrame:
 def labelled_frame(tables: Tables, product: Product, months: Sequence[int]) -> DataFrame:
     """Every eligible row of some months with its customer features: the input for trying out model settings."""
     rows = eligible_rows(in_periods(tables["population"], months), [product])
-    return assemble_frame(tables, rows, _is_usable_by([product]), indicators=False)
+    return assemble_frame(tables, rows, _is_usable_by([product]), indicators=False, products=[product])
 
 
 def _is_usable_by(products: Sequence[Product]) -> Callable[[str], bool]:
@@ -110,7 +134,7 @@ def training_frame(
         parts.append(samples.earlier.drop("y").join(labels, [*MODEL_MONTH, "customer_id"], "left"))
     frame, _ = concurrently(
         tables.spark,
-        lambda: assemble_frame(tables, union_all(parts), _is_usable_by(products)),
+        lambda: assemble_frame(tables, union_all(parts), _is_usable_by(products), products=products),
         lambda: samples.register(run),
     )
 
@@ -126,8 +150,16 @@ def training_frame(
     return frame.where(F.col("y").isNotNull())
 
 
+def whole_frame(tables: Tables, product: Product, months: Sequence[int]) -> DataFrame:
+    """A product's unsampled frame. A customer whom a feature table lacks stays, with its features missing."""
+    snapshots = {name: in_periods(table, months) for name, table in tables.snapshots.items()}
+    labelled = eligible_rows(snapshots.pop("population"), [product])
+    frame = drop_by_keyword(_join(labelled, snapshots, "left"), product.drop_keywords)
+    return attach_indicators(coerce_features(frame, product.fill_zero), tables["market_indicators"])
+
+
 def cached_frame(tables: Tables, workspace: Workspace, product: Product, months: Sequence[int], run: Run) -> DataFrame:
-    """A product's unsampled frame, cached by month. A customer whom a feature table lacks stays, with zeros.
+    """The ``whole_frame``, cached by month.
 
     Before new months are built, every table must have them, and the tables whose rows or keys
     differ from the master's are written to the consistency log.
@@ -143,8 +175,6 @@ def cached_frame(tables: Tables, workspace: Workspace, product: Product, months:
             lambda: workspace.consistency_log.append(run.stamp(differing)),
         )
         logger.info("%d snapshots differ from the master.", count)
-        labelled = eligible_rows(snapshots.pop("population"), [product])
-        frame = drop_by_keyword(_join(labelled, snapshots, "left"), product.drop_keywords)
-        return attach_indicators(coerce_features(frame), tables["market_indicators"])
+        return whole_frame(tables, product, missing)
 
     return workspace.snapshots(f"frame_{product.name}_{'_'.join(product.segments)}").cached(months, build)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tierwise.functions.products import probability_tier, probability_tier_count
 from tierwise.functions.text import base_feature, quoted
 from tierwise.keys import MODEL_MONTH
+from tierwise.models.classifier import Classifier
 from tierwise.operators.backtest import backtest_summary
 from tierwise.operators.conversion import conversion_bands, conversion_cutoffs
 from tierwise.operators.features import feature_fields, is_categorical
@@ -20,7 +21,7 @@ from tierwise.operators.ranking import rank_scores
 from tierwise.operators.registry import importance_report, model_lineage
 from tierwise.operators.statistics import feature_statistics
 from tierwise.plans.workspace import Run, Workspace
-from tierwise.products import Product
+from tierwise.products import ModelName, Product
 from tierwise.runtime import join_groups, literal_frame
 from tierwise.tier_specs import LOOKUP_RATES
 
@@ -49,6 +50,14 @@ def log_backtests(workspace: Workspace, scores: DataFrame, products: Sequence[Pr
         workspace.backtest_log.append(run.stamp(summary.withColumnRenamed("auc", "backtest_auc")))
 
 
+def log_rounds(workspace: Workspace, classifier: Classifier, model: ModelName, edition: str, run: Run) -> None:
+    """Append the holdout AUC of every round that was grown. ``kept`` marks the round at which the model ends."""
+    curve = enumerate(classifier.holdout_aucs, 1)
+    rounds = ((*model, edition, round_no, auc, round_no == classifier.tree_count) for round_no, auc in curve)
+    schema = "product string, segment string, edition string, round_no int, holdout_auc double, kept boolean"
+    workspace.round_log.append(run.stamp(literal_frame(workspace.spark, rounds, schema).coalesce(1)))
+
+
 def log_conversions(workspace: Workspace, curve: DataFrame, run: Run) -> None:
     """Append the conversion lookup of a materialized ``precision_curve``: the score band of each reachable rate."""
     curve = _with_edition(curve)

@@ -74,6 +74,19 @@ ASSEMBLY_LOG = f"""
 """
 LOAD_LOG = f"table_name string not null, yyyymm int not null, status string not null, {_LOGGED}"
 MONTH_LOG = f"yyyymm int not null, status string not null, problems array<string> not null, {_LOGGED}"
+POPULATION_LOG = f"{_MODEL}, yyyymm int not null, n_rows bigint not null, n_positive bigint not null, {_LOGGED}"
+ROUND_LOG = f"{_MODEL}, edition string, round_no int not null, holdout_auc double, kept boolean not null, {_LOGGED}"
+KEY_DIGESTS = """
+    table_name string not null, yyyymm int not null, version string not null, bucket int not null,
+    n_keys bigint not null, high_sum bigint not null, low_sum bigint not null
+"""
+KEY_FAULT_LOG = f"""
+    yyyymm int not null, table_name string not null, customer_id {{customer_id}}, fault string not null, {_LOGGED}
+"""
+FRAME_LOG = f"""
+    product string not null, yyyymm int not null, outcome string not null, bad_customers bigint, frame_rows bigint,
+    positives bigint, {_LOGGED}
+"""
 
 
 @dataclass(frozen=True)
@@ -103,6 +116,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str, customer_id: str = "bigint"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.customer_id = customer_id
         self.models = ModelStore(Folder(spark, f"{self.root}/models"))
         self.sample_registry = self.table("sample_registry", partition_by=MODEL_MONTH)
         self.sample_log = self.table("sample_log", SAMPLE_LOG)
@@ -110,6 +124,11 @@ class Workspace:
         self.consistency_log = self.table("consistency_log")
         self.load_log = self.table("load_log", LOAD_LOG)
         self.month_log = self.table("month_log", MONTH_LOG)
+        self.key_digests = self.table("key_digests", KEY_DIGESTS)
+        self.key_fault_log = self.table("key_fault_log", KEY_FAULT_LOG.format(customer_id=customer_id))
+        self.frame_log = self.table("frame_log", FRAME_LOG)
+        self.population_log = self.table("population_log", POPULATION_LOG)
+        self.round_log = self.table("round_log", ROUND_LOG)
         self.retrain_log = self.table("retrain_log", RETRAIN_LOG)
         self.model_log = self.table("model_log", MODEL_LOG)
         self.backtest_log = self.table("backtest_log", BACKTEST_LOG)

@@ -45,6 +45,7 @@ class Product:
         blocked_by: A column in which any value bars the customer from the product.
         drop_keywords: Features whose names contain one of these would leak the label.
         unmodelled_segments: Segments that are listed under a fixed tag instead of being scored.
+        fill_zero: Whether a missing number of a feature table counts as 0. If not, the trees learn where it belongs.
     """
 
     name: str
@@ -66,6 +67,7 @@ class Product:
     blocked_by: str | None = None
     drop_keywords: tuple[str, ...] = ()
     unmodelled_segments: tuple[str, ...] = ()
+    fill_zero: bool = True
 
     def __post_init__(self) -> None:
         if not self.segments or (EVERYONE in self.segments and len(self.segments) > 1):

@@ -1,17 +1,19 @@
 """Who each model learns from: populations, samples and splits."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.functions.periods import month_range
+from tierwise.functions.periods import month_range, shift_month
 from tierwise.functions.products import is_training_month
 from tierwise.keys import MODEL_KEY, MODEL_MONTH, PANEL_KEY
 from tierwise.operators import population, sampling
 from tierwise.operators.assembly import restrict_to
 from tierwise.operators.periods import in_periods, periods_of, split_out_of_time
 from tierwise.plans.feature_store import cached_population
+from tierwise.plans.populations import EmptyPopulationError, load_population
 from tierwise.plans.samples import backtest_rows, register_samples
 from tierwise.plans.workspace import Run, Workspace
 from tierwise.products import ESTABLISHED, Product
@@ -25,7 +27,7 @@ from tierwise.queries.settings import (
     SCORING_MONTH,
 )
 from tierwise.runtime import literal_frame, map_concurrently, materialize, union_all
-from tierwise.sources.tables import read_table
+from tierwise.sources.tables import Tables, read_table
 
 TRIAL_CAP = 200
 
@@ -125,3 +127,44 @@ def recent_positive_oversample(spark: SparkSession, folder: str) -> DataFrame:
     """The established wealth population with the positives of the last training month tripled."""
     rows = _labelled_history(spark, folder, CATALOGUE["wealth"].only(ESTABLISHED))
     return sampling.oversample_positives(rows, periods_of(rows)[-2:-1]).select(*PANEL_KEY, "copy_no", "y")
+
+
+def population_callback_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Three requests to population functions. The one that spans the gaps of 2024 fails, is logged and gives no rows."""
+    tables, workspace = Tables.in_folder(spark, folder), Workspace.scratch(spark)
+    requests = {
+        "sql": (_unblocked_members, month_range(202412, BACKTEST_MONTH)),
+        "table": (partial(_traders, tables["feat_trading"]), month_range(202412, BACKTEST_MONTH, step=3)),
+        "gaps": (_unblocked_members, month_range(FIRST_MONTH, SCORING_MONTH)),
+    }
+
+    def answer(request: str) -> DataFrame:
+        source, months = requests[request]
+        try:
+            rows = load_population(tables, workspace, source, ("structured", ESTABLISHED), "structured_flag", months, RUN)
+        except EmptyPopulationError as error:
+            failure = literal_frame(spark, [(request, str(error))], "request string, error string")
+            workspace.table("failed_requests").append(RUN.stamp(failure))
+            rows = literal_frame(spark, [], "customer_id bigint, yyyymm int, flag int, y int")
+        return rows.select(F.lit(request).alias("request"), "*")
+
+    return union_all(map_concurrently(spark, answer, requests))
+
+
+def _unblocked_members(product: str, segment: str, month: int, flag: str) -> str:
+    """A population as SQL text: the segment's customers who are not barred from the product."""
+    return f"""
+        SELECT customer_id, yyyymm, coalesce({flag}, 0) AS flag, coalesce({product}_y, 0) AS y
+        FROM population WHERE yyyymm = {month} AND segment = '{segment}' AND blocked IS NULL
+    """
+
+
+def _traders(trading: DataFrame, product: str, segment: str, month: int, flag: str) -> DataFrame:
+    """A population as a frame: whether each customer traded in the last quarter, and whether in the next."""
+
+    def traded(quarter_end: int, name: str) -> DataFrame:
+        active = (F.col("trade_cnt_3m") > 0).eqNullSafe(True).cast("int").alias(name)
+        return in_periods(trading, [quarter_end]).select("customer_id", active).distinct()
+
+    labelled = traded(month, "flag").join(traded(shift_month(month, 3), "y"), "customer_id", "left")
+    return labelled.fillna({"y": 0}).withColumn("yyyymm", F.lit(month))

@@ -58,3 +58,21 @@ OVERSAMPLED_POSITIVES = """
     SELECT customer_id, yyyymm, unnest(if(y = 1 AND recency = 2, [1, 2, 3], [1])) AS copy_no, y
     FROM (SELECT *, dense_rank() OVER (ORDER BY yyyymm DESC) AS recency FROM candidates)
 """
+
+REQUESTED_POPULATIONS = """
+    WITH unblocked AS (
+        SELECT DISTINCT customer_id, yyyymm, coalesce(structured_flag, 0) AS flag, coalesce(structured_y, 0) AS y
+        FROM population WHERE segment = 'established' AND blocked IS NULL
+    ), traders AS (
+        SELECT DISTINCT customer_id, yyyymm, yyyymm // 100 * 12 + yyyymm % 100 AS month_no,
+               coalesce(trade_cnt_3m > 0, false)::INT AS flag
+        FROM feat_trading
+    ), answers AS (
+        SELECT 'sql' AS request, 13 AS asked, * FROM unblocked WHERE yyyymm BETWEEN 202412 AND 202512
+        UNION ALL SELECT 'gaps', 25, * FROM unblocked WHERE yyyymm BETWEEN 202403 AND 202603
+        UNION ALL SELECT 'table', 5, t.customer_id, t.yyyymm, t.flag, coalesce(later.flag, 0)
+        FROM traders t LEFT JOIN traders later ON later.customer_id = t.customer_id AND later.month_no = t.month_no + 3
+        WHERE t.yyyymm IN (202412, 202503, 202506, 202509, 202512)
+    )
+    SELECT * EXCLUDE (asked) FROM answers QUALIFY asked - count(DISTINCT yyyymm) OVER (PARTITION BY request) < 4
+"""

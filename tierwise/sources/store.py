@@ -1,10 +1,11 @@
 """Parquet tables in which every write takes effect entirely or not at all."""
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,16 @@ from tierwise.sources.schemas import SchemaViolationError, fit_to_schema
 MAX_UNFOLDED_BATCHES = 100
 
 
+class Origin(NamedTuple):
+    """The stream and the batch that some rows come from. It is committed together with them."""
+
+    stream: str
+    batch_id: int
+
+
+NO_STREAM = Origin("", 0)
+
+
 class StoredTable:
     """A Parquet table at ``path``.
 
@@ -58,9 +69,16 @@ class StoredTable:
             raise LookupError(f"{self.path} was rewritten since it had {row_count} rows.")
         return self._scan(later)
 
-    def append(self, rows: DataFrame, dry_run: bool = False) -> int:
+    def origins(self) -> dict[str, int]:
+        """The last batch of each stream that the table has rows from."""
+        return dict(sorted(origin for batch in self._current() for origin in _origins_of(batch)))
+
+    def holds(self, origin: Origin) -> bool:
+        return self.origins().get(origin.stream, -1) >= origin.batch_id
+
+    def append(self, rows: DataFrame, dry_run: bool = False, origin: Origin = NO_STREAM) -> int:
         """Add all the rows, or none if one does not fit, and return their number. A dry run only checks them."""
-        return self._write(rows, dry_run=dry_run)
+        return self._write(rows, dry_run=dry_run, origins=[origin])
 
     def replace(self, rows: DataFrame, dry_run: bool = False) -> int:
         """Make the rows, which may be computed from this very table, its whole content."""
@@ -77,7 +95,7 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the many small batches that a stream leaves as one, in files of a good size."""
-        self.replace(self.read().hint("rebalance", *self._partition_by))
+        self._write(self.read().hint("rebalance", *self._partition_by), replace=True, origins=[*self.origins().items()])
 
     def unstored_groups(self, rows: DataFrame, by: Sequence[str], within: Column | None = None) -> DataFrame:
         """The rows of the groups that the table does not hold yet. ``within`` narrows the part to look at."""
@@ -179,6 +197,20 @@ class SnapshotStore(StoredTable):
                 columns[period].update(_schema_of(batch).names)
         return dict(columns)
 
+    def versions(self) -> dict[int, str]:
+        """For each stored period, a name that changes with every write to it. No data is read."""
+        writes = defaultdict(str)
+        for batch in self._current():
+            for period in _periods_in(batch):
+                writes[period] += batch.folder.path.rpartition("/")[2]
+        return {period: hashlib.blake2b(names.encode(), digest_size=8).hexdigest() for period, names in writes.items()}
+
+    def replace_periods(self, rows: DataFrame, periods: Collection[int]) -> None:
+        """Write the rows. The same commit retires what was stored for these periods."""
+        superseded_rows = self.read_periods(periods).count() if self.periods().intersection(periods) else 0
+        retired = [f"{self.period}={period}" for period in periods]
+        self._write(rows, supersedes=retired, superseded_rows=superseded_rows)
+
     def read_periods(self, periods: Iterable[int], strict: bool = False, required: bool = False) -> DataFrame:
         """Stack some periods by column name.
 
@@ -202,15 +234,17 @@ class SnapshotStore(StoredTable):
         return self.read_periods(periods, strict=True)
 
     @contextmanager
-    def unstored_rows(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    def unstored_rows(self, rows: DataFrame, keys: Sequence[str], stream: str | None = None) -> Iterator[DataFrame]:
         """For the length of a ``with`` block, one row for each key that is not stored yet.
 
         Only the keys of the periods that the rows touch are read. What ``append_by_key`` stored is neither
-        shuffled nor sorted: the new keys go to its buckets. Other batches are thinned out at the scan.
+        shuffled nor sorted: the new keys go to its buckets. Other batches are thinned out at the scan. What
+        ``stream`` wrote is not read at all, because a stream knows its own keys.
         """
         new, buckets = drop_repeats(rows, keys), self._buckets(keys)
-        periods, columns = set(periods_of(rows, self.period) if self.exists() else ()), buckets[1:]
-        touched = [batch for batch in self._current() if periods & _periods_in(batch)]
+        foreign = [batch for batch in self._current() if {origin.stream for origin in _origins_of(batch)} != {stream}]
+        periods, columns = set(periods_of(rows, self.period) if foreign else ()), buckets[1:]
+        touched = [batch for batch in foreign if periods & _periods_in(batch)]
         # A key's bucket depends on its type, so only batches with the same key types can be read as one table.
         by_types = defaultdict(list)
         for batch in (batch for batch in touched if batch.notes.get("buckets") == buckets):
@@ -233,9 +267,9 @@ class SnapshotStore(StoredTable):
             known = stored.join(arrived, same, "left_semi").hint("shuffle_hash")
             yield new.repartition(*buckets).join(known, same, "left_anti")
 
-    def append_by_key(self, rows: DataFrame, keys: Sequence[str]) -> int:
+    def append_by_key(self, rows: DataFrame, keys: Sequence[str], origin: Origin = NO_STREAM) -> int:
         """Append rows bucketed and sorted by their keys, for ``unstored_rows`` to look up."""
-        return self._write(rows, buckets=self._buckets(keys))
+        return self._write(rows, buckets=self._buckets(keys), origins=[origin])
 
     def append_new_rows(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Append one row for each key that is not stored yet, so that repeats and replays add nothing."""
@@ -245,7 +279,8 @@ class SnapshotStore(StoredTable):
     def compact(self) -> None:
         """Rewrite all batches as one. A store that was bucketed stays so, now with the session's number of buckets."""
         if layouts := [batch.notes["buckets"] for batch in self._current() if "buckets" in batch.notes]:
-            self._write(self.read(), replace=True, buckets=[shuffle_partitions(self.spark), *layouts[-1][1:]])
+            buckets = [shuffle_partitions(self.spark), *layouts[-1][1:]]
+            self._write(self.read(), replace=True, buckets=buckets, origins=[*self.origins().items()])
         else:
             super().compact()
 
@@ -275,11 +310,9 @@ class SnapshotStore(StoredTable):
         return table.read()
 
     def _rewrite(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Write anew only the periods that hold a match. The same commit retires their older copies."""
+        """Write anew only the periods that hold a match."""
         if periods := periods_of(self.read().where(condition), self.period):
-            old = in_periods(self.read(), periods, self.period)
-            retired = [f"{self.period}={period}" for period in periods]
-            self._write(change(old), supersedes=retired, superseded_rows=old.count())
+            self.replace_periods(change(in_periods(self.read(), periods, self.period)), periods)
 
     def _current(self) -> list[Batch]:
         """The batches, each without the periods that a later one supersedes."""
@@ -300,6 +333,10 @@ def _schema_of(batch: Batch) -> StructType:
     return StructType.fromJson(batch.notes["schema"])
 
 
+def _origins_of(batch: Batch) -> list[Origin]:
+    return [Origin(*origin) for origin in batch.notes.get("origins", [NO_STREAM])]
+
+
 def _periods_in(batch: Batch) -> set[int]:
     return {int(name.split("=")[1]) for name in batch.notes["live"]}
 
@@ -314,11 +351,11 @@ class MergedTable(StoredTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, path, schema)
-        self._combine = combine
+        self.combine = combine
 
     def read(self) -> DataFrame:
         batches = self._current()
-        return self._combine(self._scan(batches)) if len(batches) > 1 else self._scan(batches)
+        return self.combine(self._scan(batches)) if len(batches) > 1 else self._scan(batches)
 
     def replace(self, rows: DataFrame, dry_run: bool = False) -> int:
         return self._write(rows, replace=True, dry_run=dry_run, position=self._position())
@@ -340,7 +377,7 @@ class MergedTable(StoredTable):
         return max((batch.notes.get("position", 0) for batch in self._current()), default=0)
 
     def _merge(self, rows: DataFrame, position: int) -> None:
-        self._write(self._combine(rows), position=position)
+        self._write(self.combine(rows), position=position)
         sizes = self._batch_sizes()
         if sizes and (sum(sizes[1:]) > sizes[0] or len(sizes) > MAX_UNFOLDED_BATCHES):
             self.replace(self.read())
