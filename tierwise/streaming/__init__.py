@@ -1,6 +1,6 @@
 """Structured Streaming forms of the jobs, for rows that arrive late, twice and in any order.
 
-A row counts once however late its copy comes, which no watermark allows. So the streams keep no
-state on the executors: stored tables, divided by period and bucketed by key, say which keys are known.
-A lost executor has nothing to restore, and a batch that is replayed after a stop adds nothing.
+A row counts once however late its copy comes, so each stream keeps the keys that it has seen in Spark's state
+store, which lives in its checkpoint. A batch looks up only its own keys there and reads nothing that the stream
+stored before. Each write names the batch that it came from, so a batch that is replayed after a stop adds nothing.
 """

@@ -1,16 +1,44 @@
-"""Reading arriving files, and running a sink over them."""
+"""Reading arriving files, keeping each key's first row, and running a sink over them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierwise.runtime import materialize, session_defaults
+from tierwise.sources.files import Folder
+from tierwise.sources.store import MergedTable, Origin, StoredTable
+
+# How long the salted step remembers a key. No row is lost unless the clock is set back by more than this.
+SALTED_STATE_LIFE = "1 day"
+
+# Keys are kept on the executors' disks instead of in their heaps, and a batch saves only the keys that it adds.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream under a declared schema."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row, however late its copies come.
+
+    Spark shuffles all copies of a key to one task before it drops any. A first step therefore drops them per key
+    and input partition, which spreads a hot key over the cluster. Only the second step keeps its keys for good.
+    """
+    salted = stream.withColumns({"_salt": F.spark_partition_id(), "_arrived": F.current_timestamp()})
+    thinned = salted.withWatermark("_arrived", SALTED_STATE_LIFE).dropDuplicatesWithinWatermark([*keys, "_salt"])
+    return thinned.drop("_salt", "_arrived").dropDuplicates(list(keys))
+
+
 def start_sink(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
@@ -20,3 +48,43 @@ def start_sink(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.foreachBatch(write_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
+
+
+def start_keyed_sink(
+    stream: DataFrame,
+    keys: Sequence[str],
+    write_new: Callable[[DataFrame, Origin], None],
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """``start_sink`` for the ``first_arrivals``. A replayed batch has the same rows and the same origin."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The id tells this stream from an earlier one at the same place. Reading the batch is what updates the
+        # state, so that must happen once and in full, whatever the writer does with the rows.
+        stream_id = Folder(stream.sparkSession, checkpoint).read_json("metadata")["id"]
+        write_new(materialize(batch), Origin(stream_id, batch_id))
+
+    with session_defaults(stream.sparkSession, STATE_SETTINGS):
+        return start_sink(first_arrivals(stream, keys), write_batch, checkpoint, every)
+
+
+def keep_totals(
+    stream: DataFrame,
+    keys: Sequence[str],
+    as_amounts: Callable[[DataFrame], DataFrame],
+    table: MergedTable,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Add each key's first row to a table of totals. Only one checkpoint may ever feed it, as no other knows its keys."""
+    changes = StoredTable(table.spark, f"{table.path}/changes")
+
+    def write_new(new: DataFrame, origin: Origin) -> None:
+        if changes.origins().keys() - {origin.stream} or (table.exists() and not changes.exists()):
+            raise ValueError(f"{table.path} was fed from another checkpoint, so rows could be counted twice.")
+        if not changes.holds(origin):
+            changes.append(table.combine(as_amounts(new)), origin=origin)
+        table.catch_up(changes, lambda rows: rows)
+
+    return start_keyed_sink(stream, keys, write_new, checkpoint, every)

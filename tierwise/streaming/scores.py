@@ -10,15 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tierwise.functions.products import probability_tier
 from tierwise.functions.scores import is_valid_score
 from tierwise.keys import MODEL_MONTH, PANEL_KEY
-from tierwise.models.boosting import unscored
+from tierwise.models.classifier import unscored
 from tierwise.models.store import SavedClassifier
 from tierwise.operators.population import eligible_rows
 from tierwise.operators.repeats import first_per_key
 from tierwise.plans.frames import join_frame
 from tierwise.products import Product
-from tierwise.sources.store import MergedTable, SnapshotStore
+from tierwise.sources.store import MergedTable, Origin, SnapshotStore
 from tierwise.sources.tables import Tables
-from tierwise.streaming.arrivals import start_sink
+from tierwise.streaming.arrivals import keep_totals, start_keyed_sink, start_sink
 
 TIER_HIT_RATES = """
     product string, segment string, yyyymm int, tier int, n_rows bigint, n_labelled bigint, hits bigint,
@@ -46,19 +46,14 @@ def keep_tier_hit_rates(
     scores: DataFrame, products: Sequence[Product], table: MergedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the size and hit rate of every model's probability tiers per month current."""
-    counted = SnapshotStore(table.spark, f"{table.path}/counted")
 
     def as_counts(new: DataFrame) -> DataFrame:
         labelled, hit = (F.when(test, 1).otherwise(0) for test in (F.col("y").isin(0, 1), F.col("y") == 1))
         return new.withColumns({"n_rows": F.lit(1), "n_labelled": labelled, "hits": hit})
 
-    def write_batch(batch: DataFrame, _: int) -> None:
-        counted.append_new_rows(batch, [*PANEL_KEY, "product"])
-        table.catch_up(counted, as_counts)
-
     valid = scores.where(is_valid_score(F.col("score")))
     tiered = valid.select(*MODEL_MONTH, "customer_id", "y", probability_tier(products).alias("tier"))
-    return start_sink(tiered, write_batch, checkpoint, every)
+    return keep_totals(tiered, [*PANEL_KEY, "product"], as_counts, table, checkpoint, every)
 
 
 def current_score_table(spark: SparkSession, path: str) -> MergedTable:
@@ -91,12 +86,15 @@ def score_arrivals(
     Without a ``model``, as when training lacked a class, the rows are stored with null scores.
     """
     classifier = model.load() if model else None
-    score, features = (classifier.score, classifier.encoding.features) if classifier else (unscored, ())
-
-    def write_batch(batch: DataFrame, _: int) -> None:
-        with store.unstored_rows(batch, PANEL_KEY) as new:
-            scores = score(join_frame(tables, eligible_rows(new, [product]), lambda name: name in features, indicators))
+    score, features = (classifier.score, classifier.features) if classifier else (unscored, ())
+
+    def write_new(new: DataFrame, origin: Origin) -> None:
+        if store.holds(origin):
+            return
+        with store.unstored_rows(new, PANEL_KEY, origin.stream) as unstored:
+            eligible = eligible_rows(unstored, [product])
+            scores = score(join_frame(tables, eligible, lambda name: name in features, indicators, product.fill_zero))
             tier = product.probability_tiers.tier().alias("tier")
-            store.append_by_key(scores.select(*PANEL_KEY, "score", tier), PANEL_KEY)
+            store.append_by_key(scores.select(*PANEL_KEY, "score", tier), PANEL_KEY, origin)
 
-    return start_sink(population, write_batch, checkpoint, every)
+    return start_keyed_sink(population, PANEL_KEY, write_new, checkpoint, every)

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierwise.keys import PANEL_KEY
 from tierwise.operators.features import parse_numeric_text
-from tierwise.sources.store import MergedTable, SnapshotStore, StoredTable
-from tierwise.streaming.arrivals import start_sink
+from tierwise.sources.store import MergedTable, Origin, SnapshotStore, StoredTable
+from tierwise.streaming.arrivals import keep_totals, start_keyed_sink
 
 INGEST_LOG = "batch_id bigint not null, yyyymm int not null, n_rows bigint not null"
 ACTIVITY_TOTALS = """
@@ -22,15 +22,19 @@ def ingest_snapshots(
 ) -> StreamingQuery:
     """Load feature rows into the monthly store, typed and once per key.
 
-    ``log``, an ``INGEST_LOG`` table, gets the number of rows that each batch brought for each month.
+    ``log``, an ``INGEST_LOG`` table, gets the number of keys that each batch was first to bring for each month.
+    Keys that a load or an earlier stream stored are not stored again.
     """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store.append_new_rows(batch, PANEL_KEY)
-        months = batch.groupBy("yyyymm").agg(F.count("*").alias("n_rows"), F.lit(batch_id).alias("batch_id"))
-        log.append_new_groups(months, ["batch_id", "yyyymm"])
+    def write_new(new: DataFrame, origin: Origin) -> None:
+        if not store.holds(origin):
+            with store.unstored_rows(new, PANEL_KEY, origin.stream) as unstored:
+                store.append_by_key(unstored, PANEL_KEY, origin)
+        if not log.holds(origin):
+            months = new.groupBy("yyyymm").agg(F.count("*").alias("n_rows"), F.lit(origin.batch_id).alias("batch_id"))
+            log.append(months, origin=origin)
 
-    return start_sink(parse_numeric_text(rows), write_batch, checkpoint, every)
+    return start_keyed_sink(parse_numeric_text(rows), PANEL_KEY, write_new, checkpoint, every)
 
 
 def activity_table(spark: SparkSession, path: str) -> MergedTable:
@@ -47,14 +51,9 @@ def keep_activity_totals(
     sessions: DataFrame, table: MergedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each app user's totals per fortnight current. A batch adds only the sessions that it is first to bring."""
-    counted = SnapshotStore(table.spark, f"{table.path}/counted", period="snap_day")
 
     def as_totals(new: DataFrame) -> DataFrame:
         return new.fillna(0).withColumns({"sessions": F.lit(1), "last_started_at": F.col("started_at")})
 
-    def write_batch(batch: DataFrame, _: int) -> None:
-        counted.append_new_rows(batch, ["session_id"])
-        table.catch_up(counted, as_totals)
-
     needed = sessions.select("session_id", "app_uid", "snap_day", "started_at", *SUMMED_MEASURES)
-    return start_sink(needed.where(F.col("app_uid").isNotNull()), write_batch, checkpoint, every)
+    return keep_totals(needed.where(F.col("app_uid").isNotNull()), ["session_id"], as_totals, table, checkpoint, every)
