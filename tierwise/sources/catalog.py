@@ -1,20 +1,23 @@
 """Named tables in the session's catalog."""
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.functions.text import quoted
 from tierwise.keys import PANEL_KEY
 
+CREATOR_PROPERTY = "tierwise.application"
+
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """An external Parquet table: dropping it removes the name and leaves the files."""
+    """A Parquet table. The catalog manages the files of one that was created without a location."""
 
     spark: SparkSession
     name: str
@@ -32,12 +35,28 @@ class CatalogTable:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def create_if_absent(self, schema: str, location: str) -> None:
-        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema}) USING parquet LOCATION :location"
-        self.spark.sql(statement, {"name": self.name, "location": location})
+    def is_own(self) -> bool:
+        """Whether this is a managed table that the running application created."""
+        creator = self._details().get("table_properties", {}).get(CREATOR_PROPERTY)
+        return creator == self.spark.sparkContext.applicationId
+
+    def location(self) -> str:
+        return self._details()["location"]
+
+    def create_if_absent(self, schema: str, location: str | None = None) -> None:
+        placement = "LOCATION :value" if location else f"TBLPROPERTIES ('{CREATOR_PROPERTY}' = :value)"
+        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema}) USING parquet {placement}"
+        self.spark.sql(statement, {"name": self.name, "value": location or self.spark.sparkContext.applicationId})
 
     def drop_if_present(self) -> None:
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self.name})
+        """Drop the name. An external table leaves its files. A managed one takes them along, past any trash.
+
+        That cannot be undone, so it is refused for a managed table that this application did not create.
+        """
+        is_managed = self._details().get("type") == "MANAGED"
+        if is_managed and not self.is_own():
+            raise PermissionError(f"{self.name} holds data that this run did not put there, so it is not dropped.")
+        self.spark.sql(f"DROP TABLE IF EXISTS IDENTIFIER(:name) {'PURGE' * is_managed}", {"name": self.name})
 
     def add_column(self, column: str, data_type: str) -> None:
         """Add a column without rewriting anything. The rows already stored read it as null."""
@@ -60,3 +79,14 @@ class CatalogTable:
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
+
+    def count_afresh(self) -> int:
+        """The number of rows, including any that other sessions have added since the last read."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.read().count()
+
+    def _details(self) -> dict[str, Any]:
+        if not self.exists():
+            return {}
+        described = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name})
+        return json.loads(described.first()[0])
