@@ -12,8 +12,10 @@ from tierwise.runtime import (
     join_groups,
     map_concurrently,
     scratch_path,
+    session_defaults,
     shared_folder,
 )
+from tierwise.sources.files import Scratch
 
 
 def session_without_shared_folder(master):
@@ -54,3 +56,19 @@ def test_concurrent_actions_keep_their_order_and_pass_errors_on(spark):
     assert map_concurrently(spark, lambda size: spark.range(size).count(), [30, 10, 20]) == [30, 10, 20]
     with pytest.raises(SimulatedStop):
         concurrently(spark, spark.range(1).count, stop)
+
+
+def test_scratch_tables_go_when_they_are_replaced_or_their_block_ends(spark):
+    shared = Path(shared_folder(spark))
+    with Scratch(spark, "doubled") as scratch:
+        rows = scratch.store(spark.range(3))
+        rows = scratch.replace(rows.union(rows))
+        assert rows.count() == 6 and len(list(shared.glob("doubled-*"))) == 1
+    assert shared.exists() and not list(shared.glob("doubled-*"))
+
+
+def test_defaults_yield_to_the_session_and_do_not_outlast_their_block(spark):
+    names = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with session_defaults(spark, dict.fromkeys(names, "77")):
+        assert [spark.conf.get(name) for name in names] == ["8", "77"]
+    assert [spark.conf.get(name) for name in names] == ["8", "0"]

@@ -3,9 +3,11 @@
 import json
 import uuid
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tierwise.runtime import scratch_path
 
 
 class Folder:
@@ -55,6 +57,41 @@ class Folder:
                 raise OSError(f"Could not rename {self.path}/{name}")
 
 
+class Scratch:
+    """Intermediate tables in the shared folder, which last until they are freed or the ``with`` block ends.
+
+    It names their folders itself, and removes no others.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._purpose = spark, purpose
+        self._folders: list[Folder] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: Any) -> None:
+        self.free()
+
+    def store(self, rows: DataFrame, **options: Any) -> DataFrame:
+        """Write the rows as Parquet, with the writer's ``options``, and return them as read back."""
+        self._folders.append(folder := Folder(self._spark, scratch_path(self._spark, self._purpose)))
+        rows.write.parquet(folder.path, **options)
+        return self._spark.read.schema(rows.schema).parquet(folder.path)
+
+    def replace(self, rows: DataFrame, **options: Any) -> DataFrame:
+        """``store`` the rows, and then free the earlier tables, from which they may have been computed."""
+        stored = self.store(rows, **options)
+        self.free(keep=1)
+        return stored
+
+    def free(self, keep: int = 0) -> None:
+        """Remove all tables but the newest ``keep``."""
+        while len(self._folders) > keep:
+            files, path = self._folders.pop(0)._locate()
+            files.delete(path, True)
+
+
 @dataclass(frozen=True)
 class Batch:
     """One committed write: where it lies, and what its writer noted about it."""
