@@ -24,6 +24,10 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def exists(self) -> bool:
+        files, path = self._locate()
+        return files.exists(path)
+
     def names(self) -> list[str]:
         """The sorted names in the folder, hidden ones aside; none if it does not exist."""
         files, path = self._locate()
