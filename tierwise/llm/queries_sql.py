@@ -60,3 +60,61 @@ SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(ids)
        sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, ids IS NOT NULL AS contaminated
 FROM words LEFT JOIN found USING (doc_id)
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE orders AS (
+    SELECT '' AS filter_order
+    UNION ALL SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) t(letter)
+    WHERE NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS t, regexp_extract_all(t, '[^\x20\x09-\x0D]+') AS w
+    FROM documents
+), judged AS (
+    SELECT doc_id, part, [letter FOR letter IN [
+        if(len(w) < 100, 'A', NULL), if(100 * list_unique(w) < 80 * len(w), 'B', NULL),
+        if(100 * len(regexp_extract_all(t, '[A-Z]')) > 10 * length(t), 'C', NULL),
+        if(regexp_matches(t, '[#$%&*|]'), 'D', NULL),
+        if(doc_id IS DISTINCT FROM first_id, 'E', NULL)] IF letter IS NOT NULL] AS fails
+    FROM (SELECT *, min(doc_id) OVER (PARTITION BY t) AS first_id FROM texts)
+), fates AS (
+    SELECT part, filter_order, step::INT AS step, fails, list_contains(fails, filter_order[step]) AS fails_here,
+           coalesce(list_min([instr(filter_order, letter) FOR letter IN fails]), 6) AS removed_at,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM judged, orders, range(1, 6) s(step) WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step, count(*) FILTER (removed_at > step) AS kept,
+       count(*) FILTER (removed_at = step) AS removed, count(*) FILTER (fails_here AND removed_at < step) AS redundant,
+       count(*) FILTER (fails_here AND len(fails) = 1) AS unique_fails,
+       count(*) FILTER (removed_at = step AND good) AS good_lost,
+       count(*) FILTER (removed_at = step AND toxic) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley
+FROM fates GROUP BY part, filter_order, step
+"""
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array({_LOWER_CASED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS w
+    FROM documents
+), frequent AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([w[i:i + k - 1] FOR i IN range(1, len(w) - k + 2)]) AS words FROM pieces, range(1, 6) t(k))
+    GROUP BY ALL HAVING f >= 100
+), candidates AS (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a FROM frequent WHERE len(words) > 1
+), weakest AS (
+    SELECT c.lang, phrase, a, x.f AS l, y.f AS r, n, (1000 * a::HUGEINT * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN frequent x ON x.lang = c.lang AND x.words = c.words[:k]
+    JOIN frequent y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+    JOIN (SELECT lang, sum(len(w))::BIGINT AS n FROM pieces GROUP BY ALL) totals ON totals.lang = c.lang
+    WHERE NOT EXISTS (
+        FROM candidates longer WHERE longer.lang = c.lang AND len(longer.words) > len(c.words) AND longer.a >= c.a
+        AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' ')
+    )
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000
+"""
