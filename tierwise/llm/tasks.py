@@ -1,37 +1,30 @@
 """Running NumPy and Arrow code inside Spark tasks, on pieces of bounded size."""
 
-import os
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-PIECE_SIZE = 2**20
-
+from tierwise.runtime import expose_package
 
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers look for this package where the application found it.
-
-    Executors on other machines need it installed, or passed with ``--py-files``.
-    """
-    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+PIECE_SIZE = 2**20
 
 
 def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[slice]:
     """Runs of texts or lists with at most ``size`` bytes or elements together. A larger value stands alone."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
-    bounds = offsets_of(lengths.fill_null(0).to_numpy())
-    start = 0
-    while start < len(values):
+    return runs_within(lengths.fill_null(0).to_numpy(), size)
+
+
+def runs_within(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Runs of consecutive lengths that add up to at most ``size``. A larger one stands alone."""
+    bounds, start = offsets_of(lengths), 0
+    while start < len(lengths):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, side="right")) - 1)
         yield slice(start, stop)
         start = stop
@@ -109,6 +102,14 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[is_first]
 
 
+def specimens(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values, a position at which each occurs, and for every position the number of its value."""
+    encoded = pc.dictionary_encode(pa.array(values))
+    numbers, places = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+    places[numbers] = np.arange(len(numbers))
+    return encoded.dictionary.to_numpy(), places, numbers
+
+
 def positions_in(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The position of each value in a sorted table, or -1 if it is not there."""
     if not len(table):
