@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import struct
 import zlib
 from collections import Counter
 
@@ -12,6 +13,7 @@ from tests.llm.support import prose
 from tests.llm.test_bpe import expected_ids
 from tests.llm.test_language_model import PlainModel
 from tests.llm.test_secret_scan import base_findings
+from tests.llm.test_token_files import library_ids
 from tests.llm.test_warc import record_id
 from tests.support import assert_matches_sql, assert_rows, data_folder, duckdb_over
 from tierwise.llm import queries, queries_sql
@@ -38,9 +40,16 @@ def pages(sample_folder):
     return dict(duckdb_over(sample_folder).sql("SELECT page_id, coalesce(html, '') FROM pages ORDER BY 1").fetchall())
 
 
-@pytest.mark.parametrize(
-    "query", [queries.nearest_embeddings, queries.near_duplicate_groups, queries.benchmark_overlap]
+STATED = (
+    queries.nearest_embeddings,
+    queries.near_duplicate_groups,
+    queries.benchmark_overlap,
+    queries.filter_interactions,
+    queries.phrase_collocations,
 )
+
+
+@pytest.mark.parametrize("query", STATED)
 def test_query_matches_its_sql(spark, sample_folder, query):
     assert_matches_sql(query(spark, sample_folder), getattr(queries_sql, query.__name__.upper()), sample_folder)
 
@@ -99,6 +108,15 @@ def test_context_lowers_the_perplexity_of_held_out_documents(spark, sample_folde
     assert sum(score - base_score for _, held_out, *_, base_score, score in expected if held_out) > 0
 
 
+def test_token_files_hold_the_ids_of_the_library_in_order(spark, sample_folder, texts):
+    expected, start = [], 0
+    for number, text in sorted(texts.items()):
+        ids = [*library_ids(text), 1]
+        expected.append((number, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        start += len(ids)
+    assert_rows(queries.token_file_round_trip(spark, sample_folder), expected)
+
+
 def write_corpus(table, folder, texts, labels, items):
     rows = [(number, text, None, "web", text and len(text) or 0) for number, text in texts]
     table(DOCUMENTS, rows).write.parquet(f"{folder}/documents.parquet")

@@ -10,20 +10,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.llm.bpe import ByteLevelBpe, encode_and_decode
+from tierwise.llm.collocations import mine_collocations, strongest
 from tierwise.llm.decontamination import find_contamination
 from tierwise.llm.documents import DOCUMENT_KEY, document_key, is_held_out
+from tierwise.llm.filter_audit import audit_document_filters
 from tierwise.llm.html_text import extract_text
 from tierwise.llm.jaccard import JaccardJoin, Similarity
 from tierwise.llm.language_model import score_with_backoff_model
+from tierwise.llm.phrases import Counting
 from tierwise.llm.search import quantize, top_k_inner_products
 from tierwise.llm.secret_scan import RULES, find_secrets
 from tierwise.llm.sharding import assign_shards
+from tierwise.llm.token_files import read_token_files, write_token_files
+from tierwise.llm.token_ids import tokenize
 from tierwise.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tierwise.llm.warc import PAGE_ID_IN_RECORD_ID, read_archives, write_archives
 from tierwise.runtime import join_groups, materialize, scratch_path
 from tierwise.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
 TOXICITY_FOLDS = 5
 LANGUAGE_MODEL_FOLDS = 10
 
@@ -149,5 +156,24 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumnRenamed("unigram_score", "base_score")
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what each of five quality filters removes at each step of each of their 120 orders."""
+    return audit_document_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations among the phrases of up to five words that occur 100 times."""
+    docs, language = read_table(spark, folder, "documents"), F.coalesce("lang", F.lit("und"))
+    best = strongest(mine_collocations(docs, language, Counting(min_count=100, max_words=5)), 2_000)
+    return best.select(F.col("group").alias("lang"), F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to Huffman-coded files, and report each document as it is read back."""
+    tokenizer_file, files = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE), scratch_path(spark, "tokens")
+    write_token_files(tokenize(read_table(spark, folder, "documents"), tokenizer_file, END_ID, by_words=True), files)
+    return read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _list_digest(values: Column) -> Column:
     return F.sha2(F.concat_ws(",", values.cast("array<string>")), 256)
