@@ -47,7 +47,29 @@ CASES = {
     ),
     "table order": ("<table><tfoot><tr><td>f<tbody><tr><td>b</td>stray<thead><tr><td>h</table>", "stray\nh\nb\nf"),
     "nested table": ("<table><tr><td>a<td><table><tr><td>b<td>c<tr><td>dd<td>e</table></table>", "a  b   c\n   dd  e"),
-    "layout table": (f"<table><td>menu<td><p>{'long ' * 30}<p>more</table>", f"menu\n\n{'long ' * 29}long\n\nmore"),
+    "long cell": (
+        f"<table><tr><td>{'long ' * 20}<br>more<td>b<tr><td>c<td>d</table>",
+        f"{'long ' * 16} b\nlong long long long\nmore\n{'c':81}d",
+    ),
+    "wide table": (
+        f"<table><tr>{'<td>aa' * 499}<td rowspan=2>b<td>c<tr>{'<td>d' * 499}<td>e</table>",
+        f"{'aa  ' * 499}b  c\n{'d   ' * 499}   e",
+    ),
+    "shown again": (
+        "<style>.tab,.sub,.wide{display:none} .tab.active,.menu>li .sub,[hidden].on{display:block}"
+        "@media screen and (min-width:40em){.wide{display:block}} @media (max-width:600px){b{display:none}}</style>"
+        "<div class='tab active'>a</div><div class=tab>x</div><div class=menu><li><i><u class=sub>b</u></i></div>"
+        "<div class=menu><b><li><u class=sub>x</u></li></b></div><div class=wide><b>c</b></div><i hidden class=on>d",
+        "a\n* b\nc\nd",
+    ),
+    "hidden by context": (
+        "<html class=js><style>.nav .ad,.js [data-x^=o]:not(.open),a:hover{display:none}</style>"
+        "<style media=print>a{display:none}</style><p class=nav>a<b><i class=ad>x</i></b><p class=ad>b<i data-x=on>x</i>"
+        "<a data-x=on class=open>c",
+        "a\n\nbc",
+    ),
+    "hidden body": ("<html><body hidden><p>x", ""),
+    "deep": ("<font>" * 5_000 + "<div hidden><p>x</p></div><ol><li>a<li>b</ol>", "  1. a\n  2. b"),
     "form": ("Find<input placeholder=name><input type=HIDDEN value=x><input type=submit value=Go>", "Find name Go"),
     "graphics": ("<svg><title>icon</title><path d='M0'/><text>label</text></svg>", "label"),
 }

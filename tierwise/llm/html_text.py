@@ -7,19 +7,21 @@ and table cells line up in columns. Nothing is judged to be boilerplate. Extract
 import re
 import unicodedata
 from collections.abc import Collection, Iterator
-from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.llm.html_styles import Ancestry, Styles
 from tierwise.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, Page, tags
 from tierwise.llm.tasks import with_computed_columns
 
-# Columns are padded up to these widths, which bounds the output. Longer cells overflow; they are never cut.
-WIDEST_COLUMN = 80
-WIDEST_TABLE = 400
+# Text in a table of several columns is wrapped at this width.
+CELL_WIDTH = 80
+
+# The most spaces that indent a line or fill a column, so that one huge word cannot multiply a page's size.
+WIDEST_PADDING = 1_000
 COLUMN_GAP = 2
 INDENT = "  "
 
@@ -37,18 +39,23 @@ _ROMAN = {
     10: "x", 9: "ix", 5: "v", 4: "iv", 1: "i",
 }
 
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*:\s*([\w-]+)\s*(!\s*important)?")
-_SIMPLE_SELECTOR = re.compile(r"([\w-]*)([.#][\w-]+)?")
-_MAY_BE_STYLED = re.compile("style|hidden", re.IGNORECASE)
+# The largest ``colspan`` that the HTML standard allows.
+_MOST_COLUMNS_SPANNED = 1_000
+
+_WRAPPED_LINE = re.compile(rf"[^ ].{{0,{CELL_WIDTH - 1}}}(?= |\Z)|[^ ]+")
 _KEPT_SPACE = "\0"
 
+# Laying out an element. It yields the layouts of its children, each of which must be run to its end first.
+_Layout = Iterator["_Layout"]
+
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add, or replace, the ``title`` and the visible ``text`` of each row's whole ``html``.
 
     Null or empty HTML gives an empty text, and a page without a title a null title. Broken markup is repaired.
     Hidden are scripts and the like, closed dialogs and details, and what the ``hidden`` attribute, ``display`` or
-    ``visibility`` hide, inline or by a style sheet's rule for a plain tag, class or id.
+    ``visibility`` hide, inline or by the page's style sheets. Pages may have any length and depth, and no rows give
+    no rows.
     """
 
     def render_all(sources: pa.Array) -> list[pa.Array]:
@@ -61,50 +68,21 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def render_page(source: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     page = Page(source)
-    return page.title, "\n".join(_Box(_Styles(page.style_sheets)).lines_of(page.root, _Inherited()))
-
-
-class _Styles:
-    """The few properties that affect text, from the page's unconditional rules and from ``style`` attributes."""
-
-    def __init__(self, sheets: list[str]):
-        self._rules: dict[str, dict[str, tuple]] = {}
-        for order, (selectors, body) in enumerate(rule for sheet in sheets for rule in _top_level_rules(sheet)):
-            for name, value, important in _DECLARATION.findall(body.lower()):
-                for selector in filter(None, map(_SIMPLE_SELECTOR.fullmatch, map(str.strip, selectors.split(",")))):
-                    tag, qualifier = selector[1].lower(), selector[2] or ""
-                    weight = bool(important), qualifier.startswith("#"), bool(qualifier), bool(tag), order
-                    declared = self._rules.setdefault(tag + qualifier, {})
-                    declared[name] = max((weight, value), declared.get(name, ((),)), key=lambda entry: entry[0])
-
-    def of(self, element: Element) -> dict[str, str]:
-        if not self._rules and not _MAY_BE_STYLED.search(element.raw_attributes):
-            return {}
-        attributes = element.attributes()
-        qualifiers = ["", *(f".{name}" for name in attributes.get("class", "").split()), f"#{attributes.get('id', '')}"]
-        matching = (self._rules.get(tag + qualifier, {}) for qualifier in qualifiers for tag in ("", element.tag))
-        declared = [(weight, name, value) for rule in matching for name, (weight, value) in rule.items()]
-        inline = _DECLARATION.findall(attributes.get("style", "").lower())
-        declared += [((bool(important), 2), name, value) for name, value, important in inline]
-        style = {name: value for _, name, value in sorted(declared, key=lambda entry: entry[0])}
-        return style | {"display": "none"} if "hidden" in attributes else style
-
-
-def _top_level_rules(sheet: str) -> Iterator[tuple[str, str]]:
-    """The selectors and declarations of the rules outside ``@media`` and other blocks."""
-    parts, depth, selectors = re.split("([{}])", re.sub(r"(?s)/\*.*?(\*/|\Z)", "", sheet)), 0, ""
-    for text, brace in zip(parts[::2], parts[1::2], strict=False):
-        depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-        if (brace, depth) == ("{", 1):
-            selectors = text.rpartition(";")[2].strip()
-        elif depth == 0 and selectors and not selectors.startswith("@"):
-            yield selectors, text
+    box = _Box(Styles(page.style_sheets), wraps=False)
+    unfinished = [box.fill([page.root], _Inherited())]
+    while unfinished:
+        if inner := next(unfinished[-1], None):
+            unfinished.append(inner)
+        else:
+            unfinished.pop()
+    return page.title, "\n".join(box.finish())
 
 
 class _Inherited(NamedTuple):
     visible: bool = True
     preformatted: bool = False
     markers: "_Markers | None" = None
+    ancestry: Ancestry = Ancestry()
 
 
 class _Markers:
@@ -147,23 +125,17 @@ class _Cell(NamedTuple):
 
 
 class _Box:
-    """The lines of a page, a list item, a quotation or a table cell."""
-
-    def __init__(self, styles: _Styles):
-        self._styles, self._lines, self._inline, self._wants_gap = styles, [], [], False
+    """The lines of a page or of a table cell."""
 
-    def lines_of(self, element: Element, inherited: _Inherited) -> list[str]:
-        self._fill(element.children, inherited)
-        self._end_line()
-        while self._lines and not self._lines[-1]:
-            self._lines.pop()
-        return self._lines
+    def __init__(self, styles: Styles, wraps: bool):
+        self._styles, self._wraps, self._lines, self._inline, self._wants_gap = styles, wraps, [], [], False
+        self._indent, self._waiting_markers = 0, []
 
-    def _fill(self, nodes: list[Element | str], inherited: _Inherited) -> None:
+    def fill(self, nodes: list[Element | str], inherited: _Inherited) -> _Layout:
         for node in nodes:
             if not isinstance(node, str):
                 if shown := self._shown(node, inherited):
-                    self._place(node, *shown)
+                    yield self._place(node, *shown)
             elif not inherited.visible:
                 self._inline.append(" ")
             elif inherited.preformatted:
@@ -174,116 +146,139 @@ class _Box:
             else:
                 self._inline.append(node)
 
+    def finish(self) -> list[str]:
+        self._end_line()
+        while self._lines and not self._lines[-1]:
+            self._lines.pop()
+        self._wants_gap = False
+        return self._lines
+
     def _shown(self, element: Element, inherited: _Inherited) -> tuple[dict[str, str], _Inherited] | None:
         """The element's style and what its children inherit, or None if it takes up no room at all."""
-        style = self._styles.of(element)
+        style, ancestry = self._styles.of(element, inherited.ancestry)
         is_closed = element.tag == "dialog" and "open" not in element.attributes()
         if element.tag in _UNSEEN or is_closed or style.get("display") == "none":
             return None
+        if ancestry is not inherited.ancestry:
+            inherited = inherited._replace(ancestry=ancestry)
         if style.get("visibility") in ("collapse", "hidden", "visible"):
             inherited = inherited._replace(visible=style["visibility"] == "visible")
         if "white-space" in style or element.tag in _PREFORMATTED:
             inherited = inherited._replace(preformatted=style.get("white-space", "pre").startswith(("pre", "break")))
         return style, inherited
 
-    def _place(self, element: Element, style: dict[str, str], inherited: _Inherited) -> None:
+    def _place(self, element: Element, style: dict[str, str], inherited: _Inherited) -> _Layout:
         tag, display = element.tag, style.get("display", "block" if element.tag in _ON_OWN_LINE else "inline")
         if tag == "br":
             self._end_line(even_if_empty=True)
         elif tag == "input":
             if (attributes := element.attributes()).get("type", "").lower() not in _INPUTS_WITHOUT_TEXT:
-                self._fill([f" {attributes.get('value') or attributes.get('placeholder', '')} "], inherited)
+                yield self.fill([f" {attributes.get('value') or attributes.get('placeholder', '')} "], inherited)
         elif display.startswith(("inline", "contents")):
             padding = " " if tag in _ON_OWN_LINE else ""
-            self._fill([padding, *element.children, padding], inherited)
+            yield self.fill([padding, *element.children, padding], inherited)
         else:
             is_set_off = tag in _SET_OFF and not (tag in LISTS and inherited.markers)
             self._end_line(gap=is_set_off)
             if tag == "table":
-                self._place_table(element, inherited)
+                yield self._place_table(element, inherited)
             elif tag == "li":
                 marker = inherited.markers.for_item(element) if inherited.markers else "* "
-                self._add_indented(marker, _Box(self._styles).lines_of(element, inherited))
+                yield self._place_indented(marker, element, inherited)
             elif tag in _INDENTED:
                 inherited = inherited._replace(markers=_Markers(element)) if tag in LISTS else inherited
-                self._add_indented(INDENT, _Box(self._styles).lines_of(element, inherited))
+                yield self._place_indented(INDENT, element, inherited)
             elif tag == "details" and "open" not in element.attributes():
-                self._fill(_children(element, {"summary"})[:1], inherited)
+                yield self.fill(_children(element, {"summary"})[:1], inherited)
             else:
-                self._fill(element.children, inherited)
+                yield self.fill(element.children, inherited)
             self._end_line(gap=is_set_off)
 
-    def _place_table(self, table: Element, inherited: _Inherited) -> None:
-        """Captions and stray content come first. A table that holds whole passages is read cell by cell."""
-        self._fill([node for node in table.children if isinstance(node, str) or node.tag not in ROW_GROUPS], inherited)
+    def _place_indented(self, marker: str, element: Element, inherited: _Inherited) -> _Layout:
+        """The element's first line stands behind the marker, and its other lines are aligned with that one."""
+        self._indent += len(marker)
+        self._waiting_markers.append(marker)
+        yield self.fill(element.children, inherited)
         self._end_line()
-        groups = sorted(_children(table, ROW_GROUPS), key=lambda group: ("thead", "tbody", "tfoot").index(group.tag))
-        rows = [row for group in groups for row in self._rows(group, inherited)]
-        cells = [cell for row in rows for cell in row]
-        if any(len(cell.lines) > 1 and max(map(len, cell.lines)) > WIDEST_COLUMN for cell in cells):
-            for cell in cells:
-                self._add_indented("", cell.lines)
-                self._end_line(gap=True)
+        if self._waiting_markers:
+            self._waiting_markers.pop()
         else:
-            self._add_indented("", _aligned(rows))
-
-    def _rows(self, group: Element, inherited: _Inherited) -> list[list[_Cell]]:
-        """The cells with text in each visible row, in the columns that spans from earlier rows leave free."""
-        rows, spans_from_above = [], {}
-        for row, _, in_row in self._shown_children(group, {"tr"}, inherited):
-            cells, column = [], 0
-            for cell, style, in_cell in self._shown_children(row, CELLS, in_row):
-                while column < WIDEST_TABLE and (above := spans_from_above.get(column)) and above[0] > len(rows):
-                    column += above[1]
-                attributes = cell.attributes()
-                span = min(max(_number(attributes, "colspan", 1), 1), WIDEST_TABLE)
-                is_right = style.get("text-align", attributes.get("align", "").lower()) == "right"
-                cells.append(_Cell(column, span, is_right, _Box(self._styles).lines_of(cell, in_cell)))
-                spans_from_above[column] = len(rows) + (_number(attributes, "rowspan", 1) or len(group.children)), span
-                column += span
-            rows.append([cell for cell in cells if cell.lines])
-        return rows
-
-    def _shown_children(
-        self, parent: Element, wanted: Collection[str], inherited: _Inherited
+            self.finish()
+        self._indent -= len(marker)
+
+    def _place_table(self, table: Element, inherited: _Inherited) -> _Layout:
+        """Captions and stray content come first. Cells take the columns that spans from earlier rows leave free."""
+        yield self.fill([one for one in table.children if isinstance(one, str) or one.tag not in ROW_GROUPS], inherited)
+        self._end_line()
+        groups = sorted(_children(table, ROW_GROUPS), key=lambda group: ("thead", "tbody", "tfoot").index(group.tag))
+        has_columns = any(len(_children(row, CELLS)) > 1 for group in groups for row in _children(group, {"tr"}))
+        rows = []
+        for group, _, in_group in self._shown_among(groups, inherited):
+            spans_from_above = {}
+            for row, _, in_row in self._shown_among(_children(group, {"tr"}), in_group):
+                cells, column = [], 0
+                for cell, style, in_cell in self._shown_among(_children(row, CELLS), in_row):
+                    while (above := spans_from_above.get(column)) and above[0] > len(rows):
+                        column += above[1]
+                    box, attributes = _Box(self._styles, self._wraps or has_columns), cell.attributes()
+                    yield box.fill(cell.children, in_cell)
+                    span = min(max(_number(attributes, "colspan", 1), 1), _MOST_COLUMNS_SPANNED)
+                    is_right = style.get("text-align", attributes.get("align", "").lower()) == "right"
+                    cells.append(_Cell(column, span, is_right, box.finish()))
+                    height = _number(attributes, "rowspan", 1) or len(group.children)
+                    spans_from_above[column] = len(rows) + height, span
+                    column += span
+                rows.append([cell for cell in cells if cell.lines])
+        self._add(_aligned(rows))
+
+    def _shown_among(
+        self, elements: list[Element], inherited: _Inherited
     ) -> Iterator[tuple[Element, dict[str, str], _Inherited]]:
-        if shown := self._shown(parent, inherited):
-            yield from ((child, *own) for child in _children(parent, wanted) if (own := self._shown(child, shown[1])))
+        return ((element, *shown) for element in elements if (shown := self._shown(element, inherited)))
 
     def _end_line(self, gap: bool = False, even_if_empty: bool = False) -> None:
         if self._inline or even_if_empty:
             line = "".join(self._inline).replace("\n", " ").replace("\r", " ").replace("\t", " ").replace("\f", " ")
-            line = (re.sub("  +", " ", line) if "  " in line else line).lstrip(" ").replace(_KEPT_SPACE, " ").rstrip()
+            line = (re.sub("  +", " ", line) if "  " in line else line).lstrip(" ")
+            parts = _WRAPPED_LINE.findall(line) if self._wraps and len(line) > CELL_WIDTH else [line]
+            lines = [part.replace(_KEPT_SPACE, " ").rstrip() for part in parts]
             self._inline.clear()
-            if line or (even_if_empty and self._lines):
-                self._add_indented("", [line])
-        self._wants_gap |= gap
-
-    def _add_indented(self, marker: str, lines: list[str]) -> None:
-        """Add lines, the first behind the marker and the others aligned with it."""
-        if lines:
-            if self._wants_gap and self._lines and self._lines[-1]:
-                self._lines.append("")
-            self._wants_gap = False
-            self._lines.append(marker + lines[0])
-            self._lines += [" " * len(marker) + line if line else "" for line in lines[1:]]
+            if any(lines) or (even_if_empty and self._lines and not self._waiting_markers):
+                self._add(lines)
+        self._wants_gap |= gap and not self._waiting_markers
+
+    def _add(self, lines: list[str]) -> None:
+        if not lines:
+            return
+        if self._wants_gap and self._lines and self._lines[-1]:
+            self._lines.append("")
+        self._wants_gap, margin = False, " " * min(self._indent, WIDEST_PADDING)
+        first = len(self._lines)
+        self._lines += [margin + line if line else "" for line in lines] if margin else lines
+        if self._waiting_markers:
+            self._lines[first] = "".join(self._waiting_markers).rjust(len(margin)) + lines[0]
+            self._waiting_markers.clear()
 
 
 def _aligned(rows: list[list[_Cell]]) -> list[str]:
     """The lines of a table in which each column is as wide as its widest cell."""
-    cells = sorted((cell for row in rows for cell in row), key=lambda cell: cell.span)
-    widths = [0] * min(max((cell.column + cell.span for cell in cells), default=0), WIDEST_TABLE)
-    for cell in (cell for cell in cells if cell.column + cell.span <= len(widths)):
-        needed = min(max(map(_width, cell.lines)), WIDEST_COLUMN) + COLUMN_GAP
-        widths[cell.column + cell.span - 1] += max(needed - sum(widths[cell.column : cell.column + cell.span]), 0)
-    edges = {column: edge for column, edge in enumerate(accumulate(widths, initial=0)) if edge <= WIDEST_TABLE}
-
-    lines = []
+    cells, lines = sorted((cell for row in rows for cell in row), key=lambda cell: -cell.column - cell.span), []
+    if not any(cell.column or cell.is_right_aligned for cell in cells):
+        for row in filter(None, rows):
+            lines += row[0].lines
+        return lines
+
+    edges, edge = {}, 0
+    for column in sorted({column for cell in cells for column in (cell.column, cell.column + cell.span)}):
+        while cells and cells[-1].column + cells[-1].span == column:
+            ending = cells.pop()
+            edge = max(edge, edges[ending.column] + min(max(map(_width, ending.lines)), WIDEST_PADDING) + COLUMN_GAP)
+        edges[column] = edge
     for row in rows:
         height = max((len(cell.lines) for cell in row), default=0)
         parts, filled = [[] for _ in range(height)], [0] * height
         for cell in row:
-            left, right = edges.get(cell.column, 0), edges.get(cell.column + cell.span, 0) - COLUMN_GAP
+            left, right = edges[cell.column], edges[cell.column + cell.span] - COLUMN_GAP
             for number, text in enumerate(cell.lines):
                 start = max(left, right - _width(text)) if cell.is_right_aligned else left
                 padding = max(start - filled[number], COLUMN_GAP if parts[number] else 0)

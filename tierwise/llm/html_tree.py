@@ -5,8 +5,6 @@ import re
 from collections import defaultdict
 from collections.abc import Collection
 
-MAX_DEPTH = 200
-
 
 def tags(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -72,14 +70,15 @@ class Element:
 
 
 class Page:
-    """The ``root`` element, ``title`` and ``style_sheets`` of any string. Nothing is an error.
+    """The ``root`` element, the ``title`` and the ``style_sheets`` with their media, of any string.
 
-    Elements nested deeper than ``MAX_DEPTH`` become siblings, as in browsers; their text is kept.
+    Nothing is an error, and elements may be nested to any depth.
     """
 
     def __init__(self, source: str):
-        self.root, self.title, self.style_sheets = Element("body"), None, []
-        self._open, self._open_count = [self.root], defaultdict(int)
+        self.root, self.title, self.style_sheets = Element("html"), None, []
+        self.root.children.append(body := Element("body"))
+        self._open, self._depths = [body], defaultdict(list)
         source, done = source.replace("\0", "").removeprefix("\ufeff"), 0
         while markup := _MARKUP.search(source, done):
             if markup.start() > done:
@@ -102,17 +101,17 @@ class Page:
         end = closing.start() if closing else len(source)
         text = unescape(source[start:end]) if tag in ("textarea", "title") else source[start:end]
         self._attach(text)
-        if tag == "style" and not self._open_count["template"] and self._open[-1].attributes().get("media") != "print":
-            self.style_sheets.append(text)
-        elif tag == "title" and self.title is None and not self._open_count["svg"]:
+        if tag == "style" and not self._depths["template"]:
+            self.style_sheets.append((self._open[-1].attributes().get("media", ""), text))
+        elif tag == "title" and self.title is None and not self._depths["svg"]:
             self.title = " ".join(text.split())
         return end
 
     def _start(self, tag: str, raw_attributes: str) -> None:
+        if tag in ("body", "html"):
+            (self.root if tag == "html" else self._open[0]).raw_attributes += f" {raw_attributes}"
         if tag in _IGNORED or (tag in TABLE_PARTS and not self._prepare_table_for(tag)):
             return
-        if len(self._open) > MAX_DEPTH and tag not in TABLE_PARTS:
-            self._pop_to(MAX_DEPTH)
         if tag in _ENDS:
             self._close(*_ENDS[tag])
         if tag in BLOCKS:
@@ -122,7 +121,7 @@ class Page:
             elif tag == "table":
                 self._close(("table",), _SCOPE)
         self._push(Element(tag, raw_attributes))
-        if tag in VOID or (raw_attributes.endswith("/") and (self._open_count["svg"] or self._open_count["math"])):
+        if tag in VOID or (raw_attributes.endswith("/") and (self._depths["svg"] or self._depths["math"])):
             self._pop_to(len(self._open) - 1)
 
     def _prepare_table_for(self, tag: str) -> bool:
@@ -149,18 +148,15 @@ class Page:
             still_open = [element for element in self._open[depth + 1 :] if element.tag in BLOCKS]
             self._pop_to(depth)
             for element in still_open:
-                self._open.append(element)
-                self._open_count[element.tag] += 1
+                self._reopen(element)
 
     def _find(self, wanted: Collection[str], shields: Collection[str]) -> int:
         """The depth of the innermost open element that is wanted, or 0 if a shield comes first."""
-        if any(map(self._open_count.get, wanted)):
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].tag in wanted:
-                    return depth
-                if self._open[depth].tag in shields:
-                    break
-        return 0
+        depth = self._innermost(wanted)
+        return depth if depth in (0, len(self._open) - 1) or depth >= self._innermost(shields) else 0
+
+    def _innermost(self, names: Collection[str]) -> int:
+        return max((depths[-1] for depths in map(self._depths.get, names) if depths), default=0)
 
     def _close(self, wanted: Collection[str], shields: Collection[str]) -> bool:
         if depth := self._find(wanted, shields):
@@ -169,12 +165,15 @@ class Page:
 
     def _pop_to(self, depth: int) -> None:
         while len(self._open) > depth:
-            self._open_count[self._open.pop().tag] -= 1
+            self._depths[self._open.pop().tag].pop()
 
     def _push(self, element: Element) -> None:
         self._attach(element)
+        self._reopen(element)
+
+    def _reopen(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self._open))
         self._open.append(element)
-        self._open_count[element.tag] += 1
 
     def _attach(self, node: Element | str) -> None:
         """What stands in a table but outside its cells goes to the table itself, and is shown before it."""
