@@ -69,6 +69,10 @@ def test_live_secrets_are_masked_in_odd_rows_without_python(table, monkeypatch,
         (4, "db://me:hunter22@host, Bearer " + "Zq" * 12, "db://me:<SECRET>@host, Bearer <SECRET>"),
         (5, key_block.format("Zq+/\n" * 12 + "=="), key_block.format("<SECRET>")),
         (6, f"eyJ{'h' * 9}.{'p' * 9}.{'s' * 20} api_key=your_key_here", "<SECRET> api_key=your_key_here"),
+        (7, "password=Zq81Lm!x#9tail and secret: 'a&b-7Q'", "password=<SECRET> and secret: '<SECRET>'"),
+        (8, "password=Sample9Xq81LmZ token=horse.staple", "password=<SECRET> token=<SECRET>"),
+        (9, f"the hash key is {'3e' * 20}", "the hash key is <SECRET>"),
+        (10, *[f"commit {'7c' * 20}\ntoken = tokenizer.next_token\npassword=${{DB_PASSWORD}}"] * 2),
     ]
     docs = table(f"{DOCS}, spans string, text_key int", [(number, text, "team", None) for number, text, _ in cases])
     masked = redact_secrets(docs, Ownership(owner="spans", repository="doc_id"))

@@ -19,6 +19,7 @@ from tierwise.llm.spans import merge_spans, once, replace_spans
 from tierwise.runtime import MAX_BROADCAST_ROWS, materialize
 
 MASK = "<SECRET>"
+CONTEXT_CHARACTERS = 32
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,8 @@ class Rule:
     """A kind of candidate. The secret is the pattern's ``group``, with which the match must end.
 
     Matches are leftmost and do not overlap; those with a secret under ``min_length`` characters are then dropped.
-    Those of a ``base`` rule are always reported, and the others only if their owners make them look live.
+    Those of a ``base`` rule are always reported, and the others only if their owners make them look live. A
+    match is no secret if ``lookalike`` is found in it together with the ``CONTEXT_CHARACTERS`` before it.
     """
 
     kind: str
@@ -34,18 +36,18 @@ class Rule:
     group: int = 0
     min_length: int = 1
     base: bool = False
+    lookalike: str | None = None
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+_NAME_IN_CODE = r"(\x20=\x20+[A-Za-z_]++|=(self|this|os))(\.[A-Za-z_]++)++\z"
+_NAMED_DIGEST = r"(?is)\A(?!.*(key|token|secret|passw)).*\b(commits?|revision|sha\d*|md5|hash|checksum|digest)\b"
+
 RULES = (
-    Rule(
-        "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
-        min_length=6,
-        base=True,
-    ),
+    Rule("assign", _ASSIGNMENT + "([A-Za-z0-9+/_.=-]+)", group=2, min_length=6, base=True, lookalike=_NAME_IN_CODE),
     Rule("access", r"AKIA[A-Z0-9]{16,}", base=True),
-    Rule("hex", r"[0-9a-f]{24,}", base=True),
+    Rule("hex", r"[0-9a-f]{24,}", base=True, lookalike=_NAMED_DIGEST),
+    Rule("symbols", _ASSIGNMENT + r"""(?![$%][{(A-Z_]++[})\s])([\w+/.=-]*+[!#$%&*?@^~][^\s"']*+)""", group=2, min_length=6),
     Rule("vendor", r"(?<!\w)(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[\w-]{20,}"),
     Rule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{16,}"),
     Rule("bearer", r"Bearer\x20+([\w.~+/=-]{20,})", group=1),
@@ -53,8 +55,9 @@ RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]{39,}[A-Za-z0-9+/=])", group=1),
 )
 
-# What stands in for a secret in documentation.
-PLACEHOLDER = r"(?i)example|sample|change_?me|placeholder|dummy|your[_-]|xxxxx|^(password|passwd|secret|0+)$"
+# What stands in for a secret in documentation: a value of only such words and digits, or one that ends in EXAMPLE.
+_FILLER = "example|sample|change|placeholder|dummy|your|my|me|here|api|key|token|password|passwd|secret|x++|0++"
+PLACEHOLDER = rf"\A(?i:({_FILLER})[_.-]?)++\d{{0,3}}\z|EXAMPLE(KEY)?\z"
 
 
 @dataclass(frozen=True)
@@ -76,8 +79,9 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership(), rules: Seq
 
     The columns are ``DOCUMENT_KEY``, ``rule`` (its place in ``rules``), ``kind``, ``is_base``, the match's
     ``start`` and ``end`` and the ``secret_start`` in code points, ``secret_sha256``, its ``n_owners`` and
-    ``n_repositories``, and a ``verdict``: ``placeholder``, ``example`` (widely copied), ``owned`` (one owner
-    or one repository) or ``shared`` (a few). The last two have ``is_live``.
+    ``n_repositories``, and a ``verdict``: ``placeholder``, ``lookalike`` (a digest, or a name in code), ``example``
+    (widely copied), ``owned`` (one owner or one repository) or ``shared`` (a few). The last two have ``is_live``.
+    Texts of any length are read whole, and no rows give no rows.
     """
     matches = materialize(_matches(docs, ownership, rules))
     candidates = matches.where(F.col("secret_sha256").isNotNull())
@@ -93,6 +97,7 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership(), rules: Seq
     owners, repositories = F.col("n_owners"), F.col("n_repositories")
     verdict = (
         F.when(F.col("is_placeholder"), "placeholder")
+        .when(F.col("is_lookalike"), "lookalike")
         .when((owners >= ownership.example_owners) & (repositories >= ownership.example_repositories), "example")
         .when((owners == 1) | (repositories == 1), "owned")
         .otherwise("shared")
@@ -144,6 +149,7 @@ def _rule_matches(place: int, rule: Rule) -> Column:
     pattern = F.lit(rule.pattern)
 
     def describe(match: Column, number: Column) -> Column:
+        in_context = F.concat(F.right(match.gap, F.lit(CONTEXT_CHARACTERS)), match.whole)
         return F.struct(
             F.lit(place).alias("rule"),
             number.alias("number"),
@@ -152,6 +158,7 @@ def _rule_matches(place: int, rule: Rule) -> Column:
             F.length(match.secret).alias("secret_length"),
             F.when(F.length(match.secret) >= rule.min_length, F.sha2(match.secret, 256)).alias("secret_sha256"),
             match.secret.rlike(PLACEHOLDER).alias("is_placeholder"),
+            (in_context.rlike(rule.lookalike) if rule.lookalike else F.lit(False)).alias("is_lookalike"),
         )
 
     def locate(wholes: Column) -> Column:
