@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.support import DOCS, prose, words_of
 from tests.support import assert_rows
+from tierwise.llm import decontamination
 from tierwise.llm.decontamination import Winnowing, drop_contaminated, find_contamination, winnow
 from tierwise.llm.words import BETWEEN_PUNCTUATION, split_words
 
@@ -52,6 +53,16 @@ def test_odd_documents_and_items(table):
     assert_rows(drop_contaminated(docs, benchmark), [(*row, "k", None) for row in clean])
 
 
+def test_a_window_that_many_items_share_is_joined_once(table, monkeypatch):
+    joined, hits, stem = [], decontamination._hits, " ".join(prose(1, 13))
+    monkeypatch.setattr(decontamination, "_hits", lambda *given: joined.append(hits(*given)) or joined[-1])
+    docs = table(DOCS, [(number, f"d{number} {stem} e{number}") for number in range(100)])
+    items = table("item_id bigint, text string", [(number, f"{stem} q{number}") for number in range(300)])
+    found = find_contamination(docs, items).groupBy("n_hit", "item_ids").count()
+    assert_rows(found, [(13, list(range(300)), 100)])
+    assert joined[0].count() <= 100 * 4 * 4
+
+
 def test_empty_tables(table):
     assert_rows(drop_contaminated(table(DOCS, [(1, "a")]), table(ITEMS, [])), [(1, "a")])
     assert find_contamination(table(DOCS, []), table(ITEMS, [(1, "a")])).collect() == []

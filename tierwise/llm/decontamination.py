@@ -2,27 +2,29 @@
 
 Each side keeps the smallest k-gram hash of every stretch of words as long as a window. Equal stretches keep
 the same k-gram, so joining these fingerprints finds every shared window. Each fingerprint carries the words
-around it, and a hit is extended over them in both directions to see whether it fills a window.
+around it, and is extended over them in both directions into each window that it could have come from. A hit must
+agree in one of these. A window is joined once however many items hold it; their ids are attached afterwards.
 
 The corpus is read once and its text is never shuffled. A bit filter of fixed size holds back the corpus
 fingerprints that no benchmark item has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.documents import DOCUMENT_KEY, document_key, join_documents
-from tierwise.llm.skew import join_salted
+from tierwise.llm.skew import Counted, join_lookup, join_salted
 from tierwise.llm.spans import merge_spans
-from tierwise.llm.tasks import as_lists, map_text_pieces
+from tierwise.llm.tasks import as_lists, map_batches, map_text_pieces, pieces
 from tierwise.llm.words import BETWEEN_PUNCTUATION, Words, split_words
-from tierwise.runtime import broadcast_if_small, materialize
+from tierwise.runtime import MAX_BROADCAST_ROWS, materialize
 
 FILTER_WORDS = 2**21
 
@@ -55,47 +57,36 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
     ``end`` excluded, and ``n_hit`` counts those words. ``item_ids`` names the items of those windows, sorted.
     A to Z are lower-cased, and every other ASCII character but digits separates words. A null text has no
     words. Repeated documents get equal rows, repeated items count once, and an item without an id hits words
-    but is not named. Only ``doc_id``, ``item_id`` and ``text`` are read.
+    but is not named. Texts of any length are read whole. No documents give no rows, and no items no hits. Only
+    ``doc_id``, ``item_id`` and ``text`` are read.
     """
-    tests = map_text_pieces(
-        benchmark.select("item_id", "text"),
-        partial(_fingerprint_items, winnowing),
-        f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, {_FINGERPRINTS}",
-    )
-    tests = materialize(tests.select("item_id", F.inline("fingerprints")).drop("at").distinct())
-    windows = sorted(row.window for row in tests.select("window").distinct().collect())
-    bits = docs.sparkSession.sparkContext.broadcast(_bit_filter(tests))
-
-    def fingerprint_documents(rows: pa.RecordBatch) -> pa.RecordBatch:
-        words = split_words(rows["text"], BETWEEN_PUNCTUATION)
-        kept = []
-        for window in windows:
-            places, hashes = winnow(words, window, winnowing.gram_words)
-            word, bit = np.divmod(hashes % (64 * FILTER_WORDS), 64)
-            possible = (bits.value[word] >> bit) & 1 == 1
-            kept.append((window, places[possible], hashes[possible]))
-        return _with_fingerprints(rows, words, kept, winnowing, edge=0)
+    tests = _item_windows(benchmark, winnowing)
+    scanned = materialize(_scan(docs, tests.rows, winnowing))
+    windows = F.array_sort(F.collect_set("window_key")).alias("windows")
+    found = _hits(scanned, tests, winnowing).groupBy("row").agg(merge_spans(F.collect_set("span")).alias("spans"), windows)
+    found = materialize(found.withColumn("signature", F.xxhash64("windows")))
 
-    keyed = docs.select(F.monotonically_increasing_id().alias("row"), *document_key(), "text")
-    schema = f"row long, doc_id long, text_key long, {_FINGERPRINTS}"
-    scanned = materialize(map_text_pieces(keyed, fingerprint_documents, schema))
-    hits = _extended_hits(scanned.select("row", F.inline("fingerprints")), tests).groupBy("row")
-    found = hits.agg(merge_spans(F.collect_set("span")).alias("spans"), F.collect_set("item_id").alias("item_ids"))
+    # Documents with the same windows have the same items, so these are gathered once for all of them.
+    wanted = found.select("signature", F.explode("windows").alias("window_key")).distinct()
+    holders = join_salted(wanted, tests.rows.select("window_key", "item_id").distinct(), ["window_key"], ["signature"])
+    items = holders.groupBy("signature").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
 
     spans = F.coalesce("spans", F.array())
-    return scanned.join(found, "row", "left").select(
+    return scanned.join(join_salted(found, items, ["signature"], ["row"]), "row", "left").select(
         *DOCUMENT_KEY,
         "n_words",
         F.aggregate(spans, F.lit(0).cast("long"), lambda words, span: words + span.end - span.start).alias("n_hit"),
         spans.alias("spans"),
-        F.array_sort(F.coalesce("item_ids", F.array())).alias("item_ids"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
     """The rows in which no benchmark window occurs, with the columns that they came with."""
-    contaminated = find_contamination(docs, benchmark, winnowing).where("n_hit > 0").select(*DOCUMENT_KEY)
-    return join_documents(docs, broadcast_if_small(materialize(contaminated.distinct())), "left_anti")
+    tests = _item_windows(benchmark, winnowing)
+    suspects = materialize(_scan(docs, tests.rows, winnowing).where(F.size("fingerprints") > 0))
+    keys, count = Counted.of(_hits(suspects, tests, winnowing).select(*DOCUMENT_KEY).distinct())
+    return join_documents(docs, F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys, "left_anti")
 
 
 def winnow(words: Words, window: int, gram_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,6 +102,33 @@ def winnow(words: Words, window: int, gram_words: int) -> tuple[np.ndarray, np.n
     return places, grams[places].view(np.int64)
 
 
+def _item_windows(benchmark: DataFrame, winnowing: Winnowing) -> Counted:
+    """Each item's extended fingerprints."""
+    schema = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, {_FINGERPRINTS}"
+    items = map_text_pieces(benchmark.select("item_id", "text"), partial(_fingerprint_items, winnowing), schema)
+    return Counted.of(_extended(items, winnowing).select("item_id", "hash", "window", "window_key"))
+
+
+def _scan(docs: DataFrame, tests: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """Per document a ``row`` number, its key, and those of its ``_FINGERPRINTS`` that pass the bit filter."""
+    windows = sorted(row.window for row in tests.select("window").distinct().collect())
+    packed_bits = zstandard.compress(_bit_filter(tests))
+
+    def fingerprint_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(zstandard.decompress(packed_bits), np.int64)
+        for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
+            words, kept = split_words(rows["text"], BETWEEN_PUNCTUATION), []
+            for window in windows:
+                places, hashes = winnow(words, window, winnowing.gram_words)
+                word, bit = np.divmod(hashes % (64 * len(bits)), 64)
+                possible = (bits[word] >> bit) & 1 == 1
+                kept.append((window, places[possible], hashes[possible]))
+            yield _with_fingerprints(rows, words, kept, winnowing, edge=0)
+
+    keyed = docs.select(F.monotonically_increasing_id().alias("row"), *document_key(), "text")
+    return map_batches(keyed, fingerprint_documents, f"row long, doc_id long, text_key long, {_FINGERPRINTS}")
+
+
 def _fingerprint_items(winnowing: Winnowing, items: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(items["text"], BETWEEN_PUNCTUATION)
     window_of = np.minimum(words.counts, winnowing.window_words)[words.text_of]
@@ -131,7 +149,7 @@ def _with_fingerprints(
     """Replace the rows' text by ``_FINGERPRINTS``, given as (window, positions, hashes).
 
     ``after`` holds the words from the k-gram's first on, and ``before`` the earlier ones, nearest first. Past the
-    ends of a text they hold ``edge``, which differs between the two sides, so that an extension stops there.
+    ends of a text they hold ``edge``, which differs between the two sides, so that no window that passes them agrees.
     """
     parts = [np.stack([np.full(len(places), window), places, hashes]) for window, places, hashes in kept]
     table = np.concatenate([np.zeros((3, 0), np.int64), *parts], axis=1)
@@ -161,14 +179,17 @@ def _bit_filter(tests: DataFrame) -> np.ndarray:
     return bits
 
 
-def _extended_hits(training: DataFrame, tests: DataFrame) -> DataFrame:
-    """Join the fingerprints, extend each hit while the words agree, and keep those that fill a window."""
+def _extended(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """One row per fingerprint and window around it, with that window's ``span`` and a ``window_key`` of its words."""
+    window, reach = F.col("window"), F.col("reach")
+    reaches = F.sequence(F.lit(0), F.greatest(window - winnowing.gram_words, F.lit(0)).cast("int"))
+    words = F.concat(F.reverse(F.slice("before", 1, reach)), F.slice("after", 1, (window - reach).cast("int")))
+    span = F.struct((F.col("at") - reach).alias("start"), (F.col("at") - reach + window).alias("end"))
+    fingerprints = texts.select("*", F.inline("fingerprints")).drop("fingerprints")
+    return fingerprints.withColumn("reach", F.explode(reaches)).withColumns({"window_key": F.xxhash64(words), "span": span})
 
-    def agreeing(side: str) -> Column:
-        same = F.zip_with(side, f"item_{side}", lambda ours, theirs: ours == theirs)
-        return F.array_position(F.array_append(same, False), False) - 1
 
-    tests = tests.withColumnsRenamed({"before": "item_before", "after": "item_after"})
-    span = F.struct((F.col("at") - agreeing("before")).alias("start"), (F.col("at") + agreeing("after")).alias("end"))
-    hits = join_salted(training, tests, ["hash", "window"], ["row", "at"]).withColumn("span", span)
-    return hits.where(F.col("span.end") - F.col("span.start") >= F.col("window")).select("row", "item_id", "span")
+def _hits(scanned: DataFrame, tests: Counted, winnowing: Winnowing) -> DataFrame:
+    """The documents' extended fingerprints that some item has too."""
+    key = ["hash", "window_key"]
+    return join_lookup(_extended(scanned, winnowing), tests.rows.select(*key).distinct(), tests.size, key, ["row", "at"])

@@ -1,15 +1,46 @@
 """Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tierwise.runtime import shuffle_partitions
+from tierwise.runtime import materialize, shuffle_partitions
 
 ROWS_PER_SALT = 128
 SALTS_PER_TASK = 4
 
+# Rows of a few numbers each: some tens of megabytes once they are broadcast.
+MAX_LOOKUP_ROWS = 250_000
+
+
+class Counted(NamedTuple):
+    """Materialized rows and their number, which the same job counts. It also bounds what is derived from them."""
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        seen = Observation()
+        stored = materialize(rows.observe(seen, F.count("*").alias("rows")))
+        return cls(stored, seen.get["rows"])
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, most_rows: int, on: Sequence[str], spread_by: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """Join a narrow ``lookup`` that is known to have at most ``most_rows`` rows, with no job to count it.
+
+    A small one is broadcast. A large one is joined by ``join_salted``, or plainly if no key of ``rows`` can be hot
+    and ``spread_by`` is therefore left out.
+    """
+    if most_rows <= MAX_LOOKUP_ROWS:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    lookup = lookup.distinct() if how == "left_semi" else lookup
+    return join_salted(rows, lookup, on, spread_by, how) if spread_by else rows.join(lookup, list(on), how)
+
 
 def join_salted(
     rows: DataFrame,
