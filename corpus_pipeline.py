@@ -7,7 +7,8 @@ A null or empty text is scored as a text without words, links with nothing, hold
 and has no tokens. A null id is never learned from and is the last choice within a group of copies. All null
 sources count as one owner. Repeated rows with words become one in the second stage. Texts of any length are
 read whole. Other columns pass through the first four stages unchanged, whatever their names, and no rows give
-no rows.
+no rows. Besides ``doc_id`` and ``text``, the fourth stage needs ``source`` and ``n_chars``, and the fifth ``lang``
+and ``source``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from tierwise.llm.jaccard import Similarity, drop_near_duplicates
 from tierwise.llm.queries import standard_tokenizer, standard_toxicity_model
 from tierwise.llm.secret_scan import MASK, redact_secrets
 from tierwise.llm.toxicity import drop_toxic
-from tierwise.runtime import scratch_path
+from tierwise.sources.files import Scratch
 from tierwise.sources.tables import read_table
 
 
@@ -66,9 +67,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages over ``documents``. Each one's result is written to the shared folder and read by the next."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_path(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    """Run all stages over ``documents``. Each one's result is written to the shared folder and read by the next.
+
+    Only the last result stays there, so no copy with unmasked secrets outlives the run, not even a failed one.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Scratch(spark, "corpus")
+    try:
+        for _, stage in STAGES:
+            docs = results.replace(stage(spark, docs, sf_dir), compression="zstd")
+    except BaseException:
+        results.free()
+        raise
     return docs
