@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import DOCS, prose
 from tests.support import assert_rows
@@ -53,6 +54,25 @@ def test_repeats_odd_labels_and_partitioning_do_not_change_the_fit(biased, model
     assert again.features.tolist() == model.features.tolist() and again.weights == pytest.approx(model.weights)
 
 
+def test_a_score_is_the_logistic_function_of_its_features(table):
+    """The two insults are too short to have stems, so each is one feature."""
+    texts = ["ugh", "bah bah", "ugh bah", "hi", "ho", "hi ho"] * 30 + ["hi " * 300_000 + "bah"]
+    labels = [(number, int("ugh" in text or "bah" in text)) for number, text in enumerate(texts)]
+    fitted = fit_toxicity(table(DOCS, enumerate(texts)), table(LABELS, labels))
+    empty, ugh, bah, both = -np.log(1 / fitted.score(pa.array(["", "Ugh!", "bah", "ugh, so ugh bah"])) - 1)
+    assert sorted(fitted.weights) == pytest.approx(sorted([ugh - empty, bah - empty]))
+    assert both == pytest.approx(empty + (ugh - empty) * (1 + np.log(2)) + bah - empty, rel=1e-4)
+    assert fitted.score(pa.array(texts)).sum() == pytest.approx(91, abs=0.01)
+
+
+def test_thousands_of_insults_are_all_learned_and_an_unsettled_fit_says_so(spark, caplog):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 2 = 1, 'kind', NULL) AS text", "int(1 - id % 2) AS toxic")
+    insults = F.expr("array_join(transform(sequence(0, 2), n -> conv(doc_id div 2 % 800 * 3 + n, 10, 36)), ' ')")
+    docs = docs.withColumn("text", F.coalesce("text", insults))
+    fitted = fit_toxicity(docs, docs, Training(max_sweeps=1))
+    assert len(fitted.features) == 2_400 and "still moved" in caplog.text
+
+
 def test_a_bounded_sample_still_learns(biased):
     sampled = fit_toxicity(*biased, Training(max_examples=300))
     assert (sampled.score(pa.array(["dunce", "kind"])) > 0.5).tolist() == [True, False]

@@ -14,6 +14,12 @@ from tierwise.runtime import expose_package
 PIECE_SIZE = 2**20
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would hold on to their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[slice]:
     """Runs of texts or lists with at most ``size`` bytes or elements together. A larger value stands alone."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
@@ -34,8 +40,13 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
+
+    def work_and_tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
     expose_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work_and_tidy, schema)
 
 
 def map_text_pieces(
@@ -60,6 +71,7 @@ def with_computed_columns(
         for values in batches:
             for piece in pieces(values):
                 yield pa.StructArray.from_arrays(compute(values[piece]), fields.names)
+        release_memory()
 
     computed = F.arrow_udf(each_piece, fields)(source)
     return rows.withColumns({name: computed[name] for name in fields.names})

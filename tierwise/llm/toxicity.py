@@ -8,6 +8,7 @@ The model is a sparse logistic regression on words and word stems, each worth 1
 are never negative, so no amount of harmless text hides an insult.
 """
 
+import logging
 import re
 import zlib
 from collections.abc import Iterator, Sequence
@@ -22,16 +23,20 @@ from pyspark.sql import functions as F
 
 from tierwise.llm.documents import DOCUMENT_KEY, document_key, join_documents, unused_name
 from tierwise.llm.tasks import (
-    as_lists,
+    as_binaries,
+    joined_bytes,
     map_text_pieces,
     offsets_of,
     positions_in,
+    release_memory,
     sorted_distinct,
     with_computed_columns,
 )
 from tierwise.llm.words import BETWEEN_PUNCTUATION, hash_spans, split_words
 from tierwise.runtime import materialize
 
+logger = logging.getLogger(__name__)
+
 # Words for groups of people. Those in one line can stand in for each other in a sentence.
 IDENTITY_TERMS = tuple(
     tuple(line.split())
@@ -48,8 +53,7 @@ IDENTITY_TERMS = tuple(
 STEM_BYTES = (4, 5, 6, 7, 8, 9, 10, 12)
 
 _NON_ASCII_PUNCTUATION = r"[^\x00-\x7f\pL\pN\pM]"
-_VECTOR = "array<struct<feature: long, value: double>>"
-_MOST_SWEEPS = 100
+_ENTRY = np.dtype([("feature", "<i4"), ("value", "<f4")])
 _SETTLED = 1e-3
 
 
@@ -59,21 +63,22 @@ class Training:
 
     Attributes:
         max_examples: The most labelled documents to learn from. They are picked by a hash of their id.
-        max_features, min_evidence: Which features are weighed. Evidence is the log-likelihood ratio by which a
-            feature's examples are more toxic than the others.
+        min_evidence: Every feature with this much evidence is weighed. Evidence is the log-likelihood ratio by
+            which a feature's examples are more toxic than the others.
         sparsity, sure_evidence: An L1 penalty pulls each weight towards 0, or, far above ``sure_evidence``,
             towards the feature's own log odds ratio. An insult thus counts even if it never came alone.
         fairness, swaps: The weight of the squared logit change per sentence with an identity term, averaged
             over this many altered copies. With 0 the classifier is a plain one.
+        max_sweeps: The most passes over the weights. A fit that has not settled by then logs a warning.
     """
 
     max_examples: int = 50_000
-    max_features: int = 2_000
     min_evidence: float = 5.0
     sparsity: float = 0.3
     sure_evidence: float = 30.0
     fairness: float = 2.0
     swaps: int = 4
+    max_sweeps: int = 100
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
@@ -94,16 +99,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """Learn from the ``text`` of those documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     Other labels and null ids are ignored. An id with both labels is toxic, and repeated rows count once. With
-    no example of either class, the model gives every text the same score, below one half. Texts stay in
-    Spark; only the values of the chosen features in each example are collected for the fit.
+    no example of either class, the model gives every text the same score, below one half. Texts of any length
+    are read whole and stay in Spark. Only the different vectors of the chosen features are collected for the fit.
     """
     examples = _examples(docs, labels, training.max_examples)
     features, priors = _telling_features(examples, training)
     if not len(features):
         return ToxicityModel(features, priors, -1.0)
-    schema = f"doc_id long, text_key long, toxic int, vector {_VECTOR}, changes array<{_VECTOR}>"
-    encoded = map_text_pieces(examples, partial(_encode_examples, features, training), schema).toArrow()
-    weights, bias = _fit_weights(encoded.sort_by([(name, "ascending") for name in DOCUMENT_KEY]), priors, training)
+    vectors = map_text_pieces(examples, partial(_encode_examples, features, training), "toxic int, vector binary")
+    weights, bias = _fit_weights(vectors.groupBy("toxic", "vector").count().toArrow(), priors, training)
+    release_memory()
     used = np.flatnonzero(weights)
     used = used[np.argsort(features[used])]
     return ToxicityModel(features[used], weights[used], bias)
@@ -198,18 +203,19 @@ def _telling_features(examples: DataFrame, training: Training) -> tuple[np.ndarr
     )
     log_odds = F.log((toxic / share + 1) / (clean / (1 - share) + 1))
     prior = F.when(evidence > training.sure_evidence, log_odds * (1 - training.sure_evidence / evidence)).otherwise(0.0)
-    telling = counts.where((log_odds > 0) & (evidence >= training.min_evidence)).orderBy(evidence.desc(), "feature")
-    best = telling.limit(training.max_features).select("feature", prior.alias("prior")).collect()
-    return np.array([row.feature for row in best], np.int64), np.array([row.prior for row in best])
+    telling = counts.where((log_odds > 0) & (evidence >= training.min_evidence))
+    best = telling.select("feature", evidence.alias("evidence"), prior.alias("prior")).toArrow()
+    best = best.sort_by([("evidence", "descending"), ("feature", "ascending")])
+    return best["feature"].to_numpy(), best["prior"].to_numpy()
 
 
 def _encode_examples(features: np.ndarray, training: Training, examples: pa.RecordBatch) -> pa.RecordBatch:
-    """Per example its sparse ``vector``, and per swap of identities by how much a sentence's vector ``changes``."""
+    """Each example's label and sparse ``vector``. A row without a label is what a swap of identities changes."""
     number_of = np.argsort(features)
 
-    def vectors(text_of: np.ndarray, positions: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:
-        entries = pa.StructArray.from_arrays([number_of[positions], values.astype(float)], ["feature", "value"])
-        return as_lists(entries, np.bincount(text_of, minlength=count))
+    def vectors(text_of: np.ndarray, positions: np.ndarray, values: np.ndarray, count: int) -> pa.Array:
+        entries = np.rec.fromarrays([number_of[positions], values], _ENTRY).tobytes()
+        return as_binaries(entries, offsets_of(np.bincount(text_of, minlength=count)) * _ENTRY.itemsize)
 
     terms = "|".join(re.escape(term) for group in training.identity_terms for term in group)
     mentions = pc.match_substring_regex(examples["text"], rf"(^|[^\pL\pN])({terms})($|[^\pL\pN])", ignore_case=True)
@@ -223,39 +229,39 @@ def _encode_examples(features: np.ndarray, training: Training, examples: pa.Reco
     differences = np.bincount(cell_of, np.where(sentence_of % 2, values, -values))
     changed = differences != 0
     changes = vectors(*np.divmod(cells[changed], len(features)), differences[changed], len(sentences) // 2)
-    return pa.record_batch(
-        {
-            **{name: examples[name] for name in (*DOCUMENT_KEY, "toxic")},
-            "vector": vectors(*_Features(examples["text"]).matching(features[number_of]), len(examples)),
-            "changes": as_lists(changes, list(map(len, swapped))),
-        }
-    )
+    own = vectors(*_Features(examples["text"]).matching(features[number_of]), len(examples))
+    labels = pa.concat_arrays([examples["toxic"], pa.nulls(len(changes), pa.int32())])
+    return pa.record_batch({"toxic": labels, "vector": pa.concat_arrays([own, changes])})
 
 
-def _by_feature(vectors: pa.ListArray, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each feature, the vectors that hold it and its values there."""
-    numbers, values = (field.to_numpy() for field in vectors.flatten().flatten())
-    rows = pc.list_parent_indices(vectors).to_numpy()
-    groups = np.split(np.argsort(numbers, kind="stable"), offsets_of(np.bincount(numbers, minlength=count))[1:-1])
-    return [(rows[group], values[group]) for group in groups]
+def _by_feature(vectors: pa.Table, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each feature, the rows whose ``vector`` holds it and its values there."""
+    data, offsets = joined_bytes(vectors["vector"])
+    entries, sizes = data.view(_ENTRY), np.diff(offsets) // _ENTRY.itemsize
+    order = np.argsort(entries["feature"], kind="stable")
+    rows, values = np.repeat(np.arange(len(sizes)), sizes)[order], entries["value"][order]
+    cuts = offsets_of(np.bincount(entries["feature"], minlength=count))[1:-1]
+    return list(zip(np.split(rows, cuts), np.split(values, cuts), strict=True))
 
 
-def _fit_weights(examples: pa.Table, priors: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
+def _fit_weights(vectors: pa.Table, priors: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
     """Minimise log loss, L1 penalty and squared counterfactual gaps by Newton steps on one weight at a time."""
-    toxic = examples["toxic"].to_numpy()
-    holders = _by_feature(examples["vector"].combine_chunks(), len(priors))
-    swaps = examples["changes"].combine_chunks().flatten()
-    changed_by, stiffness = _by_feature(swaps, len(priors)), 2 * training.fairness / training.swaps
-
-    weights, bias = np.zeros(len(priors)), np.log(toxic.mean() / (1 - toxic.mean()))
+    vectors = vectors.sort_by([("toxic", "ascending"), ("vector", "ascending")])
+    labelled = len(vectors) - vectors["toxic"].null_count
+    examples, swaps = vectors[:labelled], vectors[labelled:]
+    toxic, copies = examples["toxic"].to_numpy(), examples["count"].to_numpy()
+    holders, changed_by = _by_feature(examples, len(priors)), _by_feature(swaps, len(priors))
+    stiffness, share = 2 * training.fairness / training.swaps * swaps["count"].to_numpy(), toxic @ copies / copies.sum()
+
+    weights, bias = np.zeros(len(priors)), np.log(share / (1 - share))
     margins, gaps = np.zeros(len(toxic)), np.zeros(len(swaps))
-    for sweep in range(_MOST_SWEEPS):
+    for sweep in range(training.max_sweeps):
         is_full, largest = sweep % 10 == 0, 0.0
         for feature in range(len(priors)) if is_full else np.flatnonzero(weights):
             (rows, values), (pairs, changes) = holders[feature], changed_by[feature]
-            scores = _sigmoid(bias + margins[rows])
-            slope = (scores - toxic[rows]) @ values + stiffness * (gaps[pairs] @ changes)
-            curvature = (scores * (1 - scores)) @ values**2 + stiffness * (changes @ changes)
+            scores, weighed, stiff = _sigmoid(bias + margins[rows]), copies[rows] * values, stiffness[pairs] * changes
+            slope = (scores - toxic[rows]) @ weighed + gaps[pairs] @ stiff
+            curvature = (scores * (1 - scores) * values) @ weighed + changes @ stiff
             step = _newton_step(slope, curvature, training.sparsity, priors[feature] - weights[feature])
             step = max(step, -weights[feature])
             weights[feature] += step
@@ -263,9 +269,11 @@ def _fit_weights(examples: pa.Table, priors: np.ndarray, training: Training) ->
             gaps[pairs] += step * changes
             largest = max(largest, abs(step))
         scores = _sigmoid(bias + margins)
-        bias += _newton_step((scores - toxic).sum(), scores @ (1 - scores))
+        bias += _newton_step((scores - toxic) @ copies, (scores * (1 - scores)) @ copies)
         if is_full and largest < _SETTLED:
             break
+    else:
+        logger.warning("The toxicity weights still moved by up to %.2g in sweep %d.", largest, training.max_sweeps)
     return weights, float(bias)
 
 
