@@ -74,7 +74,8 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, table):
         assert max(Counter(joined.select(F.spark_partition_id(), "value").collect()).values()) < 2_000
 
 
-def test_long_paths_and_stars_become_components_across_batches(spark, table):
+def test_long_paths_and_stars_become_components_across_batches(spark, table, monkeypatch):
+    monkeypatch.setattr("tierwise.llm.components.BATCHES_AT_ONCE", 1)
     nodes = random.Random(1).sample(range(10_000), 260)
     path, star = nodes[:60], nodes[60:]
     links = [*zip(path, path[1:]), *((max(star), leaf) for leaf in star), (path[1], path[0])]

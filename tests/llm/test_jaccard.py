@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import DOCS, prose, words_of
 from tests.support import assert_rows
 from tierwise.llm.jaccard import JaccardJoin, Similarity, drop_near_duplicates
+from tierwise.runtime import materialize
 
 
 def brute_force(rows, similarity):
@@ -45,6 +46,8 @@ def edited(words, draw, edits):
 def test_links_and_groups_are_those_of_brute_force(table, monkeypatch, similarity):
     """Families around the threshold, a chain, a passage that many share, copies, and texts from a few words."""
     monkeypatch.setattr("tierwise.llm.jaccard.TILE_SETS", 8)
+    if similarity.threshold < 0.85:
+        monkeypatch.setattr("tierwise.llm.skew.MAX_LOOKUP_ROWS", 0)
     draw = random.Random(7)
     texts = [edited(prose(family, 30 + 25 * family), draw, draw.randrange(5)) for family in range(6) for _ in range(30)]
     texts += [prose(50, 400)[start : start + 100] for start in range(0, 300, 6)]
@@ -69,7 +72,7 @@ def test_a_large_group_of_near_copies_is_connected_by_linearly_many_pairs(table,
     verified, verify = [], JaccardJoin._verify
 
     def count_and_verify(join, pairs):
-        verified.append(pairs.count())
+        verified.append(pairs.rows.count())
         return verify(join, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verify", count_and_verify)
@@ -79,6 +82,15 @@ def test_a_large_group_of_near_copies_is_connected_by_linearly_many_pairs(table,
     assert sum(verified) <= 3 * len(rows)
 
 
+def test_documents_that_share_a_template_but_cannot_link_never_meet(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("tierwise.llm.jaccard.materialize", lambda rows: stored.append(rows) or materialize(rows))
+    template = " own%1$d ".join(" ".join(prose(part, 25)) for part in range(4))
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.format_string(template, "id").alias("text"))
+    assert_rows(JaccardJoin(docs, Similarity(4, 0.85)).groups().groupBy("component_size").count(), [(1, 20_000)])
+    assert [rows.count() for rows in stored if "parity" in rows.columns] == [0]
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(table):
     long = prose(2, 250_000, vocabulary=10**6)
     kept = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "same"), (5, "other"), (None, "no id")]

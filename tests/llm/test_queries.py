@@ -5,6 +5,8 @@ import re
 import struct
 import zlib
 from collections import Counter
+from html.parser import HTMLParser
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +20,7 @@ from tests.llm.test_warc import record_id
 from tests.support import assert_matches_sql, assert_rows, data_folder, duckdb_over
 from tierwise.llm import queries, queries_sql
 from tierwise.llm.language_model import Smoothing
+from tierwise.runtime import shared_folder
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -59,11 +62,33 @@ def test_bpe_round_trip(spark, sample_folder, texts):
     assert_rows(queries.bpe_round_trip(spark, sample_folder), expected)
 
 
+class PlainWords(HTMLParser):
+    """The words outside a page's head, by Python's own parser."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.text = ""
+        self.feed(html.partition("</head>")[2])
+        self.close()
+
+    def handle_starttag(self, tag, _):
+        self.handle_endtag(tag)
+        self.text += "* " * (tag == "li")
+
+    def handle_endtag(self, tag):
+        self.text += "" if tag in ("a", "b", "i", "span") else " "
+
+    def handle_data(self, data):
+        self.text += "" if self.cdata_elem else data
+
+
 def test_page_texts_hold_the_heading_and_no_markup_or_script(spark, sample_folder, pages):
     rows = queries.page_texts(spark, sample_folder).collect()
     assert sorted(row.page_id for row in rows) == list(pages)
     assert all("  * " in row.text and "©" in row.text for row in rows)
     assert not any(re.search(r"track\(|margin:|</li>", row.text) for row in rows)
+    assert all(row.title in row.text.split("\n") for row in rows)
+    assert all(row.text.split() == PlainWords(pages[row.page_id]).text.split() for row in rows)
 
 
 def test_toxicity_is_found_in_held_out_documents(spark):
@@ -128,12 +153,14 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, table, tmp_path):
     # The insult and the password are made up for this test.
     labelled = [(number, " ".join(prose(number, 40)) + " nitwit" * (number % 4 == 0)) for number in range(120)]
     story, item = " ".join(prose(500, 200)), " ".join(prose(501, 12))
+    long = " ".join(prose(502, 150_000))
     dropped = [(200, f"{story} nitwit"), (202, story), (203, f"{story} again"), (204, f"so {item}"), (201, story)]
-    kept = [(201, story), (205, None), (206, ""), (None, "no id"), (207, "my password=Zq81Lm0x leaked")]
+    kept = [(201, story), (205, None), (206, ""), (None, "no id"), (208, long), (207, "my password=Zq81Lm0x leaked")]
     write_corpus(table, tmp_path, labelled + dropped + kept, [(n, int(n % 4 == 0)) for n in range(120)], [(1, item)])
     kept = [*(row for row in labelled if row[0] % 4), *kept[:-1], (207, "my password=<SECRET> leaked")]
     result = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "token_ids", "round_trips")
     assert_rows(result, [(number, expected_ids(text), True) for number, text in kept])
+    assert len(list(Path(shared_folder(spark)).glob("corpus-*"))) == 1
 
 
 def test_stages_keep_the_columns_of_an_empty_table(spark, table, tmp_path):

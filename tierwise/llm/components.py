@@ -1,6 +1,7 @@
 """Connected components of a graph of any size."""
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,9 @@ from tierwise.llm.skew import join_salted
 from tierwise.llm.tasks import map_batches
 from tierwise.runtime import materialize
 
+# With Spark's default of 10,000 rows to a batch, a task contracts half a million links at a time.
+BATCHES_AT_ONCE = 50
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links (``left``, ``right``) to (``node``, ``component``), the smallest node that can be reached.
@@ -27,8 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _stars_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of links by at most one edge per node, to the smallest node that it reaches there."""
-    for batch in batches:
+    """Replace each run of links by at most one edge per node, to the smallest node that it reaches there."""
+    for batch in map(pa.Table.from_batches, batched(batches, BATCHES_AT_ONCE)):
         nodes, ends = np.unique([batch["left"].to_numpy(), batch["right"].to_numpy()], return_inverse=True)
         left, right = ends.reshape(2, -1)
         root = np.arange(len(nodes))

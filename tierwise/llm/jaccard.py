@@ -13,27 +13,30 @@ Pairs are ruled out beforehand only by bounds that cannot lose a link:
 
 A to Z are lower-cased and words lie between ASCII white space. A text with fewer words than a shingle is one
 shingle. A null or blank text has none and links with nothing. Every input row is a document of its own, also
-when its id is null or repeats. Columns other than ``doc_id`` and ``text`` are not read.
+when its id is null or repeats. Texts of any length are read whole, and no rows give no rows. Columns other than
+``doc_id`` and ``text`` are not read.
 """
 
 import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.llm.blocks import BLOCK_BYTES, Blocks
 from tierwise.llm.components import connected_components
 from tierwise.llm.documents import DOCUMENT_KEY, document_key, join_documents
-from tierwise.llm.skew import join_salted
+from tierwise.llm.skew import Counted, join_lookup, join_salted
 from tierwise.llm.tasks import as_lists, offsets_of, sorted_distinct
 from tierwise.llm.words import BETWEEN_WHITESPACE, split_words
-from tierwise.runtime import broadcast_if_small, materialize, scratch_path
+from tierwise.runtime import MAX_BROADCAST_ROWS, materialize, shuffle_partitions
+from tierwise.sources.files import Scratch
 
 PARITY_WORDS = 16
 TILE_SETS = 1024
@@ -69,34 +72,38 @@ class Similarity:
 class JaccardJoin:
     """The shingle sets of a corpus, cut into fragments and stored, ready to be joined with themselves.
 
-    Equal sets, such as those of exact copies, are joined as one node however many documents have them.
+    Equal sets, such as those of exact copies, are joined as one node however many documents have them. A ``with``
+    block frees the stored sets at its end, so results must be materialized or written inside it.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES):
-        self._similarity = similarity
-        self._sets = _store_sets(docs, similarity, block_bytes)
+        self._similarity, self._scratch = similarity, Scratch(docs.sparkSession, "shingle-sets")
+        self._sets = self._scratch.store(_ordered_sets(docs, similarity, block_bytes))
         self._linkable = self._sets.where(F.col("digest").isNotNull())
-        rows = self._linkable.select("row", *DOCUMENT_KEY, "size", "digest")
-        nodes = rows.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("set_id"))
-        self._members = materialize(join_salted(rows, nodes, ["digest"], ["row"]).drop("digest"))
-        self._prefixes = materialize(self._prefix_entries())
+        about = F.min("row").alias("node"), F.min(_rank()).alias("first"), F.count("*").alias("copies")
+        self._nodes = Counted.of(self._linkable.groupBy("digest").agg(*about))
+        self._prefixes = Counted.of(self._prefix_entries())
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: Any) -> None:
+        self._scratch.free()
 
     def members(self) -> DataFrame:
         """Per row ``doc_id``, ``n_shingles`` and ``set_id``, the smallest id with the same non-empty set."""
-        alone = self._sets.where(F.col("digest").isNull()).withColumn("set_id", F.col("doc_id"))
-        columns = "doc_id", F.col("size").alias("n_shingles"), "set_id"
-        return self._members.select(*columns).unionByName(alone.select(*columns))
+        return self._per_row(self._nodes.rows).select("doc_id", "n_shingles", F.col("component_id").alias("set_id"))
 
     def links(self) -> DataFrame:
         """Every link between two different sets, once: ``left_id`` and ``right_id`` as in ``members``,
         ``overlap`` and ``jaccard``. A group of near copies has quadratically many; ``groups`` avoids them.
         """
-        links = self._verify(self._open_pairs(self._prefixes.withColumn("component", F.col("node"))))
-        links, names = materialize(links), self._members.where("row = node").select("node", "set_id")
-        named = join_salted(links, names.toDF("left", "left_id"), ["left"], ["right"])
-        named = join_salted(named, names.toDF("right", "right_id"), ["right"], ["left"], count_in=links)
+        links = self._verify(self._open_pairs(self._prefixes.rows.withColumn("component", F.col("node"))))
+        for side, other in (("left", "right"), ("right", "left")):
+            names = self._nodes.rows.select("node", "first.doc_id").toDF(side, f"{side}_id")
+            links = join_lookup(materialize(links), names, self._nodes.size, [side], [other])
         ids = F.array_sort(F.array("left_id", "right_id"))
-        return named.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "overlap", "jaccard")
+        return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "overlap", "jaccard")
 
     def groups(self) -> DataFrame:
         """Per row ``DOCUMENT_KEY``, ``n_shingles``, ``component_id``, ``component_size`` and ``is_first``.
@@ -105,33 +112,41 @@ class JaccardJoin:
         marks the document with that id. Each set is first tried against two likely partners, which connects a
         group of near copies in linear time. Then all possible pairs that are still apart are tried.
         """
-        likely = connected_components(self._verify(self._likely_pairs()))
-        component = F.coalesce("component", "node")
-        entries = self._prefixes.join(broadcast_if_small(likely), "node", "left").withColumn("component", component)
-        remaining = self._verify(self._open_pairs(entries)).select("left", "right")
-        components = connected_components(likely.toDF("left", "right").unionByName(remaining))
-
-        rows = join_salted(self._members, components, ["node"], ["row"], "left").withColumn("component", component)
-        rows, rank = materialize(rows), F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT_KEY)
-        firsts = rows.groupBy("component").agg(F.min(rank).alias("first"), F.count("*").alias("component_size"))
-        linked = join_salted(rows, firsts, ["component"], ["row"])
-        alone = self._sets.where(F.col("digest").isNull()).withColumns({"first": rank, "component_size": F.lit(1)})
-        columns = (
+
+        def with_component(rows: DataFrame) -> DataFrame:
+            known = join_lookup(rows, components, self._nodes.size, ["node"], how="left")
+            return known.withColumn("component", F.coalesce("component", "node"))
+
+        components = connected_components(self._verify(self._likely_pairs()))
+        if (pairs := self._open_pairs(with_component(self._prefixes.rows))).size:
+            remaining = self._verify(pairs).select("left", "right")
+            components = connected_components(components.toDF("left", "right").unionByName(remaining))
+
+        nodes = with_component(self._nodes.rows)
+        wholes = nodes.groupBy("component").agg(F.min("first").alias("first"), F.sum("copies").alias("copies"))
+        nodes = nodes.select("digest", "component")
+        return self._per_row(join_lookup(nodes, wholes, self._nodes.size, ["component"], ["digest"]))
+
+    def _per_row(self, groups: DataFrame) -> DataFrame:
+        """Give every row the ``first`` document and the ``copies`` of the group that its ``digest`` belongs to."""
+        rows, groups = self._sets.select("row", *DOCUMENT_KEY, "size", "digest"), groups.select("digest", "first", "copies")
+        linked = join_lookup(rows.where(F.col("digest").isNotNull()), groups, self._nodes.size, ["digest"], ["row"])
+        alone = rows.where(F.col("digest").isNull()).withColumns({"first": _rank(), "copies": F.lit(1)})
+        return linked.unionByName(alone).select(
             *DOCUMENT_KEY,
             F.col("size").alias("n_shingles"),
             F.col("first.doc_id").alias("component_id"),
-            "component_size",
-            rank.eqNullSafe(F.col("first")).alias("is_first"),
+            F.col("copies").alias("component_size"),
+            _rank().eqNullSafe(F.col("first")).alias("is_first"),
         )
-        return linked.select(*columns).unionByName(alone.select(*columns))
 
-    def _sets_of(self, nodes: DataFrame) -> DataFrame:
+    def _sets_of(self, nodes: DataFrame, most_rows: int) -> DataFrame:
         """The stored sets of the nodes in a frame of one column."""
-        return self._linkable.join(broadcast_if_small(nodes.toDF("row").distinct()), "row", "left_semi")
+        return join_lookup(self._linkable, nodes.toDF("row"), most_rows, ["row"], how="left_semi")
 
     def _prefix_entries(self) -> DataFrame:
         """The shingles that could be the first that a node shares with a partner; ``rest`` counts from there on."""
-        sets = self._sets_of(self._members.select("node"))
+        sets = self._sets_of(self._nodes.rows.select("node"), self._nodes.size)
         longest = F.ceil(F.col("size") * (1 - self._similarity.threshold)) + 1 - F.col("private")
         prefix = F.slice(F.flatten("segments"), 1, F.greatest(longest, F.lit(0)).cast("int"))
         entries = sets.select("row", "size", "private", F.posexplode(prefix).alias("at", "shingle"))
@@ -143,32 +158,39 @@ class JaccardJoin:
         overlap = F.least(one["rest"], other["rest"])
         return self._similarity.is_reached(overlap, one["size"] + other["size"] - overlap)
 
-    def _likely_pairs(self) -> DataFrame:
+    def _likely_pairs(self) -> Counted:
         """Pair each node with the hubs of its rarest and of its most crowded prefix shingle.
 
         A shingle's hub is the set in which it comes earliest: the one with the least text of its own.
         """
+        entries, most_rows = self._prefixes
         entry = F.struct((F.col("rest") / F.col("size")).alias("share"), "node", "size", "rest")
-        hubs = self._prefixes.groupBy("shingle").agg(F.max(entry).alias("hub"), F.count("*").alias("crowd"))
-        met = join_salted(self._prefixes, hubs.where("crowd > 1"), ["shingle"], ["node"])
+        hubs = entries.groupBy("shingle").agg(F.max(entry).alias("hub"), F.count("*").alias("crowd"))
+        met = join_lookup(entries, hubs.where("crowd > 1"), most_rows // 2, ["shingle"], ["node"])
         met = met.where((F.col("node") != F.col("hub.node")) & self._enough_follows(entry, F.col("hub")))
         partners = F.array(F.max_by("hub.node", "rest"), F.max_by("hub.node", "crowd"))
         chosen = met.groupBy("node").agg(partners.alias("partners"))
         return _distinct_pairs(chosen.select("node", F.explode("partners")))
 
-    def _open_pairs(self, entries: DataFrame) -> DataFrame:
+    def _open_pairs(self, entries: DataFrame) -> Counted:
         """All pairs from different components that share a prefix shingle and that no bound rules out.
 
-        The sets of a shingle's largest component never meet each other. The others meet all sets of that
-        shingle on a grid of tiles, so that a crowded shingle is spread over many tasks.
+        A set leaves a shingle if it would not link even with the best partner that the shingle could offer. The sets
+        of the shingle's largest component never meet each other. The others meet all its sets on a grid of tiles,
+        so that a crowded shingle is spread over many tasks.
         """
-        sizes = entries.groupBy("shingle", "component").agg(F.count("*").alias("sets"))
+        best = F.max("rest").alias("rest"), F.min("lead").alias("lead")
+        led = entries.withColumn("lead", F.col("size") - F.col("rest"))
+        sizes = led.groupBy("shingle", "component").agg(F.count("*").alias("sets"), *best)
         crowds = sizes.groupBy("shingle").agg(
-            F.sum("sets").alias("crowd"), F.max(F.struct("sets", "component")).alias("largest")
+            F.sum("sets").alias("crowd"),
+            F.max(F.struct("sets", "component")).alias("largest"),
+            F.struct(*best).alias("best"),
         )
-        contested = materialize(join_salted(entries, crowds.where("crowd > largest.sets"), ["shingle"], ["node"]))
-        bitmaps = self._sets_of(contested.select("node")).select(F.col("row").alias("node"), "private", "parity")
-        contested = contested.join(bitmaps, "node")
+        met = join_lookup(entries, crowds.where("crowd > largest.sets"), self._prefixes.size // 2, ["shingle"], ["node"])
+        may_link = self._similarity.is_reached(F.least("rest", "best.rest"), F.col("size") + F.col("best.lead"))
+        bitmaps = self._linkable.select(F.col("row").alias("node"), "private", "parity")
+        contested = materialize(met.where(may_link).join(bitmaps, "node"))
 
         is_outside = F.col("component") != F.col("largest.component")
         entry = F.struct("node", "component", "size", "rest", "private", "parity", is_outside.alias("is_outside"))
@@ -190,22 +212,25 @@ class JaccardJoin:
             & self._enough_follows(one, other)
             & self._similarity.is_reached(both - differing, both + differing)
         )
-        met = outsiders.join(everyone.hint("merge"), ["shingle", "line", "column"]).where(possible)
-        return _distinct_pairs(met.select(one["node"], other["node"]))
+        # Tiles are few bytes but much work, so their number of tasks is not left to adaptive execution.
+        tile, tasks = ["shingle", "line", "column"], shuffle_partitions(entries.sparkSession)
+        met = outsiders.repartition(tasks, *tile).join(everyone.repartition(tasks, *tile).hint("merge"), tile)
+        return _distinct_pairs(met.where(possible).select(one["node"], other["node"]))
 
-    def _verify(self, pairs: DataFrame) -> DataFrame:
+    def _verify(self, pairs: Counted) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum the parts, and keep the pairs that link."""
-        pairs = materialize(pairs)
-
-        def segments(side: str) -> DataFrame:
-            cut = self._sets_of(pairs.select(side)).select("row", "size", F.posexplode("segments"))
-            return cut.where(F.size("col") > 0).toDF(side, f"{side}_size", "fragment", f"{side}_segment")
-
-        halves = join_salted(pairs, segments("left"), ["left"], ["right"])
-        met = join_salted(halves, segments("right"), ["right", "fragment"], ["left"], count_in=pairs)
-        partial_overlap = F.size(F.array_intersect("left_segment", "right_segment"))
-        summed = met.groupBy("left", "right", "left_size", "right_size").agg(F.sum(partial_overlap).alias("overlap"))
-        overlap, union = F.col("overlap"), F.col("left_size") + F.col("right_size") - F.col("overlap")
+        ends = pairs.rows.withColumn("row", F.explode(F.array("left", "right")))
+        sets = self._sets_of(ends.select("row"), 2 * pairs.size).select("row", "size", "segments")
+        met = join_salted(ends, sets, ["row"], ["left", "right"]).repartition("left", "right")
+        cut = met.select("left", "right", "size", F.posexplode("segments").alias("fragment", "segment"))
+
+        in_fragment = Window.partitionBy("left", "right", "fragment").orderBy("size")
+        theirs = {f"their_{name}": F.lag(name).over(in_fragment) for name in ("segment", "size")}
+        faced = cut.where(F.size("segment") > 0).withColumns(theirs).where(F.col("their_size").isNotNull())
+        partial_overlap = F.size(F.array_intersect("segment", "their_segment"))
+        sizes = (F.col("size") + F.col("their_size")).alias("sizes")
+        summed = faced.groupBy("left", "right", sizes).agg(F.sum(partial_overlap).alias("overlap"))
+        overlap, union = F.col("overlap"), F.col("sizes") - F.col("overlap")
         linked = summed.where(self._similarity.is_reached(overlap, union))
         return linked.select("left", "right", "overlap", (overlap / union).alias("jaccard"))
 
@@ -215,15 +240,23 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Documents without words link with nothing, so all of them stay.
     """
-    grouped = JaccardJoin(docs, similarity).groups().where("component_size > 1")
-    verdicts = grouped.groupBy(*DOCUMENT_KEY, "is_first").agg(F.count("*").alias("rows"))
-    verdicts = materialize(verdicts.where("NOT is_first OR rows > 1"))
-    kept = join_documents(docs, broadcast_if_small(verdicts.select(*DOCUMENT_KEY)), "left_anti")
-    repeated = verdicts.where("is_first").select(*DOCUMENT_KEY)
-    if repeated.isEmpty():
+    with JaccardJoin(docs, similarity) as join:
+        verdicts = join.groups().where("component_size > 1").groupBy(*DOCUMENT_KEY, "is_first").count()
+        verdicts = Counted.of(verdicts.where("NOT is_first OR count > 1"))
+
+    def keys_of(rows: DataFrame) -> DataFrame:
+        keys = rows.select(*DOCUMENT_KEY)
+        return F.broadcast(keys) if verdicts.size <= MAX_BROADCAST_ROWS else keys
+
+    kept = join_documents(docs, keys_of(verdicts.rows), "left_anti")
+    if (repeated := verdicts.rows.where("is_first")).isEmpty():
         return kept
-    once = join_documents(docs, broadcast_if_small(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.union(once)
+    return kept.union(join_documents(docs, keys_of(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
+def _rank() -> Column:
+    """Of the documents in a group, that with the lowest rank is the first."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT_KEY)
 
 
 def _own_slot(slots: Column) -> Column:
@@ -234,18 +267,18 @@ def _every_slot(slots: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), slots - 1))
 
 
-def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    pairs = pairs.toDF("one", "other")
-    return pairs.select(F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right")).distinct()
+def _distinct_pairs(pairs: DataFrame) -> Counted:
+    ordered = F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right")
+    return Counted.of(pairs.toDF("one", "other").select(*ordered).distinct())
 
 
-def _store_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """Count the documents of every shingle, and write each document's set in the order that this gives.
+def _ordered_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """Count the documents of every shingle, and give each document's set in the order that this gives.
 
     Shingles are counted under the first bytes of their hash only. The few that share a counter look more
     frequent than they are, in all documents alike, which moves them in the order and changes no result.
     """
-    spark, row = docs.sparkSession, F.monotonically_increasing_id().alias("row")
+    row = F.monotonically_increasing_id().alias("row")
     blocks = Blocks.pack(docs.select(row, *document_key(), "text"), block_bytes)
     counter_bytes = math.ceil(math.log(COUNTERS_PER_TEXT_BYTE * blocks.text_bytes + 2, 256))
     counter_mask = np.uint64(2**64 - 256 ** (8 - counter_bytes))
@@ -254,9 +287,7 @@ def _store_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) -> Da
         shingles, _, shingle_of = _shingle_sets(rows["text"], similarity.shingle_words)
         return shingles & counter_mask, np.bincount(shingle_of)
 
-    path = scratch_path(spark, "shingle-sets")
-    blocks.with_corpus_counts(count_shingles, partial(_cut_sets, similarity), _SETS).write.parquet(path)
-    return spark.read.schema(_SETS).parquet(path)
+    return blocks.with_corpus_counts(count_shingles, partial(_cut_sets, similarity), _SETS)
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -96,8 +96,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents that are linked by a Jaccard similarity of 0.85 or more on 4-word shingles."""
-    join = JaccardJoin(read_table(spark, folder, "documents"), Similarity(shingle_words=4, threshold=0.85))
-    return join.groups().select("doc_id", "n_shingles", "component_id", "component_size")
+    with JaccardJoin(read_table(spark, folder, "documents"), Similarity(shingle_words=4, threshold=0.85)) as join:
+        return materialize(join.groups().select("doc_id", "n_shingles", "component_id", "component_size"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
