@@ -76,7 +76,7 @@ class Classifier:
     def rows_per_node(self, frame: DataFrame) -> DataFrame:
         """How many rows, ``n_rows``, pass through each ``tree_no`` and ``node_no`` that any row reaches."""
         leaves = self._with_leaves(frame, "_leaves", "{}", lambda leaf: str(leaf.node_no))
-        counts = leaves.select(F.posexplode("_leaves").alias("tree", "leaf")).groupBy("tree", "leaf").count()
+        counts = leaves.select(F.posexplode_outer("_leaves").alias("tree", "leaf")).groupBy("tree", "leaf").count()
         path = F.array(*(F.shiftright("leaf", levels) for levels in range(self.boosting.depth + 1)))
         visits = counts.select((F.col("tree") + 1).alias("tree_no"), F.explode(path).alias("node_no"), "count")
         return visits.where("node_no > 0").groupBy("tree_no", "node_no").agg(F.sum("count").alias("n_rows"))
@@ -86,13 +86,14 @@ class Classifier:
 
     def _with_leaves(self, frame: DataFrame, name: str, template: str, of_leaf: Callable[[Node], str]) -> DataFrame:
         """Add a column that an SQL template computes from the array of each tree's leaf for the row."""
-        fields, inputs, input_of = {field.name: field for field in frame.schema}, {}, {}
+        fields, inputs, input_of = {field.name: field for field in frame.schema}, [], {}
         for feature, is_number in sorted({(node.feature, node.threshold is not None) for node in self._splits()}):
-            input_of[feature] = column = f"_input{len(inputs)}"
             if is_number:
-                inputs[column] = numeric_value(fields[feature]) if feature in fields else F.lit(0.0)
+                value = numeric_value(fields[feature]) if feature in fields else F.lit(0.0)
             else:
-                inputs[column] = (raw_value(fields[feature]) if feature in fields else F.lit(None)).cast("string")
+                value = (raw_value(fields[feature]) if feature in fields else F.lit(None)).cast("string")
+            input_of[feature] = f"_row.input{len(inputs)}"
+            inputs.append(value.alias(f"input{len(inputs)}"))
 
         trees = defaultdict(dict)
         for node in self.nodes:
@@ -104,7 +105,10 @@ class Classifier:
             return _branch(node, input_of[node.feature], subtree(tree, 2 * number), subtree(tree, 2 * number + 1))
 
         leaves = ", ".join(subtree(trees[number], 1) for number in sorted(trees))
-        return frame.withColumns(inputs).withColumn(name, F.expr(template.format(f"array({leaves})"))).drop(*inputs)
+        result = F.expr(f"transform(_inputs, _row -> {template.format(f'array({leaves})')})[0]")
+        # The inputs are bound as one value. With a column each, Spark would restate a later filter on the result
+        # for every subset of them.
+        return frame.withColumn("_inputs", F.array(F.struct(*inputs))).withColumn(name, result).drop("_inputs")
 
 
 def _branch(split: Node, value: str, left: str, right: str) -> str:
