@@ -30,6 +30,7 @@ from tierwise.runtime import materialize, session_defaults
 from tierwise.sources.files import Scratch
 
 SCAN_BYTES = 4 * 2**20
+SEARCH_GROWTH = 8
 
 # What separates words, and what also ends a phrase.
 BLANKS = b" \t"
@@ -38,6 +39,8 @@ BREAKS = b".,;:!?\n\v\f\r"
 _BREAK = ord("\n")
 _ALPHABET = bytes(SPACE if byte in BLANKS else _BREAK if byte in BREAKS else byte for byte in bytes(range(256)).lower())
 _COUNTERS = "key long, n_words byte, activated short, count long"
+_SPELLINGS = "key long, group string, phrase binary"
+_FREQUENT, _WANTED = 1, 2
 
 # A step's shuffle is of no use once its counters are written.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -72,19 +75,17 @@ def frequent_phrases(docs: DataFrame, group: Column, counting: Counting = Counti
     any length are read whole, a null text has no words, and repeated rows count each time. A null group is the
     empty text, and no rows give no rows. Only ``text`` and the group are read.
     """
-    spark, shard = docs.sparkSession, (F.monotonically_increasing_id() % counting.shards).cast("int")
-    dealt = docs.select(F.coalesce(group.cast("string"), F.lit("")).alias("group"), "text", shard.alias("shard"))
+    dealt = docs.select(
+        F.coalesce(group.cast("string"), F.lit("")).alias("group"),
+        "text",
+        F.spark_partition_id().alias("part"),
+        (F.monotonically_increasing_id() % counting.shards).cast("int").alias("shard"),
+    )
+    spark = docs.sparkSession
     with Scratch(spark, "phrase-shards") as corpus, Scratch(spark, "phrase-counters") as state:
         texts = corpus.store(dealt, partitionBy="shard", compression="zstd").withColumn("seed", F.xxhash64("group"))
         with session_defaults(spark, _FREE_SHUFFLES):
-            counters = _count_in_cycles(texts, counting, state)
-
-        frequent = np.zeros(counting.cells, np.uint8)
-        frequent[_cells_of(counters, counting)] = 1
-        spell = partial(_spell, counting, zstandard.compress(frequent))
-        spelled = map_batches(texts, spell, "key long, group string, phrase binary").distinct()
-        named = counters.join(spelled, "key").select("group", F.col("phrase").cast("string"), "n_words", "count")
-        return materialize(named)
+            return _with_words(_count_in_cycles(texts, counting, state), texts, counting)
 
 
 def _count_in_cycles(texts: DataFrame, counting: Counting, state: Scratch) -> DataFrame:
@@ -105,6 +106,24 @@ def _count_in_cycles(texts: DataFrame, counting: Counting, state: Scratch) -> Da
     return counters
 
 
+def _with_words(counters: DataFrame, texts: DataFrame, counting: Counting) -> DataFrame:
+    """Find the words behind the counters' hashes.
+
+    A frequent phrase occurs in nearly every task. So ever more parts of the corpus are searched at a time, each time
+    only for the phrases that the earlier ones lacked, and a phrase is reported just a few times.
+    """
+    unnamed = dict.fromkeys(("group", "phrase"), F.lit(None).cast("string"))
+    phrases, marks, parts = materialize(counters.withColumns(unnamed)), np.zeros(counting.cells, np.uint8), range(1)
+    while len(cells := _cells_of(lacking := phrases.where("phrase IS NULL"), counting)):
+        np.minimum(marks, _FREQUENT, out=marks)[cells] = _WANTED
+        searched = texts.where(F.col("part").between(parts[0], parts[-1]))
+        spelled = map_batches(searched, partial(_spell, counting, zstandard.compress(marks)), _SPELLINGS).distinct()
+        named = lacking.drop(*unnamed).join(spelled.withColumn("phrase", F.col("phrase").cast("string")), "key", "left")
+        phrases = materialize(phrases.where("phrase IS NOT NULL").unionByName(named))
+        parts = range(parts.stop, parts.stop * SEARCH_GROWTH)
+    return phrases.select("group", "phrase", "n_words", "count")
+
+
 def _cells_of(counters: DataFrame, counting: Counting) -> np.ndarray:
     """The cells of these phrases. They are collected as a bitmap, so its size is bounded whatever their number."""
     cells = counters.select((F.shiftrightunsigned("key", 1) % counting.cells).alias("cell"))
@@ -115,13 +134,13 @@ def _cells_of(counters: DataFrame, counting: Counting) -> np.ndarray:
 
 
 class _Level(NamedTuple):
-    """The occurrences of activated phrases of one length, each with the position of its first word."""
+    """The occurrences of activated phrases of one length, each with its first word's position and its cell's mark."""
 
     n_words: int
     firsts: np.ndarray
     keys: np.ndarray
     activated: np.ndarray
-    is_frequent: np.ndarray
+    marks: np.ndarray
 
 
 class _Scan:
@@ -148,9 +167,9 @@ class _Scan:
         for n_words in range(1, max_words + 1):
             keys = mix(keys * GOLDEN + self.words.hashes[firsts + n_words - 1])
             own = since.take(((keys >> np.uint64(1)) % np.uint64(len(since))).view(np.int64))
-            yield (level := _Level(n_words, firsts, keys, activated, own > 0))
+            yield _Level(n_words, firsts, keys, activated, own)
             overlap = (np.diff(firsts) == 1) & ~self._follows_break[firsts[1:]]
-            extended = np.flatnonzero(level.is_frequent[:-1] & level.is_frequent[1:] & overlap)
+            extended = np.flatnonzero((own[:-1] > 0) & (own[1:] > 0) & overlap)
             ready = np.maximum(own, activated)
             firsts, keys, activated = firsts[extended], keys[extended], np.maximum(ready[:-1], ready[1:])[extended]
 
@@ -184,15 +203,16 @@ def _count_active(
 
 
 def _spell(counting: Counting, packed_cells: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of the empty phrase and of those in marked cells, once per task."""
-    frequent, done = np.frombuffer(zstandard.decompress(packed_cells), np.uint8), np.zeros(0, np.uint64)
+    """The text of the empty phrase and of those in wanted cells, once per task."""
+    marks, done = np.frombuffer(zstandard.decompress(packed_cells), np.uint8), np.zeros(0, np.uint64)
     for rows, scan in _scans(batches):
-        empty = pa.repeat(pa.scalar(b""), len(rows))
-        yield pa.record_batch({"key": scan.group_keys.view(np.int64), "group": rows["group"], "phrase": empty})
-        for level in scan.levels(frequent, counting.max_words):
-            keys, places, _ = specimens(level.keys[level.is_frequent])
+        keys, places, _ = specimens(scan.group_keys)
+        empty = pa.repeat(pa.scalar(b""), len(keys))
+        yield pa.record_batch({"key": keys.view(np.int64), "group": rows["group"].take(places), "phrase": empty})
+        for level in scan.levels(marks, counting.max_words):
+            keys, places, _ = specimens(level.keys[is_wanted := level.marks == _WANTED])
             is_new = positions_in(done, keys) < 0
-            keys, firsts = keys[is_new], level.firsts[level.is_frequent][places[is_new]]
+            keys, firsts = keys[is_new], level.firsts[is_wanted][places[is_new]]
             done = np.sort(np.concatenate([done, keys]))
             groups, phrases = rows["group"].take(scan.words.text_of[firsts]), scan.spelled(firsts, level.n_words)
             yield pa.record_batch({"key": keys.view(np.int64), "group": groups, "phrase": phrases})
