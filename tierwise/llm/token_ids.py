@@ -4,9 +4,9 @@ Ids are packed as little-endian unsigned 32-bit integers. Spark moves such a val
 would be converted element by element at every step.
 """
 
-from collections.abc import Sequence
+import string
+from collections.abc import Iterable
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -30,24 +30,25 @@ ID = np.dtype("<u4")
 
 # A worker forgets its words once they have this many ids together.
 REMEMBERED_IDS = 2**23
-WORDS_PER_CALL = 256
 
 _AT_WHITESPACE = bytes(SPACE if bytes([byte]).isspace() else byte for byte in range(256))
-_PROBE = " A  word's\tend,\n\nand 12 more .\r\n"
+_IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
+_PROBE = " A  word's\tend,\n\nand 12 More .\r\n" + " ".join(f"Word{mark}s" for mark in string.punctuation)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = None, by_words: bool = False) -> DataFrame:
     """Add, or replace, the packed ``ids`` of each row's whole ``text``, without special tokens but with the end id.
 
-    ``by_words`` is for tokenizers that drop ASCII white space and never look across it. It gives the same ids several
-    times faster, by asking the library about each word only once. A null text is an empty one, broken UTF-8 is
-    read with replacement characters, and no rows give no rows.
+    ``by_words`` is for tokenizers that drop ASCII white space, end a word where punctuation follows a letter, and at
+    most lower-case a word of ASCII letters. It gives the same ids several times faster, by asking the library about
+    each word only once. A null text is an empty one, broken UTF-8 is read with replacement characters, and no rows
+    give no rows.
     """
     if end_id is not None and not 0 <= end_id < 2**32:
         raise ValueError("The end id must fit 32 bits.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if by_words and not _Encoder(definition).ignores_white_space():
-        raise ValueError(f"{tokenizer_file} encodes white space, so its texts cannot be encoded word by word.")
+    if by_words and not _Encoder(definition).works_by_words():
+        raise ValueError(f"{tokenizer_file} encodes white space or looks across words, so it needs whole texts.")
     encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(definition))
 
     def encode(texts: pa.Array) -> list[pa.Array]:
@@ -105,8 +106,21 @@ class _Encoder:
         tokenizer.no_truncation()
         return tokenizer
 
-    def ignores_white_space(self) -> bool:
-        return np.array_equal(self.whole(pa.array([_PROBE]))[0], self.by_words(pa.array([_PROBE]))[0])
+    @cached_property
+    def _normalized_letters(self) -> bytes:
+        normalizer, letters = self._tokenizer.normalizer, string.ascii_letters
+        normalized = normalizer.normalize_str(letters) if normalizer else letters
+        return bytes.maketrans(letters.encode(), (letters.lower() if normalized.islower() else letters).encode())
+
+    @cached_property
+    def _is_mark(self) -> bytes:
+        """A table of the punctuation that starts a new word after a letter: any that no special token holds."""
+        special = "".join(self._special_tokens())
+        return bytes(chr(byte) in string.punctuation and chr(byte) not in special for byte in range(256))
+
+    def works_by_words(self) -> bool:
+        probe = pa.array([" ".join([_PROBE, *self._special_tokens()])])
+        return np.array_equal(self.whole(probe)[0], self.by_words(probe)[0])
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds between them."""
@@ -116,11 +130,12 @@ class _Encoder:
     def by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._used > REMEMBERED_IDS:
             self._forget()
-        words = split_words(texts, _AT_WHITESPACE)
+        words = self._split(texts)
         hashes, places, word_of = specimens(words.hashes)
-        self._learn(words, places[positions_in(self._hashes, hashes) < 0])
-        starts, sizes = np.divmod(self._runs[np.searchsorted(self._hashes, hashes)], 2**32)
-        starts, sizes = starts.take(word_of), sizes.take(word_of)
+        slots, runs = positions_in(self._hashes, hashes), np.empty(len(hashes), np.int64)
+        runs[slots >= 0] = self._runs[slots[slots >= 0]]
+        runs[slots < 0] = self._learn(words, places[slots < 0])
+        starts, sizes = (runs >> 32).take(word_of), (runs & (2**32 - 1)).take(word_of)
         bounds = offsets_of(sizes)
         return self._ids.take(np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])), bounds[words.offsets]
 
@@ -128,22 +143,44 @@ class _Encoder:
         """For each of the sorted ``_hashes``, ``_runs`` has where its ids start, above 32 bits for their number."""
         self._hashes, self._runs, self._ids, self._used = np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, ID), 0
 
-    def _learn(self, words: Words, places: np.ndarray) -> None:
-        places = places[np.argsort(words.hashes[places])]
+    def _special_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
+    def _split(self, texts: pa.Array) -> Words:
+        spaced = split_words(texts, _AT_WHITESPACE)
+        marks = np.flatnonzero(_flags(spaced.data, self._is_mark))
+        cuts = marks[_flags(np.frombuffer(spaced.data, np.uint8)[marks - 1].tobytes(), _IS_LETTER)]
+        edges = spaced.starts, spaced.starts + spaced.lengths
+        starts, ends = (np.sort(np.append(own, cuts), kind="stable") for own in edges)
+        bounds = np.append(spaced.starts, len(spaced.data))[spaced.offsets]
+        return Words(spaced.data, starts, ends - starts, np.searchsorted(starts, bounds))
+
+    def _learn(self, words: Words, places: np.ndarray) -> np.ndarray:
+        """Encode and remember the words at these places, and return their runs."""
         spans = zip(words.starts[places].tolist(), words.lengths[places].tolist(), strict=True)
-        ids, sizes = self._each([words.data[start : start + length].decode() for start, length in spans])
-        bounds = self._used + offsets_of(sizes)
-        if bounds[-1] > len(self._ids):
-            self._ids = np.concatenate([self._ids[: self._used], np.zeros(bounds[-1], ID)])
-        self._ids[self._used : bounds[-1]], self._used = ids, bounds[-1]
-        slots = np.searchsorted(self._hashes, words.hashes[places])
-        self._hashes = np.insert(self._hashes, slots, words.hashes[places])
-        self._runs = np.insert(self._runs, slots, bounds[:-1] << 32 | np.diff(bounds))
-
-    def _each(self, words: Sequence[str]) -> tuple[list[int], list[int]]:
-        ids, sizes = [], []
-        for some in batched(words, WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            sizes += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
-        return ids, sizes
+        ids, bounds = self._encode_each(words.data[start : start + length] for start, length in spans)
+        if (end := self._used + len(ids)) > len(self._ids):
+            self._ids = np.concatenate([self._ids[: self._used], np.zeros(end, ID)])
+        runs, hashes = (self._used + bounds[:-1]) << 32 | np.diff(bounds), words.hashes[places]
+        self._ids[self._used : end], self._used = ids, end
+
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, slots, hashes[order])
+        self._runs = np.insert(self._runs, slots, runs[order])
+        return runs
+
+    def _encode_each(self, words: Iterable[bytes]) -> tuple[list[int], np.ndarray]:
+        """A word of ASCII letters goes straight to the model, which takes a third of the time."""
+        ids, bounds, model = [], [0], self._tokenizer.model
+        for word in words:
+            if word.isalpha():
+                ids += [token.id for token in model.tokenize(word.translate(self._normalized_letters).decode())]
+            else:
+                ids += self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return ids, np.array(bounds)
+
+
+def _flags(data: bytes, table: bytes) -> np.ndarray:
+    return np.frombuffer(data.translate(table), bool)
