@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.documents import DOCUMENT_KEY, document_key, join_documents
@@ -63,7 +63,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
     tests = _item_windows(benchmark, winnowing)
     scanned = materialize(_scan(docs, tests.rows, winnowing))
     windows = F.array_sort(F.collect_set("window_key")).alias("windows")
-    found = _hits(scanned, tests, winnowing).groupBy("row").agg(merge_spans(F.collect_set("span")).alias("spans"), windows)
+    hits = _hits(scanned, tests, winnowing)
+    found = hits.groupBy("row").agg(merge_spans(F.collect_set("span")).alias("spans"), windows)
     found = materialize(found.withColumn("signature", F.xxhash64("windows")))
 
     # Documents with the same windows have the same items, so these are gathered once for all of them.
@@ -186,7 +187,8 @@ def _extended(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     words = F.concat(F.reverse(F.slice("before", 1, reach)), F.slice("after", 1, (window - reach).cast("int")))
     span = F.struct((F.col("at") - reach).alias("start"), (F.col("at") - reach + window).alias("end"))
     fingerprints = texts.select("*", F.inline("fingerprints")).drop("fingerprints")
-    return fingerprints.withColumn("reach", F.explode(reaches)).withColumns({"window_key": F.xxhash64(words), "span": span})
+    around = fingerprints.withColumn("reach", F.explode(reaches))
+    return around.withColumns({"window_key": F.xxhash64(words), "span": span})
 
 
 def _hits(scanned: DataFrame, tests: Counted, winnowing: Winnowing) -> DataFrame:

@@ -129,7 +129,8 @@ class JaccardJoin:
 
     def _per_row(self, groups: DataFrame) -> DataFrame:
         """Give every row the ``first`` document and the ``copies`` of the group that its ``digest`` belongs to."""
-        rows, groups = self._sets.select("row", *DOCUMENT_KEY, "size", "digest"), groups.select("digest", "first", "copies")
+        rows = self._sets.select("row", *DOCUMENT_KEY, "size", "digest")
+        groups = groups.select("digest", "first", "copies")
         linked = join_lookup(rows.where(F.col("digest").isNotNull()), groups, self._nodes.size, ["digest"], ["row"])
         alone = rows.where(F.col("digest").isNull()).withColumns({"first": _rank(), "copies": F.lit(1)})
         return linked.unionByName(alone).select(

@@ -29,7 +29,12 @@ class Counted(NamedTuple):
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, most_rows: int, on: Sequence[str], spread_by: Sequence[str] = (), how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    most_rows: int,
+    on: Sequence[str],
+    spread_by: Sequence[str] = (),
+    how: str = "inner",
 ) -> DataFrame:
     """Join a narrow ``lookup`` that is known to have at most ``most_rows`` rows, with no job to count it.
 
