@@ -360,6 +360,9 @@ class MergedTable(StoredTable):
     def replace(self, rows: DataFrame, dry_run: bool = False) -> int:
         return self._write(rows, replace=True, dry_run=dry_run, position=self._position())
 
+    def compact(self) -> None:
+        self.replace(self.read().hint("rebalance"))
+
     def merge(self, rows: DataFrame) -> None:
         """Insert new keys and update the others."""
         self._merge(rows, self._position())
