@@ -97,7 +97,7 @@ class Passes:
         self._standing_plan = self._training.mapInArrow(measure, from_arrow_schema(CELLS))
 
     def _collect_cells(self, requests: Mapping[int, Request]) -> pa.Table:
-        """Planning a short pass takes half as long as running it, so one plan stands and each job brings its request."""
+        """Planning is much of a short pass, so one plan stands and each job brings its request."""
         context = self._blocks.sparkSession.sparkContext
         context.setLocalProperty(_REQUESTS_PROPERTY, base64.b64encode(pickle.dumps(requests)).decode())
         try:

@@ -130,7 +130,7 @@ def recent_positive_oversample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def population_callback_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Three requests to population functions. The one that spans the gaps of 2024 fails, is logged and gives no rows."""
+    """Three requests to population functions. The one that spans the gaps of 2024 fails and is only logged."""
     tables, workspace = Tables.in_folder(spark, folder), Workspace.scratch(spark)
     requests = {
         "sql": (_unblocked_members, month_range(202412, BACKTEST_MONTH)),

@@ -77,7 +77,7 @@ def keep_totals(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add each key's first row to a table of totals. Only one checkpoint may ever feed it, as no other knows its keys."""
+    """Add each key's first row to a table of totals. Only one checkpoint may feed it; no other knows its keys."""
     changes = StoredTable(table.spark, f"{table.path}/changes")
 
     def write_new(new: DataFrame, origin: Origin) -> None:
