@@ -40,6 +40,14 @@ def test_odd_vectors(table):
     assert_rows(top_k_inner_products(rows, rows), brute_force(dict(usable).items(), usable, 10))
 
 
+def test_very_long_vectors_are_used_whole_without_widening_their_shard(table):
+    """Padded to the longest vector, each shard that holds one would take some 20 GB."""
+    long = [(0, [1] * 499_999 + [1_000]), (1, [0] * 499_999 + [1_000, 7])]
+    vectors = long + [(n, [n % 89, -1, n % 7][: n % 4]) for n in range(2, 40_000)]
+    found = top_k_inner_products(table(VECTORS, vectors[:6]), table(VECTORS, vectors), 3)
+    assert_rows(found, brute_force(vectors[:6], vectors, 3))
+
+
 def test_empty_sides_and_a_lone_vector_give_nothing(table):
     one, none = table(VECTORS, [(1, [1])]), table(VECTORS, [])
     for sides in ((one, none), (none, one), (one, one)):

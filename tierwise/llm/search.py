@@ -6,6 +6,7 @@ tree, so no task holds more than a fixed number of them. Nothing is broadcast, s
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -44,7 +45,8 @@ def top_k_inner_products(
     Both frames have ``vec_id`` and ``vector``, an array of whole numbers; other columns are not read. Rows with
     a null in either take no part. Ties go to the smaller id, and a query never finds its own id. A repeated
     query is answered once, and a repeated vector is found as often as it occurs. A shorter vector is padded
-    with zeros. Scores are exact, except that those beyond 64 bits are held at plus or minus ``LARGEST``.
+    with zeros. Scores are exact, except that those beyond 64 bits are held at plus or minus ``LARGEST``. A very long
+    vector is used whole, and costs memory only for itself. If either frame is empty, so is the result.
     """
     if k < 1 or fan_in < 2:
         raise ValueError("k must be 1 or more, and fan_in 2 or more.")
@@ -90,33 +92,47 @@ def _each_of(parts: int) -> Column:
 def _search_tile(k: int, tile: pa.Table, shard: pa.Table) -> pa.Table:
     """Each query's best vectors in this shard as (``loss``, ``vec_id``), which sorts best first."""
     shard = shard.take(np.repeat(np.arange(len(shard)), np.minimum(shard["count"].to_numpy(), k))).sort_by("vec_id")
-    tile = tile if len(shard) else tile[:0]
+    tile = tile.take(pc.sort_indices(pc.list_value_length(tile["vector"]))) if len(shard) else tile[:0]
     query_ids, ids = tile["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    queries, vectors = _exact_matrices(tile["vector"], shard["vector"])
-
-    found, step = [np.zeros((3, 0), np.int64)], SCORES_AT_ONCE // (len(shard) + 1) + 1
-    for start in range(0, len(tile), step):
-        scores = queries[start : start + step] @ vectors.T
-        scores = (scores.clip(-LARGEST, LARGEST) if scores.dtype == object else scores).astype(np.int64)
-        scores[query_ids[start : start + step, None] == ids] = _EXCLUDED
+    kind = _exact_type(tile["vector"], shard["vector"])
+    candidates = list(_matrices(shard["vector"], kind, len(shard)))
+
+    found = [np.zeros((3, 0), np.int64)]
+    for asking, queries in _matrices(tile["vector"], kind, SCORES_AT_ONCE // (len(shard) + 1) + 1):
+        scores = np.empty((len(asking), len(shard)), np.int64)
+        for places, vectors in candidates:
+            width = min(queries.shape[1], vectors.shape[1])
+            products = queries[:, :width] @ vectors[:, :width].T
+            scores[:, places] = products.clip(-LARGEST, LARGEST) if kind is object else products
+        scores[query_ids[asking, None] == ids] = _EXCLUDED
         rows, columns = _best_cells(scores, k)
-        found.append(np.stack([rows + start, -scores[rows, columns], ids[columns]]))
+        found.append(np.stack([asking[rows], -scores[rows, columns], ids[columns]]))
     rows, losses, hits = np.concatenate(found, axis=1)
     entries = pa.StructArray.from_arrays([losses, hits], ["loss", "vec_id"])
     best = as_lists(entries, np.bincount(rows, minlength=len(tile)))
     return pa.table({"query_id": tile["vec_id"], "query_key": tile["query_key"], "branch": tile["shard"], "best": best})
 
 
-def _exact_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """Lists as the rows of equally wide matrices, of the fastest type in which their product is exact."""
-    lengths = [pc.list_value_length(side).to_numpy() for side in sides]
-    width = max(int(length.max(initial=0)) for length in lengths)
-    matrices = [np.zeros((len(side), width), np.int64) for side in sides]
-    for matrix, side, length in zip(matrices, sides, lengths, strict=True):
-        matrix[np.arange(width) < length[:, None]] = side.combine_chunks().flatten().to_numpy()
-    bound = width * math.prod(max(int(matrix.max(initial=0)), -int(matrix.min(initial=0))) for matrix in matrices)
-    kind = np.float64 if bound < 2**53 else np.int64 if bound <= LARGEST else object
-    return [matrix.astype(kind) for matrix in matrices]
+def _exact_type(*sides: pa.ChunkedArray) -> type:
+    """The fastest type in which all inner products of one side's vectors with the other's are exact."""
+    bound = min(pc.max(pc.list_value_length(side)).as_py() or 0 for side in sides)
+    for side in sides:
+        bound *= max(abs(extreme or 0) for extreme in pc.min_max(pc.list_flatten(side)).as_py().values())
+    return np.float64 if bound < 2**53 else np.int64 if bound <= LARGEST else object
+
+
+def _matrices(vectors: pa.ChunkedArray, kind: type, most_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places and the matrix of vectors of similar length, short ones first. Padding at most doubles a vector."""
+    vectors = vectors.combine_chunks()
+    lengths = pc.list_value_length(vectors).to_numpy()
+    _, magnitudes = np.frexp(lengths)
+    for magnitude in np.unique(magnitudes):
+        alike = np.flatnonzero(magnitudes == magnitude)
+        for places in np.split(alike, range(most_rows, len(alike), most_rows)):
+            is_given = np.arange(lengths[places].max()) < lengths[places, None]
+            matrix = np.zeros(is_given.shape, np.int64)
+            matrix[is_given] = vectors.take(places).flatten().to_numpy()
+            yield places, matrix.astype(kind)
 
 
 def _best_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
