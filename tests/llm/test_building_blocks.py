@@ -2,16 +2,18 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCS, prose, words_of
 from tests.support import assert_rows, physical_plan, session_settings
-from tierwise.llm.blocks import Blocks
+from tierwise.llm.blocks import Blocks, route
 from tierwise.llm.components import connected_components
 from tierwise.llm.skew import join_salted
 from tierwise.llm.spans import merge_spans, replace_spans
@@ -39,9 +41,11 @@ def test_pieces_cover_everything_and_isolate_large_values():
     assert list(pieces(values[:0], 4)) == []
 
 
-def test_every_block_learns_the_corpus_wide_counts_of_its_keys(table):
+@pytest.mark.parametrize("routing, hops", [({}, 1), ({"fan_out": 3}, 3)])
+def test_every_block_learns_the_corpus_wide_counts_of_its_keys(table, routing, hops):
     texts = [" ".join(prose(seed, seed % 40, vocabulary=300)) for seed in range(200)] + [None]
-    blocks = Blocks.pack(table(DOCS, enumerate(texts)).repartition(3), block_bytes=500)
+    blocks = replace(Blocks.pack(table(DOCS, enumerate(texts)).repartition(3), block_bytes=500), **routing)
+    assert len(route(blocks.shards, blocks.fan_out)) == hops
 
     def count_words(rows):
         return np.unique(split_words(rows["text"], BETWEEN_WHITESPACE).hashes, return_counts=True)
@@ -58,6 +62,34 @@ def test_every_block_learns_the_corpus_wide_counts_of_its_keys(table):
     assert blocks.shards > 10 and "ReusedExchange" in physical_plan(summed)
 
 
+def test_relays_add_up_counts_beyond_32_bits(table):
+    blocks = Blocks.pack(table(DOCS, [(number, "word") for number in range(12)]).coalesce(1), block_bytes=4)
+    summed = replace(blocks, shards=4, fan_out=2).with_corpus_counts(
+        lambda rows: (np.array([0, 2**64 - 1], np.uint64), np.array([2**32 - 1, 1])),
+        lambda rows, totals: pa.table({"totals": [totals]}),
+        "totals array<long>",
+    )
+    assert_rows(summed, [([12 * (2**32 - 1), 12],)] * 12)
+
+
+@pytest.mark.parametrize("blocks", [32, 256, 2_048])
+def test_messages_per_sender_and_per_receiver_do_not_grow_with_the_corpus(blocks):
+    """Every block holds every key, so direct delivery would take blocks * blocks / 2 messages."""
+    fan_out, keys = 16, np.arange(4_096, dtype=np.uint64) << np.uint64(52)
+    holdings = dict.fromkeys(range(blocks), keys)
+    for hop in route(blocks // 2, fan_out):
+        received, passed_on = Counter(), {}
+        for sender, own in holdings.items():
+            sent = hop.send(sender, sender, own, np.ones(len(own))).to_pydict()
+            ends = np.cumsum([len(message) // hop.record.itemsize for message in sent["message"]])
+            assert len(ends) <= fan_out and ends[-1] == len(own)
+            received.update(sent["receiver"])
+            passed_on.update(zip(sent["receiver"], np.split(own, ends[:-1]), strict=True))
+        assert max(received.values()) <= 2 * fan_out and received.total() <= fan_out * blocks
+        holdings = passed_on
+    assert np.array_equal(np.concatenate([holdings[shard] for shard in sorted(holdings)]), keys)
+
+
 def test_nested_and_touching_spans_merge_and_are_replaced_by_code_point(table):
     spans = [{"start": start, "end": end} for start, end in [(8, 9), (1, 5), (2, 3), (5, 6), (1, 5)]]
     rows = table("text string, spans array<struct<start: long, end: long>>", [("😀123456789", spans), ("é", [])])

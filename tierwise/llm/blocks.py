@@ -4,12 +4,16 @@ A row per n-gram occurrence, joined to a table of counts, would move many times
 "of the" to one task. Here documents are packed into blocks of a few megabytes instead. A block sends its
 distinct n-gram keys, with its own counts, to shards that each own a range of keys. A shard adds up what
 all blocks sent and returns the totals in the order of the request. A block names a key once however
-often it holds it, and neither a block nor a shard grows with the corpus.
+often it holds it.
 
-The more shards there are, the fewer keys a message holds. From some terabytes on it holds one, and the exchange
-costs as much per key as a plain join, though still without hot keys.
+If every block wrote to every shard, messages would grow with the square of the corpus, and the owner of a
+common key would hear from all blocks. So nobody writes to more than ``FAN_OUT`` receivers. With more shards than
+that, requests pass through relays, which add up the counts of a few senders for a wide range of keys and cut it
+into narrower ones. Totals return the same way. Each hop is one more shuffle of the keys in either direction; by
+default one hop serves 32 GiB of text, and two serve 128 TiB.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -19,24 +23,56 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tierwise.llm.tasks import as_binaries, joined_bytes, map_batches, map_text_pieces, offsets_of, sorted_distinct
+from tierwise.llm.words import mix
 from tierwise.runtime import materialize
 
 BLOCK_BYTES = 4 * 2**20
 BLOCKS_PER_SHARD = 2
+FAN_OUT = 4_096
 
 _REQUEST = np.dtype([("key", "<u8"), ("count", "<u4")])
+_SUMMED_REQUEST = np.dtype([("key", "<u8"), ("count", "<i8")])
 _TOTAL = np.dtype("<i8")
-_MESSAGES = "block long, shard long, message binary"
+_MESSAGES = "sender long, receiver long, message binary"
 
 # From a block's rows to its keys (unsigned 64-bit hashes, ascending) and its own count of each.
 CountKeys = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 Census = Callable[[np.ndarray], int]
 
 
+@dataclass(frozen=True)
+class Hop:
+    """One step towards the shards. There is a receiver for each of the key ``ranges`` and ``groups`` of senders."""
+
+    ranges: int
+    groups: int
+    record: np.dtype
+
+    def send(self, sender: int, seat: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """One message per range of the ascending keys, to the receivers of the group that ``seat`` falls in."""
+        ranges, lengths = np.unique((keys >> 32).astype(np.int64) * self.ranges >> 32, return_counts=True)
+        return pa.record_batch(
+            {
+                "sender": np.full(len(ranges), sender),
+                "receiver": ranges * self.groups + seat % self.groups,
+                "message": _encode(np.rec.fromarrays([keys, counts], dtype=self.record), lengths),
+            }
+        )
+
+
+def route(shards: int, fan_out: int = FAN_OUT) -> list[Hop]:
+    """The fewest hops that reach at least this many shards. All cut their ranges into equally many parts."""
+    if fan_out < 2:
+        raise ValueError("The fan-out must be 2 or more.")
+    hops = next(hops for hops in itertools.count(1) if fan_out**hops >= shards)
+    parts = next(parts for parts in itertools.count(1) if parts**hops >= shards)
+    return [Hop(parts**n, parts ** (hops - n), _REQUEST if n == 1 else _SUMMED_REQUEST) for n in range(1, hops + 1)]
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Rows with a ``text``, packed once into the shared folder, so that every pass sees the same blocks."""
@@ -44,6 +80,7 @@ class Blocks:
     packed: DataFrame
     text_bytes: int
     shards: int
+    fan_out: int = FAN_OUT
 
     @classmethod
     def pack(cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> Self:
@@ -62,38 +99,77 @@ class Blocks:
         A ``census`` sees each shard's distinct keys that have a total above 0. The sum of its results is then a
         third argument of ``finish``. It reads the same shuffle as the replies, so nothing more is written.
         """
+        hops = route(self.shards, self.fan_out)
 
         def each_block(block: pa.Table, replies: pa.Table) -> pa.Table:
-            totals, _ = _decode(replies.sort_by("shard")["message"], _TOTAL)
-            return finish(_unpack(block["payload"][0]), totals, *(block["census"].to_pylist() if census else ()))
+            rows = _unpack(block["payload"][0])
+            return finish(rows, _totals(replies), *(block["census"].to_pylist() if census else ()))
 
         def take_census(asked: pa.Table) -> pa.Table:
-            requests, _ = _decode(asked["message"], _REQUEST)
+            requests, _ = _decode(asked["message"], hops[-1].record)
             return pa.table({"census": [census(sorted_distinct(requests["key"][requests["count"] > 0]))]})
 
         blocks = self.packed.select("block", "payload")
-        shards = map_batches(blocks, partial(_ask, count_keys, self.shards), _MESSAGES).groupBy("shard")
+        shards, relays = map_batches(blocks, partial(_ask, count_keys, hops[0]), _MESSAGES).groupBy("receiver"), []
+        for hop, onward in itertools.pairwise(hops):
+            relays.append((hop, shards))
+            shards = _pass_on(hop, shards, onward)
         if census:
             total = shards.applyInArrow(take_census, "census long").agg(F.sum("census"))
             blocks = blocks.withColumn("census", total.scalar())
-        replies = shards.applyInArrow(_reply, _MESSAGES).groupBy("block")
+        replies = _reply(hops[-1], shards)
+        for hop, receivers in reversed(relays):
+            replies = _pass_back(hop, receivers, replies)
         return blocks.groupBy("block").cogroup(replies).applyInArrow(each_block, schema)
 
 
-def _ask(count_keys: CountKeys, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Inbox:
+    """What one receiver was asked: the distinct ``keys`` in ascending order, and the ``sums`` of their counts."""
+
+    def __init__(self, hop: Hop, asked: pa.Table):
+        requests, self._lengths = _decode(asked["message"], hop.record)
+        self.keys, self._key_of = np.unique(requests["key"], return_inverse=True)
+        self.sums = np.bincount(self._key_of, requests["count"]).astype(_TOTAL)
+        self._addresses = asked.select(["sender", "receiver"])
+
+    def answer(self, totals: np.ndarray) -> pa.Table:
+        """Each request's totals, given those of ``keys``. A reply keeps the addresses of its request."""
+        return self._addresses.append_column("message", _encode(totals[self._key_of], self._lengths))
+
+
+def _ask(count_keys: CountKeys, hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, payload in zip(batch["block"], batch["payload"], strict=True):
-            keys, counts = count_keys(_unpack(payload))
-            asked, lengths = np.unique((keys >> 32).astype(np.int64) * shards >> 32, return_counts=True)
-            messages = _encode(np.rec.fromarrays([keys, counts], dtype=_REQUEST), lengths)
-            yield pa.record_batch({"block": pa.repeat(block, len(asked)), "shard": asked, "message": messages})
-
-
-def _reply(asked: pa.Table) -> pa.Table:
-    requests, lengths = _decode(asked["message"], _REQUEST)
-    _, key_of = np.unique(requests["key"], return_inverse=True)
-    totals = np.bincount(key_of, requests["count"]).astype(_TOTAL)
-    return pa.table({"block": asked["block"], "shard": asked["shard"], "message": _encode(totals[key_of], lengths)})
+        seats = mix(batch["block"].to_numpy().astype(np.uint64)).tolist()
+        for block, seat, payload in zip(batch["block"].to_pylist(), seats, batch["payload"], strict=True):
+            yield hop.send(block, seat, *count_keys(_unpack(payload)))
+
+
+def _pass_on(hop: Hop, relays: GroupedData, onward: Hop) -> GroupedData:
+    def each_relay(asked: pa.Table) -> pa.Table:
+        inbox, relay = _Inbox(hop, asked), asked["receiver"][0].as_py()
+        return pa.table(onward.send(relay, relay, inbox.keys, inbox.sums))
+
+    return relays.applyInArrow(each_relay, _MESSAGES).groupBy("receiver")
+
+
+def _reply(hop: Hop, shards: GroupedData) -> GroupedData:
+    def each_shard(asked: pa.Table) -> pa.Table:
+        inbox = _Inbox(hop, asked)
+        return inbox.answer(inbox.sums)
+
+    return shards.applyInArrow(each_shard, _MESSAGES).groupBy("sender")
+
+
+def _pass_back(hop: Hop, relays: GroupedData, replies: GroupedData) -> GroupedData:
+    def each_relay(asked: pa.Table, answered: pa.Table) -> pa.Table:
+        return _Inbox(hop, asked).answer(_totals(answered))
+
+    return relays.cogroup(replies).applyInArrow(each_relay, _MESSAGES).groupBy("sender")
+
+
+def _totals(replies: pa.Table) -> np.ndarray:
+    """The totals of one sender's keys, in the order of those keys."""
+    return _decode(replies.sort_by("receiver")["message"], _TOTAL)[0]
 
 
 def _pack(rows: pa.RecordBatch) -> pa.RecordBatch:
