@@ -4,6 +4,8 @@ import base64
 import datetime as dt
 import hashlib
 import io
+import random
+import shutil
 
 import pyarrow as pa
 import pytest
@@ -11,9 +13,9 @@ import zstandard
 from pyspark.errors import PythonException
 
 from tests.llm.support import prose
-from tests.support import assert_rows
-from tierwise.llm.large_files import WindowedFile, binary_files, find
-from tierwise.llm.warc import read_archives, read_records, write_archives
+from tests.support import assert_rows, session_settings
+from tierwise.llm.large_files import StreamedFile, WindowedFile, binary_files, find
+from tierwise.llm.warc import MANIFEST, ArchiveError, read_archives, read_records, write_archives
 
 PAGES = "page_id bigint, url string, html string, digest int"
 CAPTURED = dt.datetime(2026, 3, 1, tzinfo=dt.UTC)
@@ -47,7 +49,7 @@ def test_files_hold_a_dictionary_and_then_one_frame_per_record(spark, table, tmp
     write_archives(table(PAGES, rows).coalesce(1), str(tmp_path / "out"), CAPTURED, 5, archive_bytes=20_000)
     records = read_archives(spark, str(tmp_path)).collect()
     assert len(records) == 300 and {record.record_type for record in records} == {"response"}
-    assert len(files := list(tmp_path.glob("out/*.warc.zst"))) > 2
+    assert len(files := list(tmp_path.glob("out/part-*"))) > 2
     for file in files:
         data = file.read_bytes()
         assert data[:4] == bytes.fromhex("5d2a4d18")
@@ -103,13 +105,54 @@ def test_large_archives_are_not_loaded_whole_and_give_the_same_records(spark, ta
     rows = [(n, f"http://a/{n}", " ".join(prose(n % 90, 80)), 0) for n in range(100)]
     write_archives(table(PAGES, rows).coalesce(1), str(folder), CAPTURED)
     (folder / "small.warc.zst").write_bytes(compress(RECORD))
-    contents = binary_files(spark, str(folder), "*.warc.zst", whole_bytes=1_000).select("content")
+    large, small = (binary_files(spark, str(folder), names, whole_bytes=1_000) for names in ("*.txt", "*.warc.zst"))
+    contents = large.union(small).select("content")
     assert_rows(contents, [(None,), (compress(RECORD),)])
     whole = read_archives(spark, str(folder)).collect()
     assert len(whole) == 101
     assert_rows(read_archives(spark, str(folder), whole_bytes=1_000), whole)
 
 
+def test_large_remote_archives_need_only_the_settings_of_the_session(spark, table, tmp_path):
+    """Only Hadoop knows this file system. One record holds a frame's magic number, and one file ends with it."""
+    folder, magic = tmp_path / "a+b c", compress(b"")[:4]
+    rows = [(n, f"http://a/{n}", " ".join(prose(n % 90, 80)), 0) for n in range(100)]
+    write_archives(table(PAGES, rows).coalesce(1), str(folder), CAPTURED, archive_bytes=20_000)
+    noise = random.Random(7).randbytes(40_000) + magic
+    nested = compress(HEAD + b"Content-Length: 40004\r\n\r\n" + noise + b"\r\n\r\n")
+    assert nested.count(magic) == 2
+    (folder / "faulty.warc.zst").write_bytes(compress(RECORD).join([nested, *FAULTS.values(), magic]))
+    (folder / "small.warc.zst").write_bytes(compress(RECORD))
+    spark.conf.set("fs.viewfs.mounttable.archives.link./crawl", tmp_path.as_uri())
+    settings = {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, settings):
+        whole = read_archives(spark, "viewfs://archives/crawl", keep_errors=True).collect()
+        assert_rows(read_archives(spark, "viewfs://archives/crawl", keep_errors=True, whole_bytes=1_000), whole)
+    assert len(whole) == 104 + 2 * len(FAULTS) and noise in [record.payload for record in whole]
+
+
+def test_a_streamed_file_fetches_late_forgets_on_demand_and_notices_a_short_stream():
+    stretches = iter([b"abc", b"", b"defg", b"hi"])
+    file = StreamedFile(stretches, 9)
+    assert file[2:5] == b"cde" and file[:1] == b"a"
+    file.forget_before(4)
+    assert file[4:7] == b"efg" and list(stretches) == [b"hi"]
+    with pytest.raises(IndexError, match="forgotten"):
+        file[3:5]
+    with pytest.raises(OSError, match="ended before"):
+        file[4:]
+
+
+def test_part_of_a_written_folder_is_never_read_as_the_whole(spark, table, tmp_path):
+    rows = [(n, None, " ".join(prose(n, 80)), 0) for n in range(9)]
+    write_archives(table(PAGES, rows).coalesce(1), str(tmp_path / "out"), CAPTURED, archive_bytes=1)
+    lost = {"manifest": MANIFEST, "were": min(tmp_path.glob("out/part-*")).name, "Found 0 bytes": "part-*"}
+    for number, (message, name) in enumerate(lost.items()):
+        copy = shutil.copytree(tmp_path / "out", tmp_path / f"copy {number}/out", ignore=shutil.ignore_patterns(name))
+        with pytest.raises(ArchiveError, match=message):
+            read_archives(spark, str(copy.parent), keep_errors=True)
+
+
 def test_an_archive_may_exceed_what_one_spark_value_holds(spark, tmp_path):
     padding = 3 * 2**30
     with (tmp_path / "sparse.warc.zst").open("wb") as file:

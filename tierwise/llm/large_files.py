@@ -1,23 +1,24 @@
 """Reading binary files inside tasks, in memory that does not grow with the file.
 
-Spark's own reader reaches every file system, but hands over a file as one value of at most 2 GB. Larger files
-are therefore opened by the task itself, through Arrow, and read a window at a time.
+Spark's binary reader hands over a file as one value, which suits small files only. A large one in a remote store
+comes through Spark's text reader instead, as consecutive stretches, so it is reached with the same settings and
+credentials as a small one. A large file on a mounted disk needs neither, and the task reads it a window at a time.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from urllib.parse import quote
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
+from pathlib import PurePath
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WHOLE_FILE_BYTES = 64 * 2**20
 WINDOW_BYTES = 8 * 2**20
 
-# The URI schemes that Arrow can open, by the names that Hadoop gives them.
-ARROW_SCHEMES = {"abfs": "abfs", "abfss": "abfss", "file": "file", "gs": "gs", "hdfs": "hdfs", "s3": "s3", "s3a": "s3"}
+_MOUNTED = "file:"
+_PASSTHROUGH_CODEC = "org.apache.hadoop.io.compress.PassthroughCodec"
 
 
 class WindowedFile:
@@ -38,31 +39,76 @@ class WindowedFile:
         return self._window[start - self._start : stop - self._start]
 
 
-FileBytes = memoryview | WindowedFile
+class StreamedFile:
+    """Consecutive stretches of a file, measured and sliced like bytes. Each is fetched when a slice needs it."""
 
+    def __init__(self, stretches: Iterable[bytes], size: int):
+        self._stretches, self._size = iter(stretches), size
+        self._start, self._held = 0, bytearray()
 
-def binary_files(spark: SparkSession, path: str, pattern: str, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The ``path`` and ``content`` of the files under ``path`` whose names fit the pattern, for ``opened``.
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, wanted: slice) -> memoryview:
+        start, stop, _ = wanted.indices(self._size)
+        if start < self._start:
+            raise IndexError(f"The bytes before {self._start} have been forgotten.")
+        while self._start + len(self._held) < stop:
+            if (stretch := next(self._stretches, None)) is None:
+                raise OSError(f"A file ended before its {self._size} bytes.")
+            self._held += stretch
+        return memoryview(self._held[start - self._start : stop - self._start])
+
+    def forget_before(self, place: int) -> None:
+        """Free the bytes that have been fetched and lie before this place."""
+        count = min(max(place - self._start, 0), len(self._held))
+        del self._held[:count]
+        self._start += count
+
+
+FileBytes = memoryview | WindowedFile | StreamedFile
+
+
+def binary_files(
+    spark: SparkSession, path: str, pattern: str, whole_bytes: int = WHOLE_FILE_BYTES, marker: bytes = b"\n"
+) -> DataFrame:
+    """``path``, ``size`` and ``content`` of the files under ``path`` that fit the pattern, for ``each_file``.
 
-    The content of a file above ``whole_bytes`` is null and not read, unless only Spark can reach its file system.
+    The pattern must end in a plain suffix. Above ``whole_bytes``, a mounted file has null content, and any other
+    has a row for each stretch up to the next ``marker``. A stretch must fit into one value, so under 2 GB.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    can_open = F.substring_index("_metadata.file_path", ":", 1).isin(*ARROW_SCHEMES)
-    is_windowed = (F.col("_metadata.file_size") > whole_bytes) & can_open
-    windowed = files.where(is_windowed).select("path", F.lit(None).cast("binary").alias("content"))
-    return windowed.union(files.where(~is_windowed).select("path", "content"))
-
-
-@contextmanager
-def opened(path: str, content: pa.BinaryScalar) -> Iterator[FileBytes]:
-    """The bytes of one row of ``binary_files``. Arrow takes its credentials from the executor's environment."""
-    if content.is_valid:
-        yield memoryview(content.as_buffer()).cast("B")
-    else:
-        scheme, _, place = path.partition(":")
-        file_system, name = FileSystem.from_uri(f"{ARROW_SCHEMES[scheme]}:{quote(place, safe='/:@')}")
-        with file_system.open_input_file(name) as file:
-            yield WindowedFile(file)
+    listing = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+    # Spark takes files with a codec's suffix for compressed, and gives each to one task. This codec changes nothing.
+    # Its option has another name in shaded builds of Hadoop, so the class is asked for it.
+    codec = getattr(spark._jvm, _PASSTHROUGH_CODEC)
+    unsplit = {"io.compression.codecs": _PASSTHROUGH_CODEC, codec.OPT_EXTENSION: PurePath(pattern).suffix}
+    separator = {"lineSep": marker.decode("ISO-8859-1"), "encoding": "ISO-8859-1"}
+    files = spark.read.load(path, "binaryFile", **listing)
+    stretches = spark.read.load(path, "text", **listing, **unsplit, **separator)
+
+    uri, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    is_large, is_mounted = size > whole_bytes, uri.startswith(_MOUNTED)
+    unquoted = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    stretch = F.concat(F.col("value").cast("binary"), F.lit(marker))
+    whole = files.where(~is_large).select("path", size.alias("size"), "content")
+    windowed = files.where(is_large & is_mounted).select("path", size, F.lit(None))
+    return whole.union(windowed).union(stretches.where(is_large & ~is_mounted).select(unquoted, size, stretch))
+
+
+def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, FileBytes]]:
+    """The path and bytes of each file in a task's rows of ``binary_files``. They last until the next file is taken."""
+    rows = chain.from_iterable(
+        zip(batch["path"].to_pylist(), batch["size"].to_pylist(), batch["content"], strict=True) for batch in batches
+    )
+    for (path, size), own in groupby(rows, itemgetter(0, 1)):
+        contents = map(itemgetter(2), own)
+        if not (first := next(contents)).is_valid:
+            with pa.OSFile(path.removeprefix(_MOUNTED)) as file:
+                yield path, WindowedFile(file)
+        elif len(first.as_buffer()) == size:
+            yield path, memoryview(first.as_buffer()).cast("B")
+        else:
+            yield path, StreamedFile((content.as_py() for content in chain([first], contents)), size)
 
 
 def find(data: FileBytes, wanted: bytes, start: int, step: int = 2**16) -> int:

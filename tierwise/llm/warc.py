@@ -3,6 +3,7 @@
 An archive starts with a skippable frame that holds a compression dictionary, and then has one frame per
 record, so that any record can be decoded from its offset alone. Files go through Spark's own writer and
 reader. They may therefore lie on any file system, and a lost or repeated task leaves no partial archive.
+They keep the names that Spark gives them, ``part-*.txt``, because an object store renames a file by copying it.
 """
 
 import base64
@@ -21,12 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tierwise.llm.large_files import WHOLE_FILE_BYTES, FileBytes, binary_files, find, opened
+from tierwise.llm.large_files import WHOLE_FILE_BYTES, FileBytes, StreamedFile, binary_files, each_file, find
 from tierwise.llm.skew import join_salted
 from tierwise.llm.tasks import map_batches
-from tierwise.runtime import MAX_BROADCAST_ROWS, materialize
+from tierwise.runtime import MAX_BROADCAST_ROWS, materialize, union_all
 from tierwise.sources.files import Folder
 
+MANIFEST = "archives.manifest"
+WRITTEN_NAMES, STANDARD_NAMES = "part-*.txt", "*.warc.zst"
+
 ARCHIVE_BYTES = 16 * 2**20
 BATCH_BYTES = 4 * 2**20
 DICTIONARY_BYTES = 64 * 2**10
@@ -49,6 +53,7 @@ RECORDS = (
 PAGE_ID_IN_RECORD_ID = r"^<urn:page:(-?\d+):"
 
 _FEED_BYTES = 2**14
+_FRAME_START = FRAME_MAGIC.to_bytes(4, "little")
 
 
 class ArchiveError(ValueError):
@@ -67,7 +72,8 @@ def write_archives(
     The payload is the HTML in UTF-8, and empty for null. Of equal payloads with at least ``min_revisit_bytes``,
     that with the largest ``page_id`` is stored as a response and the others as revisits of it. A null id is the
     smallest, and repeated rows give equal records. A null URL becomes ``about:blank``. Record ids hold the page
-    id (``PAGE_ID_IN_RECORD_ID``). An archive is closed once it has ``archive_bytes``; no rows give an empty one.
+    id (``PAGE_ID_IN_RECORD_ID``). An archive is closed once it has ``archive_bytes``, so a page of any length is one
+    record. No rows give a folder without records, and other columns are not read. The manifest is written last.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("binary"), payload)
@@ -75,21 +81,28 @@ def write_archives(
     pack = partial(_pack_archives, _train_dictionary(rows, date), date, archive_bytes)
     archives = map_batches(_mark_revisits(rows, min_revisit_bytes), pack, "archive binary")
     archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, "none", "\n")
-    Folder(pages.sparkSession, folder).change_suffix(".txt", ".warc.zst")
+    spark = pages.sparkSession
+    Folder(spark, folder).write_json(MANIFEST, {"bytes": sum(_written_bytes(spark, folder).values())})
 
 
 def read_archives(
     spark: SparkSession, path: str, keep_errors: bool = False, whole_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """One row of ``RECORDS`` per record in the ``.warc.zst`` files under ``path``.
+    """One row of ``RECORDS`` per record under ``path``, in ``.warc.zst`` files and in folders of ``write_archives``.
 
     Frame checksums, versions, mandatory fields, lengths and digests are validated. A fault stops the job, or
     with ``keep_errors`` gives a row with only its place and an ``error``, after which reading goes on at the next
     frame. ``payload`` is what follows the HTTP headers. A revisit has none, and reports the size and digest of
-    the payload that it refers to. One task reads an archive; above ``whole_bytes`` it does so a window at a time,
-    with the same result.
+    the payload that it refers to. One task reads an archive; above ``whole_bytes`` it does so piece by piece, with
+    the same result. A written folder is read whole or not at all: a missing manifest or archive is always an error.
     """
-    files = binary_files(spark, path, "*.warc.zst", whole_bytes)
+    for name, size in _written_bytes(spark, path).items():
+        if not ((folder := Folder(spark, name)) / MANIFEST).exists():
+            raise ArchiveError(f"{name} has no manifest, so it was not written to the end.")
+        if size != (written := folder.read_json(MANIFEST)["bytes"]):
+            raise ArchiveError(f"Found {size} bytes of archives in {name}, but {written} were written.")
+    patterns = WRITTEN_NAMES, STANDARD_NAMES
+    files = union_all(binary_files(spark, path, pattern, whole_bytes, _FRAME_START) for pattern in patterns)
     return map_batches(files, partial(_read_files, to_arrow_schema(StructType.fromDDL(RECORDS)), keep_errors), RECORDS)
 
 
@@ -107,26 +120,34 @@ def read_records(archive: FileBytes) -> Iterator[dict[str, Any]]:
                 content, end = _decode_frame(decoder, archive, start)
                 record = _parse_record(content)
         except (ArchiveError, zstandard.ZstdError) as error:
-            end, record = end or find(archive, FRAME_MAGIC.to_bytes(4, "little"), start + 1), {"error": str(error)}
+            end, record = end or find(archive, _FRAME_START, start + 1), {"error": str(error)}
         if record:
             yield {"offset": start, "frame_bytes": end - start, **record}
         start = end
 
 
+def _written_bytes(spark: SparkSession, path: str) -> dict[str, int]:
+    """For each folder under ``path`` that Spark wrote archives to, their summed size. No file is opened."""
+    names = f"{{{WRITTEN_NAMES},{MANIFEST}}}"
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=names, recursiveFileLookup=True)
+    size = F.when(F.col("path").endswith(MANIFEST), 0).otherwise(F.col("length"))
+    return dict(files.groupBy(F.regexp_replace("path", "/[^/]*$", "")).agg(F.sum(size)).collect())
+
+
 def _read_files(schema: pa.Schema, keep_errors: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The records of some archives, in batches of about ``BATCH_BYTES``."""
     rows, held = [], 0
-    files = (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"], strict=True))
-    for name, content in files:
-        with opened(name, content) as archive:
-            for record in read_records(archive):
-                if "error" in record and not keep_errors:
-                    raise ArchiveError(f"{name} at byte {record['offset']}: {record['error']}")
-                rows.append({"archive": name, **record})
-                held += record["frame_bytes"] + len(record.get("payload") or b"")
-                if held >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, held = [], 0
+    for name, archive in each_file(batches):
+        for record in read_records(archive):
+            if "error" in record and not keep_errors:
+                raise ArchiveError(f"{name} at byte {record['offset']}: {record['error']}")
+            if isinstance(archive, StreamedFile):
+                archive.forget_before(record["offset"] + record["frame_bytes"])
+            rows.append({"archive": name, **record})
+            held += record["frame_bytes"] + len(record.get("payload") or b"")
+            if held >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, held = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
