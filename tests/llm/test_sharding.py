@@ -58,6 +58,38 @@ def test_row_counts_differ_by_one_at_most_whatever_the_partitioning(crowded):
     assert_rows(placed.select("doc_id", "row", "size"), crowded.drop("shard").collect())
 
 
+def place_on_plane_curve(x, y, side):
+    """The curve's definition: four quadrants in the shape of an arch, the first and the last mirrored."""
+    if side == 1:
+        return 0
+    half = side // 2
+    quadrant = [(0, 0), (0, 1), (1, 1), (1, 0)].index((x // half, y // half))
+    x, y = x % half, y % half
+    inside = {0: (y, x), 3: (half - 1 - y, half - 1 - x)}.get(quadrant, (x, y))
+    return quadrant * half**2 + place_on_plane_curve(*inside, half)
+
+
+@pytest.mark.parametrize("law", ["rows", "bytes"])
+def test_every_row_gets_the_place_that_sorting_one_list_gives_it(table, law):
+    draw = random.Random(8)
+    sources, sizes = ["hot"] * 9 + [*"abcdefghijklmnopé", None], [None, *range(900)]
+    rows = [(number, draw.choice(sources), draw.choice(sizes)) for number in range(700)]
+
+    def level(row, column):
+        if row[column] is None:
+            return 0
+        return sum(other[column] is None or other[column] < row[column] for other in rows) * 256 // len(rows)
+
+    weights = [1 if law == "rows" else size or 1 for _, _, size in rows]
+    expected, filled, slots = [], 0, defaultdict(itertools.count)
+    for place, number in sorted((place_on_plane_curve(level(row, 1), level(row, 2), 256), row[0]) for row in rows):
+        shard = filled * 16 // sum(weights)
+        expected.append((*rows[number], place, shard, next(slots[shard])))
+        filled += weights[number]
+    docs = table("doc_id bigint, source string, size bigint", rows)
+    assert_rows(assign_shards(docs, ["source", "size"], law=law), expected)
+
+
 def test_bytes_are_within_one_row_of_the_mean(crowded):
     shards = in_shards(assign_shards(crowded, ["row", "size"], shards=5, law="bytes"))
     sizes = [sum(row.size or 1 for row in rows) for rows in shards.values()]

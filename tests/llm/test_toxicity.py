@@ -1,5 +1,9 @@
 """The toxicity classifier on held-out texts. All sentences, abusive ones included, are made up for these tests."""
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -65,6 +69,38 @@ def test_a_score_is_the_logistic_function_of_its_features(table):
     assert fitted.score(pa.array(texts)).sum() == pytest.approx(91, abs=0.01)
 
 
+def test_the_fit_is_the_minimum_of_a_plainly_written_loss(table):
+    """All words are too short to have stems. Orcs are named mostly in abuse, and a tenth of the labels are wrong."""
+    draw, examples = random.Random(4), []
+    for number in range(300):
+        is_abuse = number % 3 == 0
+        group = "orc" if draw.random() < (0.8 if is_abuse else 0.2) else "elf"
+        remark = " ".join(draw.choices(["ugh", "bah", "so"] if is_abuse else ["hi", "ho", "so", "so"], k=3))
+        examples.append((f"an {group} {remark}. hi", int(is_abuse != (draw.random() < 0.1))))
+    training = Training(sure_evidence=math.inf, fairness=0.02, identity_terms=[("orc", "elf")])
+    rows = table(f"{DOCS}, toxic int", [(number, *example) for number, example in enumerate(examples)])
+    fitted = fit_toxicity(rows, rows, training)
+
+    def loss(bias, **weights):
+        def logit(text):
+            counts = Counter(text.replace(".", " ").split())
+            return bias + sum(weights.get(word, 0) * (1 + math.log(count)) for word, count in counts.items())
+
+        total = training.sparsity * sum(map(abs, weights.values()))
+        for text, toxic in examples:
+            sentence = text.split(".")[0]
+            swapped = " ".join({"orc": "elf", "elf": "orc"}.get(word, word) for word in sentence.split())
+            total += math.log1p(math.exp(logit(text))) - toxic * logit(text)
+            total += training.fairness * (logit(swapped) - logit(sentence)) ** 2
+        return total
+
+    words = ["ugh", "bah", "orc"]
+    weights = -np.log(1 / fitted.score(pa.array(words)) - 1) - fitted.bias
+    best = {"bias": fitted.bias, **dict(zip(words, weights, strict=True))}
+    assert len(fitted.features) == 3 and (weights > 0.05).all()
+    assert all(loss(**best | {name: best[name] + step}) > loss(**best) for name in best for step in (-0.01, 0.01))
+
+
 def test_thousands_of_insults_are_all_learned_and_an_unsettled_fit_says_so(spark, caplog):
     docs = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 2 = 1, 'kind', NULL) AS text", "int(1 - id % 2) AS toxic")
     insults = F.expr("array_join(transform(sequence(0, 2), n -> conv(doc_id div 2 % 800 * 3 + n, 10, 36)), ' ')")

@@ -5,7 +5,8 @@ theirs (Berglund and van der Merwe, 2023). Each prefix of a piece therefore has
 among the tokens that end there, which an automaton over the vocabulary lists, the one that is compatible
 with the last token of what precedes it. Following those tokens back from the end spells out the encoding.
 
-Encoding and decoding are maps over rows. Only the tokenizer, whose size is fixed, is broadcast.
+Encoding and decoding are maps over rows. Only the tokenizer, whose size is fixed, is broadcast. Every row gives
+one row with its other columns unchanged, repeated or not and however long its text. No rows give no rows.
 """
 
 import json

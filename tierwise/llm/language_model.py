@@ -61,7 +61,8 @@ def score_with_backoff_model(
     a null or empty text has. Every input row gives one row, and a repeated row is learned from each time:
     ``doc_id``, ``held_out`` (null counts as true), ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, the log10 probabilities ``unigram_score`` and ``score``, ``n_backoffs`` (failure arcs
-    taken) and ``perplexity``. With nothing to learn from, every token is the unknown one and scores 0.
+    taken) and ``perplexity``. With nothing to learn from, every token is the unknown one and scores 0. A very long
+    text is read whole, as a block of its own. No rows give no rows, and other columns are not read.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(True)).alias("held_out"), "text")
     blocks = Blocks.pack(rows, block_bytes)

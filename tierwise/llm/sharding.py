@@ -51,7 +51,9 @@ def assign_shards(
     Each dimension, a column of numbers, strings or dates, is quantised into at most 2 ** ``bits`` levels at its
     exact quantiles, with nulls lowest. Rows follow the curve, then ``ties``; repeated rows get neighbouring
     slots. Under the law ``rows``, the shards' row counts differ by at most one. Under ``bytes``, each shard's
-    sum of ``size`` (null or less counts as 1) is within one row's size of the mean.
+    sum of ``size`` (null or less counts as 1) is within one row's size of the mean. No rows give no rows, and fewer
+    rows than shards leave some empty. Texts play no part: equal ones share a shard only as far as their dimensions
+    and the cuts between shards allow.
 
     The rows are read several times, so pass a table or materialize them. Rows that ``ties`` do not tell apart
     are numbered by one task; end it with a row number if those can be many.
