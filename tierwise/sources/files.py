@@ -53,13 +53,6 @@ class Folder:
         if not files.rename(draft, (self / name)._locate()[1]):
             raise OSError(f"Could not write {self.path}/{name}")
 
-    def change_suffix(self, old: str, new: str) -> None:
-        """Give files that Spark has just written, and named itself, the ending that their format calls for."""
-        files, _ = self._locate()
-        for name in (name for name in self.names() if name.endswith(old)):
-            if not files.rename((self / name)._locate()[1], (self / (name.removesuffix(old) + new))._locate()[1]):
-                raise OSError(f"Could not rename {self.path}/{name}")
-
 
 class Scratch:
     """Intermediate tables in the shared folder, which last until they are freed or the ``with`` block ends.
