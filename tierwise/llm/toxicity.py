@@ -27,6 +27,7 @@ from tierwise.llm.tasks import (
     joined_bytes,
     map_text_pieces,
     offsets_of,
+    pieces,
     positions_in,
     release_memory,
     sorted_distinct,
@@ -107,7 +108,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     if not len(features):
         return ToxicityModel(features, priors, -1.0)
     vectors = map_text_pieces(examples, partial(_encode_examples, features, training), "toxic int, vector binary")
-    weights, bias = _fit_weights(vectors.groupBy("toxic", "vector").count().toArrow(), priors, training)
+    vectors = vectors.groupBy("toxic", "vector").count().orderBy(F.asc_nulls_last("toxic"), "vector")
+    weights, bias = _fit_weights(vectors.toArrow(), priors, training)
     release_memory()
     used = np.flatnonzero(weights)
     used = used[np.argsort(features[used])]
@@ -235,18 +237,29 @@ def _encode_examples(features: np.ndarray, training: Training, examples: pa.Reco
 
 
 def _by_feature(vectors: pa.Table, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each feature, the rows whose ``vector`` holds it and its values there."""
-    data, offsets = joined_bytes(vectors["vector"])
-    entries, sizes = data.view(_ENTRY), np.diff(offsets) // _ENTRY.itemsize
-    order = np.argsort(entries["feature"], kind="stable")
-    rows, values = np.repeat(np.arange(len(sizes)), sizes)[order], entries["value"][order]
-    cuts = offsets_of(np.bincount(entries["feature"], minlength=count))[1:-1]
-    return list(zip(np.split(rows, cuts), np.split(values, cuts), strict=True))
+    """For each feature, the rows whose ``vector`` holds it and its values there.
+
+    Entries go to their places a piece at a time, so that only the result is held beside the vectors.
+    """
+    parts = [joined_bytes(chunk[piece]) for chunk in vectors["vector"].chunks for piece in pieces(chunk)]
+    tallies = (np.bincount(data.view(_ENTRY)["feature"], minlength=count) for data, _ in parts)
+    bounds, first_row = offsets_of(sum(tallies, np.zeros(count, int))), 0
+    rows, values, free = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.float32), bounds[:-1]
+    for data, offsets in parts:
+        entries, sizes = data.view(_ENTRY), np.diff(offsets) // _ENTRY.itemsize
+        order, held = np.argsort(entries["feature"], kind="stable"), np.bincount(entries["feature"], minlength=count)
+        places = np.repeat(free - offsets_of(held)[:-1], held) + np.arange(len(order))
+        rows[places] = first_row + np.repeat(np.arange(len(sizes)), sizes)[order]
+        values[places] = entries["value"][order]
+        free, first_row = free + held, first_row + len(sizes)
+    return list(zip(np.split(rows, bounds[1:-1]), np.split(values, bounds[1:-1]), strict=True))
 
 
 def _fit_weights(vectors: pa.Table, priors: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
-    """Minimise log loss, L1 penalty and squared counterfactual gaps by Newton steps on one weight at a time."""
-    vectors = vectors.sort_by([("toxic", "ascending"), ("vector", "ascending")])
+    """Minimise log loss, L1 penalty and squared counterfactual gaps by Newton steps on one weight at a time.
+
+    The vectors come in a fixed order, those without a label last.
+    """
     labelled = len(vectors) - vectors["toxic"].null_count
     examples, swaps = vectors[:labelled], vectors[labelled:]
     toxic, copies = examples["toxic"].to_numpy(), examples["count"].to_numpy()
