@@ -9,7 +9,7 @@ import gc
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
 from itertools import accumulate
 from typing import Any, NamedTuple, Self
 
@@ -121,11 +121,18 @@ def _unpacked(batches: Iterable[pa.RecordBatch], wanted: Mapping[int, Any]) -> I
 def _requested_histograms(
     boosting: Boosting, first_category: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    # After each task a worker searches all imported modules for garbage, which takes longer than a short pass.
-    if not gc.get_freeze_count():
-        gc.freeze()
     requests = pickle.loads(base64.b64decode(TaskContext.get().getLocalProperty(_REQUESTS_PROPERTY)))
-    return _histograms(boosting, first_category, requests, batches)
+    yield from _histograms(boosting, first_category, requests, batches)
+    _spare_imports_from_collection()
+
+
+@cache
+def _spare_imports_from_collection() -> None:
+    """After each task a worker searches all imported modules for garbage, which takes longer than a short pass.
+
+    Arrow imports pandas only when it builds its first batch, so this must follow a worker's first pass.
+    """
+    gc.freeze()
 
 
 def _histograms(
