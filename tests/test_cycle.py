@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import threading
 from dataclasses import replace
 
 import pytest
@@ -11,6 +12,7 @@ from tests.support import SimulatedStop, assert_rows, pairwise_auc, stop
 from tierwise import cli
 from tierwise.functions.products import is_modelled
 from tierwise.models.settings import Boosting
+from tierwise.models.tuning import best_features
 from tierwise.operators.lists import apply_tier_rules, tier_rules
 from tierwise.operators.periods import periods_of
 from tierwise.operators.quality import MissingSnapshotError
@@ -147,6 +149,26 @@ def test_an_error_in_a_shared_fit_fails_only_the_model_that_causes_it(sample_tab
     assert alone == shared
 
 
+def test_only_a_model_that_screening_can_narrow_waits_for_it(sample_tables, workspace, cycled, monkeypatch):
+    fit, screen, fits, has_begun = retraining.fit_classifiers, retraining.screen_models, [], threading.Event()
+
+    def noted_fit(rows, by, features, boosting):
+        fits.append([product for product, _ in features])
+        has_begun.set()
+        return fit(rows, by, features, boosting)
+
+    monkeypatch.setattr(retraining, "fit_classifiers", noted_fit)
+    monkeypatch.setattr(retraining, "screen_models", lambda *given: screen(*given) if has_begun.wait(120) else stop())
+    outcomes = retraining.retrain(sample_tables, workspace, [replace(WEALTH, kept_features=5), CHURN], RUN, QUICK)
+    assert statuses(outcomes) == {"wealth": TRAINED, "churn": TRAINED} and fits == [["churn"], ["wealth"]]
+
+    for model, count in {("wealth", ESTABLISHED): 5, ("churn", EVERYONE): CHURN.kept_features}.items():
+        stored = workspace.models.newest(*model)
+        assert stored.classifier.load().features == best_features(stored.screening.load(), count)
+    apart, shared = (space.models.newest("churn", EVERYONE).classifier.load() for space in (workspace, cycled))
+    assert apart == shared
+
+
 def test_an_edition_that_was_never_published_is_trained_afresh_for_a_later_month(sample_tables, workspace):
     last_quarter = replace(CHURN, train_months=CHURN.train_months[:-1], backtest_month=CHURN.train_months[-1])
     for product, run in ((last_quarter, RUN), (CHURN, LATER)):
