@@ -17,6 +17,7 @@ from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,7 +106,7 @@ class Passes:
     def _train_on(self, blocks: DataFrame) -> None:
         self._training = blocks.persist()
         measure = partial(_requested_histograms, self._boosting, self._first_category)
-        self._standing_plan = self._training.mapInArrow(measure, from_arrow_schema(CELLS))
+        self._standing_plan = self._training.mapInArrow(measure, "cells binary")
 
     def _dealt_out(self, blocks: DataFrame, models: Sequence[int]) -> DataFrame:
         """Each model's blocks in turn over its share of the tasks."""
@@ -134,7 +135,8 @@ class Passes:
     def _collect_cells(self, requests: Mapping[int, Request]) -> pa.Table:
         """Planning is much of a short pass, so one plan stands and each job brings its request."""
         with self._job_properties({_REQUESTS_PROPERTY: base64.b64encode(pickle.dumps(requests)).decode()}):
-            return add_up(self._standing_plan.toArrow())
+            parts = self._standing_plan.toArrow()["cells"]
+        return add_up(pa.concat_tables([CELLS.empty_table(), *(_decoded(part.as_buffer()) for part in parts)]))
 
     @contextmanager
     def _job_properties(self, properties: Mapping[str, str]) -> Iterator[None]:
@@ -171,10 +173,23 @@ def _requested_histograms(
     boosting: Boosting, first_category: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     requests = pickle.loads(base64.b64decode(TaskContext.get().getLocalProperty(_REQUESTS_PROPERTY)))
-    yield from _histograms(boosting, first_category, requests, batches)
+    for cells in _histograms(boosting, first_category, requests, batches):
+        yield pa.record_batch({"cells": [_encoded(cells)]})
     _spare_imports_from_collection()
 
 
+def _encoded(cells: pa.RecordBatch) -> bytes:
+    """The cells as Parquet. In key order the keys take next to no room, and the sums only the bits that they need."""
+    sink, ordered = pa.BufferOutputStream(), pa.table(cells).sort_by([(name, "ascending") for name in CELL_KEY])
+    layout = {"use_dictionary": False, "use_byte_stream_split": True, "write_statistics": False, "store_schema": False}
+    pq.write_table(ordered, sink, compression="zstd", **layout)
+    return sink.getvalue().to_pybytes()
+
+
+def _decoded(cells: pa.Buffer) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(cells)).read(use_threads=False)
+
+
 @cache
 def _spare_imports_from_collection() -> None:
     """After each task a worker searches all imported modules for garbage, which takes longer than a short pass.
