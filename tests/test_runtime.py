@@ -72,3 +72,12 @@ def test_defaults_yield_to_the_session_and_do_not_outlast_their_block(spark):
     with session_defaults(spark, dict.fromkeys(names, "77")):
         assert [spark.conf.get(name) for name in names] == ["8", "77"]
     assert [spark.conf.get(name) for name in names] == ["8", "0"]
+
+
+def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = (session_defaults(spark, {"spark.tierwise.example": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.tierwise.example", None) == "on"
+    assert spark.conf.get("spark.tierwise.example", None) is None

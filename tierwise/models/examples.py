@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from tierwise.models.settings import Boosting
 from tierwise.operators.features import is_categorical, numeric_value, raw_value
-from tierwise.runtime import broadcast_if_small, expose_package, literal_frame, materialize
+from tierwise.runtime import (
+    WIDE_FRAME_SETTINGS,
+    broadcast_if_small,
+    expose_package,
+    literal_frame,
+    materialize,
+    session_defaults,
+)
 
 # Blocks are larger than the least size once every core has one.
 MIN_BLOCK_ROWS = 16_384
@@ -108,9 +115,8 @@ class Examples:
         number_of = {name: number for number, name in enumerate(self.names)}
         self.features = [sorted(map(number_of.get, names)) for names in features]
 
-        # Adding 0 gives -0 the bin of 0. As a lambda it also keeps this step out of the stage's generated
-        # method, which would otherwise grow too large for the JVM to compile.
-        numbers = F.transform(F.array(*map(numeric_value, numeric)).cast("array<double>"), lambda value: value + 0.0)
+        # Adding 0 gives -0 the bin of 0.
+        numbers = F.array(*(numeric_value(field) + 0.0 for field in numeric)).cast("array<double>")
         examples = rows.select(
             model.alias("model"),
             (F.col("is_holdout") if "is_holdout" in rows.columns else F.lit(False)).alias("is_holdout"),
@@ -120,7 +126,8 @@ class Examples:
             numbers.alias("numbers"),
             F.array(*map(raw_value, categorical)).cast("array<string>").alias("categories"),
         )
-        self._rows = materialize(examples.where("model IS NOT NULL AND label IS NOT NULL"))
+        with session_defaults(rows.sparkSession, WIDE_FRAME_SETTINGS):
+            self._rows = materialize(examples.where("model IS NOT NULL AND label IS NOT NULL"))
         sides = self._rows.groupBy("model", "is_holdout").agg(F.count("*"), F.count_if("label")).collect()
         self._sizes = defaultdict(int, {(model, side): size for model, side, size, _ in sides})
         self._mixed = {(model, side) for model, side, size, positives in sides if 0 < positives < size}

@@ -26,7 +26,15 @@ from tierwise.operators.quality import MIN_FRAME_ROWS, require_snapshots, snapsh
 from tierwise.plans.samples import Samples, backtest_rows
 from tierwise.plans.workspace import Run, Workspace
 from tierwise.products import Product
-from tierwise.runtime import concurrently, literal_frame, materialize, scratch_path, union_all
+from tierwise.runtime import (
+    WIDE_FRAME_SETTINGS,
+    concurrently,
+    literal_frame,
+    materialize,
+    scratch_path,
+    session_defaults,
+    union_all,
+)
 from tierwise.sources.formats import export_parquet
 from tierwise.sources.tables import Tables
 
@@ -75,7 +83,8 @@ def assemble_frame(
     memberships = F.collect_list(F.struct(*(name for name in rows.columns if name not in PANEL_KEY)))
     customers = rows.groupBy(*PANEL_KEY).agg(memberships.alias("models"))
     panel = join_frame(tables, customers, is_needed, indicators, fill_zero=not unfilled)
-    stored = export_parquet(panel, scratch_path(tables.spark, "frame"))
+    with session_defaults(tables.spark, WIDE_FRAME_SETTINGS):
+        stored = export_parquet(panel, scratch_path(tables.spark, "frame"))
     frame = stored.select(*PANEL_KEY, F.inline("models"), *map(quoted, feature_names(stored)))
     if not unfilled:
         return frame

@@ -3,7 +3,9 @@
 import os
 import re
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,6 +26,12 @@ Result = TypeVar("Result")
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_CONCURRENT_ACTIONS = 12
 
+# The JVM does not compile larger methods, which wide frames would otherwise produce.
+WIDE_FRAME_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
@@ -66,15 +74,24 @@ def expose_package(spark: SparkSession) -> None:
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a ``with`` block, apply those of the settings that the session does not make itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """For the length of a ``with`` block, apply those of the settings that the session does not make itself.
+
+    Where the blocks of several threads overlap, a setting lasts until the last of them ends.
+    """
+    with _defaults_lock:
+        own = [name for name in settings if (spark, name) in _default_users or spark.conf.get(name, None) is None]
+        for name in own:
+            spark.conf.set(name, settings[name])
+            _default_users[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            for name in own:
+                _default_users[spark, name] -= 1
+                if not _default_users[spark, name]:
+                    del _default_users[spark, name]
+                    spark.conf.unset(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -4,15 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from tierwise.runtime import is_local_master
+from tierwise.runtime import WIDE_FRAME_SETTINGS, is_local_master
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM does not compile larger methods, which wide frames would otherwise produce.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **WIDE_FRAME_SETTINGS,
     # Every model and every batch runs the same few hundred generated classes. They are compiled once, and without
     # a class loader per session, which asks the application for each name that the compiler tries.
     "spark.sql.codegen.cache.maxEntries": "2000",
