@@ -27,13 +27,15 @@ from tierwise.models.examples import Block, Tree, task_count
 from tierwise.models.histograms import Request, block_cells
 from tierwise.models.settings import Boosting
 from tierwise.models.splits import AMOUNTS, CELL_KEY, CELLS, OFFERS, add_up, best_offers, is_among, sibling_cells
-from tierwise.operators.metrics import counted_roc_auc
+from tierwise.operators.metrics import count_levels, counted_roc_auc
 from tierwise.runtime import materialize
 
 # Up to this many histogram cells, 64 MB, a pass needs no shuffle. Beyond it Spark adds them up and searches them.
 MAX_COLLECTED_CELLS = 1_000_000
 MAX_WAITING_CELLS = 200_000
-SLICES_PER_MARGIN = 64
+
+# Margins spread over a few units. Each unit is cut into a slice for every so many rows.
+ROWS_PER_SLICE = 1_000_000
 
 _REQUESTS_PROPERTY = "tierwise.requests"
 
@@ -97,10 +99,12 @@ class Passes:
 
     def aucs(self, trees: Mapping[int, Sequence[Tree]], after_round: int, is_holdout: bool) -> dict[int, list[float]]:
         """Per model, the exact AUC on one side of each round that follows ``after_round``."""
-        side = self._blocks.where(F.col("is_holdout") == is_holdout).select("model", "block")
-        schema = "model long, round_no long, score double, tied_rows long, tied_hits long"
-        counts = side.mapInArrow(partial(_margin_counts, trees, after_round), schema)
-        found = sorted(counted_roc_auc(counts, ["model", "round_no"], _slice_margins).collect())
+        side = self._blocks.where(F.col("is_holdout") == is_holdout)
+        slices = {model: rows / ROWS_PER_SLICE for model, rows in side.groupBy("model").sum("n_rows").collect()}
+        measure = partial(_margin_counts, trees, after_round, slices)
+        counts = side.select("model", "block").mapInArrow(measure, "model long, round_no long, slice long, levels binary")
+        with self._job_properties({}):
+            found = sorted(counted_roc_auc(counts, ["model", "round_no"]).collect())
         return {model: [point.auc for point in found if point.model == model] for model in trees}
 
     def _train_on(self, blocks: DataFrame) -> None:
@@ -157,11 +161,6 @@ def _pairs(name: str, values: Mapping[int, Sequence[int]]) -> pa.Table:
     return pa.table(list(pairs.T), ["model", name])
 
 
-def _slice_margins(levels: DataFrame) -> DataFrame:
-    """Margins spread over a few units, and equal ones are one row by now, so slices of one width are even enough."""
-    return levels.withColumn("_slice", F.floor(-F.col("score") * SLICES_PER_MARGIN))
-
-
 def _unpacked(batches: Iterable[pa.RecordBatch], wanted: Mapping[int, Any]) -> Iterator[tuple[int, Block, Any]]:
     for batch in batches:
         for model, block in zip(batch["model"].to_pylist(), batch["block"], strict=True):
@@ -221,13 +220,12 @@ def _advanced(recent: Mapping[int, Sequence[Tree]], batches: Iterator[pa.RecordB
 
 
 def _margin_counts(
-    trees: Mapping[int, Sequence[Tree]], after_round: int, batches: Iterator[pa.RecordBatch]
+    trees: Mapping[int, Sequence[Tree]], after_round: int, slices: Mapping[int, float], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each block's distinct margins after each round, with their rows and positives."""
     for model, block, own_trees in _unpacked(batches, trees):
         for round_no, margins in enumerate(accumulate(map(block.leaf_values, own_trees)), 1):
             if round_no > after_round:
-                scores, level_of, rows = np.unique(margins, return_inverse=True, return_counts=True)
-                about = {"model": np.full(len(rows), model), "round_no": np.full(len(rows), round_no)}
-                hits = np.bincount(level_of[block.labels], minlength=len(rows))
-                yield pa.record_batch({**about, "score": scores, "tied_rows": rows, "tied_hits": hits})
+                counts = count_levels(margins, block.labels, slices[model])
+                about = {"model": np.full_like(counts["slice"], model), "round_no": np.full_like(counts["slice"], round_no)}
+                yield pa.record_batch(about | counts)

@@ -2,12 +2,15 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.operators.ranking import Slicer, running_totals, score_levels
-from tierwise.runtime import broadcast_if_small, join_groups, materialize
+from tierwise.runtime import broadcast_if_small, expose_package, join_groups, materialize
 
 # Each class is summed up by 500 quantiles, each at most 1/2,000 off in rank. That moves its
 # distribution by at most 0.0015, and the AUC by at most 0.003.
@@ -16,6 +19,8 @@ AUC_SKETCH_ACCURACY = 2_000
 
 HISTOGRAM_CELLS = 4_096
 
+_LEVEL = np.dtype([("score", "<f8"), ("rows", "<u4"), ("hits", "<u4")])
+
 
 def roc_auc(scores: DataFrame, by: Sequence[str], slicer: Slicer | None = None) -> DataFrame:
     """Class counts and the exact ``auc`` of each group: the chance that a positive outscores a negative.
@@ -26,11 +31,41 @@ def roc_auc(scores: DataFrame, by: Sequence[str], slicer: Slicer | None = None)
     return _auc_of_levels(score_levels(scores, by, slicer), by)
 
 
-def counted_roc_auc(counts: DataFrame, by: Sequence[str], slicer: Slicer) -> DataFrame:
-    """``roc_auc`` for scores that stand for ``tied_rows`` rows with ``tied_hits`` positives each, and may repeat."""
-    levels = counts.groupBy(*by, "score").agg(*(F.sum(name).alias(name) for name in ("tied_rows", "tied_hits")))
-    ranked = running_totals(materialize(levels), by, [-F.col("score")], {"last_rank": F.col("tied_rows")}, slicer)
-    return _auc_of_levels(ranked, by)
+def count_levels(scores: np.ndarray, labels: np.ndarray, slices_per_unit: float) -> dict[str, Any]:
+    """The distinct scores of some rows with their rows and positives, packed as ``levels`` per ``slice`` of the scale."""
+    distinct, rows = np.unique(scores, return_counts=True)
+    levels = np.empty(len(distinct), _LEVEL)
+    levels["score"], levels["rows"] = distinct, rows
+    levels["hits"] = np.bincount(distinct.searchsorted(np.sort(scores[labels])), minlength=len(distinct))
+    slices, starts = np.unique(np.floor(distinct * slices_per_unit).astype(np.int64), return_index=True)
+    return {"slice": slices, "levels": [part.tobytes() for part in np.split(levels, starts[1:])]}
+
+
+def counted_roc_auc(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``roc_auc`` from the ``count_levels`` of any number of parts. Those of a group must share their slices' width.
+
+    Spark shuffles one value per part and slice, not one row per score. Each slice is then put in order by itself.
+    """
+    keys = [*by, "slice"]
+
+    def sum_up(parts: pa.Table) -> pa.Table:
+        return pa.table({name: parts[name][:1] for name in keys} | _slice_totals(parts["levels"].to_pylist()))
+
+    expose_package(counts.sparkSession)
+    schema = f"{counts.select(*keys).schema.toDDL()}, tied_rows long, tied_hits long, within double"
+    slices = counts.groupBy(*keys).applyInArrow(sum_up, schema)
+    higher = F.sum("tied_rows").over(Window.partitionBy(*by).orderBy(F.desc("slice"))) - F.col("tied_rows")
+    return _auc_of_parts(slices.withColumn("above", F.col("tied_hits") * higher + F.col("within")), by)
+
+
+def _slice_totals(parts: Sequence[bytes]) -> dict[str, list]:
+    """A slice's rows and positives, and how many of its rows stand above each positive in all. Ties count half."""
+    levels = np.frombuffer(b"".join(parts), _LEVEL)
+    levels = levels.take(np.argsort(levels["score"], kind="stable"))
+    starts = np.flatnonzero(np.append(True, levels["score"][1:] != levels["score"][:-1]))
+    rows, hits = (np.add.reduceat(levels[name].astype(np.int64), starts) for name in ("rows", "hits"))
+    above = rows.sum() - np.cumsum(rows) + rows / 2
+    return {"tied_rows": [int(rows.sum())], "tied_hits": [int(hits.sum())], "within": [float((hits * above).sum())]}
 
 
 def ranked_roc_auc(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -42,11 +77,16 @@ def ranked_roc_auc(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _auc_of_levels(levels: DataFrame, by: Sequence[str]) -> DataFrame:
+    above = F.col("tied_hits") * (F.col("last_rank") - F.col("tied_rows") / 2)
+    return _auc_of_parts(levels.withColumn("above", above), by)
+
+
+def _auc_of_parts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count the rows that stand above each positive; all but the positives among them are lost pairs."""
-    totals = levels.groupBy(*by).agg(
+    totals = parts.groupBy(*by).agg(
         F.sum("tied_hits").alias("n_positive"),
         F.sum(F.col("tied_rows") - F.col("tied_hits")).alias("n_negative"),
-        F.sum(F.col("tied_hits") * (F.col("last_rank") - F.col("tied_rows") / 2)).alias("above"),
+        F.sum("above").alias("above"),
     )
     positives = F.col("n_positive").cast("double")
     pairs, lost = positives * F.col("n_negative"), F.col("above") - positives * positives / 2
