@@ -66,16 +66,18 @@ class Classifier:
         return sorted(((name, gain / total) for name, gain in gains.items()), key=lambda entry: (-entry[1], entry[0]))
 
     def score(self, frame: DataFrame) -> DataFrame:
-        """Add ``score``, the chance that ``y`` is 1. This is one projection: no join, and no row leaves the JVM.
+        """Add ``score``, the chance that ``y`` is 1. This works row by row: no join, and no row leaves the JVM.
 
         An unseen category goes right at every split. A numeric feature that the frame lacks counts as 0.
         """
-        margin = "aggregate({}, 0D, (total, value) -> total + value)"
-        return self._with_leaves(frame, "score", f"1 / (1 + exp(-{margin}))", lambda leaf: f"{leaf.leaf_value!r}D")
+        leaves = self._with_leaves(frame, lambda leaf: f"{leaf.leaf_value!r}D")
+        # Using the array twice keeps Spark from moving the trees into this expression, which it cannot compile.
+        margin = f"aggregate(slice(_leaves, 2, {self.tree_count}), _leaves[0], (total, value) -> total + value)"
+        return leaves.withColumn("score", F.expr(f"1 / (1 + exp(-{margin}))")).drop("_leaves")
 
     def rows_per_node(self, frame: DataFrame) -> DataFrame:
         """How many rows, ``n_rows``, pass through each ``tree_no`` and ``node_no`` that any row reaches."""
-        leaves = self._with_leaves(frame, "_leaves", "{}", lambda leaf: str(leaf.node_no))
+        leaves = self._with_leaves(frame, lambda leaf: str(leaf.node_no))
         counts = leaves.select(F.posexplode_outer("_leaves").alias("tree", "leaf")).groupBy("tree", "leaf").count()
         path = F.array(*(F.shiftright("leaf", levels) for levels in range(self.boosting.depth + 1)))
         visits = counts.select((F.col("tree") + 1).alias("tree_no"), F.explode(path).alias("node_no"), "count")
@@ -84,16 +86,16 @@ class Classifier:
     def _splits(self) -> list[Node]:
         return [node for node in self.nodes if node.feature is not None]
 
-    def _with_leaves(self, frame: DataFrame, name: str, template: str, of_leaf: Callable[[Node], str]) -> DataFrame:
-        """Add a column that an SQL template computes from the array of each tree's leaf for the row."""
+    def _with_leaves(self, frame: DataFrame, of_leaf: Callable[[Node], str]) -> DataFrame:
+        """Add ``_leaves``, the array of each tree's leaf for the row."""
         fields, inputs, input_of = {field.name: field for field in frame.schema}, [], {}
         for feature, is_number in sorted({(node.feature, node.threshold is not None) for node in self._splits()}):
             if is_number:
                 value = numeric_value(fields[feature]) if feature in fields else F.lit(0.0)
             else:
                 value = (raw_value(fields[feature]) if feature in fields else F.lit(None)).cast("string")
-            input_of[feature] = f"_row.input{len(inputs)}"
-            inputs.append(value.alias(f"input{len(inputs)}"))
+            input_of[feature] = f"_input{len(inputs)}"
+            inputs.append(value.alias(input_of[feature]))
 
         trees = defaultdict(dict)
         for node in self.nodes:
@@ -104,11 +106,14 @@ class Classifier:
                 return of_leaf(node)
             return _branch(node, input_of[node.feature], subtree(tree, 2 * number), subtree(tree, 2 * number + 1))
 
-        leaves = ", ".join(subtree(trees[number], 1) for number in sorted(trees))
-        result = F.expr(f"transform(_inputs, _row -> {template.format(f'array({leaves})')})[0]")
-        # The inputs are bound as one value. With a column each, Spark would restate a later filter on the result
-        # for every subset of them.
-        return frame.withColumn("_inputs", F.array(F.struct(*inputs))).withColumn(name, result).drop("_inputs")
+        first, *others = (subtree(trees[number], 1) for number in sorted(trees))
+        # One lambda keeps the trees out of the stage's generated method, which would be too large for the JVM to
+        # compile. They get small methods of their own instead.
+        leaves = ", ".join([f"transform(array({first}), leaf -> leaf)[0]", *others])
+        # The inputs come from a generator. As plain columns, Spark would restate a later filter on the result for
+        # every subset of them.
+        bound = frame.select("*", F.inline(F.array(F.struct(*inputs)))) if inputs else frame
+        return bound.withColumn("_leaves", F.expr(f"array({leaves})")).drop(*input_of.values())
 
 
 def _branch(split: Node, value: str, left: str, right: str) -> str:
