@@ -16,6 +16,7 @@ from tierwise.operators.population import eligible_rows
 from tierwise.operators.repeats import first_per_key
 from tierwise.plans.frames import join_frame
 from tierwise.products import Product
+from tierwise.runtime import WIDE_FRAME_SETTINGS, session_defaults
 from tierwise.sources.store import MergedTable, Origin, SnapshotStore
 from tierwise.sources.tables import Tables
 from tierwise.streaming.arrivals import keep_totals, start_keyed_sink, start_sink
@@ -97,4 +98,5 @@ def score_arrivals(
             tier = product.probability_tiers.tier().alias("tier")
             store.append_by_key(scores.select(*PANEL_KEY, "score", tier), PANEL_KEY, origin)
 
-    return start_keyed_sink(population, PANEL_KEY, write_new, checkpoint, every)
+    with session_defaults(population.sparkSession, WIDE_FRAME_SETTINGS):
+        return start_keyed_sink(population, PANEL_KEY, write_new, checkpoint, every)
