@@ -67,6 +67,18 @@ def test_a_frame_reads_only_its_months_and_thins_every_table_before_the_shuffle(
     assert len(scans) == 4 and all(re.search(r"_bits.*EqualTo\(yyyymm,202501\)", scan, re.S) for scan in scans)
 
 
+def test_only_the_keys_of_sampled_months_are_broadcast(sample_tables, monkeypatch):
+    filtered, target = [], "tierwise.plans.frames.KeyFilter"
+    monkeypatch.setattr(target, lambda rows, keys: filtered.append(rows) or KeyFilter(rows, keys))
+    keys = sample_tables["population"].select("customer_id", "yyyymm").distinct()
+    wanted = keys.where("yyyymm = 202412 OR yyyymm = 202501 AND pmod(hash(customer_id), 10) = 0")
+    found = join_frame(sample_tables, wanted, indicators=False).select(*keys.columns)
+    assert [set(rows.collect()) for rows in filtered] == [set(wanted.where("yyyymm = 202501").collect())]
+    for table in sample_tables.named("customer_master", *sample_tables.feature_tables).values():
+        wanted = wanted.join(table, keys.columns, "left_semi")
+    assert sorted(found.collect()) == sorted(wanted.collect())
+
+
 def test_an_overfull_key_filter_loses_no_key_and_still_thins(spark, monkeypatch):
     monkeypatch.setattr("tierwise.operators.key_filter.FILTER_WORDS", 100)
     rows = spark.range(50_000)

@@ -43,6 +43,10 @@ logger = logging.getLogger(__name__)
 # A month with more wanted customers than this is no sample. Its keys would only fill up the key filter.
 MAX_FILTERED_MONTH = 10_000_000
 
+# Nor is a month that wants more than this share of the master. Its keys would pass through Spark's driver into a
+# filter that spares the shuffle fewer rows than it holds.
+MAX_FILTERED_SHARE = 0.5
+
 
 def join_frame(
     tables: Tables,
@@ -58,7 +62,9 @@ def join_frame(
     """
     rows = materialize(rows)
     sizes = dict(rows.groupBy("yyyymm").count().collect())
-    is_whole = F.col("yyyymm").isin([month for month, size in sizes.items() if size > MAX_FILTERED_MONTH])
+    known = dict(in_periods(tables["customer_master"], sizes).groupBy("yyyymm").count().collect())
+    limits = {month: min(MAX_FILTERED_SHARE * known.get(month, 0), MAX_FILTERED_MONTH) for month in sizes}
+    is_whole = F.col("yyyymm").isin([month for month, size in sizes.items() if size > limits[month]])
     sampled = KeyFilter(rows.where(~is_whole), PANEL_KEY)
     sources = tables.named("customer_master", *tables.feature_tables)
     thinned = {name: sampled.thin(in_periods(table, sizes), is_whole) for name, table in sources.items()}
