@@ -79,7 +79,7 @@ def fit_classifiers(
         return {}
 
     edges = examples.edges(boosting)
-    with Passes(examples.blocks(edges), examples.first_category, boosting) as passes:
+    with Passes(examples.blocks(edges), examples.first_category, boosting, _row_salts(boosting, 0)) as passes:
         _grow(passes, growths, boosting)
         grown = {model: growth.trees for model, growth in growths.items()}
         train_aucs = passes.aucs(grown, 0, is_holdout=False) if measure_training else {}
@@ -183,9 +183,18 @@ class _Growth:
         return Branch(gradient, hessian, self.boosting.leaf_value(gradient, hessian))
 
     def _lot(self, *about: object) -> int:
-        """A random 64-bit number that only the seed, the round and ``about`` decide."""
-        text = repr((self.boosting.seed, len(self.trees), *about))
-        return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest())
+        return _lot(self.boosting.seed, len(self.trees), *about)
+
+
+def _lot(seed: int, round_no: int, *about: object) -> int:
+    """A random 64-bit number that only the seed, the round and ``about`` decide."""
+    return int.from_bytes(hashlib.blake2b(repr((seed, round_no, *about)).encode(), digest_size=8).digest())
+
+
+def _row_salts(boosting: Boosting, stored: int) -> list[int]:
+    """What draws the rows of each round from one storing of the margins to the next."""
+    rounds = range(stored + 1, min(stored + ROUNDS_PER_STORE, boosting.trees) + 1)
+    return [_lot(boosting.seed, round_no, "rows") for round_no in rounds]
 
 
 def _grow(passes: Passes, growths: Mapping[int, _Growth], boosting: Boosting) -> None:
@@ -197,8 +206,8 @@ def _grow(passes: Passes, growths: Mapping[int, _Growth], boosting: Boosting) ->
     growing, stored, measured = dict(growths), 0, 0
     for round_no in range(1, boosting.trees + 1):
         if round_no - stored > ROUNDS_PER_STORE:
-            passes.store_margins({model: growth.trees[stored:] for model, growth in growing.items()})
-            stored = round_no - 1
+            recent, stored = {model: growth.trees[stored:] for model, growth in growing.items()}, round_no - 1
+            passes.store_margins(recent, _row_salts(boosting, stored))
         for growth in growing.values():
             growth.trees.append({1: Branch(0.0, 0.0, 0.0)})
         for level in range(boosting.depth):

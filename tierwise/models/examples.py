@@ -56,36 +56,43 @@ Tree = dict[int, Branch]
 
 @dataclass(frozen=True)
 class Block:
-    """Some rows of one model. Per feature, ``bins`` lists those that occur and ``codes`` each row's place in them."""
+    """Some rows of one model. Per feature, ``bins`` lists those that occur and ``codes`` each row's place in them.
+
+    Per salt of a coming tree, ``draws`` has a bit for each row that says whether the tree sees it.
+    """
 
     labels: np.ndarray
-    tickets: np.ndarray
     margins: np.ndarray
     bins: Mapping[int, np.ndarray]
     codes: Mapping[int, np.ndarray]
+    draws: Mapping[int, bytes]
 
     def take(self, rows: np.ndarray) -> Self:
-        """The rows at these places."""
-        own = {name: getattr(self, name).take(rows) for name in ("labels", "tickets", "margins")}
-        return replace(self, **own, codes={feature: codes.take(rows) for feature, codes in self.codes.items()})
+        """The rows at these places, without their draws."""
+        codes = {feature: own.take(rows) for feature, own in self.codes.items()}
+        return replace(self, labels=self.labels.take(rows), margins=self.margins.take(rows), codes=codes, draws={})
 
     def route(self, tree: Tree) -> np.ndarray:
         """The number of the leaf that each row reaches."""
-        nodes = np.ones(len(self.labels), np.min_scalar_type(max(tree)))
-        for number, branch in sorted(tree.items()):
-            if branch.feature is not None:
-                to_child = self._goes_right(branch).view(np.uint8) + nodes.dtype.type(number)
-                nodes += (nodes == number).view(np.uint8) * to_child
-        return nodes
+        kind = np.min_scalar_type(max(tree)).type
+        return self._leaves_below(tree, 1, kind) if len(tree) > 1 else np.ones(len(self.labels), kind)
+
+    def _leaves_below(self, tree: Tree, number: int, kind: type[np.unsignedinteger]) -> np.ndarray:
+        """The leaf that each row would reach from a node. Where an unsigned difference wraps, the sum wraps back."""
+        if (branch := tree[number]).feature is None:
+            return kind(number)
+        left, right = (self._leaves_below(tree, 2 * number + side, kind) for side in (0, 1))
+        turns = self._goes_right(branch).view(np.uint8)
+        return left + (turns * (right - left) if left.ndim or right.ndim else turns)
 
     def _goes_right(self, branch: Branch) -> np.ndarray:
         """The bins left of a threshold are neighbours, and comparing codes is much faster than looking them up."""
         bins, codes = self.bins[branch.feature], self.codes[branch.feature]
-        is_right = branch.left_bins.take(branch.left_bins.searchsorted(bins), mode="clip") != bins
-        left = (~is_right).nonzero()[0]
-        if len(left) and left[-1] - left[0] < len(left):
-            return (codes < int(left[0])) | (codes > int(left[-1]))
-        return is_right.take(codes)
+        lowest, highest = branch.left_bins.item(0), branch.left_bins.item(-1)
+        if highest - lowest < len(branch.left_bins):
+            first, end = int(bins.searchsorted(lowest)), int(bins.searchsorted(highest, "right"))
+            return (codes - first if first else codes) >= end - first
+        return (branch.left_bins.take(branch.left_bins.searchsorted(bins), mode="clip") != bins).take(codes)
 
     def leaf_values(self, tree: Tree) -> np.ndarray:
         values = np.zeros(max(tree) + 1)
@@ -163,6 +170,7 @@ class Examples:
     def blocks(self, edges: Mapping[tuple[int, int], Sequence[float]]) -> DataFrame:
         """One row per pickled ``block``, with its ``model``, ``is_holdout``, ``n_rows`` and a hash of its ``bins``.
 
+        Its rows' ``tickets`` stand apart, so that a pass need not read them.
         The tasks follow the number of rows, and each gets consecutive blocks, which mostly belong to one model.
         """
         spark, models = self._rows.sparkSession, range(len(self.features))
@@ -190,7 +198,9 @@ class Examples:
             return _pack(features, first_category, edges, rows)
 
         expose_package(spark)
-        schema = "model int, is_holdout boolean, place double, n_rows long, bins array<long>, block binary"
+        schema = """
+            model int, is_holdout boolean, place double, n_rows long, bins array<long>, block binary, tickets binary
+        """
         packed = placed.groupBy("model", "is_holdout", "place").applyInArrow(pack, schema)
         return materialize(packed.repartitionById(tasks, (F.col("place") * tasks).cast("int")).drop("place"))
 
@@ -238,7 +248,8 @@ def _pack(
         else:
             bins[feature], places = np.unique(categories[:, feature - first_category], return_inverse=True)
         codes[feature] = places.astype(np.min_scalar_type(len(bins[feature])))
-    block = Block(rows["label"].to_numpy(), rows["ticket"].to_numpy().view(np.uint64), np.zeros(len(rows)), bins, codes)
+    block = Block(rows["label"].to_numpy(), np.zeros(len(rows)), bins, codes, {})
     about = {name: rows[name][:1] for name in ("model", "is_holdout", "place")}
     hashes = np.concatenate([np.zeros(0, np.int64), *(own ^ (feature << 32) for feature, own in bins.items())])
-    return pa.table({**about, "n_rows": [len(rows)], "bins": [hashes], "block": [pickle.dumps(block)]})
+    packed = {"block": [pickle.dumps(block)], "tickets": [rows["ticket"].to_numpy().tobytes()]}
+    return pa.table({**about, "n_rows": [len(rows)], "bins": [hashes], **packed})

@@ -1,6 +1,9 @@
 """The sums of one block's derivatives per node, feature and bin."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -35,20 +38,22 @@ class Request(NamedTuple):
 def block_cells(boosting: Boosting, first_category: int, model: int, block: Block, request: Request) -> pa.Table:
     """The occupied ``CELLS`` of one block. Only categories need their squared gradients and their rows."""
     width, reached = len(request.nodes), block.route(request.tree)
-    inside = np.flatnonzero(np.logical_or.reduce([reached == node for node in request.nodes]))
-    drawn = inside.compress(_uniform(block.tickets.take(inside), request.salt) < boosting.subsample)
-    rows, reached = block.take(drawn), reached.take(drawn)
-    slots = np.zeros(len(drawn), np.min_scalar_type(width))
-    for node in sorted(request.nodes)[1:]:
-        slots += reached >= node
+    is_drawn = np.unpackbits(np.frombuffer(block.draws[request.salt], np.uint8), count=len(reached)).view(bool)
+    drawn = np.flatnonzero(is_drawn & reduce(or_, (reached == node for node in request.nodes)))
+    rows, slots = block.take(drawn), np.zeros(len(drawn), np.min_scalar_type(width))
+    if width > 1:
+        reached = reached.take(drawn)
+        for node in sorted(request.nodes)[1:]:
+            slots += reached >= node
 
     chances = 0.5 + 0.5 * np.tanh(0.5 * rows.margins_after(request.recent))
-    weights = np.where(rows.labels, boosting.positive_weight, 1.0)
+    weights = np.array([1.0, boosting.positive_weight]).take(rows.labels.view(np.uint8))
     slopes, curvatures = weights * (chances - rows.labels), weights * chances * (1 - chances)
     # As the parts of a complex number, two amounts are added in one step.
     amounts = np.empty((2, len(drawn)), np.complex128)
     amounts[0].real, amounts[0].imag = np.rint(slopes * UNIT), np.maximum(np.rint(curvatures * UNIT), 1)
-    amounts[1].real, amounts[1].imag = np.rint(slopes**2 * UNIT), 1
+    if any(feature >= first_category for feature in request.features):
+        amounts[1].real, amounts[1].imag = np.rint(slopes**2 * UNIT), 1
 
     sizes = {feature: len(block.bins[feature]) for feature in request.features}
     sums = {feature: np.zeros((2, size, width), np.complex128) for feature, size in sizes.items()}
@@ -87,10 +92,10 @@ def _bundles(sizes: Mapping[int, int], max_cells: int) -> Iterator[list[int]]:
         yield bundle
 
 
-def _uniform(tickets: np.ndarray, salt: int) -> np.ndarray:
-    """For each ticket a number from 0 to below 1, independent of that under any other salt."""
+def draw_rows(tickets: np.ndarray, salt: int, share: float) -> bytes:
+    """A bit per ticket, set for about this share of them and independent of that under any other salt."""
     values = tickets ^ np.uint64(salt)
     for mixer in _MIXERS:
         values ^= values >> np.uint64(31)
         values *= mixer
-    return (values >> np.uint64(11)) / 2.0**53
+    return np.packbits(values >> np.uint64(11) < math.ceil(share * 2**53)).tobytes()

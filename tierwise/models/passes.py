@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierwise.models.examples import Block, Tree, task_count
-from tierwise.models.histograms import Request, block_cells
+from tierwise.models.histograms import Request, block_cells, draw_rows
 from tierwise.models.settings import Boosting
 from tierwise.models.splits import AMOUNTS, CELL_KEY, CELLS, OFFERS, add_up, best_offers, is_among, sibling_cells
 from tierwise.operators.metrics import count_levels, counted_roc_auc
@@ -38,16 +38,20 @@ MAX_WAITING_CELLS = 200_000
 ROWS_PER_SLICE = 1_000_000
 
 _REQUESTS_PROPERTY = "tierwise.requests"
+_REUSED_BYTES = 24 * 2**20
 
 # A block is handed to Python as soon as it is read, instead of being copied into a batch with many others.
 _BATCH_SETTING = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 
 class Passes:
-    """The blocks of ``Examples.blocks``. Those that train stay cached for the length of a ``with`` block."""
+    """The blocks of ``Examples.blocks``. Those that train stay cached for the length of a ``with`` block.
 
-    def __init__(self, blocks: DataFrame, first_category: int, boosting: Boosting):
-        self._blocks, self._first_category, self._boosting = blocks, first_category, boosting
+    Rows are drawn ahead, for the ``salts`` of all trees that are grown before margins are next stored.
+    """
+
+    def __init__(self, blocks: DataFrame, first_category: int, boosting: Boosting, salts: Sequence[int]):
+        self._blocks, self._first_category, self._boosting, self._first_salts = blocks, first_category, boosting, salts
         training = blocks.where("NOT is_holdout")
         bins = training.select("model", F.explode("bins")).distinct().groupBy("model").count()
         self._bins, self._last_level = Counter(dict(bins.collect())), None
@@ -57,7 +61,8 @@ class Passes:
             self._block_counts[model] += count
 
     def __enter__(self) -> Self:
-        self._train_on(self._blocks.where("NOT is_holdout").select("model", "block"))
+        training = self._blocks.where("NOT is_holdout").select("model", "block", "tickets")
+        self._train_on(self._advance(training, dict.fromkeys(self._block_counts, ()), self._first_salts))
         return self
 
     def __exit__(self, *_: Any) -> None:
@@ -81,17 +86,17 @@ class Passes:
         self._last_level = None
         narrowed = {model: request._replace(features=request.searched) for model, request in requests.items()}
         measure = partial(_histograms, boosting, first_category, narrowed)
-        cells = self._training.mapInArrow(measure, from_arrow_schema(CELLS))
+        cells = self._training.drop("tickets").mapInArrow(measure, from_arrow_schema(CELLS))
         summed = cells.groupBy(*CELL_KEY).agg(*(F.sum(name).alias(name) for name in AMOUNTS))
         return summed.groupBy("model", "feature").applyInArrow(search, from_arrow_schema(OFFERS)).toArrow().to_pylist()
 
-    def store_margins(self, recent: Mapping[int, Sequence[Tree]]) -> None:
-        """Add trees to the stored margins, so that later passes need not replay them.
+    def store_margins(self, recent: Mapping[int, Sequence[Tree]], salts: Sequence[int]) -> None:
+        """Add trees to the stored margins, so that later passes need not replay them, and draw for the next ``salts``.
 
         Other models' blocks go, and the rest are then dealt out again so that no task idles.
         """
         earlier = self._training
-        advanced = earlier.mapInArrow(partial(_advanced, recent), earlier.schema)
+        advanced = self._advance(earlier, recent, salts)
         if self._block_counts.keys() - recent.keys():
             advanced = self._dealt_out(advanced, sorted(recent))
         self._train_on(materialize(advanced))
@@ -107,10 +112,13 @@ class Passes:
             found = sorted(counted_roc_auc(counts, ["model", "round_no"]).collect())
         return {model: [point.auc for point in found if point.model == model] for model in trees}
 
+    def _advance(self, blocks: DataFrame, recent: Mapping[int, Sequence[Tree]], salts: Sequence[int]) -> DataFrame:
+        return blocks.mapInArrow(partial(_advanced, recent, salts, self._boosting.subsample), blocks.schema)
+
     def _train_on(self, blocks: DataFrame) -> None:
         self._training = blocks.persist()
         measure = partial(_requested_histograms, self._boosting, self._first_category)
-        self._standing_plan = self._training.mapInArrow(measure, "cells binary")
+        self._standing_plan = self._training.drop("tickets").mapInArrow(measure, "cells binary")
 
     def _dealt_out(self, blocks: DataFrame, models: Sequence[int]) -> DataFrame:
         """Each model's blocks in turn over its share of the tasks."""
@@ -162,12 +170,22 @@ def _pairs(name: str, values: Mapping[int, Sequence[int]]) -> pa.Table:
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch], wanted: Mapping[int, Any]) -> Iterator[tuple[int, Block, Any]]:
+    _keep_freed_memory()
     for batch in batches:
         for model, block in zip(batch["model"].to_pylist(), batch["block"], strict=True):
             if model in wanted:
                 yield model, pickle.loads(block.as_buffer()), wanted[model]
 
 
+@cache
+def _keep_freed_memory() -> None:
+    """Free one large array, after which the C library reuses the memory of smaller ones.
+
+    Until then it hands their pages back to the system, and every block pays to have them mapped again.
+    """
+    np.empty(_REUSED_BYTES, np.uint8)
+
+
 def _requested_histograms(
     boosting: Boosting, first_category: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -213,10 +231,15 @@ def _histograms(
         yield from (add_up(pa.concat_tables(waiting)) if len(waiting) > 1 else waiting[0]).to_batches()
 
 
-def _advanced(recent: Mapping[int, Sequence[Tree]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for model, block, trees in _unpacked(batches, recent):
-        advanced = replace(block, margins=block.margins_after(trees))
-        yield pa.record_batch({"model": pa.array([model], pa.int32()), "block": [pickle.dumps(advanced)]})
+def _advanced(
+    recent: Mapping[int, Sequence[Tree]], salts: Sequence[int], share: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+        for _, block, trees in _unpacked([row], recent):
+            tickets = row["tickets"][0].as_py()
+            draws = {salt: draw_rows(np.frombuffer(tickets, np.uint64), salt, share) for salt in salts}
+            advanced = replace(block, margins=block.margins_after(trees), draws=draws)
+            yield pa.record_batch({"model": row["model"], "block": [pickle.dumps(advanced)], "tickets": [tickets]})
 
 
 def _margin_counts(

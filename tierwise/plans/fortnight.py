@@ -47,7 +47,7 @@ def retrain_and_publish_fortnight(
     stored = workspace.models.edition(PRODUCT, EVERYONE, edition)
     if stored.classifier.notes().get("last_training_day") != last_training_day:
         labelled = panel.where((F.col("snap_day") <= last_training_day) & F.col("y").isNotNull())
-        training = materialize(mark_holdout(labelled, keys=FORTNIGHT_KEY))
+        training = mark_holdout(labelled, keys=FORTNIGHT_KEY)
         try:
             classifier = fit_classifier(training, boosting, keys=FORTNIGHT_KEY)
         except SingleClassError:
